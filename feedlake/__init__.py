@@ -1,3 +1,10 @@
 """A Spark lakehouse and recommender for the listing feeds of a link-sharing site."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with their jobs, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -64,13 +64,11 @@ class StreamCatalog:
         """The tags of a source in order of precedence."""
         return [stream.tag for stream in self.streams if stream.source == source]
 
-    def tag_array(self, source: str) -> Column:
-        """The tags of a source in order of precedence, as an array column."""
-        return F.lit(self.tags(source)).cast("array<string>")
-
-    def precedence(self, source: str) -> Column:
-        """The place of a row's `tag` among the tags of the source, from 1."""
-        return F.array_position(self.tag_array(source), F.col("tag"))
+    def gold_rank(self, source: str) -> Column:
+        """The rank of a row's `tag` within the source; null if it is not configured."""
+        tags = F.lit(self.tags(source)).cast("array<string>")
+        ranks = F.lit([stream.gold_rank for stream in self.streams if stream.source == source])
+        return F.try_element_at(F.map_from_arrays(tags, ranks.cast("array<int>")), F.col("tag"))
 
     def is_configured(self) -> Column:
         """Whether a row's `source` and `tag` name a configured stream."""

@@ -12,9 +12,11 @@ def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """`part / whole`; null if the divisor is 0."""
-    return F.try_divide(part, whole)
+def wilson_lower_bound(hits: str, trials: str, z: float = 1.96) -> Column:
+    """The least rate that so many hits in so many trials make plausible; null without trials."""
+    hit_count, trial_count = F.col(hits).cast("double"), F.col(trials)
+    spread = F.sqrt(F.try_divide(hit_count * (trial_count - hit_count), trial_count) + z * z / 4)
+    return (hit_count + z * z / 2 - z * spread) / (trial_count + z * z)
 
 
 def best_first(score: Column | str) -> Column:

@@ -3,8 +3,8 @@
 Table timestamps are `timestamp_ntz` and mean UTC. Publication times arrive as text.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,3 +85,8 @@ def partition_columns(time: str, parts: Sequence[str] = HOUR_PARTS) -> dict[str,
 def day_partition(day: date) -> tuple[str, str, str]:
     """The year, month and day values under which a date is stored."""
     return f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}"
+
+
+def with_neighbours(days: Iterable[date], *offsets: int) -> set[date]:
+    """The days, and those so many days away from any of them."""
+    return {day + timedelta(days=offset) for day in days for offset in (0, *offsets)}

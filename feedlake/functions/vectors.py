@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 32
 
+# A sum of unit vectors that is shorter than this has cancelled out; the rest is rounding noise.
+ZERO_LENGTH = 1e-12
 
-def elementwise(template: str) -> Column:
+
+def elementwise(template: str, dimensions: int = DIMENSIONS) -> Column:
     """The vector whose element `i` is the SQL `template` with `{i}` filled in."""
-    return F.expr(f"array({', '.join(template.format(i=i) for i in range(DIMENSIONS))})")
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(dimensions))})")
 
 
 def dot(left: str, right: str, dimensions: int = DIMENSIONS) -> Column:
@@ -26,11 +29,17 @@ def norm(vector: str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def distance(left: str, right: str) -> Column:
+    """The Euclidean distance between two vectors."""
+    squares = (f"pow(get({left}, {i}) - get({right}, {i}), 2)" for i in range(DIMENSIONS))
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
+
 def divided(vector: str, divisor: str) -> Column:
     """A vector divided by a number; null unless that is above 0."""
     return F.when(F.expr(f"({divisor}) > 0"), elementwise(f"get({vector}, {{i}}) / ({divisor})"))
 
 
-def vector_sum(vector: str, weight: str = "1") -> Column:
+def vector_sum(vector: str, weight: str = "1", dimensions: int = DIMENSIONS) -> Column:
     """Aggregate: the weighted sum of a group's vectors. Null vectors are left out."""
-    return elementwise(f"sum(({weight}) * get({vector}, {{i}}))")
+    return elementwise(f"sum(({weight}) * get({vector}, {{i}}))", dimensions)

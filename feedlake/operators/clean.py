@@ -10,7 +10,7 @@ from feedlake.operators.enrich import with_community_features, with_post_feature
 from feedlake.operators.extract import choose_files, parse_pages
 from feedlake.operators.quality import RULES, fill_nulls, require_columns, rules_for, validate
 from feedlake.schemas import ENTITIES, POSTS, Entity
-from feedlake.sources.workspace import materialize
+from feedlake.sources.workspace import checkpoint, materialize
 
 
 def to_silver(
@@ -61,6 +61,12 @@ def read_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     return choose_files(materialize(with_page_counts(parse_pages(files, settings), settings)))
 
 
+def count_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like `read_pages`, but keeping only the verdict and the counts of each file."""
+    pages = with_page_counts(parse_pages(files, settings), settings)
+    return choose_files(checkpoint(pages.drop("content", "posts", "communities")))
+
+
 def quarantined(pages: DataFrame) -> DataFrame:
     """The files that are set aside: the unreadable ones, and chosen ones with a fault."""
     return pages.where("status IN ('unreadable', 'chosen') AND reason IS NOT NULL")

@@ -28,7 +28,7 @@ def merge_listings(
     order of precedence, repeats included. Null keys form one group.
 
     `sources` is spelled out from one counter per tag instead of being collected, so the state of
-    a group has a fixed size and is combined before the only shuffle. Works on streams too.
+    a group has a fixed size and is combined before the only shuffle.
     """
     tags = catalog.tags(entity.source)
     runs = [
@@ -40,7 +40,7 @@ def merge_listings(
     keys = ["fetch_date", entity.key]
     if pick == "latest":
         return last_rows(listed, keys, values, sources)
-    order = [catalog.precedence(entity.source), *SEEN_ORDER]
+    order = [catalog.gold_rank(entity.source), *SEEN_ORDER]
     return first_rows(listed, keys, values, sources, order=order)
 
 

@@ -12,9 +12,6 @@ ROW_IDENTITY = ("source_file", "pos")
 # The order in which snapshot rows were seen.
 SEEN_ORDER = ("fetched_at", *ROW_IDENTITY)
 
-# Up to this k, Spark cuts each group to its top k in every map task.
-MAP_SIDE_TOP_K = 1000
-
 
 def distinct_rows(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `source_file` and `pos`, shuffling only the given further columns."""
@@ -51,7 +48,10 @@ def latest_posts(snapshots: DataFrame, *values: Column | str) -> DataFrame:
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1 in `place`."""
+    """The first `k` rows of each group, numbered from 1 in `place`.
+
+    For `k` up to 1,000 Spark cuts each group to its top `k` in every map task.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {k}")
 

@@ -134,7 +134,9 @@ def validate(rows: DataFrame, layer: str, settings: Settings = DEFAULT_SETTINGS)
     return apply_rules(checked, settings)
 
 
-def count_missing(rows: DataFrame, keys: Sequence[str], columns: Columns) -> DataFrame:
+def count_missing(
+    rows: DataFrame, keys: Sequence[str], columns: Columns, count_blanks: bool = True
+) -> DataFrame:
     """Per group and `column_name`: `total_rows`, `nulls`, and `blanks` (empty or white space).
 
     Copies of a snapshot row count once. Each row is reduced to two bit masks before they are
@@ -145,7 +147,7 @@ def count_missing(rows: DataFrame, keys: Sequence[str], columns: Columns) -> Dat
     blanks = [
         rf"if({name} NOT RLIKE r'\P{{IsWhite_Space}}', {bit}L, 0L)"
         for name, bit in bits.items()
-        if columns[name] == "string"
+        if count_blanks and columns[name] == "string"
     ]
     masks = rows.selectExpr(
         *dict.fromkeys(["source_file", "pos", *keys]),

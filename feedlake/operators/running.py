@@ -74,7 +74,14 @@ def with_running(
         local[f"_local_{name}"] = aggregate(value).over(so_far)
         combined.append(combine(F.col(f"_before_{name}"), F.col(f"_local_{name}")).alias(name))
 
-    before = sliced.groupBy("_slice").agg(*totals).select("_slice", *offsets)
+    # Most groups have one slice, and a group's first slice needs no offset.
+    has_earlier = F.count("*").over(earlier_slices) > 0
+    before = (
+        sliced.groupBy("_slice")
+        .agg(*totals)
+        .select("_slice", *offsets, has_earlier.alias("_has_earlier"))
+        .where("_has_earlier")
+    )
     return sliced.withColumns(local).join(before, "_slice", "left").select(*columns, *combined)
 
 

@@ -8,13 +8,13 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Rows of a few keys and numbers that may be sent to every executor: some tens of megabytes.
-BROADCAST_ROWS = 200_000
+# The most that is sent to every executor, measured as text.
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,25 +46,47 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame and count its rows in the same pass."""
+    return _measured(frame, F.count("*"))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide frames whose readers want a few columns each."""
     return save_table(frame, fresh_folder(frame.sparkSession, "stage"))
 
 
-def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is refused."""
-    rows = frame.hint("rebalance", *partition_by) if partition_by else frame
+def save_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a new Parquet table and return it as stored. An existing path is refused.
+
+    Within a partition, rows that agree in `cluster_by` lie next to each other in one file.
+    """
+    rows = frame
+    if cluster_by:
+        layout = (*partition_by, *cluster_by)
+        rows = frame.repartition(*layout).sortWithinPartitions(*layout)
+    elif partition_by:
+        rows = frame.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def publish(
+    frame: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Save a job's result as the table `name` in its output folder and return it as stored."""
+    return save_table(frame, f"{output_folder(frame.sparkSession, out_dir)}/{name}", partition_by)
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute a narrow join side and mark it for broadcast if it proves small.
 
     Adaptive execution finds that out too, but only after it has shuffled the other side.
     """
-    stored = checkpoint(frame)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+    stored, size = _measured(frame, F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -78,3 +100,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    tally = Observation()
+    stored = checkpoint(frame.observe(tally, measure.alias("measure")))
+    return stored, tally.get["measure"] or 0
