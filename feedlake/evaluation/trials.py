@@ -1,9 +1,11 @@
 """Scoring blind tests, in which users rate items without knowing what was predicted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.vectors import dot, vector_sum
+from feedlake.functions.numbers import wilson_lower_bound
+from feedlake.functions.times import week_of
+from feedlake.functions.vectors import squared_norm, vector_sum
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import top_k
 from feedlake.operators.running import Running, with_running
@@ -99,6 +101,24 @@ def accuracy_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curve(trials, read_table(spark, data_dir, "community_ratings"))
 
 
+def accuracy_by_week(trials: DataFrame) -> DataFrame:
+    """Per variant and week: accuracy, its change, and the least it is at 95% confidence."""
+    in_order = Window.partitionBy("variant").orderBy("week_start")
+    return (
+        trials.where(_IS_ANSWERED)
+        .groupBy("variant", week_of("asked_at").alias("week_start"))
+        .agg(F.count("*").alias("trials"), F.expr(f"count_if({_IS_CORRECT}) AS correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("trials"))
+        .withColumn("at_least", wilson_lower_bound("correct", "trials"))
+        .withColumn("change", F.col("accuracy") - F.lag("accuracy").over(in_order))
+    )
+
+
+def weekly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each recommender variant's accuracy from week to week, to notice when it decays."""
+    return accuracy_by_week(read_table(spark, data_dir, "validation_trials"))
+
+
 def threshold_curve(trials: DataFrame) -> DataFrame:
     """Per variant and distinct score: the outcome of calling all from that score up a like."""
     used = trials.where(f"{_IS_ANSWERED} AND abs(like_score) < double('Infinity')")
@@ -207,7 +227,7 @@ def score_diversity(trials: DataFrame, categories: DataFrame, vectors: DataFrame
         with_vectors(members, vectors)
         .groupBy("session_id")
         .agg(F.count("*").alias("embedded"), vector_sum("vector").alias("total"))
-        .withColumn("square", dot("total", "total"))
+        .withColumn("square", squared_norm("total"))
     )
     return (
         by_category.join(by_vector, "session_id", "left")

@@ -1,8 +1,8 @@
-"""Expressions over embeddings, held as `array<double>` columns.
+"""Expressions over embeddings, held as array columns. Arguments are column names or SQL.
 
-The arithmetic is spelled out element by element. Unlike higher-order functions that compiles to
-generated code, and sums become ordinary aggregates that are combined before the shuffle.
-Arguments are column names or SQL expressions.
+What runs once per rating or pair is spelled out element by element. Unlike higher-order functions
+that compiles to generated code, and sums become ordinary aggregates that are combined before the
+shuffle. What runs once per user or item uses higher-order functions, which keep plans small.
 """
 
 from pyspark.sql import Column
@@ -24,22 +24,27 @@ def dot(left: str, right: str, dimensions: int = DIMENSIONS) -> Column:
     return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(dimensions)))
 
 
+def vector_sum(vector: str, weight: str | None = None, dimensions: int = DIMENSIONS) -> Column:
+    """Aggregate: the sum of a group's vectors, weighted if asked. Null vectors are left out."""
+    factor = f"({weight}) * " if weight else ""
+    return elementwise(f"sum({factor}get({vector}, {{i}}))", dimensions)
+
+
+def squared_norm(vector: str) -> Column:
+    """The squared Euclidean length of a vector."""
+    return F.expr(f"aggregate({vector}, 0D, (sum, x) -> sum + x * x)")
+
+
 def norm(vector: str) -> Column:
-    """The Euclidean length of a vector; null if it is short or holds a null."""
-    return F.sqrt(dot(vector, vector))
+    """The Euclidean length of a vector."""
+    return F.sqrt(squared_norm(vector))
 
 
 def distance(left: str, right: str) -> Column:
     """The Euclidean distance between two vectors."""
-    squares = (f"pow(get({left}, {i}) - get({right}, {i}), 2)" for i in range(DIMENSIONS))
-    return F.expr(f"sqrt({' + '.join(squares)})")
+    return norm(f"zip_with({left}, {right}, (a, b) -> a - b)")
 
 
 def divided(vector: str, divisor: str) -> Column:
     """A vector divided by a number; null unless that is above 0."""
-    return F.when(F.expr(f"({divisor}) > 0"), elementwise(f"get({vector}, {{i}}) / ({divisor})"))
-
-
-def vector_sum(vector: str, weight: str = "1", dimensions: int = DIMENSIONS) -> Column:
-    """Aggregate: the weighted sum of a group's vectors. Null vectors are left out."""
-    return elementwise(f"sum(({weight}) * get({vector}, {{i}}))", dimensions)
+    return F.expr(f"if(({divisor}) > 0, transform({vector}, x -> x / ({divisor})), NULL)")

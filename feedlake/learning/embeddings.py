@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.config import Run
 from feedlake.functions.text import has_text, terms
-from feedlake.functions.vectors import dot, vector_sum
+from feedlake.functions.vectors import squared_norm, vector_sum
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows, latest_posts
 from feedlake.operators.running import with_shuffled_index
@@ -101,7 +101,7 @@ def fit_term_vectors(texts: DataFrame, embeddings: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg((F.count("*") + _DAMPING).alias("texts"), vector_sum("vector").alias("total"))
     )
-    return sums.select("term", "total", (dot("total", "total") / F.pow("texts", 3)).alias("weight"))
+    return sums.withColumn("weight", squared_norm("total") / F.pow("texts", 3)).drop("texts")
 
 
 def encode_with_terms(texts: DataFrame, term_vectors: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.config import Settings
 from feedlake.functions.numbers import SCORE_DECIMALS
-from feedlake.functions.times import day_of
-from feedlake.operators.picks import union_all
-from feedlake.operators.quality import compare_schema, count_missing, entity_with
-from feedlake.schemas import ENTITIES, Entity
+from feedlake.functions.text import has_text
+from feedlake.functions.times import day_of, iso_time
+from feedlake.operators.picks import distinct_rows, union_all
+from feedlake.operators.quality import compare_schema, count_missing, entity_with, with_broken_rules
+from feedlake.schemas import ENTITIES, POSTS, Entity
 from feedlake.sources.tables import read_snapshots, table_path
 from feedlake.sources.workspace import publish
 
@@ -68,6 +70,37 @@ def completeness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_quality(snapshots: DataFrame, entity: Entity, target: float = 0.95) -> DataFrame:
+    """Per stream and day: the rows with each kind of flaw, and the share that has none.
+
+    A post without a url is a text post, not a flaw, although silver drops it by default.
+    """
+    has_key = F.expr("(post_id > 0) IS TRUE") if entity is POSTS else has_text("community_name")
+    flaws = {
+        "without_key": ~has_key,
+        "without_date": iso_time("published_date").isNull(),
+        "breaking_rules": F.size("reasons") > 0,
+    }
+    judged = with_broken_rules(snapshots, Settings(keep_text_posts=True)).withColumns(flaws)
+    return (
+        distinct_rows(judged, "tag", day_of("fetched_at").alias("fetch_date"), *flaws)
+        .groupBy(F.lit(entity.source).alias("source"), "tag", "fetch_date")
+        .agg(
+            F.count("*").alias("total_rows"),
+            *[F.count_if(flaw).alias(flaw) for flaw in flaws],
+            F.expr(f"avg(int(NOT ({' OR '.join(flaws)}))) AS quality_score"),
+        )
+        .withColumn("meets_target", F.col("quality_score") > target)
+    )
+
+
+def data_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each stream's daily share of flawless rows against the 95% target."""
+    return union_all(
+        score_quality(read_snapshots(spark, data_dir, entity), entity) for entity in ENTITIES
+    )
+
+
 def check_required_columns(table: DataFrame, table_name: str) -> DataFrame:
     """Per layer and required column: whether the table has it in the right type, and its nulls.
 

@@ -27,7 +27,6 @@ MAX_CELLS = 1 << 16
 # Of identical vectors only the first are filed. The others lose every tie against them.
 COPIES_FILED = 100
 
-_TRAINING_ITEMS_PER_CELL = 256
 _TRAINING_PASSES = 3
 _TEST_QUERIES = 400
 
@@ -79,13 +78,11 @@ class NeighbourSearch:
         return matches.join(others, query_key, "left_anti").unionByName(exact)
 
     def _train(self, distinct: DataFrame, count: int) -> np.ndarray:
-        """Centres of length 1, by a few passes of spherical k-means over a share of the vectors."""
+        """Centres of length 1, by a few passes of spherical k-means from a random start."""
         wanted = min(ceil(count / self.cell_items), isqrt(count), MAX_CELLS)
-        every = max(count // (wanted * _TRAINING_ITEMS_PER_CELL), 1)
-        sample = distinct.where(F.pmod("_print", F.lit(every)) == 0)
         centres = _directions(distinct.orderBy("_print").limit(wanted))
         for _ in range(_TRAINING_PASSES):
-            members = sample.withColumn("cell", _nearest_cells(sample, centres, 1)[0])
+            members = distinct.withColumn("cell", _nearest_cells(distinct, centres, 1)[0])
             total = vector_sum("vector", dimensions=centres.shape[1]).alias("vector")
             centres = _directions(members.groupBy("cell").agg(total).orderBy("cell").limit(wanted))
         return centres

@@ -2,26 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.vectors import DIMENSIONS, ZERO_LENGTH, divided, norm
+from feedlake.functions.vectors import DIMENSIONS, ZERO_LENGTH
 
 
 def with_direction(rows: DataFrame, column: str, min_length: float = ZERO_LENGTH) -> DataFrame:
-    """Replace a vector column by its `length` and its direction `vector`.
+    """Replace a vector column by its `length` and its direction `vector`, in double precision.
 
     Rows are dropped unless the length is finite and above `min_length`.
     """
-    return (
-        rows.withColumnRenamed(column, "_raw")
-        .withColumn("length", norm("_raw"))
-        .where(f"length > {min_length!r}D AND length < double('Infinity')")
-        .withColumn("vector", divided("_raw", "length"))
-        .drop("_raw")
-    )
+    # A list of one entry or none filters the row without the length being computed again.
+    measured = f"""aggregate({column}, 0D, (sum, x) -> sum + double(x) * x, square -> if(
+        sqrt(square) > {min_length!r}D AND square < double('Infinity'),
+        array(named_struct(
+            'length', sqrt(square), 'vector', transform({column}, x -> x / sqrt(square)))),
+        NULL))"""
+    return rows.selectExpr(f"* EXCEPT ({column})", f"inline({measured})")
 
 
 def unit_vectors(stored: DataFrame, *keys: str) -> DataFrame:
     """The keys and direction `vector` of each usable `embedding`: complete, finite and not zero."""
-    complete = stored.where(f"size(embedding) = {DIMENSIONS}").selectExpr(
-        *keys, "cast(embedding AS array<double>) AS embedding"
-    )
+    complete = stored.where(f"size(embedding) = {DIMENSIONS}").select(*keys, "embedding")
     return with_direction(complete, "embedding", min_length=0.0).drop("length")

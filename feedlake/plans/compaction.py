@@ -11,6 +11,7 @@ from feedlake.functions.numbers import or_zero
 from feedlake.functions.times import day_of
 from feedlake.operators.joins import lookup
 from feedlake.schemas import POSTS
+from feedlake.session import small_tasks
 from feedlake.sources.files import Location
 from feedlake.sources.tables import SCHEMAS, read_snapshots
 from feedlake.sources.workspace import checkpoint, output_folder
@@ -46,7 +47,8 @@ class SnapshotArchive:
         )
         generation = f"hourly-{uuid4().hex}"
         hourly = placed.hint("rebalance", *_TAG_DAY, "hour").write.partitionBy(*_TAG_DAY, "hour")
-        hourly.parquet(f"{self.path}/{generation}")
+        with small_tasks(self.spark):
+            hourly.parquet(f"{self.path}/{generation}")
         self._switch_to(generation)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -58,15 +60,16 @@ class SnapshotArchive:
         before = checkpoint(_census(old, "before"))
         wanted = F.least("files_before", F.ceil(F.col("bytes_before") / target_bytes))
         generation = f"daily-{uuid4().hex}"
-        (
+        daily = (
             lookup(old, before.select(*_TAG_DAY, wanted.alias("_files")), _TAG_DAY)
             .repartition(*_TAG_DAY, F.expr("pmod(xxhash64(source_file, pos), _files)"))
             .drop("_files")
             .sortWithinPartitions(*_TAG_DAY, "fetched_at")
-            .write.partitionBy(*_TAG_DAY)
-            .parquet(f"{self.path}/{generation}")
         )
-        both = checkpoint(before.join(_census(self._scan(generation), "after"), [*_TAG_DAY], "full"))
+        with small_tasks(self.spark):
+            daily.write.partitionBy(*_TAG_DAY).parquet(f"{self.path}/{generation}")
+        after = _census(self._scan(generation), "after")
+        both = checkpoint(before.join(after, list(_TAG_DAY), "full"))
         if broken := both.where("NOT content_before <=> content_after").first():
             raise DataQualityError(f"compaction changed {broken.tag} on {broken.fetch_date}")
         self._switch_to(generation)

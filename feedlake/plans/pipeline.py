@@ -10,6 +10,7 @@ from feedlake.functions.keys import folder_of
 from feedlake.plans.gold import GoldReport, gold_overview, refresh_gold
 from feedlake.plans.ingest import land_responses
 from feedlake.plans.silver import SilverReport, clean_bronze
+from feedlake.session import step
 from feedlake.sources.lake import Lake, Layers
 from feedlake.sources.tables import read_catalog, read_table
 from feedlake.sources.workspace import output_folder, spread
@@ -37,9 +38,13 @@ def run_pipeline(lake: Lake, responses: DataFrame, run: Run) -> PipelineReport:
     Each layer is made from what the one before has stored, and only the folders and days that the
     responses touch are read or written. Failed responses and malformed files hold nothing up.
     """
-    landed = land_responses(lake, responses, run.run_id)
-    silver = clean_bronze(lake, run, landed.select(folder_of("object_key").alias("folder")))
-    report = PipelineReport(landed.count(), silver, refresh_gold(lake, run, silver.days))
+    with step(lake.spark, "bronze"):
+        landed = land_responses(lake, responses, run.run_id)
+    with step(lake.spark, "silver"):
+        silver = clean_bronze(lake, run, landed.select(folder_of("object_key").alias("folder")))
+    with step(lake.spark, "gold"):
+        gold = refresh_gold(lake, run, silver.days)
+    report = PipelineReport(landed.count(), silver, gold)
     log.info("run %s: %s", run.run_id, report.row_counts())
     return report
 

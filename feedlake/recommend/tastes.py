@@ -39,13 +39,14 @@ def taste_sums(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     return (
         with_vectors(ratings, vectors, "left")
+        .selectExpr("*", "double(rating) AS sign", "double(rating = 1) AS liked")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("rated"),
             F.expr("count_if(rating = 1 AND vector IS NOT NULL) AS likes"),
             F.expr("count_if(rating = -1 AND vector IS NOT NULL) AS dislikes"),
-            vector_sum("vector", "greatest(rating, 0)").alias("liked_sum"),
-            vector_sum("vector", "rating").alias("signed_sum"),
+            vector_sum("vector", "liked").alias("liked_sum"),
+            vector_sum("vector", "sign").alias("signed_sum"),
         )
     )
 

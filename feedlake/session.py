@@ -1,5 +1,7 @@
-"""Spark sessions, and running independent actions side by side in one."""
+"""Spark sessions, and running named steps or independent actions in one."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Tuning only: every job gives the same rows on a session with Spark's defaults.
 _TUNING = {
     "spark.ui.enabled": "false",
@@ -15,6 +19,8 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -30,24 +36,43 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session({**local, **(settings or {})})
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and restore the earlier ones after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def step(spark: SparkSession, name: str) -> Iterator[None]:
+    """Name the block in Spark's event log, in the log with its duration, and on any error."""
+    context, started = spark.sparkContext, time.monotonic()
+    earlier = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(name)
+    try:
+        yield
+    except Exception as error:
+        error.add_note(f"in step {name!r}")
+        raise
+    finally:
+        context.setJobDescription(earlier)
+    log.info("%s took %.1f s", name, time.monotonic() - started)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, spread even little data over all cores, unless the session says otherwise.
+
+    Writing many partitions takes time by the file rather than by the byte.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    is_free = spark.conf.get(setting, None) is None
+    if is_free:
+        spark.conf.set(setting, "16KB")
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        if is_free:
+            spark.conf.unset(setting)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

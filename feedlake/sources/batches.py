@@ -3,6 +3,10 @@
 A batch is written to a folder of its own and counts once a small commit file names that folder.
 Nothing is overwritten or deleted, so a job that dies midway leaves the table as it was, and a
 batch that comes again finds its commit and does nothing. A table has one writer at a time.
+
+A commit also names the days that it has rows for, and its files are clustered by day. Reading some
+days skips the other commits unopened, and the other files by their Parquet statistics. A folder
+per day would do the same, but cost a tiny file for every straggler.
 """
 
 import json
@@ -35,7 +39,7 @@ class Commit(NamedTuple):
 
 
 class BatchLog:
-    """An append-only table, partitioned by the day of the column `dated_by` if one is named."""
+    """An append-only table, clustered by the day of the column `dated_by` if one is named."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
@@ -55,7 +59,7 @@ class BatchLog:
         return {date.fromisoformat(day) for commit in commits for day in commit.days}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """Read all rows, or list and read only the files of some days."""
+        """Read all rows, or only those of some days."""
         return self._read_days(days).select(*self.columns)
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
@@ -117,8 +121,8 @@ class BatchLog:
             rows.withColumn("day", self._day())
             .hint("rebalance", *(["day"] if self.dated_by else []))
             .observe(tally, F.collect_set("day").alias("days"))
-            .write.partitionBy("day")
-            .parquet(f"{self.path}/commit={folder}")
+            .sortWithinPartitions("day")
+            .write.parquet(f"{self.path}/commit={folder}")
         )
         commit = Commit(folder, list(batches), sorted(tally.get["days"]), list(whole))
         self._marker(number).create_text(json.dumps(commit._asdict()), f".{attempt}")

@@ -1,11 +1,13 @@
 """The tables of one lake."""
 
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.catalog import DEFAULT_CATALOG, StreamCatalog
+from feedlake.catalog import DEFAULT_CATALOG, Stream, StreamCatalog
 from feedlake.config import DEFAULT_SETTINGS, Settings
 from feedlake.functions.times import DAY_PARTS, HOUR_PARTS, day_of, partition_columns
 from feedlake.schemas import Entity
@@ -70,6 +72,15 @@ class Lake:
     settings: Settings = DEFAULT_SETTINGS
     hourly: bool = True
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> "Lake":
+        """Read a TOML file with `[layers]`, and optionally `[settings]` and `[[streams]]`."""
+        config = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        streams = [Stream(**stream) for stream in config.pop("streams", [])]
+        layers, settings = Layers(**config.pop("layers")), Settings(**config.pop("settings", {}))
+        catalog = StreamCatalog(streams) if streams else DEFAULT_CATALOG
+        return cls(spark, layers, catalog, settings, **config)
+
     @property
     def bronze(self) -> BronzeStore:
         """The raw documents."""

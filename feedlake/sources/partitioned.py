@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.schemas import Columns, ddl
+from feedlake.session import small_tasks
 from feedlake.sources.files import Location
 from feedlake.sources.workspace import local_frame
 
@@ -85,15 +86,16 @@ class PartitionedTable:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         tally = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by))
-        (
+        writer = (
             rows.select(*self.columns)
             .hint("rebalance", *self.partition_by)
             .observe(tally, F.count("*").alias("rows"), partitions.alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
-            .parquet(self.path)
         )
+        with small_tasks(rows.sparkSession):
+            writer.parquet(self.path)
         counted = tally.get
         return Written(counted["rows"], {tuple(values) for values in counted["partitions"]})
 

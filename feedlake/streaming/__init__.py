@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Rows may come days late and must still count, so no watermark could ever drop their state. The
-jobs therefore keep it in day-partitioned tables instead of the state store: a micro-batch reads
+jobs therefore keep it in tables ordered by day instead of the state store: a micro-batch reads
 only the days that it touches and writes only the rows that change.
 """
