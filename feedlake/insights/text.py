@@ -36,34 +36,32 @@ _DAMPING = 4
 def summarize_posts(posts: DataFrame, long_from: int = 500, max_length: int = 240) -> DataFrame:
     """A `summary` of at most `max_length` characters for each post with a long body.
 
-    The whole body is cut into passages: sentences, and pieces of those that are too long. A term
-    weighs by how often the post uses it, title included, and how few other long posts do. The
-    heaviest passages that fit are quoted in their own order.
+    The whole body is cut into passages: sentences, and pieces of those that are too long. Each
+    term's weight goes to the densest passage that has it, so a passage gains nothing by repeating
+    another. The passages that gain most and fit are quoted in their own order.
     """
     latest = latest_posts(posts, or_empty("title").alias("title"), "body")
     long_posts, count = counted(latest.where((F.length("body") >= long_from) & has_text("body")))
-    passages = (
+    passage = ["post_id", "turn", "passage"]
+    occurrences = (
         long_posts.select("post_id", F.posexplode(_passages("body", max_length // 2 - 1)))
-        .toDF("post_id", "turn", "passage")
-        .withColumn("terms", F.array_distinct(terms("passage")))
+        .toDF(*passage)
+        .withColumn("term", F.explode_outer(F.array_distinct(terms("passage"))))
+        .join(_term_weights(long_posts, count), ["post_id", "term"], "left")
+        .repartition("post_id")
     )
-    uses = (
-        long_posts.select("post_id", F.explode(terms(F.concat_ws(" ", "title", "body"))))
-        .toDF("post_id", "term")
-        .groupBy("post_id", "term")
-        .count()
-    )
-    rarity = uses.groupBy("term").agg(F.ln((count + 1) / F.count("*")).alias("idf"))
-    weights = lookup(uses, rarity, ["term"]).withColumn("weight", F.expr("ln(1 + count) * idf"))
-    merit = F.expr(f"round(zeroifnull(sum(weight)) / sqrt(count(*)), {SCORE_DECIMALS})")
-    heaviest_first = Window.partitionBy("post_id").orderBy(F.desc("merit"), "turn")
+
+    own = Window.partitionBy("post_id", "turn")
+    density = F.round(F.sum("weight").over(own) / F.sqrt(F.count("*").over(own)), SCORE_DECIMALS)
+    densest_first = Window.partitionBy("post_id", "term").orderBy(F.desc("density"), "turn")
+    richest_first = Window.partitionBy("post_id").orderBy(best_first("gain"), "turn")
     summaries = (
-        passages.withColumn("term", F.explode_outer("terms"))
-        .join(weights, ["post_id", "term"], "left")
-        .groupBy("post_id", "turn", "passage")
-        .agg(merit.alias("merit"))
-        .withColumn("used", F.sum(F.length("passage") + 1).over(heaviest_first) - 1)
-        .where(F.col("used") <= max_length)
+        occurrences.withColumn("density", density)
+        .withColumn("gain", F.when(F.row_number().over(densest_first) == 1, F.col("weight")))
+        .groupBy(*passage)
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("used", F.sum(F.length("passage") + 1).over(richest_first) - 1)
+        .where(f"used <= {max_length} AND (gain > 0 OR used = length(passage))")
         .groupBy("post_id")
         .agg(F.expr("array_join(sort_array(collect_list((turn, passage))).passage, ' ') summary"))
     )
@@ -128,6 +126,17 @@ def community_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_mood(read_snapshots(spark, data_dir, POSTS))
 
 
+def _term_weights(posts: DataFrame, count: int) -> DataFrame:
+    """TF-IDF: a term weighs by how often a post uses it, title included, and how few others do."""
+    uses = (
+        posts.select("post_id", F.explode(terms(F.concat_ws(" ", "title", "body"))).alias("term"))
+        .groupBy("post_id", "term")
+        .count()
+    )
+    rarity = uses.groupBy("term").agg(F.ln((count + 1) / F.count("*")).alias("idf"))
+    return lookup(uses, rarity, ["term"]).selectExpr("post_id", "term", "ln(1 + count) * idf weight")
+
+
 def _passages(text: str, max_length: int) -> Column:
     """The distinct sentences of a text in order, long ones cut at white space where there is any."""
     piece = rf"(?Us)\S(?:.{{0,{max_length - 2}}}\S)?(?=\s|\z)|\S{{{max_length}}}"

@@ -15,7 +15,7 @@ from feedlake.sources.tables import read_snapshots
 from feedlake.sources.workspace import counted, output_folder, save_table
 
 _ROWS_PER_TASK = 25_000
-_MAX_TASKS = 20_000
+_MIN_TASKS, _MAX_TASKS = 4, 20_000
 
 
 def cluster(points: DataFrame, key: str, label: str, k: int, centres_path: str) -> DataFrame:
@@ -25,7 +25,7 @@ def cluster(points: DataFrame, key: str, label: str, k: int, centres_path: str)
     partition, so the points are first laid out in a way that depends on nothing but themselves.
     """
     stored, count = counted(points)
-    tasks = min(max(ceil(count / _ROWS_PER_TASK), 1), _MAX_TASKS)
+    tasks = min(max(ceil(count / _ROWS_PER_TASK), _MIN_TASKS), _MAX_TASKS)
     features = (
         stored.repartition(tasks, key)
         .sortWithinPartitions(key)

@@ -20,7 +20,7 @@ from feedlake.operators.joins import lookup
 from feedlake.operators.matrices import as_matrix, best_per_row
 from feedlake.operators.picks import top_k
 from feedlake.schemas import ddl
-from feedlake.sources.workspace import counted
+from feedlake.sources.workspace import counted, spread
 
 TILE = ("_block", "_shard")
 
@@ -85,15 +85,16 @@ class Search:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(item_count / self.tile_rows), 1)
         shards = max(ceil(query_count / self.tile_rows), cores // blocks, 1)
-        return self.in_tiles(
-            queries.withColumn("_shard", F.pmod(F.hash(self.query_key), F.lit(shards))).withColumn(
-                "_block", F.expr(f"explode(sequence(0, {blocks - 1}))")
-            ),
-            items.withColumns(
-                {"_block": F.pmod(F.hash(self.item_key), F.lit(blocks)), "_shards": F.lit(shards)}
-            ),
-            excluded,
+        # A small side that is copied many times must not leave all the copying to one task.
+        visitors = (spread(queries) if blocks > cores else queries).selectExpr(
+            "*",
+            f"pmod(hash({self.query_key}), {shards}) AS _shard",
+            f"explode(sequence(0, {blocks - 1})) AS _block",
         )
+        visited = (spread(items) if shards > cores else items).selectExpr(
+            "*", f"pmod(hash({self.item_key}), {blocks}) AS _block", f"{shards} AS _shards"
+        )
+        return self.in_tiles(visitors, visited, excluded)
 
     def in_tiles(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None

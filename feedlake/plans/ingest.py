@@ -10,6 +10,7 @@ from feedlake.config import DEFAULT_SETTINGS, Run, Settings
 from feedlake.functions.json import with_json
 from feedlake.functions.keys import object_key
 from feedlake.functions.times import at_hour, day_of
+from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows
 from feedlake.operators.running import Running, with_running
 from feedlake.sources.lake import Lake, Layers
@@ -63,8 +64,8 @@ def land_checked(lake: Lake, responses: DataFrame, outcomes: DataFrame, batch: s
 
     recorded = lake.audit("responses").read({values[:-1] for values in written.partitions})
     successes = recorded.where("outcome = 'success'")
-    touched = successes.where(F.col("batch") == batch).select("object_key")
-    rivals = successes.join(touched, "object_key", "left_semi").drop("batch").distinct()
+    touched = successes.where(F.col("batch") == batch).select("object_key").distinct()
+    rivals = lookup(successes, touched, ["object_key"], "left_semi").drop("batch").distinct()
     winners = checkpoint(latest_per_key(rivals))
     stored = _store_bodies(lake, responses, winners)
     log.info("batch %s: %d responses, %d documents stored", batch, written.rows, stored)
