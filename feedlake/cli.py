@@ -57,7 +57,8 @@ def _parser() -> ArgumentParser:
     refresh = command(_refresh, "config")
     refresh.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command(_jobs)
-    command(_job, "name", "tables").add_argument("--out", help="where to write; else rows are shown")
+    job = command(_job, "name", "tables")
+    job.add_argument("--out", help="where to write; else rows are shown")
     return parser
 
 

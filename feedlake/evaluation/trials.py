@@ -57,7 +57,8 @@ def validation_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Score each blind test session, and store its answers as new ratings to learn from."""
-    trials, out_dir = read_table(spark, data_dir, "validation_trials"), output_folder(spark, out_dir)
+    trials = read_table(spark, data_dir, "validation_trials")
+    out_dir = output_folder(spark, out_dir)
     concurrently(
         spark,
         lambda: save_table(
@@ -80,7 +81,7 @@ def learning_curve(trials: DataFrame, log: DataFrame, step: int = 10, top: int =
         .agg(F.collect_list("rated_at").alias("promoted_at"))
     )
     band = F.expr(f"{step} * zeroifnull(array_size(filter(promoted_at, at -> at < asked_at)))")
-    target = F.expr(f"CASE mode WHEN 'cold' THEN {COLD_TARGET}D WHEN 'warm' THEN {WARM_TARGET}D END")
+    target = F.when(F.col("mode") == "cold", COLD_TARGET).when(F.col("mode") == "warm", WARM_TARGET)
     return (
         lookup(trials.where(_IS_ANSWERED), promotions, ["user_id"], "left")
         .withColumn("band", band)

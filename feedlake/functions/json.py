@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_json(frame: DataFrame, text: Column | str, as_type: str = "variant") -> DataFrame:
-    """Add `is_json`, and `json`: the document as `as_type`, null if invalid or of another shape.
+def with_json(frame: DataFrame, text: Column | str) -> DataFrame:
+    """Add `is_json`, and `json` for `part_of_json` to read from.
 
     Spark's parser stops after the first value and so accepts trailing junk. The text is therefore
     parsed as the first element of an array whose second element is its own hash; the hash is only
@@ -22,24 +22,19 @@ def with_json(frame: DataFrame, text: Column | str, as_type: str = "variant") ->
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return (
-        frame.withColumn("_sealed", sealed)
-        .withColumn("is_json", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumn("json", F.when(F.col("is_json"), F.try_variant_get("_sealed", "$[0]", as_type)))
-        .drop("_sealed")
-    )
+    is_whole = F.try_variant_get("json", "$[1]", "bigint").eqNullSafe(seal)
+    return frame.withColumn("json", sealed).withColumn("is_json", is_whole)
 
 
-def is_object(value: str) -> str:
-    """SQL: whether a variant is an object."""
-    return f"(try_variant_get({value}, '$', 'struct<>') IS NOT NULL)"
+def part_of_json(path: str, as_type: str = "variant") -> str:
+    """SQL: the document's part at a path, itself SQL; null if missing or of another shape."""
+    return f"try_variant_get(json, concat('$[0]', {path}), '{as_type}')"
 
 
-def has_fields(value: str) -> str:
-    """SQL: whether a variant is an object with at least one field."""
-    # Only the keys matter. Asking for arrays as values spares converting or copying the fields.
-    fields = f"try_variant_get({value}, '$', 'map<string,array<boolean>>')"
-    return f"coalesce(array_size(map_keys({fields})) > 0, false)"
+def keys_in_json(path: str) -> str:
+    """SQL: the keys of the object at a path of the document; null if there is no object."""
+    # Asking for structs without fields as values spares converting or copying them.
+    return f"map_keys({part_of_json(path, 'map<string,struct<>>')})"
 
 
 def holds_value(value: str) -> str:
@@ -47,25 +42,6 @@ def holds_value(value: str) -> str:
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def member(parent: str, key: str, as_type: str = "variant") -> str:
-    """SQL: a field of a variant object; SQL null if it is missing or does not cast."""
-    return f"try_variant_get({parent}, '$.{key}', '{as_type}')"
-
-
-def scalar(parent: str, key: str, as_type: str) -> str:
-    """SQL: a field as `as_type`; null if it is missing, null or does not convert.
-
-    Numeric text and fractions convert to integers. Objects and arrays convert to nothing.
-    """
-    value = member(parent, key, as_type)
-    if as_type == "bigint":
-        return f"coalesce({value}, try_cast({member(parent, key, 'decimal(38,18)')} AS bigint))"
-    if as_type == "string":
-        return f"""CASE WHEN left({value}, 1) NOT IN ('{{', '[')
-            OR schema_of_variant({member(parent, key)}) = 'STRING' THEN {value} END"""
-    return value
-
-
 def json_type(spark_type: Column) -> Column:
     """The JSON name of a type that `schema_of_variant` reports."""
     return (

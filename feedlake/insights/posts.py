@@ -21,9 +21,8 @@ def rising_terms(posts: DataFrame, k: int = 20, min_posts: int = 3) -> DataFrame
     A post counts in the week in which it was first seen, with its title of then. `lift` is the
     ratio of the two shares, with one post added to the earlier so that new terms have one too.
     """
-    first_seen = first_rows(
-        posts.where("post_id > 0"), ["post_id"], ["title", week_of("fetched_at").alias("week_start")]
-    )
+    week_start = week_of("fetched_at").alias("week_start")
+    first_seen = first_rows(posts.where("post_id > 0"), ["post_id"], ["title", week_start])
     weeks = first_seen.groupBy("week_start").agg(F.count("*").alias("all_posts"))
     week_pairs = weeks.join(
         weeks.selectExpr("date_add(week_start, 7) AS week_start", "all_posts AS all_previous"),

@@ -1,6 +1,7 @@
 -- with: daily_readings, publication_times
 WITH trends AS (
-    SELECT url, last(COLUMNS(['community_name', 'subscribers', 'published_date']) ORDER BY fetch_date),
+    SELECT url,
+        last(COLUMNS(['community_name', 'subscribers', 'published_date']) ORDER BY fetch_date),
         count(*) AS days_seen,
         regr_slope(ln(subscribers + 1), fetch_date - DATE '2026-01-01') AS daily_growth
     FROM daily_readings GROUP BY url

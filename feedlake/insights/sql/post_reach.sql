@@ -1,6 +1,7 @@
 -- with: latest_posts
 WITH readings AS (
-    FROM community_snapshots WHERE subscribers >= 0 AND regexp_matches(community_name, '[^\t-\r\x85\pZ]')
+    FROM community_snapshots
+    WHERE subscribers >= 0 AND regexp_matches(community_name, '[^\t-\r\x85\pZ]')
 )
 SELECT post_id, p.community_name, p.fetched_at AS seen_at, coalesce(p.score, 0) AS score,
     r.fetched_at AS reading_at, subscribers,

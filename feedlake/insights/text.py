@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.numbers import SCORE_DECIMALS, wilson_lower_bound
+from feedlake.functions.numbers import SCORE_DECIMALS, best_first, wilson_lower_bound
 from feedlake.functions.text import has_text, or_empty, terms
 from feedlake.functions.times import week_of
 from feedlake.operators.joins import lookup
@@ -96,6 +96,7 @@ def weekly_mood(
         return F.size(F.filter("terms", lambda term: term.isin(*words)))
 
     votes = [F.greatest(F.col(name), F.lit(0.0)) for name in ("upvotes", "downvotes")]
+    kind, harsh = F.col("kind"), F.col("harsh")
     moods = (
         last_rows(
             posts.where("post_id > 0"),
@@ -106,7 +107,7 @@ def weekly_mood(
         .where(has_text("community_name"))
         .withColumn("terms", terms(F.concat_ws(" ", "title", "body")))
         .withColumns({"kind": hits(friendly), "harsh": hits(hostile)})
-        .withColumn("tone", F.when(F.expr("kind + harsh > 0"), balance(F.col("kind"), F.col("harsh"))))
+        .withColumn("tone", F.when(kind + harsh > 0, balance(kind, harsh)))
         .withColumn("mood", F.expr("coalesce((tone + reception) / 2, reception)"))
     )
     return (
@@ -134,12 +135,13 @@ def _term_weights(posts: DataFrame, count: int) -> DataFrame:
         .count()
     )
     rarity = uses.groupBy("term").agg(F.ln((count + 1) / F.count("*")).alias("idf"))
-    return lookup(uses, rarity, ["term"]).selectExpr("post_id", "term", "ln(1 + count) * idf weight")
+    weight = F.expr("ln(1 + count) * idf AS weight")
+    return lookup(uses, rarity, ["term"]).select("post_id", "term", weight)
 
 
 def _passages(text: str, max_length: int) -> Column:
-    """The distinct sentences of a text in order, long ones cut at white space where there is any."""
+    """The distinct sentences of a text in order, long ones cut at white space if possible."""
     piece = rf"(?Us)\S(?:.{{0,{max_length - 2}}}\S)?(?=\s|\z)|\S{{{max_length}}}"
     sentences = F.split(text, _SENTENCE_END)
-    pieces = F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(piece), 0))
+    pieces = F.transform(sentences, lambda whole: F.regexp_extract_all(whole, F.lit(piece), 0))
     return F.array_distinct(F.flatten(pieces))

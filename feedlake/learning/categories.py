@@ -45,7 +45,8 @@ def fit_centroids(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """
     examples = lookup(counts.where("term IS NOT NULL"), labels, ["community_name"])
     rarity = examples.groupBy("term").agg(F.ln((labels.count() + 1) / F.count("*")).alias("idf"))
-    weighted = lookup(examples, rarity, ["term"]).withColumn("weight", F.expr("ln(1 + texts) * idf"))
+    tf_idf = F.expr("ln(1 + texts) * idf")
+    weighted = lookup(examples, rarity, ["term"]).withColumn("weight", tf_idf)
     sums = (
         _scaled_per(checkpoint(weighted), "community_name")
         .groupBy("term", "idf", "label")

@@ -1,7 +1,7 @@
 """Finding the communities and posts that lack an embedding, and giving them one.
 
 New vectors must lie in the space of the stored ones. With the model that made those at hand, pass
-it to `encode_in_batches`. Without it, `encode_with_terms` imitates it from the texts it has embedded.
+it to `encode_in_batches`. Otherwise `encode_with_terms` imitates it from what it has embedded.
 """
 
 from collections.abc import Callable, Sequence
@@ -55,7 +55,9 @@ def read_item_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_texts(*[read_snapshots(spark, data_dir, entity) for entity in (POSTS, COMMUNITIES)])
 
 
-def find_backlog(texts: DataFrame, embeddings: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def find_backlog(
+    texts: DataFrame, embeddings: DataFrame, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The texts without a usable embedding, each with the `reason` and a `batch_no`.
 
     All batches of a kind but its last are full. Communities get even numbers and posts odd ones.

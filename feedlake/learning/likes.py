@@ -108,6 +108,7 @@ def like_classifier(
     """Train on all that was known before a time, store the model, and score the later ratings."""
     post_log = read_table(spark, data_dir, "post_ratings")
     community_log = read_table(spark, data_dir, "community_ratings")
+    posts = read_snapshots(spark, data_dir, POSTS)
     is_known = F.col("rated_at") < moment(trained_until)
     known = current_ratings(post_log.where(is_known), "post_id")
     held_out = current_ratings(post_log.where(~is_known), "post_id")
@@ -118,7 +119,7 @@ def like_classifier(
             checkpoint(read_post_vectors(spark, data_dir)),
             current_ratings(community_log.where(is_known), "community_name"),
             read_community_vectors(spark, data_dir),
-            read_snapshots(spark, data_dir, POSTS).where(F.col("fetched_at") < moment(trained_until)),
+            posts.where(F.col("fetched_at") < moment(trained_until)),
         )
     )
 

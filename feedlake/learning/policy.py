@@ -55,7 +55,8 @@ def learn_policy(
         prior = 1 - 1 / (1 + _odds(overall[arm]) * generosity)
         weight = F.col(f"{arm}_trials") + strength
         users = users.withColumn(f"{arm}_rate", (F.col(f"{arm}_likes") + strength * prior) / weight)
-        users = users.withColumn(f"{arm}_var", F.expr(f"{arm}_rate * (1 - {arm}_rate)") / (weight + 1))
+        rate = F.col(f"{arm}_rate")
+        users = users.withColumn(f"{arm}_var", rate * (1 - rate) / (weight + 1))
 
     # The logistic curve with this slope is within 0.01 of the normal distribution function.
     lead = F.expr("(exploit_rate - explore_rate) / sqrt(exploit_var + explore_var)")

@@ -12,7 +12,7 @@ _STREAM = ["source", "tag"]
 
 
 def time_runs(responses: DataFrame, slowdown: float = 1.5, trailing_days: int = 7) -> DataFrame:
-    """Per stream and day: how long its runs took from first request to last answer, retries included.
+    """Per stream and day: how long its runs took from the first request to the last retry.
 
     A day `is_slow` if its mean exceeds that of the days before by the factor `slowdown`.
     """

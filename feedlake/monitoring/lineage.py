@@ -162,12 +162,12 @@ def credit_streams(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(earliest, tag, listed))) AS streams"))
     )
     credits = (
-        gold_rows.selectExpr("source", "size(streams) AS tags", "posexplode(streams) AS (turn, own)")
+        gold_rows.selectExpr("source", "size(streams) AS tags", "posexplode(streams) AS (nth, own)")
         .groupBy("source", "own.tag")
         .agg(
             F.sum("own.listed").alias("silver_rows"),
             F.count("*").alias("reached"),
-            F.expr("count_if(turn = 0) AS supplied"),
+            F.expr("count_if(nth = 0) AS supplied"),
             F.expr("count_if(tags = 1) AS sole"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.config import EXPORTED_AT, Run
-from feedlake.functions.json import json_type
+from feedlake.functions.json import json_type, part_of_json
 from feedlake.functions.keys import key_parts
 from feedlake.functions.times import day_of
 from feedlake.operators.clean import count_pages, page_metrics, read_pages
@@ -36,15 +36,16 @@ def field_coverage(files: DataFrame) -> DataFrame:
     only the distinct sets are taken apart.
     """
     typed_fields = ", ".join(
-        f"""transform(
-            map_entries(coalesce(try_variant_get(view.{name}, '$', 'map<string,variant>'), map())),
+        f"""transform(map_entries(coalesce(view.{name}, map())),
             f -> named_struct('path', '{name}.' || f.key, 'type', schema_of_variant(f.value)))"""
         for name in VIEW_OBJECTS
     )
+    view_type = ",".join(f"{name}:map<string,variant>" for name in VIEW_OBJECTS)
+    views = part_of_json("'.' || kind", f"array<struct<{view_type}>>")
     # A file without views keeps a row, because it can still be the one that its folder chooses.
     per_file = (
         classify_files(files)
-        .withColumn("view", F.explode_outer("views"))
+        .withColumn("view", F.expr(f"explode_outer(if(kind != 'unknown', {views}, NULL))"))
         .withColumn("fields", F.expr(f"concat({typed_fields})"))
         .groupBy("object_key", "status", "kind", day_of("fetch_hour").alias("fetch_date"), "fields")
         .agg(F.count("view").alias("views"))
@@ -92,7 +93,8 @@ def reconcile(pages: DataFrame, lake: Lake) -> DataFrame:
     )
     origin = [key_parts("source_file")["source"], "tag", day_of("fetched_at")]
     silver = (
-        union_all(lake.silver(entity).read().select(origin).toDF(*_STREAM_DAY) for entity in ENTITIES)
+        union_all(lake.silver(entity).read().select(origin) for entity in ENTITIES)
+        .toDF(*_STREAM_DAY)
         .groupBy(*_STREAM_DAY)
         .agg(F.count("*").alias("silver_rows"))
     )

@@ -2,8 +2,8 @@
 WITH judged AS (
     SELECT *, regexp_matches(community_name, '[^\t-\r\x85\pZ]') IS NOT TRUE AS no_name,
         if(source = 'posts', coalesce(post_id, 0) <= 0, no_name) AS no_key,
-        no_name OR source = 'communities' AND (coalesce(subscribers, 0) < 0 OR coalesce(url, '') = '')
-            AS breaks
+        no_name OR source = 'communities'
+            AND (coalesce(subscribers, 0) < 0 OR coalesce(url, '') = '') AS breaks
     FROM (SELECT 'posts' AS source, * FROM enriched_posts
           UNION ALL BY NAME SELECT 'communities' AS source, * FROM enriched_communities)
 )

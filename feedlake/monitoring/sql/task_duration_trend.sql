@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT source, tag, min(fetched_at)::DATE AS fetch_date,
-        date_sub('millisecond', min(fetched_at), max(fetched_at + to_milliseconds(elapsed_ms))) AS ms
+        date_sub('millisecond', min(fetched_at), max(fetched_at + to_milliseconds(elapsed_ms)))
+            AS ms
     FROM api_responses GROUP BY source, tag, run_id
 ), days AS (
     SELECT source, tag, fetch_date, count(*) AS runs, sum(ms)::BIGINT AS total_ms,

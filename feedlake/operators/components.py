@@ -19,7 +19,7 @@ TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each `node` of the edges (`a`, `b`) with its `component`: one of the nodes that it reaches."""
+    """Each `node` of the edges (`a`, `b`) with its `component`: one of the nodes it reaches."""
     merges = []
     for seed in count():
         edges, remaining = counted(edges)

@@ -2,13 +2,16 @@
 
 A page is parsed once and judged as a whole while its views are still one array in one row. That
 a single bad view holds back its page, and only that page, therefore needs no shuffle.
+
+The list is cast twice, with its fields in their types and as variants. An ordinary view needs
+only the first; the second tells why a field is null: it is missing, null, or does not convert.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.config import DEFAULT_SETTINGS, Settings
-from feedlake.functions.json import has_fields, holds_value, is_object, member, scalar, with_json
+from feedlake.functions.json import holds_value, keys_in_json, part_of_json, with_json
 from feedlake.functions.keys import folder_of
 from feedlake.functions.times import iso_time_sql
 from feedlake.schemas import COMMUNITIES, ENTITIES, POSTS, Entity, Field
@@ -28,33 +31,31 @@ _IF_MISSING = {"bigint": "0L", "boolean": "false"}
 
 
 def classify_files(files: DataFrame) -> DataFrame:
-    """Add `status`, `kind` and `views` to rows with an `object_key` and `content`.
+    """Add `status`, `kind` and the parsed `json` to rows with an `object_key` and `content`.
 
     `status` is 'ignored' unless the key ends in '.json', 'unreadable' unless the content is JSON,
     else 'readable'. `kind` names the list that a readable document holds, posts before
-    communities, or is 'unknown'. `views` is null unless that list is an array, and an element of
-    it is null unless the view is an object.
+    communities, or is 'unknown'.
     """
     is_candidate = F.col("object_key").endswith(".json")
-    parsed = with_json(
-        files, F.when(is_candidate, F.col("content")), "struct<posts:variant,communities:variant>"
+    keys = keys_in_json("''")
+    return (
+        with_json(files, F.when(is_candidate, F.col("content")))
+        .withColumns(
+            {
+                "status": F.when(~is_candidate, "ignored")
+                .when(F.col("is_json"), "readable")
+                .otherwise("unreadable"),
+                "kind": F.expr(
+                    f"""CASE WHEN NOT is_json THEN NULL
+                        WHEN array_contains({keys}, 'posts') THEN 'posts'
+                        WHEN array_contains({keys}, 'communities') THEN 'communities'
+                        ELSE 'unknown' END"""
+                ),
+            }
+        )
+        .drop("is_json")
     )
-    view_type = ",".join(f"{name}:variant" for name in VIEW_OBJECTS)
-    return parsed.withColumns(
-        {
-            "status": F.when(~is_candidate, "ignored")
-            .when(F.col("is_json"), "readable")
-            .otherwise("unreadable"),
-            "kind": F.expr(
-                """CASE WHEN json.posts IS NOT NULL THEN 'posts'
-                    WHEN json.communities IS NOT NULL THEN 'communities'
-                    WHEN is_json THEN 'unknown' END"""
-            ),
-            "views": F.try_variant_get(
-                F.coalesce("json.posts", "json.communities"), "$", f"array<struct<{view_type}>>"
-            ),
-        }
-    ).drop("json", "is_json")
 
 
 def choose_files(files: DataFrame) -> DataFrame:
@@ -94,27 +95,36 @@ def parse_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
 
     `content` is kept only for files with a reason.
     """
-    converted = (
-        classify_files(files)
-        .withColumn("_names", _sorted_names())
-        .withColumn("_kept", _kept_positions())
-        .withColumns({f"_{entity.source}": _converted_views(entity) for entity in ENTITIES})
-    )
-    faults = " ".join(
-        f"WHEN kind = '{entity.source}' THEN {_fault(entity, settings)}" for entity in ENTITIES
-    )
-    reason = f"""CASE WHEN status = 'unreadable' THEN 'unreadable'
-        WHEN kind = 'unknown' THEN 'unknown_kind' {faults} END"""
+    named = "filter(_communities, view -> view.is_complete)"
+    first_of_name = "filter(_names, (n, i) -> NOT n.name <=> get(_names, i - 1).name)"
+    kept = {
+        "posts": "filter(_posts, view -> view.is_complete)",
+        "communities": f"transform(sort_array({first_of_name}.pos), pos -> _communities[pos])",
+    }
+    reason = """CASE WHEN status = 'unreadable' THEN 'unreadable'
+        WHEN kind = 'unknown' THEN 'unknown_kind'
+        WHEN kind IS NOT NULL AND coalesce(array_contains(_mistyped, true), true) THEN 'shape'
+        ELSE elt(array_min(coalesce(posts.fault, communities.fault)), 'shape', 'value', 'date')
+        END"""
     return (
-        converted.withColumns(
+        classify_files(files)
+        .withColumns({f"_{entity.source}": _judged_views(entity, settings) for entity in ENTITIES})
+        .selectExpr(
+            "*",
+            "coalesce(_posts.is_mistyped, _communities.is_mistyped) AS _mistyped",
+            f"""sort_array(transform({named}, view ->
+                named_struct('name', view.flat.community_name, 'pos', view.flat.pos))) AS _names""",
+        )
+        .withColumns({source: F.expr(views) for source, views in kept.items()})
+        .withColumns(
             {
-                "input_views": F.expr("bigint(coalesce(array_size(views), 0))"),
+                "input_views": F.expr("bigint(coalesce(array_size(_mistyped), 0))"),
                 "reason": F.expr(reason),
-                **{entity.source: _defaulted_views(entity) for entity in ENTITIES},
+                **{source: F.col(f"{source}.flat") for source in kept},
             }
         )
         .withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
-        .drop("views", "_names", "_kept", "_posts", "_communities")
+        .drop("json", "_posts", "_communities", "_mistyped", "_names")
     )
 
 
@@ -136,77 +146,80 @@ def flat_rows(pages: DataFrame, entity: Entity, settings: Settings = DEFAULT_SET
     return rows.withColumn("instance", F.lit(settings.instance)) if entity is COMMUNITIES else rows
 
 
-def _sorted_names() -> Column:
-    named = f"named_struct('name', {member('view.community', 'name', 'string')}, 'pos', pos)"
-    return F.expr(
-        f"""CASE WHEN kind = 'communities' THEN
-            sort_array(filter(transform(views, (view, pos) -> {named}), n -> n.name != '')) END"""
-    )
-
+def _judged_views(entity: Entity, settings: Settings) -> Column:
+    """Each view as `flat` row, with whether it `is_mistyped` or `is_complete`, and its `fault`.
 
-def _kept_positions() -> Column:
-    complete = " AND ".join(has_fields(f"view.{name}") for name in _ESSENTIAL[POSTS])
-    first_of_name = "filter(_names, (n, i) -> NOT n.name <=> get(_names, i - 1).name)"
-    return F.expr(
-        f"""CASE kind
-            WHEN 'posts' THEN
-                array_compact(transform(views, (view, pos) -> if({complete}, pos, NULL)))
-            WHEN 'communities' THEN sort_array(transform({first_of_name}, n -> n.pos)) END"""
-    )
-
-
-def _raw_fields(entity: Entity) -> list[Field]:
-    return [field for field in entity.fields if field.path]
-
-
-def _locate(field: Field, pos: str) -> tuple[str, str]:
-    parent, key = field.path.split(".")
-    return f"views[{pos}].{parent}", key
-
-
-def _converted_views(entity: Entity) -> Column:
-    values = ", ".join(
-        f"'{field.name}', {scalar(*_locate(field, 'pos'), field.type)}"
-        for field in _raw_fields(entity)
-    )
-    return F.expr(
-        f"""CASE WHEN kind = '{entity.source}' THEN
-            transform(_kept, pos -> named_struct('pos', pos, {values})) END"""
-    )
-
-
-def _defaulted_views(entity: Entity) -> Column:
-    def defaulted(field: Field) -> str:
-        value = f"flat.{field.name}"
-        if field.path in _NULLABLE_TEXT:
-            return value
-        if field.path == "community.title":
-            return f"if({value} != '', {value}, flat.community_name)"
-        if field.type == "string":
-            return f"coalesce({value}, '')"
-        is_missing = f"{member(*_locate(field, 'flat.pos'))} IS NULL"
-        return f"coalesce({value}, if({is_missing}, {_IF_MISSING[field.type]}, NULL))"
-
-    values = ", ".join(f"'{field.name}', {defaulted(field)}" for field in _raw_fields(entity))
-    return F.expr(f"transform(_{entity.source}, flat -> named_struct('pos', flat.pos, {values}))")
+    A fault counts only if the view is kept: 1 for its shape, 2 for a value, 3 for its date.
+    """
+    fields = [field for field in entity.fields if field.path]
 
+    def path_of(name: str) -> str:
+        # A path that varies is slow to follow, so this is only for objects that seem to be absent.
+        return f"concat('.{entity.source}[', pos, '].{name}')"
 
-def _fault(entity: Entity, settings: Settings) -> str:
     mistyped = " OR ".join(
-        f"{holds_value(f'view.{name}')} AND NOT {is_object(f'view.{name}')}"
+        f"view.raw.{name} IS NULL AND {holds_value(part_of_json(path_of(name)))}"
         for name in _ESSENTIAL[entity]
     )
     broken = " OR ".join(
-        f"views[pos].{name} IS NOT NULL AND NOT {is_object(f'views[pos].{name}')}"
+        f"view.raw.{name} IS NULL AND {part_of_json(path_of(name))} IS NOT NULL"
         for name in _OPTIONAL[entity]
     )
-    unconverted = " OR ".join(
-        f"flat.{field.name} IS NULL AND {holds_value(member(*_locate(field, 'flat.pos')))}"
-        for field in _raw_fields(entity)
-    )
-    undated = f"exists(_{entity.source}, flat -> {iso_time_sql('flat.published_date')} IS NULL)"
-    return f"""CASE
-        WHEN views IS NULL OR exists(views, view -> view IS NULL OR {mistyped})
-            OR exists(_kept, pos -> {broken}) THEN 'shape'
-        WHEN exists(_{entity.source}, flat -> {unconverted}) THEN 'value'
-        WHEN {settings.bad_files != "keep_undated"} AND {undated} THEN 'date' END"""
+    complete = "view.typed.community.name != ''"
+    if entity is POSTS:
+        complete = " AND ".join(
+            f"(view.raw.{name}.id IS NOT NULL OR array_size({keys_in_json(path_of(name))}) > 0)"
+            for name in _ESSENTIAL[entity]
+        )
+    undated = f"{iso_time_sql(f'view.typed.{entity.kind}.published')} IS NULL"
+    values = ", ".join(f"'{field.name}', {_value(field)}" for field in fields)
+    typed, raw = (_listed(entity, fields, as_type) for as_type in (None, "variant"))
+    return F.expr(
+        f"""CASE WHEN kind = '{entity.source}' THEN transform(
+            zip_with({typed}, {raw}, (t, r) -> named_struct('typed', t, 'raw', r)),
+            (view, pos) -> named_struct(
+                'flat', named_struct('pos', pos, {values}),
+                'is_mistyped', view.raw IS NULL OR {mistyped},
+                'is_complete', {complete},
+                'fault', CASE WHEN {broken} THEN 1
+                    WHEN {" OR ".join(map(_fails_to_convert, fields))} THEN 2
+                    WHEN {settings.bad_files != "keep_undated"} AND {undated} THEN 3 END)) END"""
+    )
+
+
+def _listed(entity: Entity, fields: list[Field], as_type: str | None) -> str:
+    """SQL: the page's list, with only the wanted fields, in their own types or all in one."""
+    objects: dict[str, list[str]] = {}
+    for field in fields:
+        parent, key = field.path.split(".")
+        objects.setdefault(parent, []).append(f"{key}:{as_type or field.type}")
+    view = ",".join(f"{parent}:struct<{','.join(keys)}>" for parent, keys in objects.items())
+    return part_of_json(f"'.{entity.source}'", f"array<struct<{view}>>")
+
+
+def _converted(field: Field) -> str:
+    """SQL: a field in its type, or null. A fraction is cut to an integer even if given as text."""
+    if field.type != "bigint":
+        return f"view.typed.{field.path}"
+    fraction = f"try_variant_get(view.raw.{field.path}, '$', 'decimal(38,18)')"
+    return f"coalesce(view.typed.{field.path}, try_cast({fraction} AS bigint))"
+
+
+def _fails_to_convert(field: Field) -> str:
+    value, raw = _converted(field), f"view.raw.{field.path}"
+    if field.type != "string":
+        return f"{value} IS NULL AND {holds_value(raw)}"
+    # Spark casts an object or array to its JSON text.
+    looks_nested = f"(startswith({value}, '{{') OR startswith({value}, '['))"
+    return f"if({looks_nested}, schema_of_variant({raw}) != 'STRING', false)"
+
+
+def _value(field: Field) -> str:
+    value = _converted(field)
+    if field.path in _NULLABLE_TEXT:
+        return value
+    if field.path == "community.title":
+        return f"if({value} != '', {value}, view.typed.community.name)"
+    if field.type == "string":
+        return f"coalesce({value}, '')"
+    return f"if(view.raw.{field.path} IS NULL, {_IF_MISSING[field.type]}, {value})"

@@ -95,3 +95,16 @@ def with_shuffled_index(
     hashed = F.xxhash64(F.lit(seed), identity)
     index = {"index": Running("sum", F.lit(1), inclusive=False)}
     return with_running(rows, keys, [hashed, identity], index, slices=F.shiftright(hashed, 50))
+
+
+def with_steps(rows: DataFrame, count: str, per_task: int = 4096) -> DataFrame:
+    """Repeat each row as often as its positive column `count` says, with `step` 0, 1, 2, ...
+
+    A long run is laid out in pieces by several tasks.
+    """
+    last_of_piece = f"least(_first + {per_task}, {count}) - 1"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {per_task})) AS _first")
+        .hint("rebalance")
+        .selectExpr("* EXCEPT (_first)", f"explode(sequence(_first, {last_of_piece})) AS step")
+    )

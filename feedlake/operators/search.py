@@ -22,9 +22,9 @@ from feedlake.operators.picks import top_k
 from feedlake.schemas import ddl
 from feedlake.sources.workspace import counted, spread
 
-TILE = ("_block", "_shard")
+_TILE = ("_block", "_shard")
 
-_NOT_CARRIED = ("vector", "avoid", "_excluded", *TILE)
+_NOT_CARRIED = ("vector", "avoid", "_excluded", *_TILE)
 
 # Vectors multiplied with a block at a time, so that their scores stay in the processor's cache.
 _STRIDE = 128
@@ -109,10 +109,9 @@ class Search:
             *[f"{name} AS {name}" for name in items.columns if name != "_shards"],
             "explode(sequence(0, _shards - 1)) AS _shard",
         )
-        matches = (
-            asked.groupBy(*TILE)
-            .cogroup(offered.groupBy(*TILE))
-            .applyInArrow(lambda left, right: self._match(left, right), self._schema(asked, offered))
+        tiles = asked.groupBy(*_TILE).cogroup(offered.groupBy(*_TILE))
+        matches = tiles.applyInArrow(
+            lambda shard, block: self._match(shard, block), self._schema(asked, offered)
         )
         lists = [name for name in queries.columns if name not in _NOT_CARRIED]
         lists += [self.per] if self.per else []

@@ -1,6 +1,7 @@
 -- with: file_faults
 SELECT *, map_from_entries([
-    (path, if(json_exists(v, '$.' || path), trunc((v ->> ('$.' || path))::DECIMAL(38, 9)), 0)::BIGINT)
+    (path, if(json_exists(v, '$.' || path),
+        trunc((v ->> ('$.' || path))::DECIMAL(38, 9)), 0)::BIGINT)
     FOR path IN ['post.id', 'community.id', 'creator.id', 'counts.score', 'counts.comments',
         'counts.upvotes', 'counts.downvotes', 'counts.subscribers', 'counts.posts',
         'counts.users_active_week']

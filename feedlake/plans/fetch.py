@@ -57,13 +57,12 @@ def fetch_pages(
     attempts = []
     for attempt in range(1, MAX_ATTEMPTS + 1):
         pages = requests.select(*PAGE_KEYS, "url").repartition(connections, "url")
-        stamps = {
-            "response_id": F.shiftrightunsigned(F.xxhash64(F.lit(run_id), F.lit(attempt), "url"), 1),
-            "run_id": F.lit(run_id),
-            "attempt": F.lit(attempt),
-        }
-        answered = pages.mapInArrow(partial(_request_each, get), _ANSWERED)
-        attempts.append(materialize(answered.withColumns(stamps)))
+        answered = (
+            pages.mapInArrow(partial(_request_each, get), _ANSWERED)
+            .withColumns({"run_id": F.lit(run_id), "attempt": F.lit(attempt)})
+            .withColumn("response_id", F.expr("xxhash64(run_id, attempt, url) >>> 1"))
+        )
+        attempts.append(materialize(answered))
         requests = with_outcome(attempts[-1]).where("outcome != 'success'")
         if attempt == MAX_ATTEMPTS or requests.isEmpty():
             break

@@ -47,9 +47,10 @@ class PostState:
         pending = sorted(set(days) - self.applied_days())
         if not pending:
             return
-        first, last = datetime.combine(pending[0], time.min), datetime.combine(pending[-1], time.max)
+        first = moment(datetime.combine(pending[0], time.min))
+        last = moment(datetime.combine(pending[-1], time.max))
         arrived = (
-            snapshots.where(F.col("loaded_at").between(moment(first), moment(last)))
+            snapshots.where(F.col("loaded_at").between(first, last))
             .where(day_of("loaded_at").isin(pending))
             .where("post_id > 0")
         )

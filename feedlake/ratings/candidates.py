@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import has_text
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import top_k
-from feedlake.operators.running import with_shuffled_index
+from feedlake.operators.running import with_shuffled_index, with_steps
 from feedlake.ratings.current import IS_VERDICT
 from feedlake.schemas import COMMUNITIES
 from feedlake.sources.tables import read_snapshots, read_table
 from feedlake.sources.workspace import checkpoint, counted
 
-# A long stretch is laid out by several tasks, this many places each.
-_PIECE = 4096
-
 
 def draw_candidates(
     log: DataFrame,
@@ -51,21 +48,18 @@ def draw_candidates(
     visits = log.select("user_id").distinct()
     visits = visits.withColumn("ring", F.expr(f"explode(sequence(0L, {ring_count - 1}))"))
     quota = f"if(category IS NULL, {count}, {per_category})"
-    stretches = (
-        lookup(lookup(visits, rings, ["ring"]), taken, ["user_id", "category"], "left")
-        .withColumn("length", F.expr(f"least(size, {quota} + zeroifnull(count))"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, length - 1, {_PIECE}))"))
-        .repartition("user_id", "ring", "piece")
-        .withColumn("step", F.expr(f"explode(sequence(piece, least(piece + {_PIECE}, length) - 1))"))
-        .withColumn("index", F.expr(f"pmod((xxhash64({seed}L, user_id, ring) >> 1) + step, size)"))
-        .select("user_id", "ring", "index", "size", "length")
+    stretches = lookup(lookup(visits, rings, ["ring"]), taken, ["user_id", "category"], "left")
+    measured = stretches.selectExpr(
+        "user_id", "ring", "size", f"least(size, {quota} + zeroifnull(count)) AS length"
     )
+    index = F.expr(f"pmod((xxhash64({seed}L, user_id, ring) >> 1) + step, size)")
+    looked_at = with_steps(measured, "length").withColumn("index", index)
 
     # A place is looked at with chance length/size. Scaling its lot by that gives every community
     # the same chance of a small lot, whatever the size of its category.
     lot = f"(xxhash64({seed}L, user_id, community_name) >>> 11) * (length / size)"
     offers = (
-        lookup(stretches, places, ["ring", "index"])
+        lookup(looked_at, places, ["ring", "index"])
         .join(rated, ["user_id", "community_name"], "left_anti")
         .withColumn("lot", F.expr(lot))
     )

@@ -22,7 +22,7 @@ def bursts(actions: DataFrame, *counts: Column) -> DataFrame:
 
 
 def join_sessions(spans: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Merge bursts or earlier sessions into sessions, adding up `counts`; `session_no` is from 1."""
+    """Merge bursts or earlier sessions into sessions, with `counts` added and a `session_no`."""
     in_order = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     goes_on = F.col("started_at") <= busy_until + F.expr(f"INTERVAL {SESSION_GAP}")

@@ -130,8 +130,8 @@ def across_categories(
         leaders.withColumn("merit", F.round("score", SCORE_DECIMALS))
         .withColumn("leads", F.col("place") <= per_category)
         .withColumn("is_close", F.expr(f"leads AND count_if(leads) {so_far} <= {close}"))
-        .withColumn("explores", F.expr(f"NOT is_close AND {is_new}"))
-        .withColumn("is_adjacent", F.expr(f"explores AND count_if(explores) {so_far} <= {adjacent}"))
+        .withColumn("strays", F.expr(f"NOT is_close AND {is_new}"))
+        .withColumn("is_adjacent", F.expr(f"strays AND count_if(strays) {so_far} <= {adjacent}"))
         .where("is_close OR is_adjacent")
     )
     order = ["is_adjacent", F.desc("merit"), "community_name"]
@@ -141,7 +141,7 @@ def across_categories(
 
 
 def diverse_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend eight close matches spread over categories, and two from categories not yet liked."""
+    """Recommend eight close matches spread over categories, and two from new categories."""
     categories = read_table(spark, data_dir, "community_categories")
     return across_categories(*read_rated_communities(spark, data_dir), categories)
 

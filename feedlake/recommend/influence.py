@@ -1,5 +1,7 @@
 """PageRank over users and the communities they like."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +24,16 @@ def rank_by_walk(
     Links only join a user and a community, so the communities' values depend on the users' of one
     step before, those on the communities' before that, and so on. Only that half is computed.
     """
-    sides = ["community_name", "user_id"]
-    links = concurrently(
-        likes.sparkSession,
-        lambda: checkpoint(_link_lists(likes.select(*sides), links_per_row)),
-        lambda: checkpoint(_link_lists(likes.select(*reversed(sides)), links_per_row)),
-    )
-    nodes = max(links[0].union(links[1]).where("piece = 0").count(), 1)
+    ends = [("community_name", "user_id"), ("user_id", "community_name")]
+    builds = [partial(_Side, likes.select(*end), links_per_row) for end in ends]
+    sides = concurrently(likes.sparkSession, *builds)
+    nodes = max(sum(side.nodes for side in sides), 1)
 
-    values = links[steps % 2].where("piece = 0").withColumn("value", F.lit(1 / nodes))
+    values = sides[steps % 2].lists.where("piece = 0").withColumn("value", F.lit(1 / nodes))
     for left in range(steps, 0, -1):
-        shares = values.selectExpr(
-            "node",
-            "value / degree AS share",
-            f"explode(sequence(0, (degree - 1) div {links_per_row})) AS piece",
-        )
         values = (
-            links[left % 2]
-            .join(shares, ["node", "piece"])
-            .select(F.explode("neighbours").alias("node"), "share")
+            sides[left % 2]
+            .hand_out(values)
             .groupBy("node")
             .agg(
                 F.count("*").alias("degree"),
@@ -57,15 +50,28 @@ def community_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_walk(read_likes(spark, data_dir))
 
 
-def _link_lists(pairs: DataFrame, links_per_row: int) -> DataFrame:
-    """Each node's `degree` and `neighbours`, a large list in several pieces. Piece 0 always exists."""
-    links = pairs.toDF("node", "neighbour")
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    piece = F.expr(f"pmod(xxhash64(neighbour), (degree - 1) div {links_per_row} + 1)")
-    return (
-        lookup(links, degrees, ["node"])
-        .withColumn("piece", piece)
-        .unionByName(degrees.selectExpr("*", "0L AS piece"), allowMissingColumns=True)
-        .groupBy("node", "degree", "piece")
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
+class _Side:
+    """The links of all users, or of all communities, as lists; a long one in several pieces."""
+
+    def __init__(self, pairs: DataFrame, links_per_row: int):
+        self.last_piece = f"(degree - 1) div {links_per_row}"
+        links = pairs.toDF("node", "neighbour")
+        degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
+        # Piece 0 stands for the node, so it must exist even if no neighbour falls into it.
+        self.lists = checkpoint(
+            lookup(links, degrees, ["node"])
+            .withColumn("piece", F.expr(f"pmod(xxhash64(neighbour), {self.last_piece} + 1)"))
+            .unionByName(degrees.selectExpr("*", "0L AS piece"), allowMissingColumns=True)
+            .groupBy("node", "degree", "piece")
+            .agg(F.collect_list("neighbour").alias("neighbours"))
+        )
+        sizes = self.lists.selectExpr("count_if(piece = 0)", "bool_or(piece > 0)")
+        self.nodes, self.is_split = sizes.first()
+
+    def hand_out(self, values: DataFrame) -> DataFrame:
+        """One row per link: the `node` at its far end, and the `share` of value that it gets."""
+        shares, keys = values.selectExpr("node", "degree", "value / degree AS share"), ["node"]
+        if self.is_split:
+            pieces = F.expr(f"explode(sequence(0, {self.last_piece}))")
+            shares, keys = shares.withColumn("piece", pieces), ["node", "piece"]
+        return self.lists.join(shares, keys).select(F.explode("neighbours").alias("node"), "share")

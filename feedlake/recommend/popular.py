@@ -8,7 +8,7 @@ from feedlake.functions.text import has_text, or_empty
 from feedlake.functions.times import week_of
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows, top_k
-from feedlake.operators.running import row_count, with_running
+from feedlake.operators.running import row_count, with_running, with_steps
 from feedlake.ratings.current import COLD_START, IS_VERDICT, current_ratings, first_ratings
 from feedlake.recommend.communities import LIST_LENGTH
 from feedlake.schemas import COMMUNITIES, POSTS
@@ -75,9 +75,12 @@ def compile_digests(
     # Of the shelves on which a user has rated nothing, only the k with the best first post count.
     best = [F.desc("score"), "post_id"]
     grouped = visits.withColumn("apart", F.expr("if(seen IS NULL, NULL, community_name)"))
+    depths = top_k(grouped, [*_DIGEST, "apart"], best, k).selectExpr(
+        "user_id", *_SHELF, f"{k} + zeroifnull(seen) AS depth"
+    )
     wanted = (
-        top_k(grouped, [*_DIGEST, "apart"], best, k)
-        .selectExpr("user_id", *_SHELF, f"explode(sequence(1L, {k} + zeroifnull(seen))) AS rank")
+        with_steps(depths, "depth")
+        .selectExpr("user_id", *_SHELF, "step + 1 AS rank")
         .join(seen, ["user_id", *_SHELF, "rank"], "left_anti")
     )
     return top_k(lookup(wanted, shelved, [*_SHELF, "rank"]), _DIGEST, best, k).select(
@@ -108,6 +111,7 @@ def _shelve(posts: DataFrame) -> DataFrame:
 
 def _liking_periods(log: DataFrame) -> DataFrame:
     """The weeks `since` and `until` which a user's last word on a community is a like."""
-    weekly = current_ratings(log.withColumn("since", week_of("rated_at")), "community_name", "since")
+    dated = log.withColumn("since", week_of("rated_at"))
+    weekly = current_ratings(dated, "community_name", "since")
     in_order = Window.partitionBy("user_id", "community_name").orderBy("since")
     return weekly.withColumn("until", F.lead("since").over(in_order)).where("rating = 1")

@@ -49,11 +49,12 @@ class SharedFans:
 
     def closest(self, likes: DataFrame) -> DataFrame:
         """Rank pairs from the distinct `user_id` and `community_name` of all likes."""
+        of_user = Window.partitionBy("user_id")
         lists = (
             lookup(likes, self._blocks(likes), ["community_name"])
             .groupBy("user_id", "block", "shards")
             .agg(F.expr("collect_list(struct(community_name AS name, fans)) AS liked"))
-            .selectExpr("*", "collect_list(struct(block, shards)) OVER (PARTITION BY user_id) others")
+            .withColumn("others", F.collect_list(F.struct("block", "shards")).over(of_user))
             .repartition("user_id", "block")
             .withColumn("other", F.explode("others"))
             .withColumn("shards", F.least("shards", "other.shards"))
@@ -77,7 +78,7 @@ class SharedFans:
         return ranked.select("community_name", "place", "other_name", "shared_fans", "score")
 
     def _blocks(self, likes: DataFrame) -> DataFrame:
-        """Each community that can be in a pair, with its `fans`, `block` and the block's `shards`."""
+        """The communities that can be in a pair, with `fans`, `block` and the block's `shards`."""
         communities = (
             likes.groupBy("community_name")
             .agg(F.count("*").alias("fans"))

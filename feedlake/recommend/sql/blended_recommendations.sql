@@ -16,5 +16,6 @@ SELECT user_id, community_name, coalesce(n, 0) AS liked_posts,
     list_cosine_similarity(vector, taste) + 0.1 * liked_posts / (liked_posts + 1) AS score,
     row_number() OVER (
         PARTITION BY user_id ORDER BY round(score, 9) DESC, community_name)::INTEGER AS place
-FROM unrated_communities JOIN tastes USING (user_id) LEFT JOIN boosts USING (user_id, community_name)
+FROM unrated_communities JOIN tastes USING (user_id)
+LEFT JOIN boosts USING (user_id, community_name)
 QUALIFY place <= 10

@@ -3,7 +3,8 @@ WITH offers AS (
     SELECT user_id, community_name, score, place AS merit, coalesce(category, 'unknown') AS category
     FROM closeness_to_likes LEFT JOIN community_categories USING (community_name)
 ), close_picks AS (
-    FROM (FROM offers QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY merit) <= 2)
+    FROM (FROM offers
+          QUALIFY row_number() OVER (PARTITION BY user_id, category ORDER BY merit) <= 2)
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY merit) <= 8
 ), adjacent_picks AS (
     FROM offers

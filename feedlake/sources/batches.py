@@ -155,7 +155,9 @@ class KeyedTable(BatchLog):
         """The current rows, optionally only of some days and of the key columns in `matching`."""
         return self._newest(days, matching).where("NOT _removed").select(*self.columns)
 
-    def upsert(self, rows: DataFrame, *batches: str, replacing: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, *batches: str, replacing: DataFrame | None = None
+    ) -> DataFrame:
         """Insert or update rows with distinct keys, once, and return them as stored.
 
         Stored rows given as `replacing` are removed unless `rows` holds their key again.

@@ -1,8 +1,10 @@
-"""Incidents: pages that keep failing."""
+"""Watching the fetcher live: pages that keep failing, and each stream's hourly success."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.times import as_instant, hour_of
+from feedlake.monitoring.fetches import SUCCESS_TARGET
 from feedlake.operators.picks import last_rows, top_k
 from feedlake.operators.running import Running, with_running
 from feedlake.plans.ingest import PAGE_KEYS, RESPONSE_ORDER, with_outcome
@@ -97,4 +99,57 @@ def stream_failure_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Raise an incident when a stream's page fails three times in a row; close it on recovery."""
-    return FailureAlerts(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = FailureAlerts(spark, f"{output_folder(spark, out_dir)}/failure_alerts")
+    return job.replay(data_dir)
+
+
+class RequestHealth(StreamJob):
+    """Counts each stream's requests and successes per hour, updating an hour as it fills.
+
+    Responses are logged as they happen, so here a watermark does fit: the counts live in Spark's
+    state store, and an hour is closed once responses of more than `max_delay` later have come.
+    """
+
+    inputs = {"api_responses": "fetched_at"}
+
+    def __init__(self, spark: SparkSession, root: str, max_delay: str = "2 hours"):
+        super().__init__(spark, root)
+        self.max_delay = max_delay
+        self.hours = KeyedTable(
+            spark,
+            f"{root}/hourly_requests",
+            "source string, tag string, hour timestamp_ntz, requests bigint, successes bigint, "
+            "slowest_ms int, meets_target boolean",
+            keys=["source", "tag", "hour"],
+            dated_by="hour",
+        )
+
+    def arrivals(self) -> DataFrame:
+        return (
+            with_outcome(super().arrivals())
+            .withColumn("instant", as_instant("fetched_at"))
+            .withWatermark("instant", self.max_delay)
+            .groupBy("source", "tag", F.window("instant", "1 hour"))
+            .agg(
+                hour_of(F.min("fetched_at")).alias("hour"),
+                F.count("*").alias("requests"),
+                F.expr("count_if(outcome = 'success') AS successes"),
+                F.max("elapsed_ms").alias("slowest_ms"),
+            )
+            .withColumn("meets_target", F.col("successes") / F.col("requests") > SUCCESS_TARGET)
+        )
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        # Spark saves the state as the batch is computed, so even a repeated one must be read.
+        self.hours.upsert(checkpoint(rows), batch)
+
+    def result(self) -> DataFrame:
+        return self.hours.read()
+
+
+def stream_request_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep each stream's hourly request success current as responses arrive."""
+    job = RequestHealth(spark, f"{output_folder(spark, out_dir)}/request_health")
+    return job.replay(data_dir, deliveries=2)

@@ -98,4 +98,5 @@ def stream_rating_attribution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Join arriving post ratings to the listings before them, to learn which streams earn likes."""
-    return RatingAttribution(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = RatingAttribution(spark, f"{output_folder(spark, out_dir)}/rating_attribution")
+    return job.replay(data_dir)

@@ -61,6 +61,7 @@ class StreamJob(ABC):
         return (
             self.arrivals()
             .writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"{number:010d}"))
+            .outputMode("update")
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
@@ -76,7 +77,7 @@ class StreamJob(ABC):
         The job stops after each delivery and resumes from its stored progress for the next.
         """
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        times = union_all(tables[name].selectExpr(f"{at} AS at") for name, at in self.inputs.items())
+        times = union_all(tables[name].select(at).toDF("at") for name, at in self.inputs.items())
         for period in even_periods(times, "at", deliveries):
             parcels = [
                 partial(self.deliver, name, tables[name].where(period.holds(at)))

@@ -64,8 +64,8 @@ class GoldUpsert(StreamJob):
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge post snapshots into gold as they arrive, updating single rows instead of whole days."""
-    job = GoldUpsert(spark, output_folder(spark, out_dir), read_catalog(spark, data_dir))
-    return job.replay(data_dir)
+    root = f"{output_folder(spark, out_dir)}/gold_upsert"
+    return GoldUpsert(spark, root, read_catalog(spark, data_dir)).replay(data_dir)
 
 
 class CommunityActivity(StreamJob):
@@ -131,7 +131,8 @@ def stream_community_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count each community's presence in the listings over sliding one-day windows."""
-    return CommunityActivity(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = CommunityActivity(spark, f"{output_folder(spark, out_dir)}/community_activity")
+    return job.replay(data_dir)
 
 
 def _window_start() -> Column:

@@ -87,7 +87,8 @@ class RatingsStore(RatingLogs):
 
 def ratings_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append arriving ratings to the stored logs and keep the current ratings up to date."""
-    return RatingsStore(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = RatingsStore(spark, f"{output_folder(spark, out_dir)}/ratings_store")
+    return job.replay(data_dir)
 
 
 class RatingSessions(RatingLogs):
@@ -126,7 +127,8 @@ def stream_rating_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group arriving community and post ratings into user sessions."""
-    return RatingSessions(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = RatingSessions(spark, f"{output_folder(spark, out_dir)}/rating_sessions")
+    return job.replay(data_dir)
 
 
 class RatingMilestones(StreamJob):
@@ -192,4 +194,5 @@ def stream_rating_milestones(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Signal when a user reaches the 30 and 50 rated communities that unlock recommendations."""
-    return RatingMilestones(spark, output_folder(spark, out_dir)).replay(data_dir)
+    job = RatingMilestones(spark, f"{output_folder(spark, out_dir)}/rating_milestones")
+    return job.replay(data_dir)

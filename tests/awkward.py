@@ -161,10 +161,10 @@ def _ratings(draw: Random) -> list[dict]:
             "user_id": user,
             "community_name": draw.choice(_communities()),
             "post_id": draw.randint(-1, 30),
-            "rating": draw.choice([0, None] if user == "skipper" else [1, 1, 1, -1, -1, 0, None, 2]),
+            "rating": draw.choice([0, None] if user == "idle" else [1, 1, 1, -1, -1, 0, None, 2]),
             "rated_at": draw.choice(MOMENTS),
         }
-        for user, actions in {"": 20, "kites": 80, "busy": 400, "Busy": 200, "skipper": 3}.items()
+        for user, actions in {"": 20, "kites": 80, "busy": 400, "Busy": 200, "idle": 3}.items()
         for _ in range(actions)
     ]
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedlake.definitions import definition, has_definition
@@ -9,12 +11,25 @@ from tests.compare import assert_matches_sql
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, awkward_tables, name, capsys):
-    result = JOBS[name](spark, awkward_tables)
-    assert_matches_sql(result, definition(name), awkward_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables):
+    """The selected jobs, started side by side: on small tables one alone leaves most cores idle."""
+
+    def compare(name):
+        result = JOBS[name](spark, awkward_tables)
+        assert_matches_sql(result, definition(name), awkward_tables)
+        return result
 
-    result.explain()
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
+def test_job_matches_its_definition(comparisons, name, capsys):
+    comparisons[name].result().explain()
     plan = capsys.readouterr().out
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan

@@ -20,7 +20,8 @@ def likes():
     """Random likes, with two users who like everything and one who is named like a community."""
     draw, names = Random(1), [f"c{number}" for number in range(60)]
     ordinary = {(f"u{draw.randrange(80)}", names[int(60 * draw.random() ** 3)]) for _ in range(400)}
-    return sorted(ordinary | {(u, name) for u in ("bot", "c0") for name in names} | {("x", "alone")})
+    greedy = {(user, name) for user in ("bot", "c0") for name in names}
+    return sorted(ordinary | greedy | {("x", "alone")})
 
 
 @pytest.mark.parametrize("task_likes", [10_000, 60], ids=["whole tiles", "split tiles"])
@@ -63,8 +64,8 @@ def test_half_of_the_walk_gives_the_ranks_of_the_whole(spark, likes, steps):
     rank = dict.fromkeys(links, 1 / len(links))
     for _ in range(steps):
         rank = {
-            node: 0.15 / len(links) + 0.85 * sum(rank[other] / len(links[other]) for other in others)
-            for node, others in links.items()
+            node: 0.15 / len(links) + 0.85 * sum(rank[other] / len(links[other]) for other in near)
+            for node, near in links.items()
         }
 
     found = values(rank_by_walk(local_frame(spark, likes, LIKES), steps, links_per_row=2))

@@ -64,13 +64,15 @@ def test_quantiles_lie_within_a_percent_of_their_rank(many_posts):
 
 def test_a_summary_quotes_what_a_post_is_about_from_anywhere_in_it(spark):
     # The posts are made up for the test.
-    small_talk = " ".join(f"Some small talk, part {'i' * (n % 2 + 1)} {n % 97}." for n in range(600))
+    parts = (f"{'i' * (n % 2 + 1)} {n % 97}" for n in range(600))
+    small_talk = " ".join(f"Some small talk, part {part}." for part in parts)
     point = "The tandem needs a new tandem chain."
     bodies = {1: f"{small_talk} {point}", 2: small_talk, 3: "x" * 5000, 4: "ab " * 900}
     others = {5: "Short.", 6: " " * 900, 7: None}
     rows = [snapshot(post_id=n, body=body) for n, body in (bodies | others).items()]
 
-    summaries = dict(values(summarize_posts(table(spark, "post_snapshots", rows)), "post_id", "summary"))
+    posts = table(spark, "post_snapshots", rows)
+    summaries = dict(values(summarize_posts(posts), "post_id", "summary"))
     assert summaries.keys() == bodies.keys()
     assert all(0 < len(summary) <= 240 for summary in summaries.values())
     assert summaries[1].endswith(point)
@@ -91,7 +93,8 @@ def test_only_a_pattern_of_bad_posts_raises_a_warning(spark):
         for number in range(count)
     ]
     moods = weekly_mood(table(spark, "post_snapshots", 2 * rows))
-    assert values(moods.withColumn("mood", F.signum("mood")), "community_name", "mood", "is_hostile") == [
+    signs = moods.withColumn("mood", F.signum("mood"))
+    assert values(signs, "community_name", "mood", "is_hostile") == [
         ("one slip", -1, False),
         ("rude", -1, True),
         ("silent", 0, False),

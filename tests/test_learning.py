@@ -51,7 +51,8 @@ def assert_only_ratings_differ(one, other):
 
 def spread_left(result, label, vectors):
     """Check distances and assignments; return the share of the spread left within clusters."""
-    keys, labels, distances = zip(*values(result, result.columns[0], label, "distance"), strict=True)
+    rows = values(result, result.columns[0], label, "distance")
+    keys, labels, distances = zip(*rows, strict=True)
     assert set(keys) == vectors.keys()
     points, labels = np.array([vectors[key] for key in keys]), np.array(labels)
     centres = np.array([points[labels == own].mean(axis=0) for own in range(labels.max() + 1)])
@@ -90,7 +91,8 @@ def test_the_factor_model_predicts_ratings_that_it_has_not_seen(spark, tables, t
 
     lists = spark.read.parquet(str(tmp_path / "out" / "collaborative_recommendations"))
     assert values(lists.groupBy("user_id").count().select("count").distinct()) == [(10,)]
-    assert lists.join(read_community_ratings(spark, tables), ["user_id", "community_name"]).isEmpty()
+    rated = read_community_ratings(spark, tables)
+    assert lists.join(rated, ["user_id", "community_name"]).isEmpty()
 
     held_out = set(values(scored, "user_id", "community_name"))
 
@@ -108,7 +110,8 @@ def test_the_like_model_predicts_the_future_from_the_past_alone(spark, tables, t
     assert all(0 < row["score"] < 1 for row in records(scored))
 
     def flip(row):
-        return {"rating": -row["rating"]} if row["rating"] and row["rated_at"] >= TRAINED_UNTIL else {}
+        is_held_out = row["rating"] and row["rated_at"] >= TRAINED_UNTIL
+        return {"rating": -row["rating"]} if is_held_out else {}
 
     def inflate(row):
         return {"score": 10**6} if row["fetched_at"] >= TRAINED_UNTIL else {}
@@ -135,7 +138,8 @@ def test_categories_are_learned_from_the_training_labels_alone(spark, tables, tm
 
 def test_the_backlog_is_complete_and_its_batches_are_full(spark, awkward_tables):
     backlog = embedding_backlog(spark, awkward_tables)
-    assert_matches_sql(backlog.drop("batch_no"), definition("items_without_vectors"), awkward_tables)
+    expected = definition("items_without_vectors")
+    assert_matches_sql(backlog.drop("batch_no"), expected, awkward_tables)
     sizes = Counter(values(backlog, "batch_no", "item_kind"))
     assert len({number for number, _ in sizes}) == len(sizes) and max(sizes.values()) == 100
     assert max(Counter(kind for (_, kind), size in sizes.items() if size < 100).values()) == 1

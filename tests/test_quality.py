@@ -65,8 +65,8 @@ def test_the_gate_names_everything_that_is_wrong(spark):
 def test_the_report_gives_types_and_counts_nulls(spark):
     given = table(spark, "community_snapshots", [{}, {}, {"title": "t"}])
     report = check_required_columns(given.withColumn("is_nsfw", F.lit(0)), "given")
-    found = values(report.where("layer = 'gold'"), "column_name", "verdict", "null_rows")
-    assert {("is_nsfw", "wrong_type", 0), ("sources", "missing", None), ("title", "ok", 2)} < {*found}
+    found = set(values(report.where("layer = 'gold'"), "column_name", "verdict", "null_rows"))
+    assert found > {("is_nsfw", "wrong_type", 0), ("sources", "missing", None), ("title", "ok", 2)}
 
 
 def test_snapshots_lack_only_what_cleaning_and_merging_add(spark, tiny_tables):

@@ -45,7 +45,8 @@ def test_a_log_takes_each_batch_and_each_row_once(spark, tmp_path):
     known, fresh = (1, FIRST, None), (2, SECOND, "b")
     log.append(local_frame(spark, [known], DATED), "one")
     log.append(local_frame(spark, [fresh], DATED), "one")
-    assert values(log.append_new(local_frame(spark, [known, fresh, fresh], DATED), "two")) == [fresh]
+    added = log.append_new(local_frame(spark, [known, fresh, fresh], DATED), "two")
+    assert values(added) == [fresh]
 
     reopened = BatchLog(spark, str(tmp_path), DATED, dated_by="seen")
     assert reopened.applied() == {"one", "two"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.catalog import DEFAULT_CATALOG
 from feedlake.definitions import definition
 from feedlake.sources.tables import read_table
-from feedlake.streaming.alerts import FailureAlerts
+from feedlake.streaming.alerts import FailureAlerts, RequestHealth
 from feedlake.streaming.attribution import RatingAttribution
 from feedlake.streaming.listings import CommunityActivity, GoldUpsert
 from feedlake.streaming.ratings import RatingMilestones, RatingSessions, RatingsStore
@@ -85,6 +85,25 @@ def test_an_incident_spans_batches_and_survives_a_crash(spark, tmp_path):
     assert incidents(FailureAlerts(spark, str(tmp_path))) == [(*opened, 5, at(minutes=8))]
 
 
+def test_an_hour_counts_on_across_a_crash_until_the_watermark_closes_it(spark, tmp_path):
+    def with_responses(*minutes):
+        job = RequestHealth(spark, str(tmp_path))
+        rows = [response("{}", minute) for minute in minutes]
+        job.deliver("api_responses", table(spark, "api_responses", rows))
+        return job
+
+    with_responses(0, 70).catch_up()
+    crash_before_writing(with_responses(59, 600), "hours")
+    RequestHealth(spark, str(tmp_path)).catch_up()
+    job = with_responses(1, 601)
+    job.catch_up()
+    assert values(job.result(), "hour", "requests") == [
+        (at(hours=0), 2),
+        (at(hours=1), 1),
+        (at(hours=10), 2),
+    ]
+
+
 def test_a_late_file_of_another_writer_takes_its_folder_over(spark, lake, monkeypatch):
     pages = {key(day=12): post_page(1), key(day=13): post_page(2), key(day=14): post_page(3)}
     lake.bronze.put(documents(spark, pages))

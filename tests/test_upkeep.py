@@ -35,7 +35,7 @@ def test_late_rows_split_and_rejoin_stored_versions(spark, tmp_path):
         rows = [snapshot(24 * day, title=title) for day, title in titles.items()]
         history.merge(table(spark, "community_snapshots", rows), batch)
         versions = values(history.read(), "version_no", "title", "valid_from", "is_current")
-        return [(title, (start - at()).days, is_current) for _, title, start, is_current in versions]
+        return [(title, (start - at()).days, current) for _, title, start, current in versions]
 
     assert merge("early", {0: "a", 2: "a", 4: "a"}) == [("a", 0, True)]
     assert merge("late", {3: "b"}) == [("a", 0, False), ("b", 3, False), ("a", 4, True)]
