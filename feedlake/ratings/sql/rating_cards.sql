@@ -9,6 +9,7 @@ WITH cards AS (
     SELECT community_name, post_id AS top_post_id, coalesce(title, '') AS top_post_title,
         coalesce(score, 0) AS top_post_score
     FROM latest_posts
-    QUALIFY row_number() OVER (PARTITION BY community_name ORDER BY top_post_score DESC, post_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY community_name ORDER BY top_post_score DESC, post_id) = 1
 )
 FROM cards LEFT JOIN top_posts USING (community_name)
