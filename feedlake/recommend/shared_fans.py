@@ -97,7 +97,8 @@ class SharedFans:
 
     def _count(self, tile: tuple[pa.Scalar, ...], rows: pa.Table, columns: pa.Table) -> pa.Table:
         row_block, column_block, _, shards = (part.as_py() for part in tile)
-        left, right = _Likes(rows), _Likes(columns)
+        is_whole = shards == 1
+        left, right = (_Likes(side, self.min_shared if is_whole else 1) for side in (rows, columns))
         shared = np.zeros((len(left.names), len(right.names)))
         for start in range(0, len(rows), _USERS_PER_PRODUCT):
             shared += left.matrix(start).T @ right.matrix(start)
@@ -105,7 +106,7 @@ class SharedFans:
             np.fill_diagonal(shared, 0)
 
         norms = np.sqrt(np.outer(left.fans, right.fans))
-        if shards == 1:
+        if is_whole and shared.size:
             scores = np.where(shared >= self.min_shared, shared / norms, -np.inf)
             one, other, _ = best_per_row(scores, self.k)
         else:
@@ -121,21 +122,28 @@ class SharedFans:
 
 
 class _Likes:
-    """One side of a tile as a matrix of zeros and ones: users in order by communities in order."""
+    """One side of a tile as a matrix of zeros and ones: users in order by communities in order.
 
-    def __init__(self, lists: pa.Table):
+    Communities with fewer than `min_fans` among these users get no column. That leaves next to
+    nothing of the many tiles that only a user who likes everything reaches.
+    """
+
+    def __init__(self, lists: pa.Table, min_fans: int):
         liked = lists.sort_by("user_id")["liked"].combine_chunks()
-        entries = liked.flatten()
-        self.names = entries.field("name").unique().sort()
-        self.offsets = np.asarray(liked.offsets)
-        self.users = np.asarray(liked.value_parent_indices())
-        self.columns = np.asarray(pc.index_in(entries.field("name"), self.names))
+        counts = liked.flatten().field("name").value_counts()
+        is_common = pc.greater_equal(counts.field("counts"), min_fans)
+        self.names = counts.field("values").filter(is_common).sort()
+        columns = pc.index_in(liked.flatten().field("name"), self.names)
+        self.user_count = len(liked)
+        self.users = np.asarray(liked.value_parent_indices().filter(columns.is_valid()))
+        self.columns = np.asarray(columns.drop_null())
         self.fans = np.zeros(len(self.names))
-        self.fans[self.columns] = entries.field("fans")
+        self.fans[self.columns] = liked.flatten().field("fans").filter(columns.is_valid())
 
     def matrix(self, start: int) -> np.ndarray:
-        end = min(start + _USERS_PER_PRODUCT, len(self.offsets) - 1)
-        ones = slice(self.offsets[start], self.offsets[end])
+        """The rows of the users from `start` on that go into one product."""
+        end = min(start + _USERS_PER_PRODUCT, self.user_count)
+        ones = slice(*np.searchsorted(self.users, [start, end]))
         matrix = np.zeros((end - start, len(self.names)), np.float32)
         matrix[self.users[ones] - start, self.columns[ones]] = 1
         return matrix

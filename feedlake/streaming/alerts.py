@@ -1,7 +1,10 @@
 """Watching the fetcher live: pages that keep failing, and each stream's hourly success."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.times import as_instant, hour_of
 from feedlake.monitoring.fetches import SUCCESS_TARGET
@@ -14,6 +17,7 @@ from feedlake.streaming.job import StreamJob
 
 ALERT_AFTER = 3
 
+_STATE_STORES = 4
 _PAGE = "source string, tag string, page int"
 
 
@@ -139,6 +143,17 @@ class RequestHealth(StreamJob):
             .withColumn("meets_target", F.col("successes") / F.col("requests") > SUCCESS_TARGET)
         )
 
+    def start(self, **trigger: Any) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition that the session has as it starts.
+        # The open hours of all streams are far too few for hundreds of them.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, _STATE_STORES)
+        try:
+            return super().start(**trigger)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         # Spark saves the state as the batch is computed, so even a repeated one must be read.
         self.hours.upsert(checkpoint(rows), batch)
