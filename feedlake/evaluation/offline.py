@@ -8,7 +8,7 @@ from feedlake.functions.numbers import SCORE_DECIMALS, best_first
 from feedlake.functions.vectors import dot
 from feedlake.operators.picks import top_k
 from feedlake.operators.search import Search
-from feedlake.ratings.current import COLD_START, mode_sql
+from feedlake.ratings.current import COLD_START, by_user, mode_sql
 from feedlake.recommend.communities import LIST_LENGTH, users_with
 from feedlake.recommend.tastes import (
     read_rated_communities,
@@ -67,7 +67,7 @@ def hold_out_latest(ratings: DataFrame, count: int = 10) -> tuple[DataFrame, Dat
 def backtest(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per user: how many held-out ratings the taste from the known ones predicts correctly."""
     known, held_out = hold_out_latest(ratings)
-    tastes = taste_sums(known, vectors).select("user_id", "rated", "signed_sum")
+    tastes = taste_sums(by_user(known), vectors).select("user_id", "rated", "signed_sum")
     is_like = F.round(dot("vector", "signed_sum"), SCORE_DECIMALS) > 0
     return (
         with_vectors(held_out, vectors, "left")

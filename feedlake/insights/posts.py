@@ -12,7 +12,7 @@ from feedlake.operators.picks import SEEN_ORDER, first_rows, last_rows, latest_p
 from feedlake.operators.running import Running, with_running
 from feedlake.schemas import COMMUNITIES, POSTS
 from feedlake.sources.tables import read_snapshots
-from feedlake.sources.workspace import publish
+from feedlake.sources.workspace import checkpoint, publish
 
 
 def rising_terms(posts: DataFrame, k: int = 20, min_posts: int = 3) -> DataFrame:
@@ -23,20 +23,20 @@ def rising_terms(posts: DataFrame, k: int = 20, min_posts: int = 3) -> DataFrame
     """
     week_start = week_of("fetched_at").alias("week_start")
     first_seen = first_rows(posts.where("post_id > 0"), ["post_id"], ["title", week_start])
-    weeks = first_seen.groupBy("week_start").agg(F.count("*").alias("all_posts"))
-    week_pairs = weeks.join(
-        weeks.selectExpr("date_add(week_start, 7) AS week_start", "all_posts AS all_previous"),
-        "week_start",
-    )
-    week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    counts = (
-        first_seen.select("week_start", F.explode(F.array_distinct(terms("title"))).alias("term"))
+    # Every post also has the empty term, whose count is therefore that of the week's posts.
+    own_terms = F.array_append(F.array_distinct(terms("title")), "")
+    uses = checkpoint(
+        first_seen.select("week_start", F.explode(own_terms).alias("term"))
         .groupBy("week_start", "term")
         .agg(F.count("*").alias("posts"))
-        .withColumn("previous_posts", or_zero(F.sum("posts").over(week_before)))
-        .where(F.col("posts") >= min_posts)
     )
-    lifted = lookup(counts, week_pairs, ["week_start"]).withColumn(
+    week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    compared = uses.withColumn("previous_posts", or_zero(F.sum("posts").over(week_before)))
+    weeks = compared.where("term = '' AND previous_posts > 0").selectExpr(
+        "week_start", "posts AS all_posts", "previous_posts AS all_previous"
+    )
+    common = compared.where(f"term != '' AND posts >= {min_posts}")
+    lifted = lookup(common, weeks, ["week_start"]).withColumn(
         "lift", F.expr("(posts / all_posts) / ((previous_posts + 1) / all_previous)")
     )
     return top_k(lifted, ["week_start"], [best_first("lift"), "term"], k).select(

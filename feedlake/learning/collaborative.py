@@ -20,7 +20,7 @@ from feedlake.operators.joins import lookup
 from feedlake.operators.matrices import as_matrix
 from feedlake.operators.neighbours import NeighbourSearch
 from feedlake.operators.search import Search
-from feedlake.ratings.current import read_community_ratings
+from feedlake.ratings.current import by_user, read_community_ratings
 from feedlake.recommend.communities import LIST_COLUMNS, LIST_LENGTH
 from feedlake.session import concurrently
 from feedlake.sources.workspace import checkpoint, local_frame, output_folder, save_table
@@ -42,7 +42,7 @@ class FactorModel:
         cls, ratings: DataFrame, rank: int = 8, penalty: float = 6.0, sweeps: int = 4
     ) -> "FactorModel":
         """Learn from ratings of 1 and -1. `penalty` pulls sides with few ratings toward zero."""
-        ratings = checkpoint(ratings.select("user_id", "community_name", "rating"))
+        ratings = checkpoint(by_user(ratings.select("user_id", "community_name", "rating")))
         mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
         centred = ratings.withColumn("rating", F.col("rating") - mean)
         start = elementwise("xxhash64(community_name, {i}) / pow(2, 64)", rank)

@@ -125,7 +125,8 @@ def embed_content(
 ) -> DataFrame:
     """Add the missing embeddings to the vector store and return them; a second run adds nothing.
 
-    The store starts out as the exported vectors, and usable ones are never replaced.
+    The store starts out as the exported vectors, and usable ones are never replaced. With neither
+    an `encoder` nor a stored vector to learn from, items stay in the backlog and show a null.
     """
     store = KeyedTable(
         spark,
@@ -140,7 +141,7 @@ def embed_content(
         encoded = encode_in_batches(backlog, encoder)
     else:
         encoded = encode_with_terms(backlog, fit_term_vectors(texts, exported))
-    return backlog.drop("input_text").join(store.upsert(encoded, Run().run_id), _ITEM)
+    return backlog.drop("input_text").join(store.upsert(encoded, Run().run_id), _ITEM, "left")
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from feedlake.functions.vectors import dot, vector_sum
 from feedlake.operators.enrich import UPVOTE_SHARE
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import latest_posts
-from feedlake.ratings.current import current_ratings
+from feedlake.ratings.current import by_user, current_ratings
 from feedlake.recommend.tastes import read_community_vectors, read_post_vectors, with_vectors
 from feedlake.schemas import POSTS
 from feedlake.sources.tables import read_snapshots, read_table
@@ -58,7 +58,7 @@ def like_features(
     users = (
         with_vectors(post_ratings, post_vectors, "left")
         .select(*signals)
-        .union(with_vectors(community_ratings, community_vectors, "left").select(*signals))
+        .union(with_vectors(by_user(community_ratings), community_vectors, "left").select(*signals))
         .groupBy("user_id")
         .agg(
             F.sum("rating").alias("user_total"),

@@ -33,35 +33,52 @@ def read_merged_listings(spark: SparkSession, data_dir: str, catalog: StreamCata
     )
 
 
-def count_merges(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
-    """Per source and day: the tags found with their rows, the tags missing, and rows merged."""
-    tag_counts = (
-        distinct_rows(listings, *_DAY, "gold_rank", "tag")
-        .groupBy(*_DAY, "gold_rank", "tag")
-        .count()
-        .groupBy(*_DAY)
+def tally_streams(listings: DataFrame) -> DataFrame:
+    """Per stream and day: its `silver_rows`, and the gold rows that it has a part in.
+
+    It `reached` all of those, `supplied` the values of some, and was the `sole` stream of some.
+    """
+    return (
+        distinct_rows(listings, *_GOLD_ROW, "gold_rank", "fetched_at", "tag")
+        .groupBy(*_GOLD_ROW, "tag")
+        .agg(F.min(F.struct(*_MERGE_ORDER)).alias("earliest"), F.count("*").alias("listed"))
+        .groupBy(*_GOLD_ROW)
+        .agg(F.expr("sort_array(collect_list(struct(earliest, tag, listed))) AS streams"))
+        .selectExpr(*_DAY, "size(streams) AS tags", "posexplode(streams) AS (turn, own)")
+        .groupBy(*_DAY, "own.earliest.gold_rank", "own.tag")
         .agg(
-            F.expr("sort_array(collect_list(struct(gold_rank, tag, count))) AS found"),
-            F.sum("count").alias("combined_rows"),
+            F.sum("own.listed").alias("silver_rows"),
+            F.count("*").alias("reached"),
+            F.expr("count_if(turn = 0) AS supplied"),
+            F.expr("count_if(tags = 1) AS sole"),
         )
     )
-    items = listings.select(*_GOLD_ROW).distinct().groupBy(*_DAY).count()
+
+
+def count_merges(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
+    """Per source and day: the tags found with their rows, the tags missing, and rows merged."""
     configured = local_frame(
         listings.sparkSession,
         [(entity.source, catalog.tags(entity.source)) for entity in ENTITIES],
         "source string, tags array<string>",
     )
     return (
-        tag_counts.join(items, _DAY)
+        tally_streams(listings)
+        .groupBy(*_DAY)
+        .agg(
+            F.expr("sort_array(collect_list(struct(gold_rank, tag, silver_rows))) AS found"),
+            F.sum("silver_rows").alias("combined_rows"),
+            F.sum("supplied").alias("unique_rows"),
+        )
         .join(F.broadcast(configured), "source")
         .selectExpr(
             *_DAY,
             "found.tag AS tags_found",
-            "found.count AS tag_rows",
+            "found.silver_rows AS tag_rows",
             "array_except(tags, found.tag) AS tags_missing",
             "combined_rows",
-            "count AS unique_rows",
-            "combined_rows - count AS duplicates_merged",
+            "unique_rows",
+            "combined_rows - unique_rows AS duplicates_merged",
         )
     )
 
@@ -153,24 +170,9 @@ def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_streams(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
-    """Per configured stream: the gold rows that it `reached`, `supplied` and found alone."""
-    gold_rows = (
-        distinct_rows(listings, *_GOLD_ROW, "gold_rank", "fetched_at", "tag")
-        .groupBy(*_GOLD_ROW, "tag")
-        .agg(F.min(F.struct(*_MERGE_ORDER)).alias("earliest"), F.count("*").alias("listed"))
-        .groupBy(*_GOLD_ROW)
-        .agg(F.expr("sort_array(collect_list(struct(earliest, tag, listed))) AS streams"))
-    )
-    credits = (
-        gold_rows.selectExpr("source", "size(streams) AS tags", "posexplode(streams) AS (nth, own)")
-        .groupBy("source", "own.tag")
-        .agg(
-            F.sum("own.listed").alias("silver_rows"),
-            F.count("*").alias("reached"),
-            F.expr("count_if(nth = 0) AS supplied"),
-            F.expr("count_if(tags = 1) AS sole"),
-        )
-    )
+    """Per configured stream: its `tally_streams` over all days, and its share of gold."""
+    sums = [F.sum(name).alias(name) for name in ("silver_rows", "reached", "supplied", "sole")]
+    credits = tally_streams(listings).groupBy("source", "tag").agg(*sums)
     all_gold_rows = F.sum("supplied").over(Window.partitionBy("source"))
     return (
         catalog.to_frame(listings.sparkSession)

@@ -1,5 +1,7 @@
 """From flat rows to silver rows, and what that costs each page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,15 @@ def with_page_counts(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return per_row.withColumns(counts).drop("_fates")
 
 
-def read_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def read_pages(
+    files: DataFrame, settings: Settings = DEFAULT_SETTINGS, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
     """Parse and count raw files once, store the outcome, and choose each folder's page.
 
     Silver, quarantine and metrics all start from the stored pages and read only their own columns.
     """
-    return choose_files(materialize(with_page_counts(parse_pages(files, settings), settings)))
+    pages = with_page_counts(parse_pages(files, settings, entities), settings)
+    return choose_files(materialize(pages))
 
 
 def count_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -7,6 +7,8 @@ The list is cast twice, with its fields in their types and as variants. An ordin
 only the first; the second tells why a field is null: it is missing, null, or does not convert.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,9 @@ def choose_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def parse_pages(
+    files: DataFrame, settings: Settings = DEFAULT_SETTINGS, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
     """Flatten and check each file, keeping one row per file.
 
     Adds `status` and `kind` as `classify_files` does, and:
@@ -93,22 +97,28 @@ def parse_pages(files: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
     - `reason`: why it cannot become silver, or null. The first that applies of 'unreadable',
       'unknown_kind', 'shape', 'value' (a field does not convert) and 'date'.
 
-    `content` is kept only for files with a reason.
+    `content` is kept only for files with a reason. Lists of other `entities` count as empty.
     """
+    wanted = {e: f"kind = '{e.source}'" if e in entities else "false" for e in ENTITIES}
+    judged = {
+        f"_{entity.source}": F.when(F.expr(is_wanted), _judged_views(entity, settings))
+        for entity, is_wanted in wanted.items()
+    }
     named = "filter(_communities, view -> view.is_complete)"
     first_of_name = "filter(_names, (n, i) -> NOT n.name <=> get(_names, i - 1).name)"
     kept = {
         "posts": "filter(_posts, view -> view.is_complete)",
         "communities": f"transform(sort_array({first_of_name}.pos), pos -> _communities[pos])",
     }
-    reason = """CASE WHEN status = 'unreadable' THEN 'unreadable'
+    reason = f"""CASE WHEN status = 'unreadable' THEN 'unreadable'
         WHEN kind = 'unknown' THEN 'unknown_kind'
-        WHEN kind IS NOT NULL AND coalesce(array_contains(_mistyped, true), true) THEN 'shape'
+        WHEN ({" OR ".join(wanted.values())}) IS NOT TRUE THEN NULL
+        WHEN coalesce(array_contains(_mistyped, true), true) THEN 'shape'
         ELSE elt(array_min(coalesce(posts.fault, communities.fault)), 'shape', 'value', 'date')
         END"""
     return (
         classify_files(files)
-        .withColumns({f"_{entity.source}": _judged_views(entity, settings) for entity in ENTITIES})
+        .withColumns(judged)
         .selectExpr(
             "*",
             "coalesce(_posts.is_mistyped, _communities.is_mistyped) AS _mistyped",
@@ -175,7 +185,7 @@ def _judged_views(entity: Entity, settings: Settings) -> Column:
     values = ", ".join(f"'{field.name}', {_value(field)}" for field in fields)
     typed, raw = (_listed(entity, fields, as_type) for as_type in (None, "variant"))
     return F.expr(
-        f"""CASE WHEN kind = '{entity.source}' THEN transform(
+        f"""transform(
             zip_with({typed}, {raw}, (t, r) -> named_struct('typed', t, 'raw', r)),
             (view, pos) -> named_struct(
                 'flat', named_struct('pos', pos, {values}),
@@ -183,7 +193,7 @@ def _judged_views(entity: Entity, settings: Settings) -> Column:
                 'is_complete', {complete},
                 'fault', CASE WHEN {broken} THEN 1
                     WHEN {" OR ".join(map(_fails_to_convert, fields))} THEN 2
-                    WHEN {settings.bad_files != "keep_undated"} AND {undated} THEN 3 END)) END"""
+                    WHEN {settings.bad_files != "keep_undated"} AND {undated} THEN 3 END))"""
     )
 
 

@@ -15,7 +15,8 @@ from feedlake.functions.keys import folder_of
 from feedlake.functions.times import partition_columns
 from feedlake.operators.clean import accepted, page_metrics, quarantined, read_pages, to_silver
 from feedlake.operators.extract import flat_rows
-from feedlake.operators.picks import ROW_IDENTITY
+from feedlake.operators.picks import ROW_IDENTITY, SEEN_ORDER
+from feedlake.operators.quality import apply_rules
 from feedlake.schemas import COMMUNITIES, ENTITIES, POSTS, Entity
 from feedlake.session import concurrently
 from feedlake.sources.lake import Lake, Layers
@@ -49,7 +50,7 @@ def clean_bronze(
     Each folder contributes its smallest readable '.json' key. A document goes to the table of the
     list that it holds, whichever source its folder belongs to. The rows of other folders stay.
     """
-    pages = read_pages(lake.bronze.read(folders), lake.settings)
+    pages = read_pages(lake.bronze.read(folders), lake.settings, entities)
     stamped = pages.withColumn("run_id", F.lit(run.run_id))
     return store_pages(lake, stamped, stamped, run, entities, batch or run.run_id)
 
@@ -100,12 +101,19 @@ def load_snapshots(lake: Lake, entity: Entity, snapshots: DataFrame, run: Run) -
     """
     table = lake.silver(entity)
     configured = snapshots.where(F.col("tag").isin(lake.catalog.tags(entity.source)))
-    named = configured.withColumn("source", F.concat(F.lit(f"{entity.source}_"), "tag"))
-    rows = to_silver(named.drop("loaded_at").distinct(), entity, run, lake.settings)
+    stream = F.concat(F.lit(f"{entity.source}_"), "tag")
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return to_silver(rows.withColumn("source", stream), entity, run, lake.settings)
+
+    views = apply_rules(configured, lake.settings).drop("loaded_at")
     if not table.exists():
-        return _days(table.append(rows).partitions)
-    partitions = table.partitions_of(to_silver(named, entity, run, lake.settings))
-    table.append(rows.join(table.read(partitions), list(ROW_IDENTITY), "left_anti"))
+        # One shuffle brings copies together and gives each task an even stretch of partitions.
+        arranged = views.repartitionByRange("tag", *SEEN_ORDER).distinct()
+        return _days(table.append(cleaned(arranged), is_arranged=True).partitions)
+    partitions = table.partitions_of(cleaned(views))
+    fresh = views.join(table.read(partitions), list(ROW_IDENTITY), "left_anti")
+    table.append(cleaned(fresh.distinct()))
     return _days(partitions)
 
 

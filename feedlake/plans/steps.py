@@ -52,7 +52,8 @@ def extract_rows(
 ) -> DataFrame:
     """The flat rows of one entity in each folder's chosen file, before any cleaning."""
     other_lists = [other.source for other in ENTITIES if other is not entity]
-    pages = choose_files(materialize(parse_pages(files, settings).drop("content", *other_lists)))
+    parsed = parse_pages(files, settings, [entity]).drop("content", *other_lists)
+    pages = choose_files(materialize(parsed))
     return flat_rows(pages, entity, settings).select("source_file", "pos", *entity.flat, "source")
 
 

@@ -40,6 +40,15 @@ def first_ratings(log: DataFrame, *item: str) -> DataFrame:
     return log.where(IS_VERDICT).groupBy("user_id", *item).agg(F.min("rated_at").alias("rated_at"))
 
 
+def by_user(ratings: DataFrame) -> DataFrame:
+    """Bring each user's ratings into one task, or a bot's into several.
+
+    Done while rows are narrow, this lets vectors be attached and summed in place, so that one
+    vector per user is shuffled instead of one per rating.
+    """
+    return ratings.hint("rebalance", "user_id")
+
+
 def both_logs(communities: DataFrame, posts: DataFrame) -> DataFrame:
     """The community and the post log as one, with `item_kind` and the `item_key` as text."""
     shared = ["user_id", "rating", "rated_at"]

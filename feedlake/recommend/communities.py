@@ -80,7 +80,10 @@ def warm_start_recommendations(
 def away_from_dislikes(
     ratings: DataFrame, vectors: DataFrame, penalty: float = 0.5, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Score closeness to the mean like, less `penalty` times closeness to the nearest dislike."""
+    """Score closeness to the mean like, less `penalty` times closeness to the nearest dislike.
+
+    However many rows a user has in the log, their dislikes number at most the communities' vectors.
+    """
     disliked = (
         with_vectors(ratings.where("rating = -1"), vectors)
         .groupBy("user_id")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.vectors import divided, norm, vector_sum
 from feedlake.operators.joins import lookup
 from feedlake.operators.vectors import unit_vectors, with_direction
-from feedlake.ratings.current import read_community_ratings
+from feedlake.ratings.current import by_user, read_community_ratings
+from feedlake.session import concurrently
 from feedlake.sources.tables import read_table
 from feedlake.sources.workspace import checkpoint, publish
 
@@ -23,8 +24,13 @@ def read_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rated_communities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The community ratings that count, and the communities' directions."""
-    return read_community_ratings(spark, data_dir), read_community_vectors(spark, data_dir)
+    """The community ratings that count, and the communities' directions, each computed once."""
+    ratings, vectors = concurrently(
+        spark,
+        lambda: checkpoint(by_user(read_community_ratings(spark, data_dir))),
+        lambda: read_community_vectors(spark, data_dir),
+    )
+    return ratings, vectors
 
 
 def with_vectors(ratings: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions, and running named steps or independent actions in one."""
 
 import logging
+import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,12 @@ _TUNING = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Throughput before pauses, and a cheap way to start the `chmod` that Hadoop runs per local file.
+_LINUX_JVM = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork "
+    "-Xlog:disable -Xlog:all=warning:stderr"
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the master that `spark-submit` names, with `settings` on top."""
@@ -39,6 +46,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.ui.explainMode": "simple",
     }
+    if sys.platform == "linux":
+        local["spark.driver.extraJavaOptions"] = _LINUX_JVM
     return build_session({**local, **(settings or {})})
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake import __version__
 from feedlake.catalog import DEFAULT_CATALOG, Stream, StreamCatalog
 from feedlake.config import DEFAULT_SETTINGS, Settings
 from feedlake.functions.times import DAY_PARTS, HOUR_PARTS, day_of, partition_columns
@@ -101,14 +102,14 @@ class Lake:
     def audit(self, name: str) -> PartitionedTable:
         """An audit table. Below the day each batch has its own partition, so history is kept."""
         path = f"{self.layers.audit}/{name}"
-        return PartitionedTable(self.spark, path, AUDIT_COLUMNS[name], (*DAY_PARTS, "batch"))
+        columns = {**AUDIT_COLUMNS[name], "pipeline_version": "string"}
+        return PartitionedTable(self.spark, path, columns, (*DAY_PARTS, "batch"))
 
     def record(self, name: str, rows: DataFrame, time: str, batch: str) -> Written:
         """Write a batch to an audit table, by the day of the `time` column.
 
         Recording a batch again replaces what it recorded before.
         """
-        placed = {"fetch_date": day_of(time), "batch": F.lit(batch)}
-        return self.audit(name).replace(
-            rows.withColumns({**placed, **partition_columns(time, DAY_PARTS)})
-        )
+        stamps = {"batch": F.lit(batch), "pipeline_version": F.lit(__version__)}
+        day = {"fetch_date": day_of(time), **partition_columns(time, DAY_PARTS)}
+        return self.audit(name).replace(rows.withColumns({**stamps, **day}))

@@ -9,15 +9,11 @@ from feedlake.session import local_session
 from feedlake.sources.lake import Lake, Layers
 from tests.awkward import add_awkward_rows
 
-# On a few rows, optimising the JVM's code costs more time than it saves.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.sql.shuffle.partitions": "4",
         # No job may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",

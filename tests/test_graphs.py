@@ -6,10 +6,12 @@ from random import Random
 
 import pytest
 
+from feedlake.definitions import definition
 from feedlake.operators.components import connected_components
-from feedlake.recommend.influence import rank_by_walk
+from feedlake.recommend.influence import community_influence, rank_by_walk
 from feedlake.recommend.shared_fans import SharedFans
 from feedlake.sources.workspace import local_frame
+from tests.compare import run_sql
 from tests.rows import values
 
 LIKES = "user_id string, community_name string"
@@ -55,8 +57,8 @@ def test_a_long_chain_a_star_and_a_pair_are_three_components(spark, task_edges):
     assert sorted(members.values()) == [[*range(301)], [*range(1000, 1200)], [2000, 2001]]
 
 
-@pytest.mark.parametrize("steps", [3, 20])
-def test_half_of_the_walk_gives_the_ranks_of_the_whole(spark, likes, steps):
+def walked(likes, steps):
+    """Each community with its fans and its rank, from a walk that updates every node."""
     links = defaultdict(list)
     for user, name in likes:
         links["user", user].append(("community", name))
@@ -67,10 +69,19 @@ def test_half_of_the_walk_gives_the_ranks_of_the_whole(spark, likes, steps):
             node: 0.15 / len(links) + 0.85 * sum(rank[other] / len(links[other]) for other in near)
             for node, near in links.items()
         }
-
-    found = values(rank_by_walk(local_frame(spark, likes, LIKES), steps, links_per_row=2))
-    assert found == [
+    return [
         (name, len(links[kind, name]), pytest.approx(rank[kind, name], rel=1e-12))
         for kind, name in sorted(links)
         if kind == "community"
     ]
+
+
+def test_splitting_large_nodes_changes_no_rank(spark, likes):
+    found = rank_by_walk(local_frame(spark, likes, LIKES), steps=3, links_per_row=2)
+    assert values(found) == walked(likes, 3)
+
+
+def test_half_of_the_walk_gives_the_ranks_of_the_whole(spark, awkward_tables):
+    rows = run_sql(f"{definition('community_verdicts')} WHERE rating = 1", awkward_tables)
+    likes = [(row["user_id"], row["community_name"]) for row in rows.to_pylist()]
+    assert values(community_influence(spark, awkward_tables)) == walked(likes, 20)

@@ -1,17 +1,26 @@
 """Estimates against exact values, and what is read from the texts of posts."""
 
+import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import timedelta
+from math import log
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.definitions import definition
 from feedlake.insights.sketches import (
     approx_distinct_reach,
+    approx_score_quantiles,
     daily_sketches,
     estimate_reach,
     score_quantiles,
 )
-from feedlake.insights.text import summarize_posts, weekly_mood
+from feedlake.insights.text import post_summaries, summarize_posts, weekly_mood
+from feedlake.schemas import POSTS
+from feedlake.sources.tables import read_snapshots
 from tests.compare import run_sql
 from tests.rows import snapshot, table, values
 
@@ -31,6 +40,11 @@ def many_posts(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def latest_posts(awkward_tables):
+    return run_sql(definition("latest_posts"), awkward_tables).to_pylist()
+
+
 def test_merged_sketches_count_each_item_once(many_posts):
     reach = estimate_reach(daily_sketches(many_posts)).where("tag IS NULL AND week_start IS NULL")
     assert values(reach, "sightings", "posts", "creators", "communities") == [
@@ -50,11 +64,14 @@ def test_reach_is_close_for_every_tag_and_week(spark, awkward_tables):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.03)
 
 
-def test_quantiles_lie_within_a_percent_of_their_rank(many_posts):
-    scores = many_posts.select("post_id", "community_name", "score").distinct()
-    exact = dict(scores.rollup("community_name").agg(F.collect_list("score")).collect())
-    for row in score_quantiles(many_posts).collect():
-        ordered = sorted(exact.pop(row.community_name))
+def assert_close_in_rank(quantiles, scores):
+    """Compare with the exact scores, given as pairs of community and score."""
+    exact = defaultdict(list)
+    for name, score in sorted(scores, key=lambda pair: pair[1]):
+        exact[name].append(score)
+        exact[None].append(score)
+    for row in quantiles.collect():
+        ordered = exact.pop(row.community_name)
         assert (row.posts, row.min_score, row.max_score) == (len(ordered), ordered[0], ordered[-1])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             low, high = bisect_left(ordered, estimate), bisect_right(ordered, estimate)
@@ -62,6 +79,63 @@ def test_quantiles_lie_within_a_percent_of_their_rank(many_posts):
     assert not exact
 
 
+def test_quantiles_of_large_groups_lie_within_a_percent_of_their_rank(many_posts):
+    posts = many_posts.dropDuplicates(["post_id"])
+    assert_close_in_rank(score_quantiles(many_posts), values(posts, "community_name", "score"))
+
+
+def test_quantiles_count_each_named_and_scored_post_once(spark, awkward_tables, latest_posts):
+    scores = [
+        (post["community_name"], post["score"])
+        for post in latest_posts
+        if (post["community_name"] or "").strip() and post["score"] is not None
+    ]
+    assert_close_in_rank(approx_score_quantiles(spark, awkward_tables), scores)
+
+
+def words_of(*texts):
+    return re.findall(r"[^\W_]{3,}", " ".join(text or "" for text in texts).lower())
+
+
+def test_summaries_quote_their_posts_and_cover_more_than_the_opening(spark, tables):
+    posts = run_sql(f"{definition('latest_posts')} WHERE length(body) >= 500", tables).to_pylist()
+    summaries = dict(values(post_summaries(spark, tables), "post_id", "summary"))
+    assert summaries.keys() == {post["post_id"] for post in posts}
+
+    uses = [Counter(words_of(post["title"], post["body"])) for post in posts]
+    spread = Counter(word for used in uses for word in used)
+    wins = 0
+    for post, used in zip(posts, uses, strict=True):
+        summary, remaining = summaries[post["post_id"]], iter(post["body"].split())
+        assert len(summary) <= 240 and all(word in remaining for word in summary.split())
+        weight = {word: log(1 + used[word]) * log(len(posts) / spread[word]) for word in used}
+        covered, by_opening = (
+            sum(weight.get(word, 0) for word in sorted(set(words_of(text))))
+            for text in (summary, post["body"][: len(summary)])
+        )
+        wins += covered >= by_opening
+    assert wins >= 0.8 * len(posts)
+
+
+def test_moods_equal_a_count_by_hand(spark, awkward_tables, latest_posts):
+    moods = defaultdict(list)
+    for post in latest_posts:
+        up, down = (max(post[name] or 0, 0) for name in ("upvotes", "downvotes"))
+        words = Counter(words_of(post["title"], post["body"]))
+        signals = [(up - down) / (up + down + 4)]
+        if words["kite"] + words["red"]:
+            signals.append((words["kite"] - words["red"]) / (words["kite"] + words["red"] + 4))
+        monday = post["first_seen"].date() - timedelta(post["first_seen"].weekday())
+        if (post["community_name"] or "").strip():
+            moods[post["community_name"], monday].append(fmean(signals))
+
+    found = weekly_mood(read_snapshots(spark, awkward_tables, POSTS), ["kite"], ["red"])
+    assert values(found, "community_name", "week_start", "negative_posts", "mood") == [
+        (*key, sum(mood < 0 for mood in moods[key]), pytest.approx(fmean(moods[key])))
+        for key in sorted(moods)
+    ]
+
+
 def test_a_summary_quotes_what_a_post_is_about_from_anywhere_in_it(spark):
     # The posts are made up for the test.
     parts = (f"{'i' * (n % 2 + 1)} {n % 97}" for n in range(600))

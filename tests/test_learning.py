@@ -25,7 +25,7 @@ from feedlake.learning.embeddings import (
     read_item_texts,
 )
 from feedlake.learning.likes import TRAINED_UNTIL, like_classifier
-from feedlake.learning.policy import learn_policy
+from feedlake.learning.policy import feedback_policy, learn_policy
 from feedlake.operators.vectors import unit_vectors
 from feedlake.ratings.current import read_community_ratings
 from feedlake.sources.tables import SCHEMAS, table_path
@@ -182,3 +182,21 @@ def test_a_list_explores_more_the_less_the_recommender_has_proved_itself(spark):
     policy = learn_policy(table(spark, "validation_trials", trials), ratings)
     share = dict(values(policy, "user_id", "explore_share"))
     assert 0.05 == share["understood"] < share["untested"] < 0.5 < share["misjudged"] <= 0.95
+
+
+def test_the_policy_foresees_later_answers(spark, tables, tmp_path):
+    def forget(row):
+        return {"answer": None} if row["asked_at"] >= TRAINED_UNTIL else {}
+
+    learned = feedback_policy(spark, altered(tables, tmp_path, validation_trials=forget))
+    policy = {row["user_id"]: row for row in records(learned)}
+    later = f"FROM validation_trials WHERE answer IN (1, -1) AND asked_at >= '{TRAINED_UNTIL}'"
+    liked, expected, chosen = [], [], []
+    for trial in run_sql(later, tables).to_pylist():
+        own, exploits = policy[trial["user_id"]], trial["predicted"] == 1
+        liked.append(trial["answer"] == 1)
+        expected.append(own["exploit_rate" if exploits else "explore_rate"])
+        chosen.append(1 - own["explore_share"] if exploits else own["explore_share"])
+
+    assert np.mean(np.square(np.subtract(expected, liked))) < 0.9 * np.var(liked)
+    assert np.average(liked, weights=chosen) > np.mean(liked) + 0.1

@@ -13,11 +13,12 @@ from feedlake.monitoring.fetches import rows_of_run
 from feedlake.operators.merge import merge_listings
 from feedlake.plans.fetch import fetch_pages
 from feedlake.plans.gold import build_gold
-from feedlake.plans.ingest import land_responses, plan_requests
+from feedlake.plans.ingest import land_responses, plan_requests, unchanged_response_skip
 from feedlake.plans.pipeline import run_pipeline
-from feedlake.plans.scheduled import clean_stream, land_stream
+from feedlake.plans.scheduled import clean_stream, land_stream, replay_runs
 from feedlake.plans.silver import clean_bronze, load_snapshots
 from feedlake.schemas import COMMUNITIES, POSTS
+from feedlake.sources.tables import table_path
 from tests.rows import (
     at,
     community_page,
@@ -94,6 +95,25 @@ def test_a_scheduled_run_retries_and_a_failing_one_changes_no_silver(spark, lake
         clean_stream(lake, "posts", "hot", run("late"), at(hours=5))
 
 
+def test_replayed_runs_leave_each_page_as_its_last_good_run_made_it(spark, lake):
+    fetched = [
+        response(post_page(1), run_id="first"),
+        response(post_page(2), run_id="first", page=2),
+        response(post_page(3), minutes=10, run_id="second"),
+        response(post_page(None), minutes=20, run_id="third"),
+    ]
+    replay_runs(lake, table(spark, "api_responses", fetched), run("replay"))
+    assert values(lake.silver(POSTS).read(), "post_id", "run_id") == [(2, "first"), (3, "second")]
+
+
+def test_unchanged_content_is_not_landed_again(spark, tmp_path):
+    pulls = [response(body, minutes=60 * hour) for hour, body in enumerate("1121")]
+    table(spark, "api_responses", pulls).write.parquet(table_path(str(tmp_path), "api_responses"))
+    unchanged_response_skip(spark, str(tmp_path), str(tmp_path))
+    landed = [(tmp_path / "bronze" / key(hour=hour)).exists() for hour in range(4)]
+    assert landed == [True, False, True, True]
+
+
 def test_an_undated_file_can_stop_the_run_or_pass(spark, lake):
     lake.bronze.put(documents(spark, {key(): post_page(post_view(post__published="soon"))}))
     with pytest.raises(DataQualityError, match="date"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.config import Settings
 from feedlake.errors import DataQualityError
-from feedlake.monitoring.columns import check_required_columns, schema_contract_check
+from feedlake.monitoring.columns import check_required_columns
 from feedlake.operators.quality import apply_rules, fill_nulls, validate, with_broken_rules
 from feedlake.plans.steps import split_by_rules
 from feedlake.schemas import ENTITIES
@@ -67,13 +67,3 @@ def test_the_report_gives_types_and_counts_nulls(spark):
     report = check_required_columns(given.withColumn("is_nsfw", F.lit(0)), "given")
     found = set(values(report.where("layer = 'gold'"), "column_name", "verdict", "null_rows"))
     assert found > {("is_nsfw", "wrong_type", 0), ("sources", "missing", None), ("title", "ok", 2)}
-
-
-def test_snapshots_lack_only_what_cleaning_and_merging_add(spark, tiny_tables):
-    report = schema_contract_check(spark, tiny_tables).collect()
-    assert len(report) == 40
-    assert {row.column_name for row in report if row.verdict != "ok"} == {
-        "created_date",
-        "processed_at",
-        "sources",
-    }

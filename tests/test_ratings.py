@@ -5,11 +5,12 @@ from itertools import product
 
 from feedlake.definitions import definition
 from feedlake.evaluation.offline import pick_test_lists
-from feedlake.ratings.candidates import draw_candidates
+from feedlake.evaluation.trials import validation_accuracy
+from feedlake.ratings.candidates import draw_candidates, rating_candidates
 from feedlake.recommend.popular import compile_digests
 from feedlake.recommend.reasons import recommendation_confidence, with_confidence
 from feedlake.sources.workspace import local_frame
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 from tests.rows import at, clustered_vectors, snapshot, table, values, vector_frame
 
 
@@ -50,6 +51,31 @@ def test_candidates_are_allowed_as_many_as_possible_even_and_repeatable(spark):
     assert draw(spark, log, categories, seed=1) != drawn
 
 
+def test_everyone_gets_as_many_candidates_as_the_rules_allow(spark, tiny_tables):
+    statement = r"""SELECT user_id, community_name, category
+        FROM (FROM (SELECT DISTINCT user_id FROM community_ratings),
+                   (SELECT DISTINCT community_name FROM community_snapshots))
+        ANTI JOIN (FROM community_ratings WHERE rating IN (1, -1)) USING (user_id, community_name)
+        LEFT JOIN community_categories USING (community_name)
+        WHERE regexp_matches(community_name, '[^\s\pZ]')"""
+    allowed = {tuple(row.values()) for row in run_sql(statement, tiny_tables).to_pylist()}
+    most = Counter()
+    for (user, category), count in Counter((row[0], row[2]) for row in allowed).items():
+        most[user] = min(10, most[user] + (min(count, 2) if category else count))
+
+    drawn = values(rating_candidates(spark, tiny_tables).drop("slot"))
+    assert set(drawn) <= allowed and Counter(user for user, _, _ in set(drawn)) == most
+
+
+def test_answers_become_new_ratings_of_their_kind(spark, tiny_tables, tmp_path):
+    validation_accuracy(spark, tiny_tables, str(tmp_path))
+    for kind, item in (("community", "community_name"), ("post", "post_id")):
+        expected = f"""SELECT user_id, {item}, answer AS rating, asked_at AS rated_at
+            FROM validation_trials WHERE answer IS NOT NULL AND {item} IS NOT NULL"""
+        stored = spark.read.parquet(str(tmp_path / f"new_{kind}_ratings"))
+        assert_matches_sql(stored, expected, tiny_tables)
+
+
 def test_confidence_rises_with_each_of_its_three_grounds(spark):
     grid = list(product([-0.5, 0.1, 1.0], [30, 31, 10**6], [0.01, 0.5, 1.0]))
     lists = local_frame(spark, grid, "score double, rated bigint, consistency double")
