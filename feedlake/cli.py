@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from feedlake.catalog import StreamCatalog
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("feedlake").setLevel(logging.INFO)
     try:
         options.command(options)
-    except FeedlakeError as error:
+    except (FeedlakeError, AnalysisException) as error:
         raise SystemExit(f"feedlake: {error}") from error
 
 
@@ -65,7 +66,10 @@ def _parser() -> ArgumentParser:
 def _run(options: Namespace) -> None:
     """Take all streams through bronze and silver to gold."""
     lake, run = _open(options)
-    print(run_pipeline(lake, _responses(lake, lake.catalog, run, options), run).row_counts())
+    report = run_pipeline(lake, _responses(lake, lake.catalog, run, options), run)
+    if not report.documents:
+        raise FeedlakeError(f"run {run.run_id} got no page of any stream")
+    print(report.row_counts())
 
 
 def _bronze(options: Namespace) -> None:
@@ -73,7 +77,10 @@ def _bronze(options: Namespace) -> None:
     lake, run = _open(options)
     stream = StreamCatalog([lake.catalog.stream(options.source, options.tag)])
     responses = _responses(lake, stream, run, options)
-    print(land_stream(lake, responses, options.source, options.tag, run.run_id), "pages landed")
+    pages = land_stream(lake, responses, options.source, options.tag, run.run_id)
+    if not pages:
+        raise FeedlakeError(f"run {run.run_id} got no page of {options.source}/{options.tag}")
+    print(pages, "pages landed")
 
 
 def _silver(options: Namespace) -> None:

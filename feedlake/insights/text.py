@@ -86,7 +86,7 @@ def weekly_mood(
     A post's `tone` is the balance of its friendly and hostile words, and its `reception` that of
     its votes. Its mood is their mean, or the reception alone if it has none of the words, as in
     other languages. A week `is_hostile` if the share of posts in a bad mood exceeds
-    `tolerated_share` even at the lower end of its 95% Wilson interval, so one post alarms nobody.
+    `tolerated_share` even at the lower end of its 99% Wilson interval: a post or two is chance.
     """
 
     def balance(up: Column, down: Column) -> Column:
@@ -110,6 +110,7 @@ def weekly_mood(
         .withColumn("tone", F.when(kind + harsh > 0, balance(kind, harsh)))
         .withColumn("mood", F.expr("coalesce((tone + reception) / 2, reception)"))
     )
+    least_share = wilson_lower_bound("negative_posts", "posts", z=2.58)
     return (
         moods.groupBy("community_name", "week_start")
         .agg(
@@ -118,7 +119,7 @@ def weekly_mood(
             *[F.avg(name).alias(name) for name in ("tone", "reception", "mood")],
         )
         .withColumn("negative_share", F.col("negative_posts") / F.col("posts"))
-        .withColumn("is_hostile", wilson_lower_bound("negative_posts", "posts") > tolerated_share)
+        .withColumn("is_hostile", least_share > tolerated_share)
     )
 
 

@@ -1,15 +1,15 @@
 """How much of each user's list should explore, as a two-armed bandit on the blind tests.
 
 One arm shows what the recommender predicts to be liked, the other what it does not; a like is the
-reward. Each arm has a Beta posterior per user. As in Thompson sampling, a list explores as often
-as exploring may be the better arm: little where the recommender has proved right about the user,
-and more where it is untested or has been wrong.
+reward. The worse arm is given a share by inverse gap weighting (Foster and Rakhlin, 2020): the
+smaller its expected loss and the less is known of the user, the more often it is tried. Newcomers
+and users whom the recommender misjudges therefore explore much, and well understood ones little.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.ratings.current import COLD_START, both_logs, current_ratings
+from feedlake.ratings.current import both_logs, current_ratings
 from feedlake.recommend.communities import LIST_LENGTH
 from feedlake.sources.tables import read_table
 from feedlake.sources.workspace import checkpoint, publish
@@ -18,17 +18,12 @@ _ARMS = {"exploit": "predicted = 1", "explore": "predicted != 1"}
 
 
 def learn_policy(
-    trials: DataFrame,
-    ratings: DataFrame,
-    prior_trials: float = 8.0,
-    min_share: float = 0.05,
-    slots: int = LIST_LENGTH,
+    trials: DataFrame, ratings: DataFrame, prior_trials: float = 8.0, slots: int = LIST_LENGTH
 ) -> DataFrame:
     """Per user: each arm's trials and expected like rate, and the share and slots to explore.
 
-    A user's prior is the arm's rate over all users, shifted by how readily the user likes things
-    in the current `ratings`. It counts for up to `prior_trials`, the more the better the user is
-    known from those. `min_share` keeps every list exploring a little, since tastes change.
+    A rate starts from the arm's rate over all users, shifted by how readily the user likes things
+    in the current `ratings`. That start weighs as much as `prior_trials` of the user's own trials.
     """
     answers = trials.where("answer IN (1, -1)").groupBy("user_id")
     counts = [
@@ -47,27 +42,22 @@ def learn_policy(
         ]
     ).first()
 
-    rated = F.col("log_trials")
-    own_rate = (F.col("log_likes") + prior_trials * overall["log"]) / (rated + prior_trials)
-    generosity = _odds(own_rate) / _odds(overall["log"])
-    strength = 1 + (prior_trials - 1) * rated / (rated + COLD_START)
-    for arm in _ARMS:
-        prior = 1 - 1 / (1 + _odds(overall[arm]) * generosity)
-        weight = F.col(f"{arm}_trials") + strength
-        users = users.withColumn(f"{arm}_rate", (F.col(f"{arm}_likes") + strength * prior) / weight)
-        rate = F.col(f"{arm}_rate")
-        users = users.withColumn(f"{arm}_var", rate * (1 - rate) / (weight + 1))
+    def rate(arm: str, prior: Column | float) -> Column:
+        likes, tries = F.col(f"{arm}_likes"), F.col(f"{arm}_trials")
+        return (likes + prior_trials * prior) / (tries + prior_trials)
 
-    # The logistic curve with this slope is within 0.01 of the normal distribution function.
-    lead = F.expr("(exploit_rate - explore_rate) / sqrt(exploit_var + explore_var)")
-    explore_wins = 1 / (1 + F.exp(1.702 * lead))
-    share = F.least(F.greatest(explore_wins, F.lit(min_share)), F.lit(1 - min_share))
-    return users.select(
+    generosity = _odds(rate("log", overall["log"])) / _odds(overall["log"])
+    priors = {arm: 1 - 1 / (1 + _odds(overall[arm]) * generosity) for arm in _ARMS}
+    gap = F.col("exploit_rate") - F.col("explore_rate")
+    evidence = F.expr("sqrt(2 * (log_trials + exploit_trials + explore_trials))")
+    worse_share = 1 / (2 + evidence * F.abs(gap))
+    share = F.when(gap >= 0, worse_share).otherwise(1 - worse_share)
+    return users.withColumns({f"{arm}_rate": rate(arm, priors[arm]) for arm in _ARMS}).select(
         "user_id",
-        rated.alias("rated"),
+        F.col("log_trials").alias("rated"),
         *[f"{arm}_{name}" for arm in _ARMS for name in ("trials", "rate")],
         share.alias("explore_share"),
-        F.round(share * slots).cast("int").alias("explore_slots"),
+        F.ceil(share * slots).cast("int").alias("explore_slots"),
     )
 
 

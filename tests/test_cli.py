@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from feedlake.cli import main
+from feedlake.jobs import all_jobs
 from feedlake.schemas import POSTS
 from tests.rows import post_page, response, table, values
 
@@ -27,6 +30,8 @@ def test_a_scheduler_can_call_the_three_steps(spark, lake, config, tmp_path):
     main(["silver", config, "posts", "hot", "--run-id", "r1", "--hour", "2026-01-12T02:00+02:00"])
     main(["gold", config, "posts", "--run-id", "g1", "--day", "2026-01-12"])
     assert values(lake.gold(POSTS).read(), "post_id", "run_id") == [(1, "g1"), (2, "g1")]
+    with pytest.raises(SystemExit, match="run r2 got no page"):
+        main(["bronze", config, "posts", "hot", "--run-id", "r2", "--responses", fetched])
 
 
 def test_refusals_end_with_a_message(config):
@@ -38,6 +43,11 @@ def test_refusals_end_with_a_message(config):
         main(["job", "read_table", "anywhere"])
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_jobs_can_be_listed_and_run(spark, tiny_tables, tmp_path, capsys):
     main(["jobs"])
     assert "request_plan " in capsys.readouterr().out

@@ -181,7 +181,10 @@ def test_a_list_explores_more_the_less_the_recommender_has_proved_itself(spark):
     ratings = table(spark, "community_ratings", [("untested", "kites", 1, at())])
     policy = learn_policy(table(spark, "validation_trials", trials), ratings)
     share = dict(values(policy, "user_id", "explore_share"))
-    assert 0.05 == share["understood"] < share["untested"] < 0.5 < share["misjudged"] <= 0.95
+    assert share["understood"] < share["usual"] < share["untested"] < 0.5 < share["misjudged"] < 1
+
+    gap = (28 - 2 + 8 * (54 - 38) / 92) / (30 + 8)
+    assert share["understood"] == pytest.approx(1 / (2 + np.sqrt(2 * 60) * gap))
 
 
 def test_the_policy_foresees_later_answers(spark, tables, tmp_path):
