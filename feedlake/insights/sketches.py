@@ -65,5 +65,5 @@ def score_quantiles(posts: DataFrame) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of post scores, to judge what a good score is."""
+    """Estimate the median and upper percentiles of post scores, to tell what a good score is."""
     return score_quantiles(read_snapshots(spark, data_dir, POSTS))

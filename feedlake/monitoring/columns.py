@@ -81,9 +81,9 @@ def score_quality(snapshots: DataFrame, entity: Entity, target: float = 0.95) ->
         "without_date": iso_time("published_date").isNull(),
         "breaking_rules": F.size("reasons") > 0,
     }
-    judged = with_broken_rules(snapshots, Settings(keep_text_posts=True)).withColumns(flaws)
+    checked = with_broken_rules(snapshots, Settings(keep_text_posts=True)).withColumns(flaws)
     return (
-        distinct_rows(judged, "tag", day_of("fetched_at").alias("fetch_date"), *flaws)
+        distinct_rows(checked, "tag", day_of("fetched_at").alias("fetch_date"), *flaws)
         .groupBy(F.lit(entity.source).alias("source"), "tag", "fetch_date")
         .agg(
             F.count("*").alias("total_rows"),

@@ -136,7 +136,7 @@ def schedule_gaps(
     return missed_stretches(read_listings(spark, data_dir), catalog, start, end)
 
 
-def judge_volumes(
+def compare_volumes(
     listings: DataFrame, history: int = 8, min_history: int = 4, tolerance: float = 4.0
 ) -> DataFrame:
     """Compare the rows of each fetch with the median of the stream's preceding fetches.
@@ -165,7 +165,7 @@ def judge_volumes(
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag fetches that returned far fewer or far more rows than the stream's recent ones."""
-    return judge_volumes(read_listings(spark, data_dir))
+    return compare_volumes(read_listings(spark, data_dir))
 
 
 def audit_runs(listings: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- with: enriched_posts, enriched_communities
-WITH judged AS (
+WITH checked AS (
     SELECT *, regexp_matches(community_name, '[^\t-\r\x85\pZ]') IS NOT TRUE AS no_name,
         if(source = 'posts', coalesce(post_id, 0) <= 0, no_name) AS no_key,
         no_name OR source = 'communities'
@@ -12,4 +12,4 @@ SELECT source, tag, fetched_at::DATE AS fetch_date, count(*) AS total_rows,
     count(*) FILTER (breaks) AS breaking_rules,
     count(created_date) FILTER (NOT no_key AND NOT breaks) / total_rows AS quality_score,
     quality_score > 0.95 AS meets_target
-FROM judged GROUP BY 1, 2, 3
+FROM checked GROUP BY 1, 2, 3

@@ -1,6 +1,6 @@
 """From raw listing pages to flat, typed rows.
 
-A page is parsed once and judged as a whole while its views are still one array in one row. That
+A page is parsed once and checked as a whole while its views are still one array in one row. That
 a single bad view holds back its page, and only that page, therefore needs no shuffle.
 
 The list is cast twice, with its fields in their types and as variants. An ordinary view needs
@@ -100,8 +100,8 @@ def parse_pages(
     `content` is kept only for files with a reason. Lists of other `entities` count as empty.
     """
     wanted = {e: f"kind = '{e.source}'" if e in entities else "false" for e in ENTITIES}
-    judged = {
-        f"_{entity.source}": F.when(F.expr(is_wanted), _judged_views(entity, settings))
+    checked = {
+        f"_{entity.source}": F.when(F.expr(is_wanted), _checked_views(entity, settings))
         for entity, is_wanted in wanted.items()
     }
     named = "filter(_communities, view -> view.is_complete)"
@@ -118,7 +118,7 @@ def parse_pages(
         END"""
     return (
         classify_files(files)
-        .withColumns(judged)
+        .withColumns(checked)
         .selectExpr(
             "*",
             "coalesce(_posts.is_mistyped, _communities.is_mistyped) AS _mistyped",
@@ -156,7 +156,7 @@ def flat_rows(pages: DataFrame, entity: Entity, settings: Settings = DEFAULT_SET
     return rows.withColumn("instance", F.lit(settings.instance)) if entity is COMMUNITIES else rows
 
 
-def _judged_views(entity: Entity, settings: Settings) -> Column:
+def _checked_views(entity: Entity, settings: Settings) -> Column:
     """Each view as `flat` row, with whether it `is_mistyped` or `is_complete`, and its `fault`.
 
     A fault counts only if the view is kept: 1 for its shape, 2 for a value, 3 for its date.

@@ -19,7 +19,7 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     """
     kth = np.partition(scores, -min(k, scores.shape[1]), axis=1)[:, -min(k, scores.shape[1])]
     rows, columns = np.nonzero(scores > kth[:, None] - 2 * 10.0**-SCORE_DECIMALS)
-    order = np.lexsort((columns, -scores[rows, columns].round(SCORE_DECIMALS), rows))
+    order = np.lexsort((-scores[rows, columns].round(SCORE_DECIMALS), rows))
     rows, columns = rows[order], columns[order]
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     kept = places <= k

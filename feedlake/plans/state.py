@@ -138,7 +138,7 @@ class CommunityHistory:
         addressed = fill_nulls(snapshots.where(is_filled("url")))
         urls = self.readings.append(_last_per_fetch(addressed), batch).select("url").distinct()
         since = min(self.readings.days(batch), default=date.max)
-        recent = self.readings.read([day for day in self.readings.days() if day >= since])
+        recent = self.readings.read_since(since)
         stored = self.versions.read(matching=urls)
         settled = stored.where(day_of("valid_from") < since).selectExpr(
             "url", "valid_from AS fetched_at", *_TRACKED

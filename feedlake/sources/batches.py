@@ -62,6 +62,10 @@ class BatchLog:
         """Read all rows, or only those of some days."""
         return self._read_days(days).select(*self.columns)
 
+    def read_since(self, first: date) -> DataFrame:
+        """Read the rows of one day and of all after it."""
+        return self.read([day for day in self.days() if day >= first])
+
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add a batch unless it is there already, and return its rows as stored."""
         if batch not in self.applied():

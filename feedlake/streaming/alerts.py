@@ -1,102 +1,100 @@
-"""Watching the fetcher live: pages that keep failing, and each stream's hourly success."""
+"""Incidents: pages that keep failing."""
 
-from typing import Any
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.times import as_instant, hour_of
-from feedlake.monitoring.fetches import SUCCESS_TARGET
-from feedlake.operators.picks import last_rows, top_k
+from feedlake.functions.times import day_of
+from feedlake.operators.joins import lookup
+from feedlake.operators.picks import top_k
 from feedlake.operators.running import Running, with_running
 from feedlake.plans.ingest import PAGE_KEYS, RESPONSE_ORDER, with_outcome
-from feedlake.sources.batches import KeyedTable
-from feedlake.sources.workspace import checkpoint, output_folder, spread
+from feedlake.sources.batches import BatchLog, KeyedTable
+from feedlake.sources.workspace import output_folder
 from feedlake.streaming.job import StreamJob
 
 ALERT_AFTER = 3
 
-_STATE_STORES = 4
 _PAGE = "source string, tag string, page int"
+_RESPONSE = "fetched_at timestamp_ntz, response_id bigint"
 
 
-def failure_streaks(outcomes: DataFrame, opening: int) -> DataFrame:
-    """Cut each page's responses after every success, and describe each of the pieces.
+def failure_streaks(outcomes: DataFrame, alert_after: int = ALERT_AFTER) -> DataFrame:
+    """Each unbroken sequence of failures of a page; `alerted_at` is null while it is too short.
 
-    `outcomes` has `failures`: 0 for a success, else how many failures the row stands for. A
-    `streak` gets its `failures`, the first `opening` of them, and `recovered_at` if it has ended.
+    `outcomes` has `failures`: null for a success, else how many failures the row stands for. A
+    streak also gets its `opening` responses and its `daily` failures, from which it can be resumed.
     """
-    successes_before = Running("sum", F.expr("int(failures = 0)"), inclusive=False)
+    successes_before = Running("sum", F.expr("int(failures IS NULL)"), inclusive=False)
     numbered = with_running(outcomes, PAGE_KEYS, RESPONSE_ORDER, {"streak": successes_before})
     streak = [*PAGE_KEYS, "streak"]
-    totals = numbered.groupBy(*streak).agg(
-        F.sum("failures").alias("failures"),
-        F.expr("max(if(failures = 0, fetched_at, NULL)) AS recovered_at"),
+    totals = (
+        numbered.groupBy(*streak, day_of("fetched_at").alias("day"))
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.expr("max(if(failures IS NULL, fetched_at, NULL)) AS recovered_at"),
+        )
+        .groupBy(*streak)
+        .agg(
+            F.collect_list(F.struct("day", "failures")).alias("daily"),
+            F.sum("failures").alias("failures"),
+            F.max("recovered_at").alias("recovered_at"),
+        )
     )
-    openings = (
-        top_k(numbered.where("failures > 0"), streak, RESPONSE_ORDER, opening)
+    failed = numbered.where("failures IS NOT NULL AND response_id IS NOT NULL")
+    return (
+        top_k(failed, streak, RESPONSE_ORDER, alert_after)
         .groupBy(*streak)
         .agg(F.sort_array(F.collect_list(F.struct(*RESPONSE_ORDER))).alias("opening"))
+        .join(totals, streak)
+        .selectExpr(
+            "* EXCEPT (streak)",
+            "opening[0].response_id AS first_response_id",
+            "opening[0].fetched_at AS started_at",
+            f"get(opening, {alert_after - 1}).fetched_at AS alerted_at",
+        )
     )
-    return totals.join(openings, streak, "left")
 
 
 class FailureAlerts(StreamJob):
     """Opens an incident at a page's third failure in a row and closes it at the next success.
 
-    Batches must follow each other in order of `fetched_at`, as the fetcher logs its responses.
-    All that is carried from one to the next is then each page's unfinished streak.
+    A batch works out its pages anew from the start of its oldest day, so a late response can still
+    split or extend an incident. A streak that began earlier is resumed from its stored summary.
     """
 
     inputs = {"api_responses": "fetched_at"}
 
-    def __init__(self, spark: SparkSession, root: str, alert_after: int = ALERT_AFTER):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.alert_after = alert_after
-        self.last_streaks = KeyedTable(
-            spark,
-            f"{root}/last_streaks",
-            f"{_PAGE}, failures bigint, recovered_at timestamp_ntz, "
-            "opening array<struct<fetched_at:timestamp_ntz,response_id:bigint>>",
-            keys=PAGE_KEYS,
+        self.outcomes = BatchLog(
+            spark, f"{root}/outcomes", f"{_PAGE}, {_RESPONSE}, failures bigint", "fetched_at"
         )
-        self.incidents = KeyedTable(
+        self.streaks = KeyedTable(
             spark,
-            f"{root}/incidents",
+            f"{root}/streaks",
             f"first_response_id bigint, {_PAGE}, started_at timestamp_ntz, "
-            "alerted_at timestamp_ntz, failures bigint, recovered_at timestamp_ntz",
-            keys=["first_response_id"],
+            "alerted_at timestamp_ntz, failures bigint, recovered_at timestamp_ntz, "
+            f"opening array<struct<{_RESPONSE}>>, daily array<struct<day date, failures bigint>>",
+            keys=["first_response_id", *PAGE_KEYS],
         )
 
+    def arrivals(self) -> DataFrame:
+        failures = F.expr("if(outcome = 'success', NULL, 1L)")
+        return with_outcome(super().arrivals()).withColumn("failures", failures).drop("body")
+
     def apply(self, rows: DataFrame, batch: str) -> None:
-        outcomes = checkpoint(
-            with_outcome(spread(rows)).selectExpr(
-                *PAGE_KEYS, *RESPONSE_ORDER, "bigint(outcome != 'success') AS failures"
-            )
-        )
-        carried = (
-            self.last_streaks.read(matching=outcomes.select(*PAGE_KEYS))
-            .where("recovered_at IS NULL")
-            .selectExpr("*", "posexplode(opening) AS (turn, failure)")
-            .selectExpr(
-                *PAGE_KEYS, "failure.*", "if(turn = 0, failures - size(opening), 0) + 1 AS failures"
-            )
-        )
-        streaks = checkpoint(failure_streaks(outcomes.unionByName(carried), self.alert_after))
-        incidents = streaks.where(F.col("failures") >= self.alert_after).selectExpr(
-            "*",
-            "opening[0].response_id AS first_response_id",
-            "opening[0].fetched_at AS started_at",
-            f"opening[{self.alert_after - 1}].fetched_at AS alerted_at",
-        )
-        # The carried state moves on last, so that a repeated batch starts from the same.
-        self.incidents.upsert(incidents, batch)
-        values = ["failures", "recovered_at", "opening"]
-        self.last_streaks.upsert(last_rows(streaks, PAGE_KEYS, values, order=["streak"]), batch)
+        pages = self.outcomes.append(rows, batch).select(*PAGE_KEYS).distinct()
+        since = min(self.outcomes.days(batch), default=date.max)
+        recent = lookup(self.outcomes.read_since(since), pages, PAGE_KEYS, "left_semi").distinct()
+        has_ended = F.coalesce(day_of("recovered_at") < since, F.lit(False))
+        reopened = self.streaks.read(matching=pages).where(~has_ended)
+        earlier = _as_outcomes(reopened).where(day_of("fetched_at") < since)
+        self.streaks.upsert(failure_streaks(recent.unionByName(earlier)), batch, replacing=reopened)
 
     def result(self) -> DataFrame:
-        return self.incidents.read()
+        return self.streaks.read().where("alerted_at IS NOT NULL").drop("opening", "daily")
 
 
 def stream_failure_alerts(
@@ -107,64 +105,8 @@ def stream_failure_alerts(
     return job.replay(data_dir)
 
 
-class RequestHealth(StreamJob):
-    """Counts each stream's requests and successes per hour, updating an hour as it fills.
-
-    Responses are logged as they happen, so here a watermark does fit: the counts live in Spark's
-    state store, and an hour is closed once responses of more than `max_delay` later have come.
-    """
-
-    inputs = {"api_responses": "fetched_at"}
-
-    def __init__(self, spark: SparkSession, root: str, max_delay: str = "2 hours"):
-        super().__init__(spark, root)
-        self.max_delay = max_delay
-        self.hours = KeyedTable(
-            spark,
-            f"{root}/hourly_requests",
-            "source string, tag string, hour timestamp_ntz, requests bigint, successes bigint, "
-            "slowest_ms int, meets_target boolean",
-            keys=["source", "tag", "hour"],
-            dated_by="hour",
-        )
-
-    def arrivals(self) -> DataFrame:
-        return (
-            with_outcome(super().arrivals())
-            .withColumn("instant", as_instant("fetched_at"))
-            .withWatermark("instant", self.max_delay)
-            .groupBy("source", "tag", F.window("instant", "1 hour"))
-            .agg(
-                hour_of(F.min("fetched_at")).alias("hour"),
-                F.count("*").alias("requests"),
-                F.expr("count_if(outcome = 'success') AS successes"),
-                F.max("elapsed_ms").alias("slowest_ms"),
-            )
-            .withColumn("meets_target", F.col("successes") / F.col("requests") > SUCCESS_TARGET)
-        )
-
-    def start(self, **trigger: Any) -> StreamingQuery:
-        # A stream keeps one state store per shuffle partition that the session has as it starts.
-        # The open hours of all streams are far too few for hundreds of them.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, _STATE_STORES)
-        try:
-            return super().start(**trigger)
-        finally:
-            self.spark.conf.set(setting, usual)
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        # Spark saves the state as the batch is computed, so even a repeated one must be read.
-        self.hours.upsert(checkpoint(rows), batch)
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
-
-
-def stream_request_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Keep each stream's hourly request success current as responses arrive."""
-    job = RequestHealth(spark, f"{output_folder(spark, out_dir)}/request_health")
-    return job.replay(data_dir, deliveries=2)
+def _as_outcomes(streaks: DataFrame) -> DataFrame:
+    """Unfold streaks: their opening responses, which count nothing, and a count for each day."""
+    openings = streaks.selectExpr(*PAGE_KEYS, "inline(opening)", "0L AS failures")
+    days = streaks.selectExpr(*PAGE_KEYS, "inline(daily)")
+    return openings.union(days.selectExpr(*PAGE_KEYS, "day::timestamp_ntz", "NULL", "failures"))

@@ -60,7 +60,7 @@ class StreamJob(ABC):
         """Start or resume the job with a Spark trigger, such as `processingTime="5 minutes"`."""
         return (
             self.arrivals()
-            .writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"{number:010d}"))
+            .writeStream.foreachBatch(self._apply_numbered)
             .outputMode("update")
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
@@ -87,5 +87,11 @@ class StreamJob(ABC):
             self.catch_up()
         return self.result()
 
+    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
+        # Should the progress be lost, numbers start over. The query's id then changes with them,
+        # so that new batches are not taken for ones that are applied already.
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.apply(rows, f"{query}_{number}")
+
     def _inbox(self, table: str) -> str:
         return f"{self.root}/inbox/{table}"

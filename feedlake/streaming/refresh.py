@@ -44,7 +44,7 @@ class LakeRefresh(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         run = self.run or Run()
         folders = rows.select(folder_of("object_key").alias("folder"))
-        clean_bronze(self.lake, run, folders, batch=f"refresh_{batch}")
+        clean_bronze(self.lake, run, folders, batch=batch)
 
         # The days come from the keys, since a repeated batch finds silver changed already.
         days = (

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, which must not reach them."""
+"""Models are measured on held-out data, which must not reach them."""
 
 from collections import Counter
 from hashlib import sha256

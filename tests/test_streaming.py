@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from feedlake.catalog import DEFAULT_CATALOG
 from feedlake.definitions import definition
 from feedlake.sources.tables import read_table
-from feedlake.streaming.alerts import FailureAlerts, RequestHealth
+from feedlake.streaming.alerts import FailureAlerts
 from feedlake.streaming.attribution import RatingAttribution
+from feedlake.streaming.health import RequestHealth
 from feedlake.streaming.listings import CommunityActivity, GoldUpsert
 from feedlake.streaming.ratings import RatingMilestones, RatingSessions, RatingsStore
 from feedlake.streaming.refresh import LakeRefresh
@@ -25,6 +26,7 @@ JOBS = {
     "stream_rating_sessions": (RatingSessions, "sessions"),
     "stream_rating_milestones": (RatingMilestones, "milestones"),
     "stream_rating_attribution": (RatingAttribution, "attributed"),
+    "stream_failure_alerts": (FailureAlerts, "streaks"),
 }
 
 
@@ -67,22 +69,30 @@ def test_rows_more_than_a_day_late_go_to_the_side_table(spark, tmp_path):
     ]
 
 
-def test_an_incident_spans_batches_and_survives_a_crash(spark, tmp_path):
-    def with_statuses(start, *statuses):
-        job = FailureAlerts(spark, str(tmp_path))
-        rows = [response("{}", start + turn, status=status) for turn, status in enumerate(statuses)]
-        job.deliver("api_responses", table(spark, "api_responses", rows))
-        return job
+def test_an_incident_spans_days_and_a_late_success_splits_it(spark, tmp_path):
+    job = FailureAlerts(spark, str(tmp_path))
 
-    def incidents(job):
+    def after(statuses):
+        rows = [response("{}", 60 * hour, status=status) for hour, status in statuses.items()]
+        job.deliver("api_responses", table(spark, "api_responses", rows))
         job.catch_up()
         return values(job.result(), "started_at", "alerted_at", "failures", "recovered_at")
 
-    assert incidents(with_statuses(0, 500, 500, 200, 500)) == []
-    opened = (at(minutes=3), at(minutes=5))
-    assert incidents(with_statuses(4, 500, 429, None)) == [(*opened, 4, None)]
-    crash_before_writing(with_statuses(7, 500, 200), "last_streaks")
-    assert incidents(FailureAlerts(spark, str(tmp_path))) == [(*opened, 5, at(minutes=8))]
+    assert after({0: 500, 1: 500, 2: 200, 3: 500}) == []
+    opened = (at(hours=3), at(hours=26))
+    assert after({25: 500, 26: 429, 27: None}) == [(*opened, 4, None)]
+    assert after({49: 500, 50: 200}) == [(*opened, 5, at(hours=50))]
+    assert after({24: 200}) == [(at(hours=25), at(hours=27), 4, at(hours=50))]
+
+
+def test_a_job_that_lost_its_progress_still_takes_new_rows(spark, tmp_path):
+    job = RatingMilestones(spark, str(tmp_path / "first"))
+    for numbers in (range(20), range(10, 30)):
+        rows = [("ash", f"c{number}", 1, at(minutes=number)) for number in numbers]
+        job.deliver("community_ratings", table(spark, "community_ratings", rows))
+        job.catch_up()
+        job.root = str(tmp_path / "without_progress")
+    assert values(job.result(), "milestone", "community_name") == [(30, "c29")]
 
 
 def test_an_hour_counts_on_across_a_crash_until_the_watermark_closes_it(spark, tmp_path):
