@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Scores are ranked at this precision, so that rounding noise never decides an order.
 SCORE_DECIMALS = 9
 
+# Predictions are given at this precision, so that training again on the same rows repeats them.
+PREDICTION_DECIMALS = 6
+
 
 def or_zero(count: Column | str) -> Column:
     """The count, with null read as 0."""

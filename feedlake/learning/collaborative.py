@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.evaluation.offline import hold_out_latest, ranking_quality
-from feedlake.functions.numbers import SCORE_DECIMALS
+from feedlake.functions.numbers import PREDICTION_DECIMALS
 from feedlake.functions.vectors import dot, elementwise
 from feedlake.operators.joins import lookup
 from feedlake.operators.matrices import as_matrix
@@ -83,7 +83,7 @@ class FactorModel:
         known = lookup(pairs, users, ["user_id"], "left")
         known = lookup(known, self.communities, ["community_name"], "left")
         parts = [F.col("user_bias"), F.col("bias"), dot("taste", "factors", self.rank)]
-        score = F.round(sum(map(F.zeroifnull, parts), F.lit(self.mean)), SCORE_DECIMALS)
+        score = F.round(sum(map(F.zeroifnull, parts), F.lit(self.mean)), PREDICTION_DECIMALS)
         return known.select(*pairs.columns, score.alias("score"))
 
     def recommend(self, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

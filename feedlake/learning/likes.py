@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.errors import MissingInputError
 from feedlake.evaluation.offline import ranking_quality
-from feedlake.functions.numbers import SCORE_DECIMALS
+from feedlake.functions.numbers import PREDICTION_DECIMALS
 from feedlake.functions.times import moment
 from feedlake.functions.vectors import dot, vector_sum
 from feedlake.operators.enrich import UPVOTE_SHARE
@@ -125,7 +125,7 @@ def like_classifier(
 
     path = f"{output_folder(spark, out_dir)}/like_model"
     fit_like_model(features.where(is_known)).save(path)
-    chance = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
+    chance = F.round(vector_to_array("probability")[1], PREDICTION_DECIMALS)
     scored = (
         PipelineModel.load(path)
         .transform(features.where(~is_known))

@@ -37,13 +37,17 @@ def with_reasons(
         "user_id", "community_name AS liked", "vector AS liked_vector"
     )
     offers = with_vectors(lists.withColumn("offer", F.struct(*lists.columns)), vectors)
-    compared = lookup(likes, offers.select("user_id", "offer", "vector"), ["user_id"]).select(
-        "user_id", "offer", "liked", dot("vector", "liked_vector").alias("cosine")
+    pair = ["user_id", "community_name"]
+    compared = lookup(likes, offers.select(*pair, "offer", "vector"), ["user_id"]).select(
+        *pair, "offer", "liked", dot("vector", "liked_vector").alias("cosine")
     )
     return (
-        top_k(compared, ["user_id", "offer"], [best_first("cosine"), "liked"], reasons)
-        .groupBy("user_id", "offer")
-        .agg(F.expr("sort_array(collect_list(struct(place, liked))).liked AS because"))
+        top_k(compared, pair, [best_first("cosine"), "liked"], reasons)
+        .groupBy(*pair)
+        .agg(
+            F.first("offer").alias("offer"),
+            F.expr("sort_array(collect_list(struct(place, liked))).liked AS because"),
+        )
         .selectExpr(
             "offer.*",
             "because",
