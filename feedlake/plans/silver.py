@@ -108,9 +108,7 @@ def load_snapshots(lake: Lake, entity: Entity, snapshots: DataFrame, run: Run) -
 
     views = apply_rules(configured, lake.settings).drop("loaded_at")
     if not table.exists():
-        # One shuffle brings copies together and gives each task an even stretch of partitions.
-        arranged = views.repartitionByRange("tag", *SEEN_ORDER).distinct()
-        return _days(table.append(cleaned(arranged), is_arranged=True).partitions)
+        return _days(table.append(cleaned(views.distinct())).partitions)
     partitions = table.partitions_of(cleaned(views))
     fresh = views.join(table.read(partitions), list(ROW_IDENTITY), "left_anti")
     table.append(cleaned(fresh.distinct()))

@@ -44,15 +44,15 @@ class BronzeStore:
         """Store each row's `content` under its `object_key` and return how many were stored.
 
         Keys must be distinct. A file appears whole or not at all, so a repeated task is harmless.
-        Null content makes an empty file.
+        Null content makes an empty file. Each call has its own folder in the journal, so several
+        streams can land at the same time.
         """
         tally = Observation()
         (
             documents.selectExpr("object_key", "binary(coalesce(content, '')) AS content")
             .mapInArrow(partial(_write_files, self.root), "object_key string")
             .observe(tally, F.count("*").alias("files"))
-            .write.mode("append")
-            .parquet(f"{self.root}/{_JOURNAL}")
+            .write.parquet(f"{self.root}/{_JOURNAL}/{uuid4().hex}")
         )
         return tally.get["files"]
 
@@ -90,7 +90,8 @@ class BronzeStore:
         """
         journal = f"{self.root}/{_JOURNAL}"
         Location(self.spark, journal).make_folder()
-        announced = self.spark.readStream.schema("object_key string").parquet(journal)
+        reader = self.spark.readStream.schema("object_key string")
+        announced = reader.parquet(journal, recursiveFileLookup=True)
         if not watch_folders:
             return announced
         found = (

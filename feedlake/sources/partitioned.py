@@ -68,9 +68,9 @@ class PartitionedTable:
         """The partitions that some rows belong to."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
-    def append(self, rows: DataFrame, is_arranged: bool = False) -> Written:
-        """Add rows to their partitions, without a shuffle if they are arranged by them already."""
-        return self._write(rows, "append", is_arranged)
+    def append(self, rows: DataFrame) -> Written:
+        """Add rows to their partitions. Unlike `replace`, this needs the table to itself."""
+        return self._write(rows, "append")
 
     def replace(self, rows: DataFrame, covering: Collection[Partition] = ()) -> Written:
         """Replace the partitions that `rows` belong to, and empty the others among `covering`."""
@@ -82,15 +82,14 @@ class PartitionedTable:
             self._write(self.read([]).unionByName(values, allowMissingColumns=True), "overwrite")
         return Written(written.rows, written.partitions.union(emptied))
 
-    def _write(self, rows: DataFrame, mode: str, is_arranged: bool = False) -> Written:
-        rows = rows.select(*self.columns)
-        if not is_arranged:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _write(self, rows: DataFrame, mode: str) -> Written:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         tally = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by))
         writer = (
-            rows.observe(tally, F.count("*").alias("rows"), partitions.alias("partitions"))
+            rows.select(*self.columns)
+            .hint("rebalance", *self.partition_by)
+            .observe(tally, F.count("*").alias("rows"), partitions.alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)

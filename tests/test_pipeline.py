@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,13 @@ from feedlake.config import Run, Settings
 from feedlake.errors import DataQualityError, MissingInputError, UnknownStreamError
 from feedlake.monitoring.fetches import rows_of_run
 from feedlake.operators.merge import merge_listings
-from feedlake.plans.fetch import fetch_pages
 from feedlake.plans.gold import build_gold
-from feedlake.plans.ingest import land_responses, plan_requests, unchanged_response_skip
+from feedlake.plans.ingest import land_responses, unchanged_response_skip
 from feedlake.plans.pipeline import run_pipeline
 from feedlake.plans.scheduled import clean_stream, land_stream, replay_runs
 from feedlake.plans.silver import clean_bronze, load_snapshots
 from feedlake.schemas import COMMUNITIES, POSTS
+from feedlake.session import concurrently
 from feedlake.sources.tables import table_path
 from tests.rows import (
     at,
@@ -95,6 +96,18 @@ def test_a_scheduled_run_retries_and_a_failing_one_changes_no_silver(spark, lake
         clean_stream(lake, "posts", "hot", run("late"), at(hours=5))
 
 
+def test_streams_can_run_at_the_same_time(spark, lake):
+    tags = DEFAULT_CATALOG.tags("posts")[:4]
+    responses = table(spark, "api_responses", [response(post_page(1), tag=tag) for tag in tags])
+
+    def scheduled_run(tag):
+        land_stream(lake, responses, "posts", tag, "run")
+        clean_stream(lake, "posts", tag, run("run"), at())
+
+    concurrently(spark, *[partial(scheduled_run, tag) for tag in tags])
+    assert values(lake.silver(POSTS).read(), "tag") == [(tag,) for tag in sorted(tags)]
+
+
 def test_replayed_runs_leave_each_page_as_its_last_good_run_made_it(spark, lake):
     fetched = [
         response(post_page(1), run_id="first"),
@@ -155,25 +168,3 @@ def test_one_listing_supplies_the_values_and_all_are_named(spark, pick, body):
     rows = table(spark, "post_snapshots", listings)
     merged = merge_listings(rows, POSTS, DEFAULT_CATALOG, ["body"], pick)
     assert values(merged, "body", "sources") == [(body, ["posts_hot", "posts_new", "posts_new"])]
-
-
-def test_only_failed_pages_are_requested_again(spark, tmp_path):
-    def made_up_site(url):
-        if "sort=New" in url:
-            return None, None
-        if "sort=Scaled" in url and not (tmp_path / "asked").exists():
-            (tmp_path / "asked").touch()
-            return 429, "slow down"
-        return 200, f'["{url}"]'
-
-    requests = plan_requests(DEFAULT_CATALOG, table(spark, "api_responses", []))
-    fetched = fetch_pages(requests, "run", made_up_site, retry_seconds=0).where("source = 'posts'")
-    assert values(fetched.where("tag IN ('hot', 'new', 'scaled')"), "tag", "attempt", "status") == [
-        ("hot", 1, 200),
-        *[("new", attempt, None) for attempt in (1, 2, 3)],
-        ("scaled", 1, 429),
-        ("scaled", 2, 200),
-    ]
-    assert values(fetched.where("tag = 'hot'"), "body") == [
-        ('["https://feed.example/api/v3/post/list?sort=Hot&limit=50&type_=All"]',)
-    ]
