@@ -4,9 +4,9 @@ A batch is written to a folder of its own and counts once a small commit file na
 Nothing is overwritten or deleted, so a job that dies midway leaves the table as it was, and a
 batch that comes again finds its commit and does nothing. A table has one writer at a time.
 
-A commit also names the days that it has rows for, and its files are clustered by day. Reading some
-days skips the other commits unopened, and the other files by their Parquet statistics. A folder
-per day would do the same, but cost a tiny file for every straggler.
+A commit also names the days that it has rows for, and its files are sorted by day. Reading some
+days skips the other commits unopened, and the other rows by their Parquet statistics. A folder per
+day would do the same, but cost a shuffle, and a tiny file for every straggler.
 """
 
 import json
@@ -39,7 +39,7 @@ class Commit(NamedTuple):
 
 
 class BatchLog:
-    """An append-only table, clustered by the day of the column `dated_by` if one is named."""
+    """An append-only table, readable by the day of the column `dated_by` if one is named."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
@@ -123,7 +123,6 @@ class BatchLog:
         folder = f"{number:010d}-{attempt}"
         (
             rows.withColumn("day", self._day())
-            .hint("rebalance", *(["day"] if self.dated_by else []))
             .observe(tally, F.collect_set("day").alias("days"))
             .sortWithinPartitions("day")
             .write.parquet(f"{self.path}/commit={folder}")

@@ -127,6 +127,14 @@ def test_unchanged_content_is_not_landed_again(spark, tmp_path):
     assert landed == [True, False, True, True]
 
 
+def test_bronze_without_page_or_hour_folders_is_cleaned_too(spark, lake):
+    day = "posts/hot/year=2026/month=01/day=12"
+    pages = {f"{day}/hour=09/data.json": post_page(1), f"{day}/data.json": post_page(2)}
+    lake.bronze.put(documents(spark, pages))
+    clean_bronze(lake, run("import"))
+    assert values(lake.silver(POSTS).read(), "post_id", "hour") == [(1, "09"), (2, "00")]
+
+
 def test_an_undated_file_can_stop_the_run_or_pass(spark, lake):
     lake.bronze.put(documents(spark, {key(): post_page(post_view(post__published="soon"))}))
     with pytest.raises(DataQualityError, match="date"):
