@@ -110,8 +110,8 @@ def load_snapshots(lake: Lake, entity: Entity, snapshots: DataFrame, run: Run) -
     if not table.exists():
         return _days(table.append(cleaned(views.distinct())).partitions)
     partitions = table.partitions_of(cleaned(views))
-    fresh = views.join(table.read(partitions), list(ROW_IDENTITY), "left_anti")
-    table.append(cleaned(fresh.distinct()))
+    fresh = views.distinct().join(table.read(partitions), list(ROW_IDENTITY), "left_anti")
+    table.append(cleaned(fresh))
     return _days(partitions)
 
 

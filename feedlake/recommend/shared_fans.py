@@ -7,6 +7,8 @@ computed in tiles, exactly and with every user, but without a row per pair of a
   only to the tiles whose other block they like something in too.
 - A tile whose users fit one task has complete counts and gives just its best pairs.
 - A crowded tile is split by user, and Spark adds up the parts' counts.
+- The user with the most likes goes to no tile. A pair needs a second fan, who brings it up anyway,
+  so it is enough to mark that user's communities. One who likes everything thus costs nothing.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.numbers import best_first
@@ -27,8 +29,10 @@ from feedlake.ratings.current import read_community_ratings
 from feedlake.recommend.communities import LIST_LENGTH
 from feedlake.sources.workspace import checkpoint
 
+MIN_SHARED = 2
+
 _TILE = ("row_block", "column_block", "shard", "shards")
-_COUNTS = "community_name string, other_name string, shared_fans bigint, norm double"
+_COUNTS = "community_name string, other_name string, counted bigint, marked bigint, norm double"
 _USERS_PER_PRODUCT = 2048
 
 
@@ -37,23 +41,23 @@ class SharedFans:
     """Finds each community's `k` closest others: shared fans over the geometric mean of fans.
 
     Attributes:
-        min_shared: Pairs with fewer shared fans are left out.
         block_size: Communities per block.
         task_likes: A tile is split until its lighter block has about so many likes per task.
     """
 
     k: int = LIST_LENGTH
-    min_shared: int = 2
     block_size: int = 1024
     task_likes: int = 500_000
 
     def closest(self, likes: DataFrame) -> DataFrame:
-        """Rank pairs from the distinct `user_id` and `community_name` of all likes."""
+        """Rank the pairs with two or more shared fans, from the distinct likes of all users."""
+        keenest = likes.groupBy("user_id").count().agg(F.max_by("user_id", "count")).first()[0]
+        marked = likes.withColumn("mark", (F.col("user_id") == F.lit(keenest)).cast("int"))
         of_user = Window.partitionBy("user_id")
         lists = (
-            lookup(likes, self._blocks(likes), ["community_name"])
+            lookup(marked.where("mark = 0").drop("mark"), self._blocks(marked), ["community_name"])
             .groupBy("user_id", "block", "shards")
-            .agg(F.expr("collect_list(struct(community_name AS name, fans)) AS liked"))
+            .agg(F.expr("collect_list(struct(community_name AS name, fans, mark)) AS liked"))
             .withColumn("others", F.collect_list(F.struct("block", "shards")).over(of_user))
             .repartition("user_id", "block")
             .withColumn("other", F.explode("others"))
@@ -61,7 +65,7 @@ class SharedFans:
             .withColumn("shard", F.expr("pmod(xxhash64(user_id), shards)"))
         )
 
-        def tiled(row_block: str, column_block: str):
+        def tiled(row_block: str, column_block: str) -> GroupedData:
             values = [row_block, column_block, "shard", "shards", "user_id", "liked"]
             return lists.select(*values).toDF(*_TILE, "user_id", "liked").groupBy(*_TILE)
 
@@ -70,19 +74,19 @@ class SharedFans:
             .cogroup(tiled("other.block", "block"))
             .applyInArrow(lambda tile, rows, columns: self._count(tile, rows, columns), _COUNTS)
             .groupBy("community_name", "other_name", "norm")
-            .agg(F.sum("shared_fans").alias("shared_fans"))
-            .where(F.col("shared_fans") >= self.min_shared)
+            .agg((F.sum("counted") + F.max("marked")).alias("shared_fans"))
+            .where(F.col("shared_fans") >= MIN_SHARED)
             .withColumn("score", F.col("shared_fans") / F.col("norm"))
         )
         ranked = top_k(pairs, ["community_name"], [best_first("score"), "other_name"], self.k)
         return ranked.select("community_name", "place", "other_name", "shared_fans", "score")
 
     def _blocks(self, likes: DataFrame) -> DataFrame:
-        """The communities that can be in a pair, with `fans`, `block` and the block's `shards`."""
+        """The communities that can be in a pair, with `fans`, `mark`, `block` and its `shards`."""
         communities = (
             likes.groupBy("community_name")
-            .agg(F.count("*").alias("fans"))
-            .where(F.col("fans") >= self.min_shared)
+            .agg(F.count("*").alias("fans"), F.max("mark").alias("mark"))
+            .where(F.col("fans") >= MIN_SHARED)
         )
         tier, mixed = -F.floor(F.log2("fans")), F.xxhash64("community_name")
         slices = F.struct(tier, F.shiftright(mixed, 54))
@@ -97,52 +101,47 @@ class SharedFans:
 
     def _count(self, tile: tuple[pa.Scalar, ...], rows: pa.Table, columns: pa.Table) -> pa.Table:
         row_block, column_block, _, shards = (part.as_py() for part in tile)
-        is_whole = shards == 1
-        left, right = (_Likes(side, self.min_shared if is_whole else 1) for side in (rows, columns))
-        shared = np.zeros((len(left.names), len(right.names)))
+        left, right = _Likes(rows), _Likes(columns)
+        counted = np.zeros((len(left.names), len(right.names)))
         for start in range(0, len(rows), _USERS_PER_PRODUCT):
-            shared += left.matrix(start).T @ right.matrix(start)
+            counted += left.matrix(start).T @ right.matrix(start)
         if row_block == column_block:
-            np.fill_diagonal(shared, 0)
+            np.fill_diagonal(counted, 0)
 
-        norms = np.sqrt(np.outer(left.fans, right.fans))
-        if is_whole and shared.size:
-            scores = np.where(shared >= self.min_shared, shared / norms, -np.inf)
+        marked, norms = np.outer(left.marks, right.marks), np.sqrt(np.outer(left.fans, right.fans))
+        if shards == 1:
+            shared = counted + marked
+            scores = np.where(shared >= MIN_SHARED, shared / norms, -np.inf)
             one, other, _ = best_per_row(scores, self.k)
         else:
-            one, other = np.nonzero(shared)
+            one, other = np.nonzero(counted)
         return pa.table(
             {
                 "community_name": left.names.take(one),
                 "other_name": right.names.take(other),
-                "shared_fans": shared[one, other].astype(np.int64),
+                "counted": counted[one, other].astype(np.int64),
+                "marked": marked[one, other].astype(np.int64),
                 "norm": norms[one, other],
             }
         )
 
 
 class _Likes:
-    """One side of a tile as a matrix of zeros and ones: users in order by communities in order.
-
-    Communities with fewer than `min_fans` among these users get no column. That leaves next to
-    nothing of the many tiles that only a user who likes everything reaches.
-    """
+    """One side of a tile as a matrix of zeros and ones: users in order by communities in order."""
 
-    def __init__(self, lists: pa.Table, min_fans: int):
+    def __init__(self, lists: pa.Table):
         liked = lists.sort_by("user_id")["liked"].combine_chunks()
-        counts = liked.flatten().field("name").value_counts()
-        is_common = pc.greater_equal(counts.field("counts"), min_fans)
-        self.names = counts.field("values").filter(is_common).sort()
-        columns = pc.index_in(liked.flatten().field("name"), self.names)
-        self.user_count = len(liked)
-        self.users = np.asarray(liked.value_parent_indices().filter(columns.is_valid()))
-        self.columns = np.asarray(columns.drop_null())
-        self.fans = np.zeros(len(self.names))
-        self.fans[self.columns] = liked.flatten().field("fans").filter(columns.is_valid())
+        entries = liked.flatten()
+        self.names = entries.field("name").unique().sort()
+        self.users = np.asarray(liked.value_parent_indices())
+        self.columns = np.asarray(pc.index_in(entries.field("name"), self.names))
+        self.fans, self.marks = np.zeros((2, len(self.names)))
+        self.fans[self.columns] = entries.field("fans")
+        self.marks[self.columns] = entries.field("mark")
 
     def matrix(self, start: int) -> np.ndarray:
         """The rows of the users from `start` on that go into one product."""
-        end = min(start + _USERS_PER_PRODUCT, self.user_count)
+        end = min(start + _USERS_PER_PRODUCT, self.users[-1] + 1)
         ones = slice(*np.searchsorted(self.users, [start, end]))
         matrix = np.zeros((end - start, len(self.names)), np.float32)
         matrix[self.users[ones] - start, self.columns[ones]] = 1

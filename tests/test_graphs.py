@@ -26,8 +26,10 @@ def likes():
     return sorted(ordinary | greedy | {("x", "alone")})
 
 
+@pytest.mark.parametrize("absent", [(), ("bot", "c0")], ids=["with bots", "without"])
 @pytest.mark.parametrize("task_likes", [10_000, 60], ids=["whole tiles", "split tiles"])
-def test_tiles_count_every_shared_fan(spark, likes, task_likes):
+def test_tiles_count_every_shared_fan(spark, likes, task_likes, absent):
+    likes = [(user, name) for user, name in likes if user not in absent]
     fans = defaultdict(set)
     for user, name in likes:
         fans[name].add(user)
