@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import has_text
 from feedlake.functions.times import day_of, week_of
-from feedlake.operators.picks import latest_posts
+from feedlake.operators.picks import latest_posts, with_grand_total
 from feedlake.schemas import POSTS
 from feedlake.sources.tables import read_snapshots
 from feedlake.sources.workspace import publish
@@ -30,7 +30,7 @@ def daily_sketches(posts: DataFrame) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Merge daily sketches by tag and week; a null tag or week stands for all of them."""
-    return (
+    totals = (
         sketches.withColumn("week_start", week_of("fetch_date"))
         .cube("tag", "week_start")
         .agg(
@@ -38,6 +38,7 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED],
         )
     )
+    return with_grand_total(totals, ["tag", "week_start"], ["sightings", *_COUNTED])
 
 
 def approx_distinct_reach(
@@ -50,7 +51,7 @@ def approx_distinct_reach(
 
 def score_quantiles(posts: DataFrame) -> DataFrame:
     """Range and percentiles of the posts' latest scores by community, and for all under null."""
-    return (
+    totals = (
         latest_posts(posts, "community_name", "score")
         .where(has_text("community_name") & F.col("score").isNotNull())
         .rollup("community_name")
@@ -62,6 +63,7 @@ def score_quantiles(posts: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (cuts)", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
     )
+    return with_grand_total(totals, ["community_name"], ["posts"])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

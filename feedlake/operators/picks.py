@@ -61,6 +61,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def with_grand_total(totals: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give a cube or rollup its row over everything, with zero `counts`, if it had no input."""
+    zeros = totals.sparkSession.range(0, 1, 1, 1).selectExpr(*[f"0L AS {name}" for name in counts])
+    both = totals.withColumn("_is_real", F.lit(True)).unionByName(zeros, allowMissingColumns=True)
+    return last_rows(both, keys, totals.columns[len(keys) :], order=["_is_real"])
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], picked: Column, aggregates: Sequence[Column]
 ) -> DataFrame:

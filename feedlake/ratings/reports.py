@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.times import week_of
 from feedlake.operators.joins import lookup
+from feedlake.operators.picks import with_grand_total
 from feedlake.ratings.current import (
     COLD_START,
     IS_VERDICT,
@@ -47,7 +48,7 @@ def rating_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tally_by_category(ratings: DataFrame, categories: DataFrame) -> DataFrame:
     """Current ratings by category and week; a null category or week stands for all of them."""
-    return (
+    totals = (
         lookup(ratings, categories, ["community_name"], "left")
         .fillna({"category": "unknown"})
         .withColumn("week_start", week_of("rated_at"))
@@ -59,6 +60,7 @@ def tally_by_category(ratings: DataFrame, categories: DataFrame) -> DataFrame:
         )
         .withColumn("like_share", F.expr("try_divide(likes, likes + dislikes)"))
     )
+    return with_grand_total(totals, ["category", "week_start"], ["likes", "dislikes", "users"])
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ def test_quantiles_count_each_named_and_scored_post_once(spark, awkward_tables,
     assert_close_in_rank(approx_score_quantiles(spark, awkward_tables), scores)
 
 
+def test_without_posts_there_is_still_a_total(spark):
+    nothing = table(spark, "post_snapshots", [])
+    assert values(estimate_reach(daily_sketches(nothing))) == [(None, None, 0, 0, 0, 0)]
+    assert values(score_quantiles(nothing), "community_name", "posts", "p50") == [(None, 0, None)]
+
+
 def words_of(*texts):
     return re.findall(r"[^\W_]{3,}", " ".join(text or "" for text in texts).lower())
 
