@@ -7,7 +7,6 @@ files, each of which must be accounted for, so tasks list, read and write them d
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import key_parts
-from feedlake.sources.files import Location
+from feedlake.sources.files import Location, task_file_system
 from feedlake.sources.workspace import local_frame
 
 # Bookkeeping beside the sources: the keys of all writes, and files that are still being written.
@@ -112,16 +111,8 @@ class BronzeStore:
         return keys.repartition(tasks, "object_key")
 
 
-def _open_root(root: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme = urlsplit(root).scheme
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), root.removeprefix("file:")
-    uri = root.replace(scheme, "s3", 1) if scheme in ("s3a", "s3n") else root
-    return arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def _write_files(root: str, batches: Batches) -> Batches:
-    files, base = _open_root(root)
+    files, base = task_file_system(root)
     has_folders = files.type_name in ("local", "hdfs")
     if has_folders:
         files.create_dir(f"{base}/{_DRAFTS}")
@@ -141,7 +132,7 @@ def _write_files(root: str, batches: Batches) -> Batches:
 
 
 def _list_entries(root: str, depth: int | None, batches: Batches) -> Batches:
-    files, base = _open_root(root)
+    files, base = task_file_system(root)
 
     def walk(key: str, is_folder: bool, level: int) -> Iterator[dict]:
         if not is_folder or level == depth:
@@ -167,7 +158,7 @@ def _list_entries(root: str, depth: int | None, batches: Batches) -> Batches:
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
-    files, base = _open_root(root)
+    files, base = task_file_system(root)
     documents, size = [], 0
     for batch in batches:
         for key in batch["object_key"].to_pylist():

@@ -1,5 +1,8 @@
 """Small metadata operations on any file system that Spark's Hadoop configuration knows."""
 
+from urllib.parse import quote, urlsplit
+
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +54,12 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.qualified())
+
+
+def task_file_system(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A qualified path as Python tasks reach it: a PyArrow file system and the path within."""
+    scheme = urlsplit(qualified).scheme
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), qualified.removeprefix("file:")
+    uri = qualified.replace(scheme, "s3", 1) if scheme in ("s3a", "s3n") else qualified
+    return arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@"))

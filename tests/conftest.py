@@ -10,10 +10,17 @@ from feedlake.sources.lake import Lake, Layers
 from tests.awkward import add_awkward_rows
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         # No job may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the medium-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_tables():
     """The folder of the smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
