@@ -1,49 +1,40 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into the neighbour, itself included, with the smallest fresh hash.
-That removes a fixed share of the nodes whatever the graph's shape, so even a chain of a billion
-takes few passes, each cheaper than the last. A remainder that proves small is finished in one task.
+In each pass every node merges into its first neighbour, itself included. Passes take turns in what
+"first" means. By value, stars and cliques collapse at once. By a fresh hash, a fixed share of the
+nodes goes whatever the graph's shape, so even a chain of a billion takes few passes, each cheaper
+than the last. They go on until no edge is left.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import lookup
-from feedlake.sources.workspace import checkpoint, counted
+from feedlake.sources.workspace import broadcast_if_small, checkpoint, counted
 
-TASK_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with its `component`: one of the nodes it reaches."""
-    merges = []
-    for seed in count():
-        edges, remaining = counted(edges)
-        if remaining <= task_edges:
+    merges, edges = [], checkpoint(edges)
+    for turn in count():
+        merges.append(broadcast_if_small(_merge_targets(edges, turn)))
+        edges, remaining = counted(_contract(edges, merges[-1]))
+        if not remaining:
             break
-        merges.append(checkpoint(_merge_targets(edges, seed)))
-        edges = _contract(edges, merges[-1])
 
-    node_type = dict(edges.dtypes)["a"]
-    labels = edges.coalesce(1).mapInArrow(_label, f"node {node_type}, component {node_type}")
+    labels = merges.pop()
     for merged in reversed(merges):
-        known = labels.withColumnRenamed("node", "target")
-        labels = checkpoint(
-            lookup(merged, known, ["target"], "left").selectExpr(
-                "node", "coalesce(component, target) AS component"
-            )
-        )
-    return labels
+        followed = lookup(merged, labels.toDF("target", "later"), ["target"], "left")
+        labels = broadcast_if_small(followed.selectExpr("node", "coalesce(later, target) AS target"))
+    return labels.toDF("node", "component")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, turn: int) -> DataFrame:
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    smallest = F.expr(f"min_by(other, struct(xxhash64({seed}, other), other))")
-    return around.groupBy("node").agg(smallest.alias("target"))
+    first = f"min_by(other, struct(xxhash64({turn}, other), other))" if turn % 2 else "min(other)"
+    return around.groupBy("node").agg(F.expr(first).alias("target"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -51,23 +42,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = lookup(edges, merged.toDF(end, f"new_{end}"), [end])
     ends = ["least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"]
     return edges.where("new_a != new_b").selectExpr(*ends).distinct()
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes, roots = list(parents), [root(node) for node in parents]
-        yield pa.record_batch(
-            {"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)}
-        )
