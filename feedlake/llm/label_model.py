@@ -1,18 +1,23 @@
 """A generative model of noisy voters: a hidden label causes votes, and votes sway each other.
 
-Every voter either fires or stays silent. How often it fires depends on the label and on one other
-voter, its parent. The parents form the tree of the strongest correlations that the label does not
-explain (Chow and Liu, 1968), so voters that repeat each other are not counted twice. Label, rates
-and tree are estimated together by expectation maximisation, from counts of vote patterns alone.
+Every voter either fires or stays silent. How often it fires depends on the label and on at most one
+other voter, its parent. The parents form a forest of the strongest correlations that the label does
+not explain, so voters that repeat each other are not counted twice. Labels, rates and forest are
+estimated together by expectation maximisation, from counts of vote patterns alone.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 50
+_MIN_CORRELATION = 0.25
 _SMOOTHING = 0.1
 
+# Beside hand labels, all other items together weigh this share of them, or else so many items.
+_UNLABELLED_SHARE = 0.1
+_LEAST_WEIGHT = 100
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -20,7 +25,7 @@ class LabelModel:
 
     Attributes:
         prior: The share of positives.
-        parents: The voter that each one depends on; the tree's root names itself.
+        parents: The voter that each one depends on; an independent one names itself.
         rates: By voter, label and whether its parent fired: the chance that it fires.
         accuracies: By voter: the chance of a positive when it fires.
         correlations: By two voters: how their votes correlate within a label.
@@ -54,13 +59,14 @@ def fit_label_model(
 
     Args:
         counts: How many items voted like each row.
-        labels: 0 or 1 where the items' label is known, else NaN. The known ones together weigh at
-            least as much as the rest, so that a large corpus cannot turn the label into another.
+        labels: 0 or 1 where the items' label is known, else NaN. If any is known, the rest are
+            weighed down, so that a large corpus cannot outvote the hand labels.
         guesses: The chance of a positive to start from where the label is unknown.
     """
     is_known = ~np.isnan(labels)
     known, unknown = counts[is_known].sum(), counts[~is_known].sum()
-    weights = np.where(is_known, 1.0, min(known / max(unknown, 1), 1.0) or 1.0) * counts
+    share = min(max(_UNLABELLED_SHARE * known, _LEAST_WEIGHT) / max(unknown, 1), 1) if known else 1
+    weights = np.where(is_known, 1.0, share) * counts
     chances = guesses
     for _ in range(_ROUNDS):
         chances = np.where(is_known, labels, chances)
@@ -71,46 +77,35 @@ def fit_label_model(
 
 def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     """The likeliest model, given each row's weight as a negative and as a positive."""
-    totals = weights.sum(axis=1)[:, None, None]
-    both = np.stack([(votes.T * weight) @ votes for weight in weights])
-    fired = both.diagonal(axis1=1, axis2=2)
-    one, other = fired[:, :, None], fired[:, None, :]
-    # By the first voter's vote, the second's, the label, and the two voters.
-    joint = np.array([[totals - one - other + both, other - both], [one - both, both]]).clip(0)
+    totals = weights.sum(axis=1, keepdims=True)
+    together = np.stack([(votes.T * weight) @ votes for weight in weights])
+    fired = together.diagonal(axis1=1, axis2=2)
+    covariance = together.sum(axis=0) - fired.T @ (fired / np.maximum(totals, 1e-12))
+    deviation = np.sqrt(np.maximum(covariance.diagonal(), 1e-6))
+    correlations = covariance / np.outer(deviation, deviation)
+    parents, voters = _strongest_forest(np.abs(correlations)), np.arange(votes.shape[1])
 
     # A rate with little evidence leans to the voter's rate over both labels, which is neutral.
     overall = (fired.sum(axis=0) + _SMOOTHING) / (totals.sum() + 2 * _SMOOTHING)
-    alone = (fired + _SMOOTHING * overall) / (totals[:, 0] + _SMOOTHING)
-    parents, voters = _strongest_tree(_information(joint)), np.arange(votes.shape[1])
-    with_parent = joint[:, :, :, voters, parents]
-    rates = ((with_parent[1] + alone) / (with_parent.sum(axis=0) + 1)).T
-    rates[parents == voters] = alone.T[parents == voters, :, None]
-
-    covariance = (both - one * other / np.maximum(totals, 1e-12)).sum(axis=0)
-    deviation = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
+    alone = (fired + _SMOOTHING * overall) / (totals + _SMOOTHING)
+    both, parent_fired = together[:, voters, parents], fired[:, parents]
+    after_silence = (fired - both + alone) / (totals - parent_fired + 1)
+    after_firing = (both + alone) / (parent_fired + 1)
+    rates = np.where(parents == voters, alone, [after_silence, after_firing]).T
+
     prior = (totals[1].item() + _SMOOTHING) / (totals.sum() + 10 * _SMOOTHING)
-    return LabelModel(
-        prior=prior,
-        parents=parents,
-        rates=rates.clip(1e-9, 1 - 1e-9),
-        accuracies=(fired[1] + _SMOOTHING * prior) / (fired.sum(axis=0) + _SMOOTHING),
-        correlations=covariance / np.outer(deviation, deviation),
-    )
-
-
-def _information(joint: np.ndarray) -> np.ndarray:
-    """The mutual information of every two voters given the label, up to a factor."""
-    cells = joint + 1e-9
-    expected = cells.sum(axis=1, keepdims=True) * cells.sum(axis=0) / cells.sum(axis=(0, 1))
-    return (cells * np.log(cells / expected)).sum(axis=(0, 1, 2))
-
-
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning tree that grows from voter 0."""
-    parents = np.zeros(len(strengths), np.int64)
-    in_tree = np.arange(len(strengths)) == 0
+    accuracies = (fired[1] + _SMOOTHING * prior) / (fired.sum(axis=0) + _SMOOTHING)
+    return LabelModel(prior, parents, rates.clip(1e-9, 1 - 1e-9), accuracies, correlations)
+
+
+def _strongest_forest(strengths: np.ndarray) -> np.ndarray:
+    """The parents in a maximum spanning tree, cut wherever a correlation is too weak to model."""
+    parents = np.arange(len(strengths))
+    in_tree = parents == 0
     while not in_tree.all():
-        crossing = np.where(in_tree[:, None] & ~in_tree, strengths, -np.inf)
+        crossing = np.where(in_tree[:, None] & ~in_tree, strengths, -1)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], in_tree[child] = parent, True
+        in_tree[child] = True
+        if strengths[parent, child] >= _MIN_CORRELATION:
+            parents[child] = parent
     return parents

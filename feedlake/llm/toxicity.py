@@ -32,7 +32,8 @@ MAX_VOTERS = 18
 
 _LEARNED_LEXICONS = 4
 _MAX_TERMS = 2_000
-_PENALTY = 0.5
+_MIN_EMPHASIS = 5
+_L1, _L2 = 0.3, 0.5
 _SWEEPS = 40
 _COMBINED_TERMS = 1 << 21
 
@@ -100,7 +101,7 @@ def train_toxicity_model(
 
     relabel = partial(_posterior_labels, voters, label_model)
     taught = materialize(sample.mapInArrow(relabel, "text string, target double"))
-    terms = _telling_terms(taught)
+    terms = _telling_terms(taught, min_positives=4)
     weights, bias = _Examples(taught, terms).fit_logistic()
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias, voters, label_model)
 
@@ -132,17 +133,17 @@ def _sample_ids(documents: DataFrame, labels: DataFrame | None, rows: int) -> Da
 
 
 def _learn_lexicon(labelled: DataFrame) -> np.ndarray:
-    terms = _telling_terms(labelled)
+    terms = _telling_terms(labelled, min_positives=2)
     return terms[_Examples(labelled, terms).cover_positives()]
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
+def _telling_terms(examples: DataFrame, min_positives: int) -> np.ndarray:
     """The terms, sorted, that most surely stand in texts with a high `target` and in few others."""
     sums = (
         examples.mapInArrow(_sum_by_term, "term bigint, texts double, positives double")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("positives").alias("positives"))
-        .where("positives >= 1.5 AND positives >= 0.8 * texts")
+        .where(f"positives >= {min_positives} AND positives >= 0.8 * texts")
     )
     best = sums.orderBy(F.expr("round(5 * positives - 4 * texts, 3)").desc(), "term").limit(_MAX_TERMS)
     return np.sort(np.array([row.term for row in best.select("term").collect()], np.int64))
@@ -223,15 +224,18 @@ class _Examples:
         while len(negatives):
             gains = self._column_sums(unexplained[self.row]) - 2 * negatives
             emphasis = self._column_sums(unexplained[self.row] * self.value)
-            best = np.where(gains >= 2, gains + emphasis, 0).argmax()
-            if gains[best] < 2 or emphasis[best] < 4:
+            merits = np.where((gains >= 2) & (emphasis >= _MIN_EMPHASIS), gains + emphasis, 0)
+            if not merits[best := merits.argmax()]:
                 break
             picked.append(best)
             unexplained[self.row[self.bounds[best] : self.bounds[best + 1]]] = 0
         return picked
 
     def fit_logistic(self) -> tuple[np.ndarray, float]:
-        """Non-negative weights under an L1 penalty, and the bias, by coordinate descent."""
+        """Non-negative weights and the bias, by coordinate descent under an elastic-net penalty.
+
+        Its squared part spreads weight to the terms that others would make redundant.
+        """
         weights = np.zeros(len(self.bounds) - 1)
         bias = np.log((self.positives.sum() + 0.1) / ((self.texts - self.positives).sum() + 0.9))
         evidence = np.zeros(len(self.texts))
@@ -240,21 +244,21 @@ class _Examples:
             for column in commonest_first:
                 cells = slice(self.bounds[column], self.bounds[column + 1])
                 rows, values = self.row[cells], self.value[cells]
-                step = self._newton_step(rows, values, bias + evidence[rows], _PENALTY)
-                step = max(step, -weights[column])
+                slope, curvature = self._derivatives(rows, values, bias + evidence[rows])
+                step = (slope - _L1 - _L2 * weights[column]) / (curvature + _L2)
+                step = min(max(step, -weights[column], -1.0), 1.0)
                 weights[column] += step
                 evidence[rows] += step * values
-            bias += self._newton_step(slice(None), np.ones(len(evidence)), bias + evidence, 0.0)
+            slope, curvature = self._derivatives(slice(None), np.ones(len(evidence)), bias + evidence)
+            bias += min(max(slope / (curvature + 1e-6), -1.0), 1.0)
         return weights, float(bias)
 
-    def _newton_step(
-        self, rows: np.ndarray | slice, values: np.ndarray, log_odds: np.ndarray, penalty: float
-    ) -> float:
+    def _derivatives(
+        self, rows: np.ndarray | slice, values: np.ndarray, log_odds: np.ndarray
+    ) -> tuple[float, float]:
         chances = logistic(log_odds)
         expected = self.texts[rows] * chances
-        slope = (self.positives[rows] - expected) @ values - penalty
-        curvature = (expected * (1 - chances)) @ values**2 + 1e-6
-        return min(max(slope / curvature, -1.0), 1.0)
+        return (self.positives[rows] - expected) @ values, (expected * (1 - chances)) @ values**2
 
     def _column_sums(self, per_cell: np.ndarray) -> np.ndarray:
         return np.bincount(self.column, per_cell, len(self.bounds) - 1)

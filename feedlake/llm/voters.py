@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -30,16 +31,19 @@ PATTERNS = {
 }
 
 # A word also counts under its first so many bytes, which catches its inflections.
-STEM_BYTES = (3, 4, 5, 6)
+STEM_BYTES = (3, 4, 5, 6, 7)
 
-# A term is a hash whose low bits are free to hold the number of a text.
-_TEXT_BITS = 16
+# A text dwells on a stem that it uses at least once in so many words.
+DENSE_WORDS = 300
+
+# A term is a hash. This bit marks its insistent use, and those below can hold the number of a text.
+_INSISTENT = 1 << 16
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FILTER_BITS = 18
 
 
 class TermCounts(NamedTuple):
-    """How often each `term` occurs in each `text` that has it, ordered by term."""
+    """How often each `term` occurs in each `text` that has it, term by term."""
 
     term: np.ndarray
     text: np.ndarray
@@ -47,22 +51,40 @@ class TermCounts(NamedTuple):
 
 
 def count_terms(texts: pa.Array, among: np.ndarray | None = None) -> TermCounts:
-    """Count the lower-cased words and stems of a block of texts: all, or those `among` some."""
+    """Count the lower-cased words and stems of a block of texts: all, or those `among` some.
+
+    A stem that is sparse in its text counts once, as stray harmless words may begin alike. One that
+    the text dwells on, in several forms, is also a term of its own.
+    """
     words = split_words(pc.utf8_lower(texts), _IS_LETTER)
-    text = owners(words.counts)
-    found = [(words.hashes, text)]
-    for size in STEM_BYTES:
-        long = np.flatnonzero(words.heads > FIRST_BYTES[size - 1])
-        found.append(((words.heads[long] & FIRST_BYTES[size]) * GOLDEN, text[long]))
+    text_of = owners(words.counts)
+    may_be_wanted = np.full(1 << _FILTER_BITS, among is None)
     if among is not None:
-        may_be_wanted = np.zeros(1 << _FILTER_BITS, bool)
         may_be_wanted[among >> (64 - _FILTER_BITS)] = True
-        passing = [may_be_wanted[hashes.view(np.int64) >> (64 - _FILTER_BITS)] for hashes, _ in found]
-        found = [(hashes[kept], at[kept]) for (hashes, at), kept in zip(found, passing, strict=True)]
-    keys, counts = tally(np.concatenate([_as_terms(hashes) | at for hashes, at in found]))
-    terms = _as_terms(keys)
-    kept = slice(None) if among is None else np.isin(terms, among)
-    return TermCounts(terms[kept], (keys - terms)[kept], counts[kept])
+
+    def worth_counting(hashes: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(may_be_wanted.take(hashes.view(np.int64) >> (64 - _FILTER_BITS)))
+
+    word_keys, uses, first_uses = _as_terms(words.hashes) | text_of, [], []
+    for size in STEM_BYTES:
+        hashes = (words.heads & FIRST_BYTES[size]) * GOLDEN
+        chosen = worth_counting(hashes)
+        chosen = chosen[words.heads[chosen] > FIRST_BYTES[size - 1]]
+        uses.append(_as_terms(hashes[chosen]) | text_of[chosen])
+        first_uses.append(uses[-1][~pd.Index(word_keys[chosen]).duplicated()])
+
+    (stems, counts), (_, forms) = tally(np.concatenate(uses)), tally(np.concatenate(first_uses))
+    is_dense = counts * DENSE_WORDS >= words.counts[stems % _INSISTENT]
+    is_insistent = is_dense & (forms > 1)
+    parts = [
+        tally(word_keys[worth_counting(words.hashes)]),
+        (stems, np.where(is_dense, counts, 1)),
+        (stems[is_insistent] + _INSISTENT, counts[is_insistent]),
+    ]
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    text = keys % _INSISTENT
+    kept = slice(None) if among is None else np.isin(keys - text, among)
+    return TermCounts((keys - text)[kept], text[kept], counts[kept])
 
 
 def word_terms(words: Iterable[str]) -> np.ndarray:
@@ -94,4 +116,4 @@ class Voters:
 
 
 def _as_terms(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & -(1 << _TEXT_BITS)
+    return hashes.view(np.int64) & -(2 * _INSISTENT)
