@@ -15,7 +15,7 @@ from feedlake.functions.text import has_text, is_filled
 from feedlake.functions.times import day_of
 from feedlake.operators.listings import merged_listings
 from feedlake.operators.picks import ROW_IDENTITY, SEEN_ORDER, distinct_rows, union_all
-from feedlake.operators.running import Running, row_count, with_running
+from feedlake.operators.running import Running, row_count, with_running_by_size
 from feedlake.schemas import COMMUNITIES, ENTITIES
 from feedlake.sources.tables import read_catalog, read_snapshots
 from feedlake.sources.workspace import local_frame
@@ -59,7 +59,7 @@ def count_merges(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
     """Per source and day: the tags found with their rows, the tags missing, and rows merged."""
     configured = local_frame(
         listings.sparkSession,
-        [(entity.source, catalog.tags(entity.source)) for entity in ENTITIES],
+        [(entity.source, catalog.gold_tags(entity.source)) for entity in ENTITIES],
         "source string, tags array<string>",
     )
     return (
@@ -122,7 +122,7 @@ def compare_tags(listings: DataFrame, catalog: StreamCatalog) -> DataFrame:
     pairs = [
         (entity.source, *pair)
         for entity in ENTITIES
-        for pair in combinations(catalog.tags(entity.source), 2)
+        for pair in combinations(catalog.gold_tags(entity.source), 2)
     ]
     has_a, has_b = "array_contains(tags, tag_a)", "array_contains(tags, tag_b)"
     return (
@@ -151,7 +151,7 @@ def trace_gold(listings: DataFrame) -> DataFrame:
     """
     rows = distinct_rows(listings, *_GOLD_ROW, "gold_rank", "fetched_at", "tag", "run_id")
     running = {"ordinal": row_count(), "kept": Running("min", F.struct(*_MERGE_ORDER))}
-    return with_running(rows, _GOLD_ROW, _MERGE_ORDER, running).selectExpr(
+    return with_running_by_size(rows, _GOLD_ROW, _MERGE_ORDER, running).selectExpr(
         "source",
         *ROW_IDENTITY,
         "fetch_date",

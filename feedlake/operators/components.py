@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import lookup
-from feedlake.sources.workspace import broadcast_if_small, checkpoint, counted
+from feedlake.sources.workspace import broadcast_if_small, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with its `component`: one of the nodes it reaches."""
-    merges, edges = [], checkpoint(edges)
+    # Edges are stored as tables: a checkpoint would keep Spark's size estimate, which every pass
+    # cubes, until planning takes longer than the work.
+    merges, edges = [], materialize(edges)
     for turn in count():
         merges.append(broadcast_if_small(_merge_targets(edges, turn)))
-        edges, remaining = counted(_contract(edges, merges[-1]))
-        if not remaining:
+        edges = materialize(_contract(edges, merges[-1]))
+        if edges.isEmpty():
             break
 
     labels = merges.pop()
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("target", "later"), ["target"], "left")
-        labels = broadcast_if_small(followed.selectExpr("node", "coalesce(later, target) AS target"))
+        latest = followed.selectExpr("node", "coalesce(later, target) AS target")
+        labels = broadcast_if_small(latest)
     return labels.toDF("node", "component")
 
 

@@ -11,7 +11,11 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.sources.workspace import checkpoint
+from feedlake.operators.joins import lookup
+from feedlake.sources.workspace import broadcast_if_small, checkpoint
+
+# So many rows of one group are still sorted by one task.
+TASK_ROWS = 1_000_000
 
 # Per kind: the aggregate, and how the results for two stretches of rows combine.
 _KINDS = {
@@ -85,6 +89,31 @@ def with_running(
     return sliced.withColumns(local).join(before, "_slice", "left").select(*columns, *combined)
 
 
+def with_running_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregates: Mapping[str, Running],
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """The result of `with_running`, for rows whose groups are nearly all small.
+
+    Groups are counted first. Only those beyond `task_rows` are sliced; the others take one plain
+    window.
+    """
+    sizes = rows.groupBy(*keys).count()
+    hot = broadcast_if_small(sizes.where(F.col("count") > task_rows).select(*keys))
+    in_group, plain = Window.partitionBy(*keys).orderBy(*order), {}
+    for name, (kind, value, inclusive) in aggregates.items():
+        aggregate, combine = _KINDS[kind]
+        so_far = in_group.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        plain[name] = combine(F.lit(None), aggregate(value).over(so_far))
+    if hot.isEmpty():
+        return rows.withColumns(plain)
+    sliced = with_running(lookup(rows, hot, keys, "left_semi"), keys, order, aggregates)
+    return lookup(rows, hot, keys, "left_anti").withColumns(plain).unionByName(sliced)
+
+
 def with_shuffled_index(
     rows: DataFrame, keys: Sequence[str], identity: str, seed: int = 0
 ) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import top_k
-from feedlake.operators.running import Running, row_count, with_running, with_shuffled_index
+from feedlake.operators.running import (
+    Running,
+    row_count,
+    with_running,
+    with_running_by_size,
+    with_shuffled_index,
+)
 from tests.rows import values
 
 
@@ -78,3 +84,13 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, tuned, capsy
     assert max(row[2] for row in result.collect()) == 36_001
     result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("task_rows", [100, 10_000], ids=["one hot group", "none"])
+def test_slicing_only_the_hot_groups_changes_no_result(rows, task_rows):
+    aggregates = {
+        "before": Running("sum", F.col("value"), inclusive=False),
+        "least": Running("min", F.col("value")),
+    }
+    by_size = with_running_by_size(rows, ["key"], ["id"], aggregates, task_rows)
+    assert values(by_size) == values(with_running(rows, ["key"], ["id"], aggregates))
