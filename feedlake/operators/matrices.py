@@ -17,9 +17,16 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
 
     Scores are ranked as `best_first` does, and ties go to the smaller column.
     """
-    kth = np.partition(scores, -min(k, scores.shape[1]), axis=1)[:, -min(k, scores.shape[1])]
-    rows, columns = np.nonzero(scores > kth[:, None] - 2 * 10.0**-SCORE_DECIMALS)
-    order = np.lexsort((-scores[rows, columns].round(SCORE_DECIMALS), rows))
+    ranked, count = scores.round(SCORE_DECIMALS), min(k, scores.shape[1])
+    kth = np.partition(ranked, -count, axis=1)[:, -count, None]
+    is_best = (ranked >= kth) & (ranked > -np.inf)
+    # Where many tie for the last places, only the first of them are worth sorting.
+    crowded = np.flatnonzero(np.count_nonzero(is_best, axis=1) > 2 * k)
+    is_tied = ranked[crowded] == kth[crowded]
+    is_best[crowded] &= ~is_tied | (is_tied.cumsum(axis=1, dtype=np.int32) <= k)
+
+    rows, columns = np.nonzero(is_best)
+    order = np.lexsort((-ranked[rows, columns], rows))
     rows, columns = rows[order], columns[order]
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     kept = places <= k

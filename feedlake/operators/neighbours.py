@@ -1,12 +1,11 @@
 """Nearest neighbours among more items than every query could be compared with.
 
-Items are filed under the nearest of some centres (an inverted file), and a query visits the cells
-of its own nearest centres. How many is not guessed: a sample of the queries is searched exactly,
-and the others visit as many cells as the sample needed to reach the wanted recall. Queries that
-the cells cannot serve in full are searched exactly too.
+Each distinct vector is filed once, under the nearest of some centres (an inverted file), and a
+query visits the cells of its own nearest centres. A query whose cells hold too few matches visits
+more. The vectors found are then expanded into the items that have them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
 import numpy as np
@@ -14,21 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.numbers import best_first
 from feedlake.functions.vectors import vector_sum
 from feedlake.operators.joins import lookup
 from feedlake.operators.matrices import as_matrix, best_per_row
-from feedlake.operators.picks import top_k
+from feedlake.operators.picks import top_k, union_all
+from feedlake.operators.running import Running, with_running_by_size, with_steps
 from feedlake.operators.search import Search
 from feedlake.sources.workspace import checkpoint, counted
 
-# The centres, and the tables of one row per cell, are broadcast: 16 MB at most.
-MAX_CELLS = 1 << 16
-
-# Of identical vectors only the first are filed. The others lose every tie against them.
-COPIES_FILED = 100
+# The centres, and the tables of one row per cell, are broadcast. An index beyond this is refused.
+MAX_CENTRE_BYTES = 256 << 20
 
 _TRAINING_PASSES = 3
-_TEST_QUERIES = 400
+_WIDENING = 4
 
 
 @dataclass(frozen=True)
@@ -36,108 +34,138 @@ class NeighbourSearch:
     """A `Search` of single vectors that may miss a few of the true matches to stay affordable.
 
     Attributes:
-        recall: The share of the true matches to find.
-        exact_up_to: So many items are cheaper to search exactly.
-        cell_items: The least average size of a cell. Beyond it, cells grow with the square root
-            of the items, which balances finding the cells against searching them.
+        cells: The number of centres. By default the square root of the distinct vectors, which
+            balances finding the cells against searching them, as far as `cell_items` allows.
+        cell_items: The least average size of a cell, below which a task would idle.
+        visits: How many cells a query visits. By default as many as `calibration_queries` queries,
+            drawn by hash and searched exactly, need to find the share `recall` of their matches.
     """
 
     search: Search
+    cells: int | None = None
+    cell_items: int = 250
+    visits: int | None = None
     recall: float = 0.97
-    exact_up_to: int = 30_000
-    cell_items: int = 2000
+    calibration_queries: int = 400
 
     def run(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None
     ) -> DataFrame:
-        """Match queries with items, both given as their key and `vector`."""
-        (queries, query_count), (items, item_count) = counted(queries), counted(items)
-        if item_count <= self.exact_up_to or query_count <= _TEST_QUERIES:
-            return self.search.in_blocks(queries, query_count, items, item_count, excluded)
+        """Match queries with items, both given as their key and `vector`.
 
+        Returns the two keys, `score` and `place`.
+        """
         query_key, item_key, k = self.search.query_key, self.search.item_key, self.search.k
-        copies = items.withColumn("_print", F.xxhash64("vector"))
-        filed, filed_count = counted(top_k(copies, ["_print"], [item_key], COPIES_FILED))
-        centres = self._train(filed.where("place = 1"), filed_count)
-        cells = checkpoint(
-            filed.select(item_key, "vector", _nearest_cells(filed, centres, 1)[0].alias("cell"))
-        )
-        visits = self._visits_needed(queries, cells, filed_count, centres, excluded)
-        matches = checkpoint(self._search_cells(queries, cells, centres, visits, excluded))
-
-        served = matches.where(F.col("place") == k).select(query_key)
+        queries, items = checkpoint(queries), checkpoint(items)
+        # A vector goes by the smallest key among its items, so ties between vectors fall alike.
+        naming = [F.min(item_key).alias("_name"), F.count("*").alias("_copies")]
+        vectors, count = counted(items.groupBy("vector").agg(*naming))
+        step = {"step": Running("sum", F.lit(1), inclusive=False)}
+        owners = checkpoint(lookup(items, vectors, ["vector"]).drop("vector"))
+        copies = with_running_by_size(owners, ["_name"], [item_key], step).drop("_copies")
+
+        if excluded is None:
+            found = self._nearest(queries, vectors, count, None).withColumn("count", F.lit(0))
+        else:
+            excluded = excluded.select(query_key, item_key).distinct()
+            barred = lookup(excluded, owners, [item_key]).groupBy(query_key, "_name", "_copies")
+            barred = checkpoint(barred.count())
+            found = self._nearest(queries, vectors, count, barred.where("count = _copies"))
+            found = lookup(found, barred.drop("_copies"), [query_key, "_name"], "left")
+        depths = found.withColumn("_depth", F.expr(f"least(_copies, {k} + zeroifnull(count))"))
+        matches = lookup(with_steps(depths, "_depth"), copies, ["_name", "step"])
         if excluded is not None:
-            # With most filed copies of a vector excluded, the ones not filed could be matches.
-            spare = lookup(excluded, filed.where(F.col("place") > k), [item_key], "left_semi")
-            blocked = spare.groupBy(query_key).count().where(F.col("count") > COPIES_FILED - 2 * k)
-            served = served.join(blocked, query_key, "left_anti")
-        others, other_count = counted(queries.join(served, query_key, "left_anti"))
-        if not other_count:
-            return matches
-        exact = self.search.in_blocks(others, other_count, items, item_count, excluded)
-        return matches.join(others, query_key, "left_anti").unionByName(exact)
-
-    def _train(self, distinct: DataFrame, count: int) -> np.ndarray:
+            matches = matches.join(excluded, [query_key, item_key], "left_anti")
+        best = [best_first("score"), item_key]
+        return top_k(matches.select(query_key, item_key, "score"), [query_key], best, k)
+
+    def _nearest(
+        self, queries: DataFrame, vectors: DataFrame, count: int, excluded: DataFrame | None
+    ) -> DataFrame:
+        """Each query's best distinct vectors."""
+        search, key = replace(self.search, item_key="_name"), self.search.query_key
+        if not count:
+            return search.in_catalogue(queries, vectors)
+        centres = self._train(vectors, count)
+        filed = checkpoint(vectors.withColumn("cell", _nearest_cells(vectors, centres, 1)[0]))
+        visits = self.visits or self._calibrate(search, queries, filed, count, centres, excluded)
+        found, waiting = [], True
+        while waiting:
+            visits = min(visits, len(centres))
+            matches = checkpoint(_search_cells(search, queries, filed, centres, visits, excluded))
+            if visits == len(centres):
+                return union_all([*found, matches])
+            served = matches.where(F.col("place") == search.k).select(key)
+            queries, waiting = counted(queries.join(served, key, "left_anti"))
+            found.append(matches.join(queries, key, "left_anti") if waiting else matches)
+            visits *= _WIDENING
+        return union_all(found)
+
+    def _train(self, vectors: DataFrame, count: int) -> np.ndarray:
         """Centres of length 1, by a few passes of spherical k-means from a random start."""
-        wanted = min(ceil(count / self.cell_items), isqrt(count), MAX_CELLS)
-        centres = _directions(distinct.orderBy("_print").limit(wanted))
+        wanted = self.cells or min(ceil(count / self.cell_items), isqrt(count))
+        if 8 * wanted * len(vectors.first().vector) > MAX_CENTRE_BYTES:
+            raise ValueError(f"{wanted} centres are too many to broadcast; ask for fewer cells")
+        centres = _directions(vectors.orderBy(F.xxhash64("vector")).limit(wanted))
         for _ in range(_TRAINING_PASSES):
-            members = distinct.withColumn("cell", _nearest_cells(distinct, centres, 1)[0])
+            members = vectors.withColumn("cell", _nearest_cells(vectors, centres, 1)[0])
             total = vector_sum("vector", dimensions=centres.shape[1]).alias("vector")
             centres = _directions(members.groupBy("cell").agg(total).orderBy("cell").limit(wanted))
         return centres
 
-    def _visits_needed(
+    def _calibrate(
         self,
+        search: Search,
         queries: DataFrame,
-        cells: DataFrame,
+        filed: DataFrame,
         count: int,
         centres: np.ndarray,
         excluded: DataFrame | None,
     ) -> int:
-        key = self.search.query_key
-        tests = checkpoint(queries.orderBy(F.xxhash64(key)).limit(_TEST_QUERIES))
-        truth = self.search.in_blocks(tests, _TEST_QUERIES, cells, count, excluded)
+        key, size = search.query_key, self.calibration_queries
+        tests = checkpoint(queries.orderBy(F.xxhash64(key)).limit(size))
+        truth = search.in_blocks(tests, size, filed, count, excluded)
         homes = truth.groupBy(key).agg(F.collect_list("cell").alias("cells")).join(tests, key)
         needed = [1]
-        for test in homes.take(_TEST_QUERIES):
+        for test in homes.take(size):
             closeness = centres @ test.vector
             needed += [(closeness >= closeness[cell]).sum() for cell in test.cells]
         return int(np.quantile(needed, self.recall, method="higher"))
 
-    def _search_cells(
-        self,
-        queries: DataFrame,
-        cells: DataFrame,
-        centres: np.ndarray,
-        visits: int,
-        excluded: DataFrame | None,
-    ) -> DataFrame:
-        """Cut crowded cells into blocks and their visitors into shards, and search those."""
-
-        def pieces(rows: DataFrame, name: str) -> DataFrame:
-            count = F.ceil(F.count("*") / self.search.tile_rows).cast("int")
-            return rows.groupBy("cell").agg(count.alias(name))
-
-        routed = checkpoint(queries.withColumn("cell", _nearest_cells(queries, centres, visits)))
-        visitors = routed.withColumn("cell", F.explode("cell"))
-        layout = F.broadcast(pieces(cells, "_blocks").join(pieces(visitors, "_shards"), "cell"))
-        query_key, item_key = self.search.query_key, self.search.item_key
-        return self.search.in_tiles(
-            visitors.join(layout, "cell").selectExpr(
-                query_key,
-                "vector",
-                f"pmod(hash({query_key}), _shards) AS _shard",
-                f"explode(sequence(bigint(cell), _blocks * {MAX_CELLS}L - 1, {MAX_CELLS})) _block",
-            ),
-            cells.join(layout, "cell").selectExpr(
-                item_key,
-                "vector",
-                "_shards",
-                f"cell + pmod(hash({item_key}), _blocks) * {MAX_CELLS}L AS _block",
-            ),
-            excluded,
-        )
+
+def _search_cells(
+    search: Search,
+    queries: DataFrame,
+    filed: DataFrame,
+    centres: np.ndarray,
+    visits: int,
+    excluded: DataFrame | None,
+) -> DataFrame:
+    """Cut crowded cells into blocks and their visitors into shards, and search those."""
+
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        count = F.ceil(F.count("*") / search.tile_rows).cast("int")
+        return rows.groupBy("cell").agg(count.alias(name))
+
+    routed = checkpoint(queries.withColumn("cell", _nearest_cells(queries, centres, visits)))
+    visitors, cells = routed.withColumn("cell", F.explode("cell")), len(centres)
+    layout = F.broadcast(pieces(filed, "_blocks").join(pieces(visitors, "_shards"), "cell"))
+    return search.in_tiles(
+        visitors.join(layout, "cell").selectExpr(
+            search.query_key,
+            "vector",
+            f"pmod(hash({search.query_key}), _shards) AS _shard",
+            f"explode(sequence(bigint(cell), _blocks * {cells}L - 1, {cells})) AS _block",
+        ),
+        filed.join(layout, "cell").selectExpr(
+            "_name",
+            "_copies",
+            "vector",
+            "_shards",
+            f"cell + pmod(hash(_name), _blocks) * {cells}L AS _block",
+        ),
+        excluded,
+    )
 
 
 def _directions(rows: DataFrame) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.definitions import definition
-from feedlake.operators.neighbours import COPIES_FILED, NeighbourSearch
+from feedlake.operators.neighbours import NeighbourSearch
 from feedlake.operators.search import Search
 from feedlake.recommend.similar import post_recommendations, similar_posts, similar_users
 from feedlake.sources.workspace import local_frame
@@ -81,8 +81,8 @@ def test_the_index_reaches_its_recall_with_a_third_of_the_items_being_copies(spa
     items = clustered_vectors(3000, 20, seed=1, noise=noise)
     queries = clustered_vectors(700, 20, seed=2, noise=noise)
     items[:1000] = queries[:3] = items[0]
-    excluded = {1: range(COPIES_FILED), 2: range(2996)}
-    search = NeighbourSearch(Search("query", "item", 10, tile_rows=120), 0.97, 0, cell_items=100)
+    excluded = {1: range(995), 2: range(2996)}
+    search = NeighbourSearch(Search("query", "item", 10, tile_rows=120), cell_items=100)
     matches = search.run(
         vector_frame(spark, queries, "query"),
         vector_frame(spark, items, "item"),
@@ -91,7 +91,18 @@ def test_the_index_reaches_its_recall_with_a_third_of_the_items_being_copies(spa
 
     lists = lists_of(matches, "query", "item")
     assert recall(lists, dict(enumerate(queries)), dict(enumerate(items)), excluded) > 0.95
-    assert [lists[q][0][0] for q in (0, 1)] == [0, COPIES_FILED]
+    assert [lists[q][0][0] for q in (0, 1)] == [0, 995]
+
+
+def test_the_index_reaches_its_recall_with_vectors_of_any_length(spark):
+    draw = np.random.default_rng(1)
+    items = draw.normal(size=(4000, 9)) * draw.lognormal(size=(4000, 1))
+    queries = np.hstack([draw.normal(size=(900, 8)), np.ones((900, 1))])
+    matches = NeighbourSearch(Search("query", "item", 10), cells=40).run(
+        vector_frame(spark, queries, "query"), vector_frame(spark, items, "item")
+    )
+    lists = lists_of(matches, "query", "item")
+    assert recall(lists, dict(enumerate(queries)), dict(enumerate(items)), {}) > 0.95
 
 
 def keyed_vectors(statement, tables, key, column):
@@ -107,14 +118,14 @@ def posts(awkward_tables):
 
 def test_similar_posts(spark, awkward_tables, posts):
     lists = lists_of(similar_posts(spark, awkward_tables), "post_id", "other_id")
-    assert recall(lists, posts, posts, {post: [post] for post in posts}) == 1
+    assert recall(lists, posts, posts, {post: [post] for post in posts}) >= 0.95
 
 
 def test_similar_users(spark, awkward_tables):
     statement = f"{definition('preference_vectors')} WHERE likes + dislikes >= 5"
     tastes = keyed_vectors(statement, awkward_tables, "user_id", "signed_mean")
     lists = lists_of(similar_users(spark, awkward_tables), "user_id", "other_id")
-    assert recall(lists, tastes, tastes, {user: [user] for user in tastes}) == 1
+    assert recall(lists, tastes, tastes, {user: [user] for user in tastes}) >= 0.95
 
 
 def test_post_recommendations(spark, awkward_tables, posts):
@@ -125,4 +136,4 @@ def test_post_recommendations(spark, awkward_tables, posts):
             sums[row["user_id"]] += posts[row["post_id"]]
     tastes = {user: total / np.linalg.norm(total) for user, total in sums.items()}
     lists = lists_of(post_recommendations(spark, awkward_tables), "user_id", "post_id")
-    assert recall(lists, tastes, posts, rated) == 1
+    assert recall(lists, tastes, posts, rated) >= 0.95
