@@ -1,22 +1,21 @@
 """Communities that the same users like.
 
-The shared fans of all pairs are the product of the user-by-community matrix with itself. It is
-computed in tiles, exactly and with every user, but without a row per pair of a user's likes:
-
-- Communities are put in blocks, the popular ones together, and a user's likes in one block go
-  only to the tiles whose other block they like something in too.
-- A tile whose users fit one task has complete counts and gives just its best pairs.
-- A crowded tile is split by user, and Spark adds up the parts' counts.
-- The user with the most likes goes to no tile. A pair needs a second fan, who brings it up anyway,
-  so it is enough to mark that user's communities. One who likes everything thus costs nothing.
+The shared fans of all pairs are the product of the user-by-community matrix with itself. One
+triangle of it is computed, exactly and with every user:
+
+- A *light* user likes so few communities that their pairs are simply counted.
+- The likes of *heavy* users never become pairs. Communities are put in blocks, the popular ones
+  together, and each two blocks that a heavy user likes something in make a *tile*. A task
+  multiplies the tile's lists, adds the light users' counts, and gives only the best pairs.
+- A crowded tile is first split by user, and each part is reduced to one row of counts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.numbers import best_first
@@ -27,125 +26,209 @@ from feedlake.operators.picks import top_k
 from feedlake.operators.running import row_count, with_running
 from feedlake.ratings.current import read_community_ratings
 from feedlake.recommend.communities import LIST_LENGTH
-from feedlake.sources.workspace import checkpoint
+from feedlake.sources.workspace import broadcast_if_small, checkpoint
 
 MIN_SHARED = 2
 
-_TILE = ("row_block", "column_block", "shard", "shards")
-_COUNTS = "community_name string, other_name string, counted bigint, marked bigint, norm double"
+Batches = Iterator[pa.RecordBatch]
+
+_TILE = ["row_block", "column_block"]
 _USERS_PER_PRODUCT = 2048
 
+# A community within a block. Numbers run through the blocks, and within each in order of name.
+_MEMBER = "struct<number: bigint, fans: bigint>"
+_PAIR = f"one {_MEMBER}, other {_MEMBER}, shared_fans bigint"
+
+# What each of `rows` shares with each of `columns`: the `counts`, row by row, or if null one fan.
+_PART = (
+    f"row_block bigint, column_block bigint, rows array<{_MEMBER}>, columns array<{_MEMBER}>, "
+    "counts array<bigint>"
+)
+
 
 @dataclass(frozen=True)
 class SharedFans:
     """Finds each community's `k` closest others: shared fans over the geometric mean of fans.
 
+    The other attributes divide the work and do not change the result.
+
     Attributes:
+        light_likes: A user with more likes than this is heavy.
         block_size: Communities per block.
-        task_likes: A tile is split until its lighter block has about so many likes per task.
+        task_likes: A tile is split until its heavier block has about so many likes per task.
     """
 
     k: int = LIST_LENGTH
+    light_likes: int = 32
     block_size: int = 1024
     task_likes: int = 500_000
 
     def closest(self, likes: DataFrame) -> DataFrame:
         """Rank the pairs with two or more shared fans, from the distinct likes of all users."""
-        keenest = likes.groupBy("user_id").count().agg(F.max_by("user_id", "count")).first()[0]
-        marked = likes.withColumn("mark", (F.col("user_id") == F.lit(keenest)).cast("int"))
+        members = broadcast_if_small(self._members(likes))
         of_user = Window.partitionBy("user_id")
-        lists = (
-            lookup(marked.where("mark = 0").drop("mark"), self._blocks(marked), ["community_name"])
+        lists = checkpoint(
+            lookup(likes, members, ["community_name"])
             .groupBy("user_id", "block", "shards")
-            .agg(F.expr("collect_list(struct(community_name AS name, fans, mark)) AS liked"))
-            .withColumn("others", F.collect_list(F.struct("block", "shards")).over(of_user))
-            .repartition("user_id", "block")
-            .withColumn("other", F.explode("others"))
-            .withColumn("shards", F.least("shards", "other.shards"))
-            .withColumn("shard", F.expr("pmod(xxhash64(user_id), shards)"))
+            .agg(F.collect_list(F.struct("number", "fans")).alias("liked"))
+            .withColumn("is_heavy", F.sum(F.size("liked")).over(of_user) > self.light_likes)
+            .withColumn("blocks", F.collect_list("block").over(of_user))
+        )
+        light, heavy = self._light_pairs(lists.where("NOT is_heavy")), lists.where("is_heavy")
+        reaching = heavy.repartition("user_id", "block").selectExpr(
+            "user_id",
+            "block AS row_block",
+            "explode(filter(blocks, other -> other >= block)) AS column_block",
+            "liked AS rows",
+            "shards AS row_shards",
         )
+        tiles = reaching.select(*_TILE).distinct()
+        added = lookup(light, tiles, _TILE, "left_semi").selectExpr(
+            *_TILE, "array(one)", "array(other)", "array(shared_fans)"
+        )
+
+        def best_pairs(parts: Batches) -> Batches:
+            yield _Tile(self.block_size, parts).best_pairs(self.k)
 
-        def tiled(row_block: str, column_block: str) -> GroupedData:
-            values = [row_block, column_block, "shard", "shards", "user_id", "liked"]
-            return lists.select(*values).toDF(*_TILE, "user_id", "liked").groupBy(*_TILE)
-
-        pairs = (
-            tiled("block", "other.block")
-            .cogroup(tiled("other.block", "block"))
-            .applyInArrow(lambda tile, rows, columns: self._count(tile, rows, columns), _COUNTS)
-            .groupBy("community_name", "other_name", "norm")
-            .agg((F.sum("counted") + F.max("marked")).alias("shared_fans"))
-            .where(F.col("shared_fans") >= MIN_SHARED)
-            .withColumn("score", F.col("shared_fans") / F.col("norm"))
+        parts = self._heavy_parts(reaching, heavy).union(added).groupBy(*_TILE)
+        in_tiles = parts.applyInArrow(best_pairs, _PAIR)
+        outside = lookup(light.where(F.col("shared_fans") >= MIN_SHARED), tiles, _TILE, "left_anti")
+        both_ways = outside.selectExpr("stack(2, one, other, other, one)", "shared_fans")
+        pairs = in_tiles.union(both_ways)
+        scored = pairs.selectExpr(
+            "one.number AS own",
+            "other.number",
+            "shared_fans",
+            "shared_fans / sqrt(double(one.fans) * other.fans) AS score",
         )
-        ranked = top_k(pairs, ["community_name"], [best_first("score"), "other_name"], self.k)
-        return ranked.select("community_name", "place", "other_name", "shared_fans", "score")
-
-    def _blocks(self, likes: DataFrame) -> DataFrame:
-        """The communities that can be in a pair, with `fans`, `mark`, `block` and its `shards`."""
-        communities = (
-            likes.groupBy("community_name")
-            .agg(F.count("*").alias("fans"), F.max("mark").alias("mark"))
-            .where(F.col("fans") >= MIN_SHARED)
+        names = members.select("number", "community_name")
+        named = lookup(scored, names.toDF("number", "other_name"), ["number"])
+        ranked = top_k(named, ["own"], [best_first("score"), "other_name"], self.k)
+        return lookup(ranked, names.toDF("own", "community_name"), ["own"]).select(
+            "community_name", "place", "other_name", "shared_fans", "score"
         )
+
+    def _members(self, likes: DataFrame) -> DataFrame:
+        """The communities that can be in a pair: `fans`, `number`, `block` and its `shards`."""
+        counted = likes.groupBy("community_name").agg(F.count("*").alias("fans"))
+        eligible = counted.where(F.col("fans") >= MIN_SHARED)
         tier, mixed = -F.floor(F.log2("fans")), F.xxhash64("community_name")
         slices = F.struct(tier, F.shiftright(mixed, 54))
-        order = [tier, mixed, "community_name"]
-        block_likes = F.sum("fans").over(Window.partitionBy("block"))
+        order, in_block = [tier, mixed, "community_name"], Window.partitionBy("block")
+        by_name = F.row_number().over(in_block.orderBy("community_name")) - 1
         return (
-            with_running(communities, [], order, {"number": row_count()}, slices)
+            with_running(eligible, [], order, {"number": row_count()}, slices)
             .withColumn("block", F.expr(f"(number - 1) div {self.block_size}"))
-            .withColumn("shards", F.ceil(block_likes / self.task_likes))
-            .drop("number")
+            .withColumn("shards", F.ceil(F.sum("fans").over(in_block) / self.task_likes))
+            .withColumn("number", F.col("block") * self.block_size + by_name)
         )
 
-    def _count(self, tile: tuple[pa.Scalar, ...], rows: pa.Table, columns: pa.Table) -> pa.Table:
-        row_block, column_block, _, shards = (part.as_py() for part in tile)
-        left, right = _Likes(rows), _Likes(columns)
-        counted = np.zeros((len(left.names), len(right.names)))
-        for start in range(0, len(rows), _USERS_PER_PRODUCT):
-            counted += left.matrix(start).T @ right.matrix(start)
-        if row_block == column_block:
-            np.fill_diagonal(counted, 0)
-
-        marked, norms = np.outer(left.marks, right.marks), np.sqrt(np.outer(left.fans, right.fans))
-        if shards == 1:
-            shared = counted + marked
-            scores = np.where(shared >= MIN_SHARED, shared / norms, -np.inf)
-            one, other, _ = best_per_row(scores, self.k)
-        else:
-            one, other = np.nonzero(counted)
-        return pa.table(
-            {
-                "community_name": left.names.take(one),
-                "other_name": right.names.take(other),
-                "counted": counted[one, other].astype(np.int64),
-                "marked": marked[one, other].astype(np.int64),
-                "norm": norms[one, other],
-            }
+    def _light_pairs(self, lists: DataFrame) -> DataFrame:
+        return (
+            lists.groupBy("user_id")
+            .agg(F.sort_array(F.flatten(F.collect_list("liked"))).alias("liked"))
+            .selectExpr("liked", "posexplode(liked) AS (turn, one)")
+            .selectExpr("one", "explode(slice(liked, turn + 2, size(liked))) AS other")
+            .groupBy("one", "other")
+            .agg(F.count("*").alias("shared_fans"))
+            .withColumn("row_block", F.expr(f"one.number div {self.block_size}"))
+            .withColumn("column_block", F.expr(f"other.number div {self.block_size}"))
         )
 
+    def _heavy_parts(self, reaching: DataFrame, lists: DataFrame) -> DataFrame:
+        def summed(parts: Batches) -> Batches:
+            yield _Tile(self.block_size, parts).as_part()
+
+        columns = lists.selectExpr("user_id", "block AS column_block", "liked AS columns", "shards")
+        parts = reaching.join(columns, ["user_id", "column_block"]).selectExpr(
+            *_TILE,
+            "rows",
+            "columns",
+            "CAST(NULL AS array<bigint>) AS counts",
+            "pmod(xxhash64(user_id), nullif(greatest(row_shards, shards), 1)) AS shard",
+        )
+        crowded = parts.where("shard IS NOT NULL").groupBy(*_TILE, "shard")
+        return parts.where("shard IS NULL").drop("shard").union(crowded.applyInArrow(summed, _PART))
+
+
+class _Side:
+    """The lists of one side of some parts, end to end, as places within their block."""
+
+    def __init__(self, lists: pa.ListArray, block_size: int, fans: np.ndarray):
+        self.places = np.asarray(lists.flatten().field("number")) % block_size
+        self.lengths = np.asarray(lists.value_lengths(), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        fans[self.places] = lists.flatten().field("fans")
+
+    def matrix(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places that occur, and for each list a row of zeros and ones over them."""
+        used, column = np.unique(self.places, return_inverse=True)
+        matrix = np.zeros((len(self.lengths), len(used)), np.float32)
+        matrix[np.repeat(np.arange(len(matrix)), self.lengths), column] = 1
+        return used, matrix
+
+
+class _Tile:
+    """The sum of a tile's parts, taken as they stream by. Only communities that occur cost time."""
+
+    def __init__(self, block_size: int, batches: Batches):
+        self.size = block_size
+        self.shared = np.zeros((block_size, block_size), np.int64)
+        self.fans = np.zeros((2, block_size), np.int64)
+        for batch in batches:
+            self.blocks = [batch[name][0].as_py() for name in _TILE]
+            users = batch.filter(batch["counts"].is_null())
+            for start in range(0, len(users), _USERS_PER_PRODUCT):
+                left, right = self._sides(users.slice(start, _USERS_PER_PRODUCT))
+                (rows, one), (columns, other) = left.matrix(), right.matrix()
+                self.shared[np.ix_(rows, columns)] += (one.T @ other).astype(np.int64)
+            self._add_counts(batch.filter(batch["counts"].is_valid()))
+
+    def as_part(self) -> pa.RecordBatch:
+        rows, columns = (np.flatnonzero(fans) for fans in self.fans)
+        counts = pa.array(self.shared[np.ix_(rows, columns)].ravel())
+        lists = [
+            pa.ListArray.from_arrays([0, len(values)], values)
+            for values in (self._members(0, rows), self._members(1, columns), counts)
+        ]
+        blocks = [[block] for block in self.blocks]
+        return pa.record_batch([*blocks, *lists], [*_TILE, "rows", "columns", "counts"])
+
+    def best_pairs(self, k: int) -> pa.RecordBatch:
+        directions = [(0, 1, self.shared), (1, 0, self.shared.T)]
+        if self.blocks[0] == self.blocks[1]:
+            upper = np.triu(self.shared, 1)
+            self.fans[:] = self.fans.max(axis=0)
+            directions = [(0, 1, upper + upper.T)]
+        found = []
+        for side, other_side, counts in directions:
+            rows, columns = np.flatnonzero(self.fans[side]), np.flatnonzero(self.fans[other_side])
+            shared = counts[np.ix_(rows, columns)]
+            scores = shared / np.sqrt(self.fans[side, rows])[:, None]
+            scores /= np.sqrt(self.fans[other_side, columns])
+            scores[shared < MIN_SHARED] = -np.inf
+            one, other, _ = best_per_row(scores, k)
+            members = [self._members(side, rows[one]), self._members(other_side, columns[other])]
+            pairs = [*members, shared[one, other]]
+            found.append(pa.record_batch(pairs, ["one", "other", "shared_fans"]))
+        return pa.concat_batches(found)
+
+    def _sides(self, parts: pa.RecordBatch) -> tuple[_Side, _Side]:
+        rows = _Side(parts["rows"], self.size, self.fans[0])
+        return rows, _Side(parts["columns"], self.size, self.fans[1])
+
+    def _add_counts(self, parts: pa.RecordBatch) -> None:
+        left, right = self._sides(parts)
+        cells = left.lengths * right.lengths
+        part = np.repeat(np.arange(len(parts)), cells)
+        within = np.arange(len(part)) - (np.cumsum(cells) - cells)[part]
+        row, column = np.divmod(within, right.lengths[part])
+        places = left.places[left.starts[part] + row], right.places[right.starts[part] + column]
+        np.add.at(self.shared, places, np.asarray(parts["counts"].flatten()))
 
-class _Likes:
-    """One side of a tile as a matrix of zeros and ones: users in order by communities in order."""
-
-    def __init__(self, lists: pa.Table):
-        liked = lists.sort_by("user_id")["liked"].combine_chunks()
-        entries = liked.flatten()
-        self.names = entries.field("name").unique().sort()
-        self.users = np.asarray(liked.value_parent_indices())
-        self.columns = np.asarray(pc.index_in(entries.field("name"), self.names))
-        self.fans, self.marks = np.zeros((2, len(self.names)))
-        self.fans[self.columns] = entries.field("fans")
-        self.marks[self.columns] = entries.field("mark")
-
-    def matrix(self, start: int) -> np.ndarray:
-        """The rows of the users from `start` on that go into one product."""
-        end = min(start + _USERS_PER_PRODUCT, self.users[-1] + 1)
-        ones = slice(*np.searchsorted(self.users, [start, end]))
-        matrix = np.zeros((end - start, len(self.names)), np.float32)
-        matrix[self.users[ones] - start, self.columns[ones]] = 1
-        return matrix
+    def _members(self, side: int, places: np.ndarray) -> pa.StructArray:
+        numbers = self.blocks[side] * self.size + places
+        return pa.StructArray.from_arrays([numbers, self.fans[side, places]], ["number", "fans"])
 
 
 def read_likes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,20 +15,25 @@ from tests.compare import run_sql
 from tests.rows import values
 
 LIKES = "user_id string, community_name string"
+BOTS = ("bot1", "bot2", "bot3", "bot4", "c0")
 
 
 @pytest.fixture(scope="module")
 def likes():
-    """Random likes, with two users who like everything and one who is named like a community."""
+    """Random likes, and five users who like everything, of whom one is named like a community."""
     draw, names = Random(1), [f"c{number}" for number in range(60)]
     ordinary = {(f"u{draw.randrange(80)}", names[int(60 * draw.random() ** 3)]) for _ in range(400)}
-    greedy = {(user, name) for user in ("bot", "c0") for name in names}
+    greedy = {(user, name) for user in BOTS for name in names}
     return sorted(ordinary | greedy | {("x", "alone")})
 
 
-@pytest.mark.parametrize("absent", [(), ("bot", "c0")], ids=["with bots", "without"])
-@pytest.mark.parametrize("task_likes", [10_000, 60], ids=["whole tiles", "split tiles"])
-def test_tiles_count_every_shared_fan(spark, likes, task_likes, absent):
+@pytest.mark.parametrize("absent", [(), BOTS], ids=["with bots", "without"])
+@pytest.mark.parametrize(
+    ("light_likes", "task_likes"),
+    [(32, 10_000), (7, 10_000), (3, 100)],
+    ids=["mostly pairs", "whole tiles", "split tiles"],
+)
+def test_every_shared_fan_is_counted(spark, likes, light_likes, task_likes, absent):
     likes = [(user, name) for user, name in likes if user not in absent]
     fans = defaultdict(set)
     for user, name in likes:
@@ -43,18 +48,17 @@ def test_tiles_count_every_shared_fan(spark, likes, task_likes, absent):
         )
         expected += [(name, n, other, shared[other]) for n, (_, other) in enumerate(closest[:5], 1)]
 
-    finder = SharedFans(k=5, block_size=16, task_likes=task_likes)
+    finder = SharedFans(5, light_likes, block_size=16, task_likes=task_likes)
     found = finder.closest(local_frame(spark, likes, LIKES))
     assert values(found, "community_name", "place", "other_name", "shared_fans") == expected
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 40], ids=["one task", "contracted"])
-def test_a_long_chain_a_star_and_a_pair_are_three_components(spark, task_edges):
+def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1001, 1200)]
     edges = local_frame(spark, [*chain, *star, (2000, 2001), (2001, 2000)], "a int, b int")
     members = defaultdict(list)
-    for node, component in values(connected_components(edges, task_edges)):
+    for node, component in values(connected_components(edges)):
         members[component].append(node)
     assert sorted(members.values()) == [[*range(301)], [*range(1000, 1200)], [2000, 2001]]
 
