@@ -18,6 +18,10 @@ _MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
+# The rarer forms: without dashes and colons, or with a comma before the fraction.
+_BASIC = r"\d{8}T\d{4}(\d\d([.,]\d+)?)?"
+_WITH_COMMA = rf"{_DATE}{_MINUTES}:\d\d,\d+"
+
 
 def moment(value: datetime) -> Column:
     """A `timestamp_ntz` literal."""
@@ -67,12 +71,17 @@ def iso_time_sql(text: str) -> str:
         micros = f"unix_micros(try_cast({zoned} AS timestamp_ltz))"
         return f"TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL '0.000001' SECOND"
 
+    digits = rf"regexp_replace({text}, r'{_ZONE}\z|\D', '') || '000'"
+    fields = rf"regexp_replace({digits}, '(....)(..)(..)(..)(..)(..)(.*)', '$1-$2-$3 $4:$5:$6.$7')"
+    zone = rf"coalesce(regexp_substr({text}, r'{_ZONE}\z'), 'Z')"
     return rf"""CASE
         WHEN {text} RLIKE r'\A{_DATE}{_MINUTES}{_SECONDS}{_ZONE}\z' THEN {in_utc(text)}
         WHEN {text} RLIKE r'\A{_DATE}({_MINUTES}({_SECONDS})?)?\z'
             THEN try_cast({text} AS timestamp_ntz)
         WHEN {text} RLIKE r'\A{_DATE}{_MINUTES}{_ZONE}\z'
             THEN {in_utc(f"overlay({text} PLACING ':00' FROM 17 FOR 0)")}
+        WHEN {text} RLIKE r'\A({_BASIC}|{_WITH_COMMA}){_ZONE}?\z'
+            THEN {in_utc(f"{fields} || {zone}")}
         END"""
 
 

@@ -27,6 +27,10 @@ POST_CASES = [
     ({"published_date": "2026-01-01T00:00:00.000001"}, {"age_hours": 23.0}),
     ({"published_date": "2026-01-02T01:59:00Z"}, {"age_hours": -1.0}),
     ({"published_date": "2026-01-01T01:00+02:00"}, {"created_date": "2025-12-31"}),
+    ({"published_date": "20260101T101500Z"}, {"age_hours": 13.0}),
+    ({"published_date": "20260101T0100+0200"}, {"age_hours": 25.0}),
+    ({"published_date": "2026-01-01T10:00:00,5Z"}, {"age_hours": 13.0}),
+    ({"published_date": "2026-01-01T10:00:00,0"}, {"age_hours": 14.0}),
     ({"published_date": "2026-13-01T00:00:00Z"}, {"created_date": None, "age_hours": None}),
 ]
 
