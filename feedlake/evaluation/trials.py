@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.numbers import wilson_lower_bound
 from feedlake.functions.times import week_of
 from feedlake.functions.vectors import squared_norm, vector_sum
 from feedlake.operators.joins import lookup
@@ -103,15 +102,30 @@ def accuracy_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_week(trials: DataFrame) -> DataFrame:
-    """Per variant and week: accuracy, its change, and the least it is at 95% confidence."""
+    """Per variant and week: accuracy, its change, and the least it is at 95% confidence.
+
+    One user's trials go together, so the bound rests on how much users differ; with one user it is
+    null. So is the change if the week before had no trials.
+    """
     in_order = Window.partitionBy("variant").orderBy("week_start")
-    return (
+    per_user = (
         trials.where(_IS_ANSWERED)
-        .groupBy("variant", week_of("asked_at").alias("week_start"))
-        .agg(F.count("*").alias("trials"), F.expr(f"count_if({_IS_CORRECT}) AS correct"))
-        .withColumn("accuracy", F.col("correct") / F.col("trials"))
-        .withColumn("at_least", wilson_lower_bound("correct", "trials"))
-        .withColumn("change", F.col("accuracy") - F.lag("accuracy").over(in_order))
+        .groupBy("variant", week_of("asked_at").alias("week_start"), "user_id")
+        .agg(F.count("*").alias("n"), F.expr(f"count_if({_IS_CORRECT}) AS hits"))
+    )
+    rate = "(sum(hits) / sum(n))"
+    scatter = f"sum(pow(hits, 2)) - {rate} * (2 * sum(1D * hits * n) - {rate} * sum(pow(n, 2)))"
+    error = f"sqrt(try_divide(count(*), count(*) - 1) * round(greatest({scatter}, 0), 9)) / sum(n)"
+    follows = F.datediff("week_start", F.lag("week_start").over(in_order)) == 7
+    return (
+        per_user.groupBy("variant", "week_start")
+        .agg(
+            F.sum("n").alias("trials"),
+            F.sum("hits").alias("correct"),
+            F.expr(f"{rate} AS accuracy"),
+            F.expr(f"{rate} - 1.96 * {error} AS at_least"),
+        )
+        .withColumn("change", F.when(follows, F.col("accuracy") - F.lag("accuracy").over(in_order)))
     )
 
 

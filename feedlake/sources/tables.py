@@ -29,6 +29,11 @@ SCHEMAS = {
         "community_name string, post_id bigint, predicted int, like_score double, answer int, "
         "asked_at timestamp_ntz"
     ),
+    "post_texts": (
+        "post_id bigint, community_name string, published_at timestamp_ntz, title string, "
+        "body string"
+    ),
+    "post_labels": "post_id bigint, mood int, abusive boolean",
 }
 
 

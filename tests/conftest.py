@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from feedlake.jobs import all_jobs
 from feedlake.session import local_session
 from feedlake.sources.lake import Lake, Layers
 from tests.awkward import add_awkward_rows
+from tests.rows import write_tables
 
 
 def sample_folder(name):
@@ -54,3 +56,13 @@ def awkward_tables(tables, tmp_path_factory):
 def lake(spark, tmp_path):
     """An empty lake with the default streams."""
     return Lake(spark, Layers.under(str(tmp_path / "lake")))
+
+
+@pytest.fixture
+def job(spark, tmp_path_factory):
+    """Runs a job, by name, on tables that hold only the given rows."""
+
+    def run(name, **given):
+        return all_jobs()[name](spark, write_tables(tmp_path_factory.mktemp("given"), **given))
+
+    return run

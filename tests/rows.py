@@ -1,16 +1,20 @@
 """Small input rows. Every page, name and address here is made up for the tests."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedlake.catalog import DEFAULT_CATALOG
 from feedlake.functions.vectors import DIMENSIONS
-from feedlake.sources.tables import SCHEMAS
+from feedlake.sources.tables import SCHEMAS, table_path
 from feedlake.sources.workspace import local_frame
 
 MONDAY = datetime(2026, 1, 12)
@@ -31,6 +35,25 @@ def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     return local_frame(spark, values, SCHEMAS[name])
 
 
+def write_tables(folder: Path, **given: list) -> str:
+    """Write all input tables: the given rows as for `table`, the default streams, and else none."""
+    given.setdefault("feed_streams", [stream._asdict() for stream in DEFAULT_CATALOG.streams])
+    folder.mkdir(exist_ok=True)
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        rows = [
+            row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
+            for row in given.get(name, [])
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+    return str(folder)
+
+
+def day(offset: int = 0) -> date:
+    """The date so many days after a Monday."""
+    return at(days=offset).date()
+
+
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame as sorted tuples, nulls first."""
     rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
