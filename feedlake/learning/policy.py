@@ -61,12 +61,16 @@ def learn_policy(
     )
 
 
-def feedback_policy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store for each user how many places of their next list should explore."""
+def read_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy that all trials and both rating logs teach."""
     logs = [read_table(spark, data_dir, name) for name in ("community_ratings", "post_ratings")]
     ratings = current_ratings(both_logs(*logs), "item_kind", "item_key")
-    policy = learn_policy(read_table(spark, data_dir, "validation_trials"), ratings)
-    return publish(policy, out_dir, "feedback_policy")
+    return learn_policy(read_table(spark, data_dir, "validation_trials"), ratings)
+
+
+def feedback_policy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store for each user how many places of their next list should explore."""
+    return publish(read_policy(spark, data_dir), out_dir, "feedback_policy")
 
 
 def _odds(chance: Column | float) -> Column | float:

@@ -1,7 +1,7 @@
 """Recommending communities by the closeness of their embeddings to what a user likes.
 
 The functions take the `ratings` that count and the communities' direction `vectors`. None offers
-a community that the user has rated, and all rank by score and then by name.
+a community that the user has rated, or else those `excluded`; all rank by score and then by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,9 @@ def users_with(ratings: DataFrame, at_least: int, fewer_than: int | None = None)
     return (users.where(F.col("count") < fewer_than) if fewer_than else users).select("user_id")
 
 
-def near_any_like(ratings: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def near_any_like(
+    ratings: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, excluded: DataFrame | None = None
+) -> DataFrame:
     """For users in the cold start, whose average says little yet: the closest to any one like."""
     newcomers = users_with(ratings, COLD_START, WARM_START)
     likes = lookup(ratings.where("rating = 1"), newcomers, ["user_id"], "left_semi")
@@ -45,7 +47,8 @@ def near_any_like(ratings: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH)
         .groupBy("user_id")
         .agg(F.collect_list("vector").alias("vector"))
     )
-    return Search(*_PAIR, k).in_catalogue(queries, vectors, ratings).select(*LIST_COLUMNS)
+    matches = Search(*_PAIR, k).in_catalogue(queries, vectors, excluded or ratings)
+    return matches.select(*LIST_COLUMNS)
 
 
 def cold_start_recommendations(
@@ -57,7 +60,11 @@ def cold_start_recommendations(
 
 
 def near_mean_like(
-    ratings: DataFrame, vectors: DataFrame, min_rated: int, k: int = LIST_LENGTH
+    ratings: DataFrame,
+    vectors: DataFrame,
+    min_rated: int,
+    k: int = LIST_LENGTH,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """The closest to the mean of a user's likes, with the user's `rated` and `consistency`."""
     queries = (
@@ -65,7 +72,7 @@ def near_mean_like(
         .where(F.col("rated") >= min_rated)
         .select("user_id", "rated", "consistency", "vector")
     )
-    matches = Search(*_PAIR, k).in_catalogue(queries, vectors, ratings)
+    matches = Search(*_PAIR, k).in_catalogue(queries, vectors, excluded or ratings)
     return matches.select(*LIST_COLUMNS, "rated", "consistency")
 
 

@@ -1,6 +1,6 @@
 """Recommendations by popularity: large communities for newcomers, top posts for the digest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.numbers import or_zero
@@ -8,7 +8,7 @@ from feedlake.functions.text import has_text, or_empty
 from feedlake.functions.times import week_of
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows, top_k
-from feedlake.operators.running import row_count, with_running, with_steps
+from feedlake.operators.running import Running, row_count, with_running, with_steps
 from feedlake.ratings.current import COLD_START, IS_VERDICT, current_ratings, first_ratings
 from feedlake.recommend.communities import LIST_LENGTH
 from feedlake.schemas import COMMUNITIES, POSTS
@@ -24,9 +24,7 @@ def largest_unrated(log: DataFrame, communities: DataFrame, k: int = LIST_LENGTH
 
     Such users have rated so few that all their lists come from one short chart.
     """
-    plausible = communities.where(has_text("community_name") & (F.col("subscribers") >= 0))
-    sizes = last_rows(plausible, ["community_name"], ["subscribers"])
-    chart = sizes.orderBy(F.desc("subscribers"), "community_name").take(k + COLD_START - 1)
+    chart = _sizes(communities).orderBy(*_largest_first()).take(k + COLD_START - 1)
     names = F.lit([entry.community_name for entry in chart]).cast("array<string>")
     subscribers = F.lit([entry.subscribers for entry in chart]).cast("array<bigint>")
 
@@ -46,6 +44,22 @@ def largest_unrated(log: DataFrame, communities: DataFrame, k: int = LIST_LENGTH
     )
 
 
+def largest_for(
+    users: DataFrame, ratings: DataFrame, communities: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The `k` most subscribed communities that each of some users has no current rating of.
+
+    However much a user has rated, they only go as far down the chart as that requires.
+    """
+    step = {"step": Running("sum", F.lit(1), inclusive=False)}
+    chart = with_running(checkpoint(_sizes(communities)), [], _largest_first(), step)
+    rated = users.join(ratings.groupBy("user_id").count(), "user_id", "left")
+    reach = with_steps(rated.selectExpr("user_id", f"{k} + zeroifnull(count) AS depth"), "depth")
+    offers = lookup(reach, chart, ["step"])
+    unrated = offers.join(ratings, ["user_id", "community_name"], "left_anti")
+    return top_k(unrated, ["user_id"], ["step"], k).select("user_id", "place", "community_name")
+
+
 def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the largest communities to users with too few ratings for personal recommendations."""
     log = read_table(spark, data_dir, "community_ratings")
@@ -98,6 +112,15 @@ def weekly_digest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return publish(digests, out_dir, "weekly_digest", ["week_start"])
 
 
+def _sizes(communities: DataFrame) -> DataFrame:
+    plausible = communities.where(has_text("community_name") & (F.col("subscribers") >= 0))
+    return last_rows(plausible, ["community_name"], ["subscribers"])
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc("subscribers"), F.col("community_name")]
+
+
 def _shelve(posts: DataFrame) -> DataFrame:
     """Each post as last seen, with its `rank` in its community and the week it first appeared."""
     latest = last_rows(

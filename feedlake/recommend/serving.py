@@ -1,34 +1,79 @@
 """The one list per user that the site shows, from the recommender that suits them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.picks import union_all
+from feedlake.learning.policy import read_policy
 from feedlake.ratings.current import WARM_START
-from feedlake.recommend.communities import LIST_COLUMNS, near_any_like, near_mean_like
-from feedlake.recommend.popular import largest_unrated
+from feedlake.recommend.communities import LIST_COLUMNS, LIST_LENGTH, near_any_like, near_mean_like
+from feedlake.recommend.popular import largest_for
 from feedlake.recommend.tastes import read_rated_communities
 from feedlake.schemas import COMMUNITIES
 from feedlake.sources.tables import read_snapshots, read_table
-from feedlake.sources.workspace import publish
+from feedlake.sources.workspace import checkpoint, publish
+
+MAX_EXPLORING = 5
+
+_PAIR = ["user_id", "community_name"]
+
+
+def personal_lists(
+    ratings: DataFrame, vectors: DataFrame, k: int = LIST_LENGTH, excluded: DataFrame | None = None
+) -> DataFrame:
+    """The best `k` for every user in the cold or warm start, with that `mode`."""
+    cold = near_any_like(ratings, vectors, k, excluded)
+    warm = near_mean_like(ratings, vectors, WARM_START, k, excluded).select(*LIST_COLUMNS)
+    return cold.withColumn("mode", F.lit("cold")).union(warm.withColumn("mode", F.lit("warm")))
+
+
+def exploring_places(policy: DataFrame) -> DataFrame:
+    """Each user's `explore_slots`, kept between one place and half of the list."""
+    return policy.selectExpr(
+        "user_id", f"least(greatest(explore_slots, 1), {MAX_EXPLORING}) AS explore_slots"
+    )
+
+
+def exploring_lists(
+    ratings: DataFrame, vectors: DataFrame, places: DataFrame, shown: DataFrame | None = None
+) -> DataFrame:
+    """Personal lists whose last `explore_slots` places try something new, as `pick` tells.
+
+    Those go to the best communities that are neither among the user's best ten nor were `shown` to
+    them before. Where such run out, the best ten keep the places.
+    """
+    best = checkpoint(personal_lists(ratings, vectors))
+    known = ratings[_PAIR].union(best[_PAIR])
+    fresh = personal_lists(
+        ratings, vectors, MAX_EXPLORING, known if shown is None else known.union(shown[_PAIR])
+    )
+    tried = fresh.join(places, "user_id").where("place <= explore_slots")[best.columns]
+    both = best.selectExpr("*", "'exploit' AS pick").union(tried.selectExpr("*", "'explore'"))
+    exploring = F.count_if(F.col("pick") == "explore").over(Window.partitionBy("user_id"))
+    return (
+        both.withColumn("kept", (LIST_LENGTH - exploring).cast("int"))
+        .where("pick = 'explore' OR place <= kept")
+        .withColumn("place", F.expr("if(pick = 'explore', kept + place, place)"))
+        .drop("kept")
+    )
 
 
 def served_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, explore: bool = False
 ) -> DataFrame:
-    """Store one list per user: by popularity, cold start or warm start, as their ratings allow.
+    """Store one list per user: by cold start or warm start, or else by popularity.
 
-    `mode` tells which, in the words of `rating_progress`. Lists by popularity have no `score`.
+    `mode` is 'cold', 'warm' or 'none'. The last is for users with too few ratings, or with no like
+    that has an embedding; their lists have no `score`. With `explore`, personal lists give as many
+    places to exploring as `feedback_policy` has learned, and `pick` marks those.
     """
-    log = read_table(spark, data_dir, "community_ratings")
-    popular = largest_unrated(log, read_snapshots(spark, data_dir, COMMUNITIES))
     ratings, vectors = read_rated_communities(spark, data_dir)
-    by_mode = {
-        "none": popular.withColumn("score", F.lit(None).cast("double")),
-        "cold": near_any_like(ratings, vectors),
-        "warm": near_mean_like(ratings, vectors, WARM_START),
-    }
-    served = union_all(
-        lists.select(*LIST_COLUMNS, F.lit(mode).alias("mode")) for mode, lists in by_mode.items()
-    )
+    if explore:
+        personal = exploring_lists(ratings, vectors, exploring_places(read_policy(spark, data_dir)))
+    else:
+        personal = personal_lists(ratings, vectors)
+    personal = checkpoint(personal)
+    users = read_table(spark, data_dir, "community_ratings").select("user_id").distinct()
+    others = users.join(personal, "user_id", "left_anti")
+    popular = largest_for(others, ratings, read_snapshots(spark, data_dir, COMMUNITIES))
+    served = personal.unionByName(popular.withColumn("mode", F.lit("none")), True)
     return publish(served, out_dir, "served_recommendations")
