@@ -1,6 +1,6 @@
 """The configured streams: which listings are fetched, how often, and which one wins in gold."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,9 +35,18 @@ class StreamCatalog:
 
     Known at planning time, they turn into literal filters that prune partitions and Parquet row
     groups; no job has to join with them.
+
+    Args:
+        gold_tags: Per source, the tags that gold merges, in order of precedence. They may be fewer
+            than are fetched, or name a stream that no longer is. By default: all, by `gold_rank`.
     """
 
-    def __init__(self, streams: Iterable[Stream]):
+    def __init__(
+        self, streams: Iterable[Stream], gold_tags: Mapping[str, Sequence[str]] | None = None
+    ):
+        self._gold_tags = {source: list(tags) for source, tags in (gold_tags or {}).items()}
+        if any(len(set(tags)) < len(tags) for tags in self._gold_tags.values()):
+            raise ValueError("a gold tag is listed twice")
         self.streams = sorted(streams, key=lambda s: (s.source, s.gold_rank, s.tag))
         if len(self.streams) > MAX_STREAMS:
             raise ValueError(f"a catalog holds at most {MAX_STREAMS} streams")
@@ -64,10 +73,16 @@ class StreamCatalog:
         """The tags of a source in order of precedence."""
         return [stream.tag for stream in self.streams if stream.source == source]
 
+    def gold_tags(self, source: str) -> list[str]:
+        """The tags of a source that gold merges, in order of precedence."""
+        return self._gold_tags.get(source, self.tags(source))
+
     def gold_rank(self, source: str) -> Column:
-        """The rank of a row's `tag` within the source; null if it is not configured."""
-        tags = F.lit(self.tags(source)).cast("array<string>")
+        """The rank of a row's `tag` within the source; null if gold does not merge it."""
+        tags = F.lit(self.gold_tags(source)).cast("array<string>")
         ranks = F.lit([stream.gold_rank for stream in self.streams if stream.source == source])
+        if source in self._gold_tags:
+            ranks = F.lit(list(range(len(self._gold_tags[source]))))
         return F.try_element_at(F.map_from_arrays(tags, ranks.cast("array<int>")), F.col("tag"))
 
     def is_configured(self) -> Column:

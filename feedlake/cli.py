@@ -16,7 +16,9 @@ from feedlake.jobs import all_jobs
 from feedlake.plans.fetch import fetch_pages
 from feedlake.plans.gold import build_gold
 from feedlake.plans.ingest import plan_requests
+from feedlake.plans.maintenance import compact_lake
 from feedlake.plans.pipeline import run_pipeline
+from feedlake.plans.polling import Poller
 from feedlake.plans.scheduled import clean_stream, land_stream
 from feedlake.session import build_session
 from feedlake.sources.lake import Lake
@@ -49,7 +51,8 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--run-id", help="stamped on the rows; a new one by default")
         return sub
 
-    for landing in (command(_run, "config"), command(_bronze, "config", "source", "tag")):
+    whole_lake = [command(_run, "config"), command(_poll, "config")]
+    for landing in (*whole_lake, command(_bronze, "config", "source", "tag")):
         landing.add_argument("--responses", help="Parquet of responses to use instead of fetching")
     silver = command(_silver, "config", "source", "tag")
     silver.add_argument("--hour", type=_utc_time, help="as 2026-02-12T09, in UTC; now by default")
@@ -57,6 +60,11 @@ def _parser() -> ArgumentParser:
     gold.add_argument("--day", type=date.fromisoformat, action="append", help="today by default")
     refresh = command(_refresh, "config")
     refresh.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    refresh.add_argument(
+        "--watch-folders", action="store_true", help="also list bronze for files of other writers"
+    )
+    compact = command(_compact, "config")
+    compact.add_argument("--before", type=date.fromisoformat, help="today by default")
     command(_jobs)
     job = command(_job, "name", "tables")
     job.add_argument("--out", help="where to write; else rows are shown")
@@ -72,6 +80,17 @@ def _run(options: Namespace) -> None:
     print(report.row_counts())
 
 
+def _poll(options: Namespace) -> None:
+    """Fetch the pages that are due, and take those that have changed to gold."""
+    lake, run = _open(options)
+    poller = Poller(lake)
+    if options.responses:
+        responses = _responses(lake, lake.catalog, run, options)
+    else:
+        responses = fetch_pages(poller.due_requests(run.as_of.replace(tzinfo=None)), run.run_id)
+    print(dict(sorted(poller.take(responses, run).groupBy("outcome").count().collect())))
+
+
 def _bronze(options: Namespace) -> None:
     """Land one run of one stream."""
     lake, run = _open(options)
@@ -99,13 +118,20 @@ def _gold(options: Namespace) -> None:
 def _refresh(options: Namespace) -> None:
     """Bring silver and gold up to date with new bronze files."""
     lake, run = _open(options)
-    refresh = LakeRefresh(lake, run if options.run_id else None)
+    refresh = LakeRefresh(lake, run if options.run_id else None, options.watch_folders)
     if options.every:
         refresh.start(processingTime=options.every).awaitTermination()
     else:
         refresh.catch_up()
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small silver and audit files of closed days."""
+    lake, run = _open(options)
+    for table, days in compact_lake(lake, options.before or run.as_of.date()).items():
+        print(f"{table}: {len(days)} days of streams rewritten")
+
+
 def _jobs(_: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():

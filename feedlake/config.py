@@ -24,6 +24,7 @@ class Settings:
             does too, but lets files through whose only fault is a date; "fail" stops the run.
         gold_pick: Which listing of the day supplies a gold row's values: the "first" in tag
             precedence, or the "latest" fetched.
+        bronze_by_hour: Keep one bronze document per hour and page, instead of one per day and page.
     """
 
     api_base_url: str = "https://feed.example/api/v3"
@@ -31,6 +32,7 @@ class Settings:
     keep_text_posts: bool = False
     bad_files: Literal["quarantine", "keep_undated", "fail"] = "quarantine"
     gold_pick: Literal["first", "latest"] = "first"
+    bronze_by_hour: bool = True
 
     def __post_init__(self) -> None:
         if self.bad_files not in ("quarantine", "keep_undated", "fail"):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 _TIME_IN_KEY = r"/year=(\d{4})/month=(\d\d)/day=(\d\d)/(?:hour=(\d\d)/)?"
 
 
-def object_key() -> Column:
+def object_key(by_hour: bool = True) -> Column:
     """The key of a response, from its `source`, `tag`, `fetched_at` and `page`."""
+    hour = "format_string('hour=%02d/', hour(fetched_at))" if by_hour else "''"
     return F.expr(
-        """format_string(
-            '%s/%s/year=%04d/month=%02d/day=%02d/hour=%02d/page=%05d/data.json', source, tag,
-            year(fetched_at), month(fetched_at), day(fetched_at), hour(fetched_at), page)"""
+        f"""format_string(
+            '%s/%s/year=%04d/month=%02d/day=%02d/%spage=%05d/data.json', source, tag,
+            year(fetched_at), month(fetched_at), day(fetched_at), {hour}, page)"""
     )
 
 

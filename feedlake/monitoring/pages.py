@@ -72,7 +72,7 @@ def raw_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store views in, rows out, nulls and rule drops for every page that is cleaned into silver."""
-    lake, run = Lake(spark, Layers.under(output_folder(spark, out_dir))), Run()
+    lake, run = Lake(spark, Layers.under(output_folder(spark, out_dir)), hourly=False), Run()
     pages = count_pages(spread(read_table(spark, data_dir, "bronze_files")))
     metrics = page_metrics(pages).withColumn("run_id", F.lit(run.run_id))
     written = lake.record("quality_metrics", metrics, "fetch_hour", run.run_id)

@@ -20,5 +20,5 @@ def all_listings(snapshots: DataFrame, entity: Entity) -> DataFrame:
 
 def merged_listings(snapshots: DataFrame, entity: Entity, catalog: StreamCatalog) -> DataFrame:
     """The listings that reach gold, with `gold_rank`: of configured tags, breaking no rule."""
-    kept = apply_rules(snapshots).where(F.col("tag").isin(catalog.tags(entity.source)))
+    kept = apply_rules(snapshots).where(F.col("tag").isin(catalog.gold_tags(entity.source)))
     return all_listings(kept, entity).withColumn("gold_rank", catalog.gold_rank(entity.source))

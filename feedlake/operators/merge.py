@@ -30,7 +30,7 @@ def merge_listings(
     `sources` is spelled out from one counter per tag instead of being collected, so the state of
     a group has a fixed size and is combined before the only shuffle.
     """
-    tags = catalog.tags(entity.source)
+    tags = catalog.gold_tags(entity.source)
     runs = [
         F.array_repeat(F.lit(f"{entity.source}_{tag}"), F.count_if(F.col("tag") == tag).cast("int"))
         for tag in tags

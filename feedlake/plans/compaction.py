@@ -1,122 +1,105 @@
-"""Rewriting the small hourly files of each tag and day as a few large ones."""
+"""Rewriting the small hourly files of each day as a few large ones."""
 
-from collections.abc import Sequence
-from uuid import uuid4
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.errors import DataQualityError, MissingInputError
+from feedlake.errors import DataQualityError
 from feedlake.functions.numbers import or_zero
-from feedlake.functions.times import day_of
-from feedlake.operators.joins import lookup
-from feedlake.schemas import POSTS
-from feedlake.session import small_tasks
-from feedlake.sources.files import Location
-from feedlake.sources.tables import SCHEMAS, read_snapshots
+from feedlake.functions.times import HOUR_PARTS, day_of, day_partition, partition_columns
+from feedlake.operators.layout import into_files
+from feedlake.schemas import POSTS, SNAPSHOT_LINEAGE
+from feedlake.session import concurrently
+from feedlake.sources.compacted import CompactableTable
+from feedlake.sources.partitioned import Partition
+from feedlake.sources.tables import read_snapshots
 from feedlake.sources.workspace import checkpoint, output_folder
 
 TARGET_FILE_BYTES = 128 << 20
 
-_TAG_DAY = ("tag", "fetch_date")
+_TAG_DAY = ["tag", "fetch_date"]
 
 
-class SnapshotArchive:
-    """Snapshots by tag and time. Readers follow a pointer to the current generation of files.
+def compact_table(
+    table: CompactableTable,
+    order: list[str],
+    before: date = date.max,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> set[Partition]:
+    """Rewrite the days before a date that lie in more files than they need, and return them.
 
-    A new generation is written beside the old one and counts only once the pointer has moved, so
-    a run that dies leaves the old data readable. Old generations stay for their readers.
+    Days that are compact already are not even listed. The new files are sorted by the `order`
+    columns. Readers are switched to them only if every day reads back with the same row count and
+    checksum, and nothing wrote to it meanwhile.
     """
+    first_open = day_partition(before)
+    closed = [day for day in table.loose_days() if all(day[-3:]) and day[-3:] < first_open]
+    if not closed:
+        return set()
+    levels = list(table.partition_by[: len(closed[0])])
+    scattered = checkpoint(
+        table.read(closed, files=True)
+        .select(*levels, "file_path", "file_size")
+        .distinct()
+        .groupBy(*levels)
+        .agg(F.count("*").alias("found"), F.ceil(F.sum("file_size") / target_bytes).alias("files"))
+        .where("found > files")
+    )
+    days = {tuple(row) for row in scattered.select(*levels).collect()}
+    if not days:
+        return days
+
+    old = table.read(days)
+    arranged = into_files(old, scattered, levels, order).sortWithinPartitions(*levels, *order)
+    generation, expected = concurrently(
+        table.spark, lambda: table.write_generation(arranged), lambda: _census(old, levels)
+    )
+    found = _census(table.read_generations(dict.fromkeys(days, generation)), levels)
+    if changed := expected ^ found:
+        raise DataQualityError(f"compaction changed the rows of {changed.pop()[: len(levels)]}")
+    if set(table.read(days).inputFiles()) != set(old.inputFiles()):
+        raise DataQualityError(f"{table.path} was written to while it was being compacted")
+    table.switch(days, generation)
+    return days
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = f"{schema}, fetch_date date, hour int"
-
-    def read(self) -> DataFrame:
-        """The rows of the current generation."""
-        pointers = self._pointers()
-        if not pointers:
-            raise MissingInputError(f"no archive in {self.path}")
-        return self._scan(Location(self.spark, f"{self.path}/_current/{pointers[-1]}").read_text())
-
-    def store_hourly(self, snapshots: DataFrame) -> None:
-        """Make the distinct snapshots the current generation, partitioned by tag, day and hour."""
-        placed = snapshots.distinct().withColumns(
-            {"fetch_date": day_of("fetched_at"), "hour": F.hour("fetched_at")}
-        )
-        generation = f"hourly-{uuid4().hex}"
-        hourly = placed.hint("rebalance", *_TAG_DAY, "hour").write.partitionBy(*_TAG_DAY, "hour")
-        with small_tasks(self.spark):
-            hourly.parquet(f"{self.path}/{generation}")
-        self._switch_to(generation)
-
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Rewrite each tag and day as files of about `target_bytes`, and count files per day.
-
-        The pointer moves only if every tag and day reads back with the same rows and checksum.
-        """
-        old = self.read()
-        before = checkpoint(_census(old, "before"))
-        wanted = F.least("files_before", F.ceil(F.col("bytes_before") / target_bytes))
-        generation = f"daily-{uuid4().hex}"
-        daily = (
-            lookup(old, before.select(*_TAG_DAY, wanted.alias("_files")), _TAG_DAY)
-            .repartition(*_TAG_DAY, F.expr("pmod(xxhash64(source_file, pos), _files)"))
-            .drop("_files")
-            .sortWithinPartitions(*_TAG_DAY, "fetched_at")
-        )
-        with small_tasks(self.spark):
-            daily.write.partitionBy(*_TAG_DAY).parquet(f"{self.path}/{generation}")
-        after = _census(self._scan(generation), "after")
-        both = checkpoint(before.join(after, list(_TAG_DAY), "full"))
-        if broken := both.where("NOT content_before <=> content_after").first():
-            raise DataQualityError(f"compaction changed {broken.tag} on {broken.fetch_date}")
-        self._switch_to(generation)
-        return both.select(*_TAG_DAY, "files_before", "files_after")
-
-    def _scan(self, generation: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{generation}")
-
-    def _pointers(self) -> Sequence[str]:
-        names = Location(self.spark, f"{self.path}/_current").names()
-        return [name for name in names if name.isdigit()]
 
-    def _switch_to(self, generation: str) -> None:
-        pointer = Location(self.spark, f"{self.path}/_current/{len(self._pointers()):06d}")
-        pointer.create_text(generation, f".{generation}")
+def snapshot_archive(spark: SparkSession, path: str) -> CompactableTable:
+    """A table of uncleaned post snapshots by tag, day and hour."""
+    return CompactableTable(spark, path, {**POSTS.flat, **SNAPSHOT_LINEAGE}, ("tag", *HOUR_PARTS))
 
 
 def silver_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the post snapshots by hour, compact them, and describe each tag and day as stored."""
-    path = f"{output_folder(spark, out_dir)}/post_archive"
-    archive = SnapshotArchive(spark, path, SCHEMAS["post_snapshots"])
-    archive.store_hourly(read_snapshots(spark, data_dir, POSTS))
-    files = archive.compact()
+    archive = snapshot_archive(spark, f"{output_folder(spark, out_dir)}/post_archive")
+    snapshots = read_snapshots(spark, data_dir, POSTS)
+    archive.replace(snapshots.distinct().withColumns(partition_columns("fetched_at")))
+
+    def stored() -> DataFrame:
+        return archive.read(files=True).withColumn("fetch_date", day_of("fetched_at"))
+
+    def file_counts(name: str) -> DataFrame:
+        return stored().groupBy(*_TAG_DAY).agg(F.count_distinct("file_path").alias(name))
+
+    files_before = checkpoint(file_counts("files_before"))
+    compact_table(archive, ["fetched_at", "source_file"])
     contents = (
-        archive.read()
+        stored()
         .groupBy(*_TAG_DAY)
         .agg(
             F.count("*").alias("row_count"),
-            F.expr("bigint(bit_count(bit_or(1 << hour))) AS hours"),
+            F.expr("bigint(bit_count(bit_or(1 << hour(fetched_at)))) AS hours"),
             F.count_distinct("source_file").alias("source_files"),
             F.count_distinct("post_id").alias("posts"),
             F.sum(or_zero("score")).alias("score_sum"),
         )
     )
-    return contents.join(files, [*_TAG_DAY])
+    return contents.join(files_before, _TAG_DAY).join(file_counts("files_after"), _TAG_DAY)
 
 
-def _census(rows: DataFrame, when: str) -> DataFrame:
-    """Per tag and day: files, bytes, and the row count with a checksum that ignores row order."""
-    checksum = F.bit_xor(F.xxhash64(*sorted(rows.columns)))
-    return (
-        rows.groupBy(*_TAG_DAY, "_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"), checksum.alias("checksum"))
-        .groupBy(*_TAG_DAY)
-        .agg(
-            F.count("*").alias(f"files_{when}"),
-            F.sum("file_size").alias(f"bytes_{when}"),
-            F.array(F.sum("rows"), F.bit_xor("checksum")).alias(f"content_{when}"),
-        )
-    )
+def _census(rows: DataFrame, levels: list[str]) -> set[tuple]:
+    """Per day: the row count, and a checksum that ignores row order but not repeats."""
+    maps = {name for name, kind in rows.dtypes if kind.startswith("map")}
+    hashable = [F.map_entries(name) if name in maps else name for name in rows.columns]
+    checksum = F.sum(F.xxhash64(*hashable).cast("decimal(20)"))
+    return {tuple(row) for row in rows.groupBy(*levels).agg(F.count("*"), checksum).collect()}

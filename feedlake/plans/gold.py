@@ -23,6 +23,9 @@ from feedlake.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+# The column that tells how popular an item is.
+POPULARITY = {POSTS: "score", COMMUNITIES: "subscribers"}
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -42,11 +45,11 @@ def build_gold(
 ) -> GoldReport:
     """Merge the silver of some days, or of all, and replace exactly those days of gold.
 
-    Only the partitions of the configured tags and the given days are listed and read. Rows that
+    Only the partitions of the gold tags and the given days are listed and read. Rows that
     came from a folder of the other source are left out. A day without silver is refused before
     anything is written, unless `allow_empty` asks for its gold to be emptied.
     """
-    entity, tags = entity_of(source), lake.catalog.tags(source)
+    entity, tags = entity_of(source), lake.catalog.gold_tags(source)
     day_values = [()] if days is None else [day_partition(day) for day in days]
     silver = (
         lake.silver(entity)
@@ -78,6 +81,11 @@ def refresh_gold(
     return dict(zip(sources, concurrently(lake.spark, *builds), strict=True))
 
 
+def merge_snapshots(lake: Lake, entity: Entity, snapshots: DataFrame, run: Run) -> None:
+    """Load flattened views into silver and rebuild gold for their days."""
+    refresh_gold(lake, run, {entity.source: load_snapshots(lake, entity, snapshots, run)})
+
+
 def gold_overview(lake: Lake) -> DataFrame:
     """Both gold tables in one shape; `popularity` is a post's score or a community's size."""
     return union_all(
@@ -95,7 +103,7 @@ def gold_overview(lake: Lake) -> DataFrame:
             "sources",
             "run_id",
         )
-        for entity, popularity in ((POSTS, "score"), (COMMUNITIES, "subscribers"))
+        for entity, popularity in POPULARITY.items()
     )
 
 
@@ -120,18 +128,17 @@ def gold_day_rebuild(
     `run_id` tells which of the two runs, 'first' or 'rebuild', last wrote a day. Apart from it
     the result equals one build from all rows.
     """
-    lake = _bulk_lake(spark, data_dir, out_dir)
+    lake = bulk_lake(spark, data_dir, out_dir)
     snapshots = read_snapshots(spark, data_dir, POSTS)
     is_early = F.col("loaded_at") < moment(first_build_at)
     for run_id, has_arrived in (("first", is_early), ("rebuild", ~is_early)):
-        run = Run(run_id, EXPORTED_AT)
-        days = load_snapshots(lake, POSTS, snapshots.where(has_arrived), run)
-        refresh_gold(lake, run, {POSTS.source: days})
+        merge_snapshots(lake, POSTS, snapshots.where(has_arrived), Run(run_id, EXPORTED_AT))
     stored = lake.gold(POSTS).read()
     return stored.select("fetch_date", "post_id", "score", "source_file", "sources", "run_id")
 
 
-def _bulk_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
+def bulk_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
+    """A lake with the exported streams, laid out for loading many days at once."""
     layers = Layers.under(output_folder(spark, out_dir))
     return Lake(spark, layers, read_catalog(spark, data_dir), hourly=False)
 
@@ -139,7 +146,6 @@ def _bulk_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
 def _merge_export(
     spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity
 ) -> DataFrame:
-    lake, run = _bulk_lake(spark, data_dir, out_dir), Run(as_of=EXPORTED_AT)
-    days = load_snapshots(lake, entity, read_snapshots(spark, data_dir, entity), run)
-    refresh_gold(lake, run, {entity.source: days})
+    lake, run = bulk_lake(spark, data_dir, out_dir), Run(as_of=EXPORTED_AT)
+    merge_snapshots(lake, entity, read_snapshots(spark, data_dir, entity), run)
     return lake.gold(entity).read().select(*entity.gold)

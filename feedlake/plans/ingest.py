@@ -59,7 +59,8 @@ def land_checked(lake: Lake, responses: DataFrame, outcomes: DataFrame, batch: s
     late or twice never replaces a newer document. Bodies are not shuffled to choose them.
     """
     outcome = F.when(lake.catalog.is_configured(), F.col("outcome")).otherwise("unknown_stream")
-    checked = outcomes.withColumns({"outcome": outcome, "object_key": object_key()})
+    key = object_key(lake.settings.bronze_by_hour)
+    checked = outcomes.withColumns({"outcome": outcome, "object_key": key})
     written = lake.record("responses", checked, "fetched_at", batch)
 
     recorded = lake.audit("responses").read({values[:-1] for values in written.partitions})

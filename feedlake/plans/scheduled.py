@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from feedlake.config import EXPORTED_AT, Run
 from feedlake.errors import MissingInputError
-from feedlake.functions.keys import folder_of, key_prefix, object_key
-from feedlake.functions.times import hour_of
+from feedlake.functions.keys import folder_of, key_parts, key_prefix, object_key
+from feedlake.functions.times import partition_columns
 from feedlake.operators.clean import accepted, read_pages, with_page_counts
 from feedlake.operators.extract import parse_pages
+from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows, top_k
 from feedlake.plans.ingest import PAGE_KEYS, RESPONSE_ORDER, land_checked, with_outcome
 from feedlake.plans.silver import SilverReport, store_pages
@@ -28,6 +29,7 @@ from feedlake.sources.workspace import (
     materialize,
     output_folder,
     spread,
+    staging,
 )
 
 MAX_ATTEMPTS = 3
@@ -62,34 +64,40 @@ def clean_stream(lake: Lake, source: str, tag: str, run: Run, hour: datetime) ->
     The hour is an argument rather than the clock's, so a page landed at 13:59 is not missed.
     """
     lake.catalog.stream(source, tag)
-    folder = key_prefix(source, tag, hour.date(), hour.hour)
-    pages = read_pages(lake.bronze.read([folder]), lake.settings)
-    if pages.isEmpty():
-        raise MissingInputError(f"no bronze in {folder}")
-    stamped = pages.withColumn("run_id", F.lit(run.run_id))
-    batch = f"{run.run_id}_{source}_{tag}_{hour.hour:02d}"
-    return store_pages(lake, stamped, accepted(stamped), run, ENTITIES, batch)
+    hour_of_day = hour.hour if lake.settings.bronze_by_hour else None
+    folder = key_prefix(source, tag, hour.date(), hour_of_day)
+    with staging():
+        pages = read_pages(lake.bronze.read([folder], ".json"), lake.settings)
+        if pages.isEmpty():
+            raise MissingInputError(f"no bronze in {folder}")
+        stamped = pages.withColumn("run_id", F.lit(run.run_id))
+        batch = f"{run.run_id}_{source}_{tag}_{hour.hour:02d}"
+        return store_pages(lake, stamped, accepted(stamped), run, ENTITIES, batch)
 
 
 def replay_runs(lake: Lake, responses: DataFrame, run: Run) -> DataFrame:
     """Leave bronze and silver as the scheduled runs would have, one after the other.
 
-    Silver rows carry the id of the run that fetched them. Returns one row per run and page with
-    its `outcome`: 'fetch_failed', 'transform_failed', 'empty' or 'written'.
+    That holds in whatever order runs are replayed: one that is filled in afterwards replaces no
+    newer page. Silver rows carry the id of the run that fetched them. Returns one row per run and
+    page with its `outcome`: 'fetch_failed', 'transform_failed', 'empty' or 'written'.
     """
     configured = responses.where(lake.catalog.is_configured())
     attempts = checkpoint(counted_attempts(configured))
-    _, pages = concurrently(
+    landed, pages = concurrently(
         lake.spark,
         lambda: land_checked(lake, configured, attempts, run.run_id),
         lambda: _parse_successes(lake, configured, attempts),
     )
 
-    sound = pages.where("reason IS NULL")
+    rivals = ["folder", *RESPONSE_ORDER]
+    sound = pages.where("reason IS NULL").select(*rivals).union(_in_silver(lake, pages)[rivals])
     final = last_rows(sound, ["folder"], [F.expr("response_id AS _final")], order=RESPONSE_ORDER)
     status = F.expr("if(reason IS NULL AND response_id != _final, 'surplus', 'chosen')")
     settled = pages.join(broadcast_if_small(final), "folder", "left").withColumn("status", status)
-    store_pages(lake, settled, accepted(settled), run, ENTITIES, run.run_id)
+    winners = broadcast_if_small(landed.select("response_id"))
+    in_bronze = settled.join(winners, "response_id", "left_semi")
+    store_pages(lake, settled, accepted(settled), run, ENTITIES, run.run_id, rechecked=in_bronze)
 
     tasks = attempts.groupBy(*_TASK).agg(
         F.expr("max(if(outcome = 'success', response_id, NULL)) AS response_id"),
@@ -116,16 +124,37 @@ def scheduled_stream_run(
     return replay_runs(lake, responses, Run(as_of=EXPORTED_AT))
 
 
+def _in_silver(lake: Lake, pages: DataFrame) -> DataFrame:
+    """The earlier responses that silver now holds in the hours of some pages, by `folder`."""
+    metrics, history = lake.audit("quality_metrics"), lake.audit("responses")
+    dated = pages.withColumns(partition_columns("fetch_hour"))
+    hours = metrics.stored(metrics.partitions_of(dated))
+    cleaned = metrics.read(hours).selectExpr("source_file AS object_key", "run_id AS cleaned_by")
+    cleaned = cleaned.withColumn("folder", folder_of("object_key"))
+    fetched = history.read({values[2:5] for values in hours}).where("outcome = 'success'")
+    # A page cleaned under a run id of its own is taken for the newest response before these.
+    earlier = fetched.join(pages, "response_id", "left_anti").withColumn("is_earlier", F.lit(True))
+    is_named = F.col("run_id") == F.col("cleaned_by")
+    candidates = lookup(fetched.unionByName(earlier, True), cleaned, ["object_key"])
+    return last_rows(
+        candidates.where(is_named | F.col("is_earlier")),
+        ["folder"],
+        RESPONSE_ORDER,
+        order=[is_named, *RESPONSE_ORDER],
+    )
+
+
 def _parse_successes(lake: Lake, responses: DataFrame, attempts: DataFrame) -> DataFrame:
     successes = broadcast_if_small(attempts.where("outcome = 'success'").select("response_id"))
-    files = responses.join(successes, "response_id", "left_semi").select(
+    keyed = responses.withColumn("object_key", object_key(lake.settings.bronze_by_hour))
+    files = keyed.join(successes, "response_id", "left_semi").select(
         "source",
         "tag",
         "run_id",
         *RESPONSE_ORDER,
-        object_key().alias("object_key"),
-        folder_of(object_key()).alias("folder"),
-        hour_of("fetched_at").alias("fetch_hour"),
+        "object_key",
+        folder_of("object_key").alias("folder"),
+        key_parts("object_key")["fetch_hour"].alias("fetch_hour"),
         F.col("body").alias("content"),
     )
     return materialize(with_page_counts(parse_pages(files, lake.settings), lake.settings))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import EXPORTED_AT, Run
@@ -19,10 +19,16 @@ from feedlake.operators.picks import ROW_IDENTITY
 from feedlake.operators.quality import apply_rules
 from feedlake.schemas import COMMUNITIES, ENTITIES, POSTS, Entity
 from feedlake.session import concurrently
-from feedlake.sources.lake import Lake, Layers
+from feedlake.sources.lake import FILE_COLUMNS, Lake, Layers, audit_rows
 from feedlake.sources.partitioned import Partition, PartitionedTable, Written
 from feedlake.sources.tables import read_table
-from feedlake.sources.workspace import checkpoint, output_folder, spread
+from feedlake.sources.workspace import (
+    broadcast_if_small,
+    checkpoint,
+    output_folder,
+    spread,
+    staging,
+)
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +56,10 @@ def clean_bronze(
     Each folder contributes its smallest readable '.json' key. A document goes to the table of the
     list that it holds, whichever source its folder belongs to. The rows of other folders stay.
     """
-    pages = read_pages(lake.bronze.read(folders), lake.settings, entities)
-    stamped = pages.withColumn("run_id", F.lit(run.run_id))
-    return store_pages(lake, stamped, stamped, run, entities, batch or run.run_id)
+    with staging():
+        pages = read_pages(lake.bronze.read(folders, ".json"), lake.settings, entities)
+        stamped = pages.withColumn("run_id", F.lit(run.run_id))
+        return store_pages(lake, stamped, stamped, run, entities, batch or run.run_id)
 
 
 def store_pages(
@@ -62,10 +69,13 @@ def store_pages(
     run: Run,
     entities: Sequence[Entity],
     batch: str,
+    rechecked: DataFrame | None = None,
 ) -> SilverReport:
     """Write parsed pages to silver, quarantine and the quality metrics.
 
-    The stored silver rows of the folders of the `replacing` pages give way to the new ones.
+    The silver rows and metrics of the folders of the `replacing` pages give way to the new ones,
+    and so do the quarantine records of the folders of the `rechecked` pages, by default all. Each
+    file thus has one current record.
     """
     if lake.settings.bad_files == "fail":
         if bad := quarantined(pages).select("object_key", "reason").first():
@@ -79,17 +89,25 @@ def store_pages(
         flat = flat_rows(accepted(pages), entity, lake.settings)
         dated = flat.withColumn("fetched_at", F.col("fetch_hour"))
         rows = to_silver(dated, entity, run, lake.settings)
-        return _replace_folders(lake.silver(entity), rows, replacing)
+        return _replace_folders(lake.silver(entity), rows, replacing, F.col("source_file"))
 
-    (extracted, written), set_aside, _, *tables = concurrently(
+    def write_audit(name: str, rows: DataFrame, folders: DataFrame) -> Written:
+        is_ours = ~F.col("kind").isin([e.source for e in ENTITIES if e not in entities])
+        file = F.when(F.col("kind").isNull() | is_ours, F.col(FILE_COLUMNS[name]))
+        records = audit_rows(rows, "fetch_hour", batch)
+        return _replace_folders(lake.audit(name), records, folders, file)
+
+    judged = pages if rechecked is None else rechecked
+    (extracted, written), set_aside, _, _, *tables = concurrently(
         lake.spark,
         totals.first,
-        partial(lake.record, "quarantine", quarantined(pages), "fetch_hour", batch),
-        partial(lake.record, "quality_metrics", metrics, "fetch_hour", batch),
+        quarantined(judged).count,
+        partial(write_audit, "quarantine", quarantined(judged), judged),
+        partial(write_audit, "quality_metrics", metrics, replacing),
         *[partial(write_silver, entity) for entity in entities],
     )
-    days = {source: _days(table.partitions) for source, table in zip(sources, tables, strict=True)}
-    report = SilverReport(set_aside.rows, extracted, extracted - written, written, days)
+    days = {name: days_of(table.partitions) for name, table in zip(sources, tables, strict=True)}
+    report = SilverReport(set_aside, extracted, extracted - written, written, days)
     log.info("batch %s: %s", batch, report)
     return report
 
@@ -107,12 +125,13 @@ def load_snapshots(lake: Lake, entity: Entity, snapshots: DataFrame, run: Run) -
         return to_silver(rows.withColumn("source", stream), entity, run, lake.settings)
 
     views = apply_rules(configured, lake.settings).drop("loaded_at")
-    if not table.exists():
-        return _days(table.append(cleaned(views.distinct())).partitions)
-    partitions = table.partitions_of(cleaned(views))
-    fresh = views.distinct().join(table.read(partitions), list(ROW_IDENTITY), "left_anti")
-    table.append(cleaned(fresh))
-    return _days(partitions)
+    partitions = table.partitions_of(cleaned(views)) if table.exists() else set()
+    if partitions:
+        known = broadcast_if_small(table.read(partitions).select(*ROW_IDENTITY))
+        views = views.join(known, list(ROW_IDENTITY), "left_anti")
+    # One shuffle both brings copies together and lays the rows out by partition.
+    laid_out = views.repartitionByRange("tag", "fetched_at", "source_file").distinct()
+    return days_of(partitions | table.append(cleaned(laid_out), laid_out=True).partitions)
 
 
 def restore_bronze(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
@@ -145,8 +164,15 @@ def _clean_export(lake: Lake, entity: Entity) -> DataFrame:
     return lake.silver(entity).read().select(*entity.silver)
 
 
-def _replace_folders(table: PartitionedTable, rows: DataFrame, pages: DataFrame) -> Written:
-    """Swap the stored rows of some bronze folders for `rows`.
+def days_of(partitions: set[Partition]) -> set[date]:
+    """The days of some silver partitions."""
+    return {date(int(year), int(month), int(day)) for _, year, month, day, *_ in partitions}
+
+
+def _replace_folders(
+    table: PartitionedTable, rows: DataFrame, pages: DataFrame, file: Column
+) -> Written:
+    """Swap the stored rows whose bronze `file` lies in the folder of one of the pages for `rows`.
 
     A partition holds all pages of its hour, so those of other folders are written back with them.
     """
@@ -155,11 +181,7 @@ def _replace_folders(table: PartitionedTable, rows: DataFrame, pages: DataFrame)
     if not existing:
         return table.replace(rows)
     stored, fresh = table.read(existing), rows.select(*table.columns)
-    names, is_replaced = folders.select("folder"), folder_of("source_file") == F.col("folder")
+    names, is_replaced = folders.select("folder"), folder_of(file) == F.col("folder")
     touched = table.partitions_of(fresh.union(stored.join(names, is_replaced, "left_semi")))
     staying = checkpoint(table.read(touched).join(names, is_replaced, "left_anti"))
     return table.replace(fresh.union(staying), covering=touched)
-
-
-def _days(partitions: set[Partition]) -> set[date]:
-    return {date(int(year), int(month), int(day)) for _, year, month, day, *_ in partitions}

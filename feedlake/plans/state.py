@@ -1,7 +1,7 @@
 """Tables that are kept current by merging arrivals into them: post state and community history."""
 
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from feedlake.config import Run
 from feedlake.functions.text import is_filled
 from feedlake.functions.times import day_of, moment
-from feedlake.operators.joins import lookup
 from feedlake.operators.periods import even_periods
 from feedlake.operators.picks import ROW_IDENTITY, distinct_rows, last_rows
 from feedlake.operators.quality import fill_nulls
@@ -35,25 +34,31 @@ class PostState:
             keys=["post_id"],
         )
 
-    def applied_days(self) -> set[date]:
-        """The days of arrival that are merged in."""
-        return {date.fromisoformat(batch) for batch in self.table.applied()}
+    def applied_days(self) -> dict[date, datetime]:
+        """The days of arrival that are merged in, each with the `loaded_at` up to which it is."""
+        marks = sorted(map(datetime.fromisoformat, self.table.applied()))
+        return {mark.date(): mark for mark in marks}
 
-    def merge_days(self, snapshots: DataFrame, days: Collection[date]) -> None:
-        """Merge the snapshots loaded on some finished days, in any order and each day only once.
+    def merge_days(self, snapshots: DataFrame, days: Collection[date] | None = None) -> None:
+        """Merge the snapshots loaded on some days, or on all, as one batch per day.
 
-        Values follow the time of the fetch, not of arrival, so late rows overwrite nothing newer.
+        Days may come in any order. One that was still open last time goes on after its last merged
+        `loaded_at`, so rows with the same `loaded_at` must appear together. Values follow the time
+        of the fetch, not of arrival, so late rows overwrite nothing newer.
         """
-        pending = sorted(set(days) - self.applied_days())
-        if not pending:
-            return
-        first = moment(datetime.combine(pending[0], time.min))
-        last = moment(datetime.combine(pending[-1], time.max))
-        arrived = (
-            snapshots.where(F.col("loaded_at").between(first, last))
-            .where(day_of("loaded_at").isin(pending))
-            .where("post_id > 0")
-        )
+        applied, loaded_at = self.applied_days(), F.col("loaded_at")
+        chosen = snapshots if days is None else snapshots.where(day_of(loaded_at).isin(list(days)))
+        for day, mark in sorted(chosen.groupBy(day_of(loaded_at)).agg(F.max(loaded_at)).collect()):
+            after = applied.get(day) or datetime.combine(day - timedelta(days=1), time.max)
+            if mark > after:
+                is_new = (loaded_at > moment(after)) & (loaded_at <= moment(mark))
+                self._merge(snapshots.where(is_new).where("post_id > 0"), mark.isoformat())
+
+    def read(self) -> DataFrame:
+        """The current row of every post."""
+        return self.table.read().drop("pos")
+
+    def _merge(self, arrived: DataFrame, batch: str) -> None:
         sightings = distinct_rows(arrived, "post_id", "fetched_at", *_POST_VALUES).selectExpr(
             "* EXCEPT (fetched_at)",
             "fetched_at AS first_seen",
@@ -70,25 +75,13 @@ class PostState:
             F.max("peak_score").alias("peak_score"),
             order=["last_seen", *ROW_IDENTITY],
         )
-        self.table.upsert(merged, *[day.isoformat() for day in pending])
-
-    def read(self) -> DataFrame:
-        """The current row of every post."""
-        return self.table.read().drop("pos")
+        self.table.upsert(merged, batch)
 
 
-def post_state_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_merge: int = 7
-) -> DataFrame:
-    """Merge every day of arrivals not yet applied into the post state, and return that table.
-
-    Run daily, the job finds one new day. A backlog is worked off `days_per_merge` days at a time.
-    """
+def post_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all arrivals not yet applied into the post state, day by day, and return that table."""
     state = PostState(spark, f"{output_folder(spark, out_dir)}/post_state")
-    snapshots = read_snapshots(spark, data_dir, POSTS)
-    days = sorted(snapshots.agg(F.collect_set(day_of("loaded_at"))).first()[0])
-    for start in range(0, len(days), days_per_merge):
-        state.merge_days(snapshots, days[start : start + days_per_merge])
+    state.merge_days(read_snapshots(spark, data_dir, POSTS))
     return state.read()
 
 
@@ -124,6 +117,7 @@ class CommunityHistory:
             f"{path}/readings",
             f"url string, fetched_at timestamp_ntz, source_file string, pos int, {tracked}",
             dated_by="fetched_at",
+            bucket_by=["url"],
         )
         self.versions = KeyedTable(
             spark,
@@ -131,19 +125,20 @@ class CommunityHistory:
             f"url string, version_no int, {tracked}, valid_from timestamp_ntz, "
             "valid_to timestamp_ntz, is_current boolean",
             keys=["url", "version_no"],
+            bucket_by=["url"],
         )
 
     def merge(self, snapshots: DataFrame, batch: str) -> None:
         """Merge a batch of snapshots, once, closing, splitting and renumbering stored versions."""
         addressed = fill_nulls(snapshots.where(is_filled("url")))
-        urls = self.readings.append(_last_per_fetch(addressed), batch).select("url").distinct()
+        urls = self.readings.append(_last_per_fetch(addressed), batch).select("url")
         since = min(self.readings.days(batch), default=date.max)
-        recent = self.readings.read_since(since)
+        recent = self.readings.read_since(since, matching=urls)
         stored = self.versions.read(matching=urls)
         settled = stored.where(day_of("valid_from") < since).selectExpr(
             "url", "valid_from AS fetched_at", *_TRACKED
         )
-        reopened = _last_per_fetch(lookup(recent, urls, ["url"], "left_semi")).drop(*ROW_IDENTITY)
+        reopened = _last_per_fetch(recent).drop(*ROW_IDENTITY)
         versions = version_readings(settled.unionByName(reopened))
         self.versions.upsert(versions, batch, replacing=stored)
 

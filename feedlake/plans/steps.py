@@ -44,7 +44,7 @@ def bronze_file_selection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Show which file each bronze folder contributes and how many are passed over, and why."""
-    return summarize_folders(restore_bronze(spark, data_dir, out_dir).bronze.read())
+    return summarize_folders(restore_bronze(spark, data_dir, out_dir).bronze.read(ending=".json"))
 
 
 def extract_rows(
@@ -69,7 +69,7 @@ def extract_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the bronze files that cannot become silver, with their content and the reason."""
-    lake, run = Lake(spark, Layers.under(output_folder(spark, out_dir))), Run()
+    lake, run = Lake(spark, Layers.under(output_folder(spark, out_dir)), hourly=False), Run()
     parsed = parse_pages(spread(read_table(spark, data_dir, "bronze_files")))
     pages = choose_files(checkpoint(parsed.drop("posts", "communities")))
     failing = quarantined(pages).withColumn("run_id", F.lit(run.run_id))
@@ -98,14 +98,12 @@ def enrich_communities(
 
 def split_by_rules(snapshots: DataFrame, path: str) -> DataFrame:
     """Write distinct rows to `kept`, filled, or to `rejected`, as they came; return the latter."""
+    # Rows are split before copies are dropped, so each crosses one shuffle.
+    sound, broken = apply_rules(snapshots), with_broken_rules(snapshots).where("size(reasons) > 0")
     kept, rejected = concurrently(
         snapshots.sparkSession,
-        partial(save_table, fill_nulls(apply_rules(snapshots).distinct()), f"{path}/kept"),
-        partial(
-            save_table,
-            with_broken_rules(snapshots.distinct()).where("size(reasons) > 0"),
-            f"{path}/rejected",
-        ),
+        partial(save_table, fill_nulls(sound.distinct()), f"{path}/kept"),
+        partial(save_table, broken.distinct(), f"{path}/rejected"),
     )
     final, dropped = kept.count(), rejected.count()
     log.info("%s: %d rows, %d kept, %d dropped", path, final + dropped, final, dropped)

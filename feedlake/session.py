@@ -3,9 +3,12 @@
 import logging
 import sys
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +33,10 @@ _LINUX_JVM = (
     "-Xlog:disable -Xlog:all=warning:stderr"
 )
 
+# Per session: how many blocks are within `small_tasks` just now.
+_small_task_blocks: Counter[SparkSession] = Counter()
+_small_task_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the master that `spark-submit` names, with `settings` on top."""
@@ -71,17 +78,24 @@ def step(spark: SparkSession, name: str) -> Iterator[None]:
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Within the block, spread even little data over all cores, unless the session says otherwise.
 
-    Writing many partitions takes time by the file rather than by the byte.
+    Writing many partitions takes time by the file rather than by the byte. Of blocks that overlap
+    in several threads, the last to end restores the session.
     """
     setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    is_free = spark.conf.get(setting, None) is None
-    if is_free:
-        spark.conf.set(setting, "16KB")
+    with _small_task_lock:
+        is_ours = spark in _small_task_blocks or spark.conf.get(setting, None) is None
+        if is_ours:
+            _small_task_blocks[spark] += 1
+            spark.conf.set(setting, "16KB")
     try:
         yield
     finally:
-        if is_free:
-            spark.conf.unset(setting)
+        with _small_task_lock:
+            if is_ours:
+                _small_task_blocks[spark] -= 1
+                if not _small_task_blocks[spark]:
+                    del _small_task_blocks[spark]
+                    spark.conf.unset(setting)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -91,5 +105,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

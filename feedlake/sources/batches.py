@@ -4,14 +4,14 @@ A batch is written to a folder of its own and counts once a small commit file na
 Nothing is overwritten or deleted, so a job that dies midway leaves the table as it was, and a
 batch that comes again finds its commit and does nothing. A table has one writer at a time.
 
-A commit also names the days that it has rows for, and its files are sorted by day. Reading some
-days skips the other commits unopened, and the other rows by their Parquet statistics. A folder per
-day would do the same, but cost a shuffle, and a tiny file for every straggler.
+Rows are filed in *cells*: by day, and by a hash bucket of their key. A commit names the cells that
+it has rows for and keeps a folder per bucket, sorted by day and key. Reading some keys or days
+opens only their files, and a cell that lies spread over many commits is rewritten alone.
 """
 
 import json
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -26,117 +26,155 @@ from feedlake.operators.picks import last_rows
 from feedlake.sources.files import Location
 from feedlake.sources.workspace import local_frame
 
+# The session setting for the buckets of a new table. An existing one keeps the number that it has.
+BUCKETS_SETTING = "spark.feedlake.buckets"
+DEFAULT_BUCKETS = 8
+
 _UNDATED = "all"
+_SUMMARY_EVERY = 16
+
+Cell = tuple[str, int]
 
 
-class Commit(NamedTuple):
-    """One write: the batches in it, the days it has rows for, and the days it holds completely."""
+class Layer(NamedTuple):
+    """The rows that one commit holds of one cell."""
 
     folder: str
-    batches: list[str]
-    days: list[str]
-    whole_days: list[str]
+    day: str
+    bucket: int
 
 
 class BatchLog:
-    """An append-only table, readable by the day of the column `dated_by` if one is named."""
+    """An append-only table.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+    Args:
+        dated_by: A column by whose day the table can be read.
+        bucket_by: Columns by whose values it can be read.
+        max_layers: Over how many commits a cell may lie before it is rewritten as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        dated_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        max_layers: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self.columns = list(self.types)
         self.dated_by = dated_by
-        self._known: list[Commit] = []
+        self.bucket_by = list(bucket_by)
+        self.max_layers = max_layers
+        self._commits = _Commits(spark, path)
 
     def applied(self) -> set[str]:
         """The names of all batches in the table."""
-        return {batch for commit in self._commits() for batch in commit.batches}
+        return set(self._commits.refreshed().batches)
 
     def days(self, batch: str | None = None) -> set[date]:
         """The days of a dated table for which one batch, or any, has rows."""
-        commits = self._commits() if batch is None else self._commits_of([batch])
-        return {date.fromisoformat(day) for commit in commits for day in commit.days}
+        commits = self._commits.refreshed()
+        layers = commits.live if batch is None else commits.layers_of([batch])
+        return {date.fromisoformat(layer.day) for layer in layers}
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """Read all rows, or only those of some days."""
-        return self._read_days(days).select(*self.columns)
+    def read(
+        self, days: Collection[date] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Read all rows, or only those of some days that agree with a row of `matching`."""
+        layers = self._layers(days, matching)
+        rows = self._scan(layers)
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        return self._current(rows, layers)
 
-    def read_since(self, first: date) -> DataFrame:
+    def read_since(self, first: date, matching: DataFrame | None = None) -> DataFrame:
         """Read the rows of one day and of all after it."""
-        return self.read([day for day in self.days() if day >= first])
+        return self.read([day for day in self.days() if day >= first], matching)
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add a batch unless it is there already, and return its rows as stored."""
-        if batch not in self.applied():
-            self._commit(rows.select(*self.columns), [batch])
-        return self._scan(self._commits_of([batch])).select(*self.columns)
+        return self._apply(rows.select(*self.columns), [batch])
 
     def append_new(self, rows: DataFrame, batch: str) -> DataFrame:
         """Like `append`, but leaving out copies and the rows that the table holds already."""
         fresh = rows.select(*self.columns).distinct()
-        if self._commits() and batch not in self.applied():
-            days = rows.agg(F.collect_set(self._day())).first()[0]
-            fresh = lookup(fresh, self.read(days), self.columns, "left_anti")
+        if self._commits.refreshed().live and batch not in self.applied():
+            cells = rows.agg(F.collect_set(F.struct(self._day(), self._bucket()))).first()[0]
+            known = self._read_cells({tuple(cell) for cell in cells})
+            fresh = lookup(fresh, known, self.columns, "left_anti")
         return self.append(fresh, batch)
 
-    def _commits(self) -> list[Commit]:
-        while (marker := self._marker(len(self._known))).exists():
-            self._known.append(Commit(**json.loads(marker.read_text())))
-        return self._known
-
-    def _commits_of(self, batches: Collection[str]) -> list[Commit]:
-        return [commit for commit in self._commits() if set(batches) & set(commit.batches)]
+    def _apply(self, changes: DataFrame, batches: Sequence[str]) -> DataFrame:
+        applied = self.applied().intersection(batches)
+        if applied and applied != set(batches):
+            raise ValueError(f"some of the batches are applied already: {sorted(applied)}")
+        if not applied:
+            self._write(changes, batches)
+            depths = Counter(layer[1:] for layer in self._commits.live)
+            if crowded := {cell for cell in depths if depths[cell] > self.max_layers}:
+                self._write(self._read_cells(crowded), [], replacing=crowded)
+        stored = self._scan(self._commits.layers_of(batches))
+        return stored.where("_removed IS NOT TRUE").select(*self.columns)
 
-    def _marker(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:010d}.json")
+    def _current(self, rows: DataFrame, layers: Collection[Layer]) -> DataFrame:
+        return rows.select(*self.columns)
 
     def _day(self) -> Column:
         return day_of(self.dated_by).cast("string") if self.dated_by else F.lit(_UNDATED)
 
-    def _live(self) -> list[tuple[Commit, str]]:
-        """Each commit with each of its days that no later commit holds completely."""
-        live, settled = [], set()
-        for commit in reversed(self._commits()):
-            live += [(commit, day) for day in commit.days if day not in settled]
-            settled.update(commit.whole_days)
-        return live
-
-    def _holding(self, days: Collection[date | str] | None) -> list[Commit]:
-        wanted = None if days is None else {str(day) for day in days}
-        found = {c.folder: c for c, day in self._live() if wanted is None or day in wanted}
-        return list(found.values())
-
-    def _read_days(self, days: Collection[date | str] | None) -> DataFrame:
-        rows = self._scan(self._holding(days))
-        return rows if days is None else rows.where(F.col("day").isin([str(day) for day in days]))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, _removed boolean, commit string, day string"
-        folders = [f"{self.path}/commit={commit.folder}" for commit in commits if commit.days]
-        if not folders:
+    def _bucket(self) -> Column:
+        typed = [F.col(name).cast(self.types[name]) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(F.lit(0), *typed), self._commits.buckets).cast("int")
+
+    def _layers(self, days: Collection[date] | None, matching: DataFrame | None) -> list[Layer]:
+        names = None if days is None else {str(day) for day in days}
+        layers = [x for x in self._commits.refreshed().live if names is None or x.day in names]
+        knows_bucket = matching is not None and set(self.bucket_by) <= set(matching.columns)
+        if layers and self.bucket_by and knows_bucket:
+            buckets = set(matching.agg(F.collect_set(self._bucket())).first()[0])
+            return [layer for layer in layers if layer.bucket in buckets]
+        return layers
+
+    def _read_cells(self, cells: Collection[Cell]) -> DataFrame:
+        layers = [layer for layer in self._commits.live if layer[1:] in cells]
+        return self._current(self._scan(layers), layers)
+
+    def _scan(self, layers: Collection[Layer]) -> DataFrame:
+        schema = f"{self.schema}, _removed boolean, day string, commit string, bucket int"
+        if not layers:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _commit(self, rows: DataFrame, batches: Sequence[str], whole: Sequence[str] = ()) -> None:
-        number, attempt, tally = len(self._commits()), uuid4().hex, Observation()
-        folder = f"{number:010d}-{attempt}"
+        folders = {f"{self.path}/commit={layer.folder}/bucket={layer.bucket}" for layer in layers}
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        # The first test reaches the Parquet statistics; the second leaves out rewritten cells.
+        days = _sql_list(layer.day for layer in layers)
+        exact = _sql_list(" ".join(map(str, layer)) for layer in layers)
+        return rows.where(f"day IN {days} AND concat_ws(' ', commit, day, bucket) IN {exact}")
+
+    def _write(
+        self, rows: DataFrame, batches: Sequence[str], replacing: Collection[Cell] = ()
+    ) -> None:
+        folder, tally = f"{self._commits.count:010d}-{uuid4().hex}", Observation()
         (
-            rows.withColumn("day", self._day())
-            .observe(tally, F.collect_set("day").alias("days"))
-            .sortWithinPartitions("day")
-            .write.parquet(f"{self.path}/commit={folder}")
+            rows.withColumns({"day": self._day(), "bucket": self._bucket()})
+            .hint("rebalance", "bucket")
+            .observe(tally, F.collect_set(F.struct("day", "bucket")).alias("cells"))
+            .sortWithinPartitions("bucket", "day", *self.bucket_by)
+            .write.partitionBy("bucket")
+            .parquet(f"{self.path}/commit={folder}")
         )
-        commit = Commit(folder, list(batches), sorted(tally.get["days"]), list(whole))
-        self._marker(number).create_text(json.dumps(commit._asdict()), f".{attempt}")
+        self._commits.add(folder, batches, tally.get["cells"], replacing)
 
 
 class KeyedTable(BatchLog):
     """A table of one row per key, in which a batch writes only the rows that it changes.
 
-    Readers take each key's newest row. Once a day lies spread over `max_layers` batches, the next
-    batch carries the whole day along, so reading does not slow down as the table ages.
-    `dated_by` must be one of the keys.
+    Readers take each key's newest row. Rewriting a cell drops its older rows and the marks of
+    removed ones. `dated_by` and `bucket_by`, by default all keys, must be among the keys.
     """
 
     def __init__(
@@ -146,17 +184,11 @@ class KeyedTable(BatchLog):
         schema: str,
         keys: Sequence[str],
         dated_by: str | None = None,
+        bucket_by: Sequence[str] = (),
         max_layers: int = 16,
     ):
-        super().__init__(spark, path, schema, dated_by)
+        super().__init__(spark, path, schema, dated_by, bucket_by or keys, max_layers)
         self.keys = list(keys)
-        self.max_layers = max_layers
-
-    def read(
-        self, days: Collection[date] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The current rows, optionally only of some days and of the key columns in `matching`."""
-        return self._newest(days, matching).where("NOT _removed").select(*self.columns)
 
     def upsert(
         self, rows: DataFrame, *batches: str, replacing: DataFrame | None = None
@@ -165,33 +197,68 @@ class KeyedTable(BatchLog):
 
         Stored rows given as `replacing` are removed unless `rows` holds their key again.
         """
-        applied = self.applied().intersection(batches)
-        if applied and applied != set(batches):
-            raise ValueError(f"some of the batches are applied already: {sorted(applied)}")
-        if not applied:
-            changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
-            if replacing is not None:
-                gone = replacing.select(*self.keys, F.lit(True).alias("_removed"))
-                changes = self._overlay(gone, changes)
-            layers = Counter(day for _, day in self._live())
-            crowded = sorted(day for day in layers if layers[day] >= self.max_layers)
-            if crowded:
-                changes = self._overlay(self._newest(crowded), changes)
-            self._commit(changes, batches, crowded)
-        return self._scan(self._commits_of(batches)).where("NOT _removed").select(*self.columns)
-
-    def _newest(
-        self, days: Collection[date | str] | None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        rows = self._read_days(days)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._last_by(rows, "commit") if len(self._holding(days)) > 1 else rows
-
-    def _overlay(self, below: DataFrame, above: DataFrame) -> DataFrame:
-        both = above.withColumn("_above", F.lit(True)).unionByName(below, allowMissingColumns=True)
-        return self._last_by(both, "_above")
-
-    def _last_by(self, rows: DataFrame, order: str) -> DataFrame:
+        changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
+        if replacing is not None:
+            gone = replacing.select(*self.keys, F.lit(True).alias("_removed"))
+            both = changes.unionByName(gone, allowMissingColumns=True)
+            changes = self._last_by(both, ~F.col("_removed"))
+        return self._apply(changes, batches)
+
+    def _current(self, rows: DataFrame, layers: Collection[Layer]) -> DataFrame:
+        overlap = len({layer[1:] for layer in layers}) < len(layers)
+        newest = self._last_by(rows, F.col("commit")) if overlap else rows
+        return newest.where("_removed IS NOT TRUE").select(*self.columns)
+
+    def _last_by(self, rows: DataFrame, order: Column) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]
         return last_rows(rows, self.keys, [*values, "_removed"], order=[order])
+
+
+class _Commits:
+    """A table's commit files. A summary now and then spares a restart from reading them all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.count = 0
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, None) or DEFAULT_BUCKETS)
+        self.batches: dict[str, int] = {}
+        self.live: list[Layer] = []
+
+    def refreshed(self) -> "_Commits":
+        if not self.count:
+            if names := Location(self.spark, f"{self.path}/_summaries").names(".json"):
+                self.count = int(names[-1].removesuffix(".json"))
+                summary = json.loads(self._file("_summaries", self.count).read_text())
+                self.buckets, self.batches = summary["buckets"], summary["batches"]
+                self.live = [Layer(*layer) for layer in summary["live"]]
+        while (marker := self._file("_commits", self.count)).exists():
+            commit = json.loads(marker.read_text())
+            replaced = {tuple(cell) for cell in commit["replacing"]}
+            self.live = [layer for layer in self.live if layer[1:] not in replaced]
+            self.live += [Layer(commit["folder"], *cell) for cell in commit["cells"]]
+            self.batches |= dict.fromkeys(commit["batches"], self.count)
+            self.count, self.buckets = self.count + 1, commit["buckets"]
+        return self
+
+    def layers_of(self, batches: Iterable[str]) -> list[Layer]:
+        known = self.refreshed().batches
+        numbers = {known[batch] for batch in batches if batch in known}
+        commits = [json.loads(self._file("_commits", number).read_text()) for number in numbers]
+        return [Layer(commit["folder"], *cell) for commit in commits for cell in commit["cells"]]
+
+    def add(
+        self, folder: str, batches: Sequence[str], cells: Iterable[Cell], replacing: Iterable[Cell]
+    ) -> None:
+        commit = {"folder": folder, "batches": list(batches), "buckets": self.buckets}
+        commit |= {"cells": sorted(cells), "replacing": sorted(replacing)}
+        self._file("_commits", self.count).create_text(json.dumps(commit), f".{folder}")
+        if self.refreshed().count % _SUMMARY_EVERY == 0:
+            summary = {"buckets": self.buckets, "batches": self.batches, "live": self.live}
+            self._file("_summaries", self.count).create_text(json.dumps(summary), f".{folder}")
+
+    def _file(self, kind: str, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/{kind}/{number:010d}.json")
+
+
+def _sql_list(names: Iterable[str]) -> str:
+    return "('" + "', '".join(sorted(set(names))) + "')"

@@ -6,7 +6,10 @@ files, each of which must be accounted for, so tasks list, read and write them d
 """
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,6 +29,8 @@ _DRAFTS = "_drafts"
 _LEVELS_TO_DAY = 5
 _BATCH_BYTES = 16 << 20
 _BATCH_KEYS = 10_000
+_TRIGGER_BYTES = 256 << 20
+_READS_AT_ONCE = 16
 _ENTRY = pa.schema({"object_key": pa.string(), "is_folder": pa.bool_()})
 _DOCUMENT = pa.schema({"object_key": pa.string(), "content": pa.string()})
 
@@ -68,29 +73,34 @@ class BronzeStore:
             )
         return entries.select("object_key")
 
-    def get(self, keys: DataFrame) -> DataFrame:
-        """Read files: the key, its parts, and the `content`, which is null unless UTF-8."""
+    def get(self, keys: DataFrame, ending: str = "") -> DataFrame:
+        """Read files: the key, its parts, and the `content`, which is null unless UTF-8.
+
+        Files whose key has another `ending` are not opened; their content is null too.
+        """
         wanted = self._scatter(keys.select("object_key")).distinct()
         files = wanted.mapInArrow(
-            partial(_read_files, self.root), "object_key string, content string"
+            partial(_read_files, self.root, ending), "object_key string, content string"
         )
         return files.withColumns(key_parts("object_key"))
 
-    def read(self, folders: DataFrame | Sequence[str] | None = None) -> DataFrame:
-        """Read every file, or those below some folders."""
-        return self.get(self.keys(folders))
+    def read(self, folders: DataFrame | Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        """Read every file, or those below some folders, as `get` does."""
+        return self.get(self.keys(folders), ending)
 
-    def arrivals(self, watch_folders: bool = True) -> DataFrame:
+    def arrivals(self, watch_folders: bool = False) -> DataFrame:
         """A stream of the `object_key` of new files; a key may come more than once.
 
         The journal tells of everything that `put` stores, even under a name seen before. Watching
         the folders also finds the files of other writers, at the price of listing all of bronze
-        on every trigger; switch it off where there are none.
+        on every trigger.
         """
         journal = f"{self.root}/{_JOURNAL}"
         Location(self.spark, journal).make_folder()
         reader = self.spark.readStream.schema("object_key string")
-        announced = reader.parquet(journal, recursiveFileLookup=True)
+        announced = reader.option("maxBytesPerTrigger", _TRIGGER_BYTES).parquet(
+            journal, recursiveFileLookup=True
+        )
         if not watch_folders:
             return announced
         found = (
@@ -157,19 +167,25 @@ def _list_entries(root: str, depth: int | None, batches: Batches) -> Batches:
     yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
-def _read_files(root: str, batches: Batches) -> Batches:
+def _read_files(root: str, ending: str, batches: Batches) -> Batches:
     files, base = task_file_system(root)
+
+    def read(key: str) -> dict:
+        content = None
+        if key.endswith(ending):
+            with files.open_input_file(f"{base}/{key}") as stream, suppress(UnicodeDecodeError):
+                content = stream.read().decode()
+        return {"object_key": key, "content": content}
+
+    keys = (key for batch in batches for key in batch["object_key"].to_pylist())
     documents, size = [], 0
-    for batch in batches:
-        for key in batch["object_key"].to_pylist():
-            with files.open_input_file(f"{base}/{key}") as stream:
-                raw = stream.read()
-            try:
-                content = raw.decode()
-            except UnicodeDecodeError:
-                content = None
-            documents.append({"object_key": key, "content": content})
-            size += len(raw) + len(key)
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        # Overlapping hides the delay of a remote store; on a local disk it would only cost time.
+        read_all = map if files.type_name == "local" else pool.map
+        for some in batched(keys, _READS_AT_ONCE):
+            for document in read_all(read, some):
+                documents.append(document)
+                size += len(document["object_key"]) + len(document["content"] or "")
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(documents, _DOCUMENT)
                 documents, size = [], 0

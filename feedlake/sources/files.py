@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. Nothing here deletes or overwrites."""
+    """A file or folder. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -30,11 +30,16 @@ class Location:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it is missing."""
+    def remove(self) -> None:
+        """Delete the folder and all in it. This is only for what the caller has made itself."""
+        self._fs.delete(self._path, True)
+
+    def names(self, ending: str = "") -> list[str]:
+        """The sorted names in the folder that have an ending; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if name.endswith(ending))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

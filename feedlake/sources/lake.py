@@ -13,6 +13,7 @@ from feedlake.config import DEFAULT_SETTINGS, Settings
 from feedlake.functions.times import DAY_PARTS, HOUR_PARTS, day_of, partition_columns
 from feedlake.schemas import Entity
 from feedlake.sources.bronze import BronzeStore
+from feedlake.sources.compacted import CompactableTable
 from feedlake.sources.partitioned import PartitionedTable, Written
 
 _FILE = {"source": "string", "tag": "string", "fetch_date": "date", "run_id": "string"}
@@ -42,6 +43,9 @@ AUDIT_COLUMNS = {
     },
 }
 
+# The audit tables that hold the current record of each bronze file, with the column that names it.
+FILE_COLUMNS = {"quarantine": "object_key", "quality_metrics": "source_file"}
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -63,8 +67,8 @@ class Lake:
     """Layer locations, streams and settings: all that a pipeline step needs to know.
 
     Attributes:
-        hourly: Partition silver down to the hour, which suits scheduled fetches. A lake that is
-            loaded in bulk does better with one partition per tag and day.
+        hourly: Partition silver and its audit down to the hour, which suits scheduled fetches. A
+            lake that is loaded in bulk does better with one partition per tag and day.
     """
 
     spark: SparkSession
@@ -75,11 +79,14 @@ class Lake:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Lake":
-        """Read a TOML file with `[layers]`, and optionally `[settings]` and `[[streams]]`."""
+        """Read a TOML file with `[layers]`, and any of `[settings]`, `[[streams]]`, `[gold_tags]`.
+
+        The sections are shown in `config/lake.example.toml`.
+        """
         config = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         streams = [Stream(**stream) for stream in config.pop("streams", [])]
         layers, settings = Layers(**config.pop("layers")), Settings(**config.pop("settings", {}))
-        catalog = StreamCatalog(streams) if streams else DEFAULT_CATALOG
+        catalog = StreamCatalog(streams or DEFAULT_CATALOG.streams, config.pop("gold_tags", None))
         return cls(spark, layers, catalog, settings, **config)
 
     @property
@@ -87,11 +94,11 @@ class Lake:
         """The raw documents."""
         return BronzeStore(self.spark, self.layers.bronze)
 
-    def silver(self, entity: Entity) -> PartitionedTable:
+    def silver(self, entity: Entity) -> CompactableTable:
         """The cleaned rows, one per listed view."""
         columns = {**entity.silver, "fetched_at": "timestamp_ntz", "pipeline_version": "string"}
-        parts = ("tag", *(HOUR_PARTS if self.hourly else DAY_PARTS))
-        return PartitionedTable(self.spark, f"{self.layers.silver}/{entity.source}", columns, parts)
+        parts = ("tag", *self._time_parts)
+        return CompactableTable(self.spark, f"{self.layers.silver}/{entity.source}", columns, parts)
 
     def gold(self, entity: Entity) -> PartitionedTable:
         """The merged rows, one per item and day."""
@@ -99,17 +106,28 @@ class Lake:
         path = f"{self.layers.gold}/{entity.source}"
         return PartitionedTable(self.spark, path, columns, DAY_PARTS)
 
-    def audit(self, name: str) -> PartitionedTable:
-        """An audit table. Below the day each batch has its own partition, so history is kept."""
-        path = f"{self.layers.audit}/{name}"
-        columns = {**AUDIT_COLUMNS[name], "pipeline_version": "string"}
-        return PartitionedTable(self.spark, path, columns, (*DAY_PARTS, "batch"))
+    def audit(self, name: str) -> CompactableTable:
+        """An audit table.
+
+        Those about files are laid out like silver. In 'responses' each batch has its own partition
+        below the day, so history is kept.
+        """
+        columns = {**AUDIT_COLUMNS[name], "pipeline_version": "string", "batch": "string"}
+        parts = (*DAY_PARTS, "batch")
+        if name in FILE_COLUMNS:
+            columns, parts = {**columns, "kind": "string"}, ("source", "tag", *self._time_parts)
+        return CompactableTable(self.spark, f"{self.layers.audit}/{name}", columns, parts)
 
     def record(self, name: str, rows: DataFrame, time: str, batch: str) -> Written:
-        """Write a batch to an audit table, by the day of the `time` column.
+        """Write `audit_rows` to an audit table, replacing the partitions that they belong to."""
+        return self.audit(name).replace(audit_rows(rows, time, batch))
 
-        Recording a batch again replaces what it recorded before.
-        """
-        stamps = {"batch": F.lit(batch), "pipeline_version": F.lit(__version__)}
-        day = {"fetch_date": day_of(time), **partition_columns(time, DAY_PARTS)}
-        return self.audit(name).replace(rows.withColumns({**stamps, **day}))
+    @property
+    def _time_parts(self) -> tuple[str, ...]:
+        return HOUR_PARTS if self.hourly else DAY_PARTS
+
+
+def audit_rows(rows: DataFrame, time: str, batch: str) -> DataFrame:
+    """Stamp rows for an audit table, and date them by their `time` column."""
+    stamps = {"batch": F.lit(batch), "pipeline_version": F.lit(__version__)}
+    return rows.withColumns({**stamps, "fetch_date": day_of(time), **partition_columns(time)})

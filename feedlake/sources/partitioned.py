@@ -2,8 +2,9 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.schemas import Columns, ddl
@@ -33,6 +34,9 @@ class PartitionedTable:
 
     Every row has a `run_id`. Spark replaces only partitions that receive a row, so a partition
     is emptied by giving it one all-null row, which `read` leaves out.
+
+    A write rebalances its rows, which gives a small partition one file and splits a large one over
+    many tasks. Rows that the caller has `laid_out` already are written as they lie.
     """
 
     def __init__(
@@ -47,34 +51,48 @@ class PartitionedTable:
         """Whether anything was ever written."""
         return Location(self.spark, self.path).exists()
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None, files: bool = False) -> DataFrame:
         """Read the table, or list and read only some partitions, given by their leading values.
 
-        What is missing reads as empty. A damaged file is an error.
+        What is missing reads as empty. A damaged file is an error. With `files`, each row also has
+        its `file_path` and `file_size`.
         """
-        wanted = [()] if partitions is None else partitions
-        folders = [f"{self.path}/{self._folder(values)}" for values in self.stored(wanted)]
-        if not folders:
-            return local_frame(self.spark, [], ddl(self.columns))
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).where("run_id IS NOT NULL").select(*self.columns)
+        wanted = [()] if partitions is None else set(partitions)
+        return self._scan(self.path, [self._folder(values) for values in wanted], files)
 
     def stored(self, partitions: Iterable[Partition]) -> list[Partition]:
-        """Those of the given partitions that exist."""
+        """Those of the given partitions that may hold rows."""
         root = Location(self.spark, self.path)
         return [values for values in set(partitions) if root.has(self._folder(values))]
 
+    def below(self, leading: Partition, depth: int) -> set[Partition]:
+        """The first `depth` values of the folders that start with some leading values."""
+        if len(leading) == depth:
+            return {leading}
+        names = Location(self.spark, f"{self.path}/{self._folder(leading)}").names()
+        level = f"{self.partition_by[len(leading)]}="
+        values = [_unescape(name.removeprefix(level)) for name in names if name.startswith(level)]
+        return {found for value in values for found in self.below((*leading, value), depth)}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that some rows belong to."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> Written:
+    def is_among(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row lies in one of some partitions, given by equally many leading values."""
+        levels = self.partition_by[: max(map(len, partitions), default=0)]
+        joined = F.concat_ws("\0", *[F.coalesce(level, F.lit("")) for level in levels])
+        return joined.isin(["\0".join(value or "" for value in values) for values in partitions])
+
+    def append(self, rows: DataFrame, laid_out: bool = False) -> Written:
         """Add rows to their partitions. Unlike `replace`, this needs the table to itself."""
-        return self._write(rows, "append")
+        return self._write(rows if laid_out else self._rebalanced(rows), "append")
 
-    def replace(self, rows: DataFrame, covering: Collection[Partition] = ()) -> Written:
+    def replace(
+        self, rows: DataFrame, covering: Collection[Partition] = (), laid_out: bool = False
+    ) -> Written:
         """Replace the partitions that `rows` belong to, and empty the others among `covering`."""
-        written = self._write(rows, "overwrite")
+        written = self._write(rows if laid_out else self._rebalanced(rows), "overwrite")
         if emptied := self.stored(set(covering) - written.partitions):
             values = local_frame(
                 self.spark, emptied, ddl(dict.fromkeys(self.partition_by, "string"))
@@ -82,13 +100,14 @@ class PartitionedTable:
             self._write(self.read([]).unionByName(values, allowMissingColumns=True), "overwrite")
         return Written(written.rows, written.partitions.union(emptied))
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).hint("rebalance", *self.partition_by)
+
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         tally = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by))
         writer = (
             rows.select(*self.columns)
-            .hint("rebalance", *self.partition_by)
             .observe(tally, F.count("*").alias("rows"), partitions.alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -99,6 +118,16 @@ class PartitionedTable:
         counted = tally.get
         return Written(counted["rows"], {tuple(values) for values in counted["partitions"]})
 
+    def _scan(self, base: str, folders: Iterable[str], files: bool) -> DataFrame:
+        about_files = {"file_path": "string", "file_size": "bigint"} if files else {}
+        root = Location(self.spark, base)
+        paths = [f"{base}/{folder}" for folder in folders if root.has(folder)]
+        if not paths:
+            return local_frame(self.spark, [], ddl(self.columns | about_files))
+        rows = self.spark.read.schema(ddl(self.columns)).option("basePath", base).parquet(*paths)
+        metadata = [f"_metadata.{name}" for name in about_files]
+        return rows.where("run_id IS NOT NULL").select(*self.columns, *metadata)
+
     def _folder(self, values: Partition) -> str:
         levels = zip(self.partition_by, values, strict=False)
         return "/".join(f"{name}={_escape(value)}" for name, value in levels)
@@ -108,3 +137,7 @@ def _escape(value: str | None) -> str:
     if not value:
         return _NO_VALUE
     return "".join(f"%{ord(c):02X}" if c < " " or c in _ESCAPED else c for c in value)
+
+
+def _unescape(name: str) -> str | None:
+    return None if name == _NO_VALUE else unquote(name)

@@ -4,7 +4,9 @@ Everything goes below the shared folder that the cluster names in `spark.checkpo
 """
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedlake.sources.files import Location
+
 # The most that is sent to every executor, measured as text.
 BROADCAST_BYTES = 32 << 20
 
+_staged: ContextVar[list[Location] | None] = ContextVar("staged", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -53,7 +59,23 @@ def counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide frames whose readers want a few columns each."""
-    return save_table(frame, fresh_folder(frame.sparkSession, "stage"))
+    folder = fresh_folder(frame.sparkSession, "stage")
+    if (staged := _staged.get()) is not None:
+        staged.append(Location(frame.sparkSession, folder))
+    return save_table(frame, folder)
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Remove, when the block ends, the folders that `materialize` made within it."""
+    folders: list[Location] = []
+    token = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def save_table(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.times import day_of
-from feedlake.operators.joins import lookup
 from feedlake.operators.picks import top_k
 from feedlake.operators.running import Running, with_running
 from feedlake.plans.ingest import PAGE_KEYS, RESPONSE_ORDER, with_outcome
@@ -68,9 +67,8 @@ class FailureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.outcomes = BatchLog(
-            spark, f"{root}/outcomes", f"{_PAGE}, {_RESPONSE}, failures bigint", "fetched_at"
-        )
+        outcome = f"{_PAGE}, {_RESPONSE}, failures bigint"
+        self.outcomes = BatchLog(spark, f"{root}/outcomes", outcome, "fetched_at", PAGE_KEYS)
         self.streaks = KeyedTable(
             spark,
             f"{root}/streaks",
@@ -78,6 +76,7 @@ class FailureAlerts(StreamJob):
             "alerted_at timestamp_ntz, failures bigint, recovered_at timestamp_ntz, "
             f"opening array<struct<{_RESPONSE}>>, daily array<struct<day date, failures bigint>>",
             keys=["first_response_id", *PAGE_KEYS],
+            bucket_by=PAGE_KEYS,
         )
 
     def arrivals(self) -> DataFrame:
@@ -85,9 +84,9 @@ class FailureAlerts(StreamJob):
         return with_outcome(super().arrivals()).withColumn("failures", failures).drop("body")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        pages = self.outcomes.append(rows, batch).select(*PAGE_KEYS).distinct()
+        pages = self.outcomes.append(rows, batch).select(*PAGE_KEYS)
         since = min(self.outcomes.days(batch), default=date.max)
-        recent = lookup(self.outcomes.read_since(since), pages, PAGE_KEYS, "left_semi").distinct()
+        recent = self.outcomes.read_since(since, matching=pages).distinct()
         has_ended = F.coalesce(day_of("recovered_at") < since, F.lit(False))
         reopened = self.streaks.read(matching=pages).where(~has_ended)
         earlier = _as_outcomes(reopened).where(day_of("fetched_at") < since)

@@ -11,7 +11,7 @@ from feedlake.ratings.current import IS_VERDICT
 from feedlake.session import concurrently
 from feedlake.sources.batches import BatchLog, KeyedTable
 from feedlake.sources.tables import SCHEMAS
-from feedlake.sources.workspace import output_folder
+from feedlake.sources.workspace import checkpoint, output_folder
 from feedlake.streaming.job import StreamJob
 from feedlake.streaming.listings import SIGHTING
 
@@ -57,9 +57,11 @@ class RatingAttribution(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ratings = BatchLog(spark, f"{root}/ratings", SCHEMAS["post_ratings"], "rated_at")
+        self.ratings = BatchLog(
+            spark, f"{root}/ratings", SCHEMAS["post_ratings"], "rated_at", ["post_id"]
+        )
         self.sightings = BatchLog(
-            spark, f"{root}/sightings", f"{SIGHTING}, tag string", "fetched_at"
+            spark, f"{root}/sightings", f"{SIGHTING}, tag string", "fetched_at", ["post_id"]
         )
         self.attributed = KeyedTable(
             spark,
@@ -84,10 +86,11 @@ class RatingAttribution(StreamJob):
             .distinct()
         )
         days = self.ratings.days(batch) | with_neighbours(self.sightings.days(batch), 1)
-        dated = self.ratings.read(days).withColumn("rating_day", day_of("rated_at"))
-        ratings = lookup(dated, touched, _POST_DAY, "left_semi").drop("rating_day").distinct()
-        nearby = self.sightings.read(with_neighbours(days, -1))
-        sightings = lookup(nearby, ratings.select("post_id").distinct(), ["post_id"], "left_semi")
+        stored = self.ratings.read(days, matching=touched.select("post_id"))
+        dated = stored.withColumn("rating_day", day_of("rated_at"))
+        affected = lookup(dated, touched, _POST_DAY, "left_semi")
+        ratings = checkpoint(affected.drop("rating_day").distinct())
+        sightings = self.sightings.read(with_neighbours(days, -1), ratings.select("post_id"))
         self.attributed.upsert(attribute_ratings(ratings, sightings.distinct()), batch)
 
     def result(self) -> DataFrame:

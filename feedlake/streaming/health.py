@@ -1,71 +1,61 @@
 """Each stream's request success, hour by hour."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.times import as_instant, hour_of
+from feedlake.functions.times import hour_of
 from feedlake.monitoring.fetches import SUCCESS_TARGET
 from feedlake.plans.ingest import with_outcome
-from feedlake.sources.batches import KeyedTable
-from feedlake.sources.workspace import checkpoint, output_folder
+from feedlake.sources.batches import BatchLog, KeyedTable
+from feedlake.sources.workspace import output_folder
 from feedlake.streaming.job import StreamJob
 
-_STATE_STORES = 4
+_HOUR = "source string, tag string, hour timestamp_ntz"
+_TALLY = "requests bigint, successes bigint, slowest_ms int"
 
 
 class RequestHealth(StreamJob):
     """Counts each stream's requests and successes per hour, updating an hour as it fills.
 
-    Responses are logged as they happen, so here a watermark does fit: the counts live in Spark's
-    state store, and an hour is closed once responses of more than `max_delay` later have come.
+    No hour is ever closed: a response counts however late it comes, and once however often.
     """
 
     inputs = {"api_responses": "fetched_at"}
 
-    def __init__(self, spark: SparkSession, root: str, max_delay: str = "2 hours"):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.max_delay = max_delay
+        keys = ["source", "tag", "hour"]
+        self.counted = BatchLog(
+            spark, f"{root}/counted", f"response_id bigint, {_HOUR}, {_TALLY}", "hour", keys
+        )
         self.hours = KeyedTable(
-            spark,
-            f"{root}/hourly_requests",
-            "source string, tag string, hour timestamp_ntz, requests bigint, successes bigint, "
-            "slowest_ms int, meets_target boolean",
-            keys=["source", "tag", "hour"],
-            dated_by="hour",
+            spark, f"{root}/hours", f"{_HOUR}, {_TALLY}, meets_target boolean", keys, "hour"
         )
 
     def arrivals(self) -> DataFrame:
-        return (
-            with_outcome(super().arrivals())
-            .withColumn("instant", as_instant("fetched_at"))
-            .withWatermark("instant", self.max_delay)
-            .groupBy("source", "tag", F.window("instant", "1 hour"))
-            .agg(
-                hour_of(F.min("fetched_at")).alias("hour"),
-                F.count("*").alias("requests"),
-                F.expr("count_if(outcome = 'success') AS successes"),
-                F.max("elapsed_ms").alias("slowest_ms"),
-            )
-            .withColumn("meets_target", F.col("successes") / F.col("requests") > SUCCESS_TARGET)
+        return with_outcome(super().arrivals()).withColumns(
+            {
+                "hour": hour_of("fetched_at"),
+                "requests": F.expr("1L"),
+                "successes": F.expr("bigint(outcome = 'success')"),
+                "slowest_ms": F.col("elapsed_ms"),
+            }
         )
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        # A stream keeps one state store per shuffle partition that the session has as it starts.
-        # The open hours of all streams are far too few for hundreds of them.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, _STATE_STORES)
-        try:
-            return super().start(**trigger)
-        finally:
-            self.spark.conf.set(setting, usual)
-
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # Spark saves the state as the batch is computed, so even a repeated one must be read.
-        self.hours.upsert(checkpoint(rows), batch)
+        fresh = self.counted.append_new(rows, batch).drop("response_id")
+        stored = self.hours.read(self.counted.days(batch), fresh.select(*self.hours.keys))
+        totals = (
+            fresh.unionByName(stored.drop("meets_target"))
+            .groupBy(*self.hours.keys)
+            .agg(
+                F.sum("requests").alias("requests"),
+                F.sum("successes").alias("successes"),
+                F.max("slowest_ms").alias("slowest_ms"),
+            )
+        )
+        is_healthy = F.col("successes") / F.col("requests") > SUCCESS_TARGET
+        self.hours.upsert(totals.withColumn("meets_target", is_healthy), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

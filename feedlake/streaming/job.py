@@ -24,9 +24,11 @@ class StreamJob(ABC):
 
     Attributes:
         inputs: The input tables by name, each with the column that tells when a row arrived.
+        max_batch_bytes: A backlog is worked off in batches with so many bytes of each input.
     """
 
     inputs: Mapping[str, str]
+    max_batch_bytes = 64 << 30
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,7 +52,8 @@ class StreamJob(ABC):
     def watch(self, table: str) -> DataFrame:
         """The rows that arrive in an inbox, with their declared schema."""
         Location(self.spark, self._inbox(table)).make_folder()
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self._inbox(table))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.schema(SCHEMAS[table]).parquet(self._inbox(table))
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Put rows into an inbox."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedlake.catalog import StreamCatalog
 from feedlake.functions.text import has_text
 from feedlake.functions.times import hours, with_neighbours
-from feedlake.operators.joins import lookup
 from feedlake.operators.merge import merge_listings
 from feedlake.operators.quality import apply_rules, fill_nulls
 from feedlake.schemas import POSTS
@@ -38,6 +37,7 @@ class GoldUpsert(StreamJob):
             f"{root}/listings",
             f"{SIGHTING}, fetch_date date, tag string, {values}",
             dated_by="fetch_date",
+            bucket_by=["post_id"],
         )
         self.gold = KeyedTable(
             spark,
@@ -45,16 +45,16 @@ class GoldUpsert(StreamJob):
             f"fetch_date date, post_id bigint, {values}, source_file string, sources array<string>",
             keys=["fetch_date", "post_id"],
             dated_by="fetch_date",
+            bucket_by=["post_id"],
         )
 
     def arrivals(self) -> DataFrame:
-        configured = super().arrivals().where(F.col("tag").isin(self.catalog.tags(POSTS.source)))
-        return fill_nulls(apply_rules(configured)).withColumn("fetch_date", F.to_date("fetched_at"))
+        merged = super().arrivals().where(F.col("tag").isin(self.catalog.gold_tags(POSTS.source)))
+        return fill_nulls(apply_rules(merged)).withColumn("fetch_date", F.to_date("fetched_at"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        touched = self.listings.append(rows, batch).select(*self.gold.keys).distinct()
-        of_their_days = self.listings.read(self.listings.days(batch))
-        listings = lookup(of_their_days, touched, self.gold.keys, "left_semi").distinct()
+        touched = self.listings.append(rows, batch).select(*self.gold.keys)
+        listings = self.listings.read(self.listings.days(batch), matching=touched).distinct()
         values = ["title", "url", "score", "source_file"]
         self.gold.upsert(merge_listings(listings, POSTS, self.catalog, values), batch)
 
@@ -81,13 +81,14 @@ class CommunityActivity(StreamJob):
         super().__init__(spark, root)
         self.max_delay_hours = max_delay_hours
         self.too_late = BatchLog(
-            spark, f"{root}/too_late", SCHEMAS["post_snapshots"], dated_by="loaded_at"
+            spark, f"{root}/too_late", SCHEMAS["post_snapshots"], "loaded_at", ["source_file"]
         )
         self.sightings = BatchLog(
             spark,
             f"{root}/sightings",
             f"{SIGHTING}, community_name string, score bigint",
             dated_by="fetched_at",
+            bucket_by=["community_name"],
         )
         self.windows = KeyedTable(
             spark,
@@ -109,10 +110,9 @@ class CommunityActivity(StreamJob):
 
         keys = self.windows.keys
         touched = arrived.select(_window_start(), "community_name").distinct()
-        nearby = self.sightings.read(with_neighbours(self.sightings.days(batch), -1, 1))
-        communities = arrived.select("community_name").distinct()
+        nearby = with_neighbours(self.sightings.days(batch), -1, 1)
         in_windows = (
-            lookup(nearby, communities, ["community_name"], "left_semi")
+            self.sightings.read(nearby, matching=arrived.select("community_name"))
             .distinct()
             .select(_window_start(), "community_name", "post_id", "score")
         )

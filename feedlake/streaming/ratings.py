@@ -40,7 +40,7 @@ class RatingLogs(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.logs = {
-            name: BatchLog(spark, f"{root}/{name}", SCHEMAS[name], dated_by="rated_at")
+            name: BatchLog(spark, f"{root}/{name}", SCHEMAS[name], "rated_at", ["user_id"])
             for name in self.inputs
         }
 
@@ -64,6 +64,7 @@ class RatingsStore(RatingLogs):
             "item_kind string, user_id string, item_key string, rating int, "
             "rated_at timestamp_ntz, first_rated_at timestamp_ntz, times_rated bigint",
             keys=["item_kind", "user_id", "item_key"],
+            bucket_by=["user_id"],
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
@@ -106,6 +107,7 @@ class RatingSessions(RatingLogs):
             f"user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}",
             keys=["user_id", "ended_at"],
             dated_by="ended_at",
+            bucket_by=["user_id"],
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:

@@ -24,12 +24,13 @@ class LakeRefresh(StreamJob):
     Args:
         lake: The lake to keep current. Progress is kept in its audit layer.
         run: Stamps all batches; without it each batch is a run of its own.
-        watch_folders: Also look for files that did not come through `BronzeStore.put`.
+        watch_folders: Also look for files that did not come through `BronzeStore.put`, at the
+            price of listing all of bronze on every trigger.
     """
 
     inputs = {"bronze_files": "landed_at"}
 
-    def __init__(self, lake: Lake, run: Run | None = None, watch_folders: bool = True):
+    def __init__(self, lake: Lake, run: Run | None = None, watch_folders: bool = False):
         super().__init__(lake.spark, f"{lake.layers.audit}/refresh")
         self.lake = lake
         self.run = run
@@ -64,4 +65,4 @@ def incremental_refresh(
 ) -> DataFrame:
     """Let the bronze files land in order, refreshing what they touch; return both gold tables."""
     lake = Lake(spark, Layers.under(output_folder(spark, out_dir)), read_catalog(spark, data_dir))
-    return LakeRefresh(lake, Run(as_of=EXPORTED_AT), watch_folders=False).replay(data_dir)
+    return LakeRefresh(lake, Run(as_of=EXPORTED_AT)).replay(data_dir)

@@ -1,13 +1,15 @@
 """The command line."""
 
+from datetime import UTC
 from pathlib import Path
 
 import pytest
 
 from feedlake.cli import main
+from feedlake.config import Run
 from feedlake.jobs import all_jobs
 from feedlake.schemas import POSTS
-from tests.rows import post_page, response, table, values
+from tests.rows import at, post_page, response, table, values
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,30 @@ def test_a_scheduler_can_call_the_three_steps(spark, lake, config, tmp_path):
         main(["bronze", config, "posts", "hot", "--run-id", "r2", "--responses", fetched])
 
 
+def test_a_poll_asks_only_for_what_is_due_and_closed_days_get_compacted(
+    spark, config, monkeypatch, capsys
+):
+    asked = []
+
+    def made_up_site(requests, run_id):
+        asked.append(requests.where("source = 'posts' AND tag = 'hot'").count())
+        minutes = (clock[-1] - at()).total_seconds() / 60
+        return table(spark, "api_responses", [response(post_page(len(asked)), minutes)] * asked[-1])
+
+    clock = []
+    monkeypatch.setattr("feedlake.cli.fetch_pages", made_up_site)
+    monkeypatch.setattr("feedlake.cli.Run", lambda: Run(as_of=clock[-1].replace(tzinfo=UTC)))
+    for hours in (1, 2, 3):
+        clock.append(at(hours=hours))
+        main(["poll", config])
+    assert asked == [1, 0, 1]
+
+    main(["compact", config])
+    assert "posts: 0 days" in capsys.readouterr().out
+    main(["compact", config, "--before", "2026-01-13"])
+    assert "posts: 1 days" in capsys.readouterr().out
+
+
 def test_refusals_end_with_a_message(config):
     with pytest.raises(SystemExit, match="posts/cold is not configured"):
         main(["silver", config, "posts", "cold"])

@@ -7,19 +7,23 @@ from pathlib import Path
 
 import pytest
 
-from feedlake.catalog import DEFAULT_CATALOG
+from feedlake import __version__
+from feedlake.catalog import DEFAULT_CATALOG, StreamCatalog
 from feedlake.config import Run, Settings
+from feedlake.definitions import definition
 from feedlake.errors import DataQualityError, MissingInputError, UnknownStreamError
 from feedlake.monitoring.fetches import rows_of_run
 from feedlake.operators.merge import merge_listings
-from feedlake.plans.gold import build_gold
+from feedlake.plans.gold import POPULARITY, build_gold, merge_snapshots
 from feedlake.plans.ingest import land_responses, unchanged_response_skip
 from feedlake.plans.pipeline import run_pipeline
 from feedlake.plans.scheduled import clean_stream, land_stream, replay_runs
 from feedlake.plans.silver import clean_bronze, load_snapshots
+from feedlake.plans.subjects import CategoryLayout, category_layout
 from feedlake.schemas import COMMUNITIES, POSTS
 from feedlake.session import concurrently
 from feedlake.sources.tables import table_path
+from tests.compare import assert_matches_sql
 from tests.rows import (
     at,
     community_page,
@@ -119,6 +123,67 @@ def test_replayed_runs_leave_each_page_as_its_last_good_run_made_it(spark, lake)
     assert values(lake.silver(POSTS).read(), "post_id", "run_id") == [(2, "first"), (3, "second")]
 
 
+def test_runs_filled_in_afterwards_replace_no_newer_page(spark, lake):
+    newer = [
+        response(post_page(2), minutes=30, run_id="newer"),
+        response(post_page(None), minutes=30, run_id="newer", page=2),
+        response(post_page(), minutes=30, run_id="newer", page=3),
+    ]
+    older = [response(post_page(10 * n), minutes=5, run_id="older", page=n) for n in (1, 2, 3)]
+    for name, fetched in (("replay", newer), ("backfill", older), ("again", older)):
+        replay_runs(lake, table(spark, "api_responses", fetched), run(name))
+    assert values(lake.silver(POSTS).read(), "post_id", "run_id") == [(2, "newer"), (20, "older")]
+    assert values(lake.audit("quarantine").read(), "object_key") == [(key(page=2),)]
+
+
+def test_a_stream_can_be_fetched_yet_kept_out_of_gold(spark, lake):
+    catalog = StreamCatalog(DEFAULT_CATALOG.streams, gold_tags={"posts": ["scaled", "hot"]})
+    lake = replace(lake, catalog=catalog)
+    fetched = [response(post_page(1), tag=tag) for tag in ("hot", "new", "scaled")]
+    run_pipeline(lake, table(spark, "api_responses", fetched), run("only"))
+    assert lake.silver(POSTS).read().count() == 3
+    assert values(lake.gold(POSTS).read(), "source_file", "sources") == [
+        (key("posts/scaled"), ["posts_scaled", "posts_hot"])
+    ]
+    for stored in (lake.silver(POSTS), lake.gold(POSTS), lake.audit("quality_metrics")):
+        assert set(values(stored.read(), "pipeline_version")) == {(__version__,)}
+
+
+def test_categories_of_any_name_have_their_own_folders_and_can_change(spark, lake):
+    odd = ["Pets", "pets", "a/b=%c", "__HIVE_DEFAULT_PARTITION__", "é😀" * 200, " \t", None]
+    posts = [snapshot(24 * n, post_id=c, community_name=f"c{c}") for c in range(8) for n in (0, 1)]
+    merge_snapshots(lake, POSTS, table(spark, "post_snapshots", posts), run("gold"))
+    layout = CategoryLayout(lake, POSTS)
+
+    layout.publish(table(spark, "community_categories", [(f"c{n}", c) for n, c in enumerate(odd)]))
+    for post_id, category in enumerate(odd[:5]):
+        chosen = layout.read(category, [at().date()])
+        assert values(chosen, "post_id", "category") == [(post_id, category)]
+        assert len(chosen.inputFiles()) == 1
+    assert layout.read("unknown").count() == 6
+
+    layout.publish(table(spark, "community_categories", [("c7", "pets")]))
+    assert set(values(layout.describe(), "category", "row_count", "data_files")) == {
+        ("pets", 1, 1),
+        ("unknown", 7, 1),
+    }
+
+
+def test_the_category_layout_holds_every_gold_row_once(spark, awkward_tables):
+    gold = [
+        f"""SELECT '{entity.source}' AS source, fetch_date, community_name, sources,
+            {popularity} AS popularity FROM ({definition(f"gold_{entity.source}")})"""
+        for entity, popularity in POPULARITY.items()
+    ]
+    partitions = f"""
+        SELECT source, coalesce(category, 'unknown') AS category, fetch_date, count(*) AS row_count,
+            count(DISTINCT community_name) AS communities, sum(len(sources))::BIGINT AS sightings,
+            sum(popularity)::BIGINT AS popularity_sum, 1 AS data_files
+        FROM ({" UNION ALL ".join(gold)}) LEFT JOIN community_categories USING (community_name)
+        GROUP BY ALL"""
+    assert_matches_sql(category_layout(spark, awkward_tables), partitions, awkward_tables)
+
+
 def test_unchanged_content_is_not_landed_again(spark, tmp_path):
     pulls = [response(body, minutes=60 * hour) for hour, body in enumerate("1121")]
     table(spark, "api_responses", pulls).write.parquet(table_path(str(tmp_path), "api_responses"))

@@ -1,9 +1,13 @@
 """Bronze files, partitioned tables and tables that take batches."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.sources.batches import BatchLog, KeyedTable
+from feedlake.sources.batches import DEFAULT_BUCKETS, BatchLog, KeyedTable
+from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.workspace import local_frame
 from tests.rows import at, data_files, documents, key, values
@@ -82,6 +86,45 @@ def test_a_keyed_table_updates_removes_and_stays_shallow(spark, tmp_path):
         (1, SECOND, "a"),
         (3, FIRST, "4"),
     ]
-    assert len(stored.read([FIRST.date()]).inputFiles()) <= 2
+    in_use = stored.read([FIRST.date()]).inputFiles()
+    per_bucket = Counter(Path(file).parent.name for file in in_use)
+    assert max(per_bucket.values()) <= 2
     with pytest.raises(ValueError, match="applied already"):
         stored.upsert(rows(), "4", "5")
+
+
+def test_after_fifty_batches_one_key_costs_only_its_bucket(spark, tmp_path, monkeypatch):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_layers=4)
+
+    def buckets(files):
+        return {Path(str(file)).parent.name for file in files}
+
+    stored = reopened()
+    stored.upsert(spark.range(100).withColumn("value", F.lit(0)), "0")
+    assert len(buckets(everything := data_files(tmp_path))) == DEFAULT_BUCKETS
+    for batch in range(1, 51):
+        stored.upsert(local_frame(spark, [(7, batch)], stored.schema), str(batch))
+    assert len(buckets(data_files(tmp_path) - everything)) == 1
+
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: opened.append(file) or read_text(file))
+    one_key = reopened().read(matching=local_frame(spark, [(7,)], "id int"))
+    assert values(one_key) == [(7, 50)]
+    assert len(buckets(one_key.inputFiles())) == 1 and len(one_key.inputFiles()) <= 4
+    assert len(opened) <= 16
+    assert reopened().read().count() == 100 and len(reopened().applied()) == 51
+
+
+def test_rewriting_a_cell_keeps_a_log_whole_and_drops_the_marks_of_removals(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), DATED, "seen", max_layers=2)
+    rows = [(0, SECOND, "a"), *[(1, FIRST, "a")] * 4]
+    for batch, some in enumerate([rows[:2], rows[2:3], rows[3:]]):
+        assert values(log.append(local_frame(spark, some, DATED), str(batch))) == some
+    assert values(log.read()) == rows
+    assert len(log.read([FIRST.date()]).inputFiles()) == 1
+
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), DATED, ["id"], max_layers=1)
+    added = keyed.upsert(local_frame(spark, rows[:1], DATED), "add")
+    keyed.upsert(local_frame(spark, [], DATED), "remove", replacing=added)
+    assert keyed.read().inputFiles() == []

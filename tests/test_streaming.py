@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.catalog import DEFAULT_CATALOG
 from feedlake.definitions import definition
 from feedlake.sources.tables import read_table
+from feedlake.sources.workspace import shared_folder
 from feedlake.streaming.alerts import FailureAlerts
 from feedlake.streaming.attribution import RatingAttribution
 from feedlake.streaming.health import RequestHealth
@@ -27,6 +28,7 @@ JOBS = {
     "stream_rating_milestones": (RatingMilestones, "milestones"),
     "stream_rating_attribution": (RatingAttribution, "attributed"),
     "stream_failure_alerts": (FailureAlerts, "streaks"),
+    "stream_request_health": (RequestHealth, "hours"),
 }
 
 
@@ -95,38 +97,78 @@ def test_a_job_that_lost_its_progress_still_takes_new_rows(spark, tmp_path):
     assert values(job.result(), "milestone", "community_name") == [(30, "c29")]
 
 
-def test_an_hour_counts_on_across_a_crash_until_the_watermark_closes_it(spark, tmp_path):
-    def with_responses(*minutes):
+def test_a_failure_that_comes_ten_hours_late_still_spoils_its_hour(spark, tmp_path):
+    def with_responses(*rows):
         job = RequestHealth(spark, str(tmp_path))
-        rows = [response("{}", minute) for minute in minutes]
         job.deliver("api_responses", table(spark, "api_responses", rows))
         return job
 
-    with_responses(0, 70).catch_up()
-    crash_before_writing(with_responses(59, 600), "hours")
+    first = response("{}", 0)
+    with_responses(first, response("{}", 70)).catch_up()
+    ahead = response("{}", 600, tag="new")
+    crash_before_writing(with_responses(response("{}", 59), ahead), "hours")
     RequestHealth(spark, str(tmp_path)).catch_up()
-    job = with_responses(1, 601)
+    job = with_responses(first, response(None, 1, status=500))
     job.catch_up()
-    assert values(job.result(), "hour", "requests") == [
-        (at(hours=0), 2),
-        (at(hours=1), 1),
-        (at(hours=10), 2),
+    assert values(job.result(), "hour", "requests", "successes", "meets_target") == [
+        (at(hours=0), 3, 2, False),
+        (at(hours=1), 1, 1, True),
+        (at(hours=10), 1, 1, True),
+    ]
+
+
+def test_a_session_survives_a_gap_of_exactly_thirty_minutes(job):
+    too_late = at(minutes=60, microseconds=1)
+    sessions = job(
+        "stream_rating_sessions",
+        community_ratings=[("ash", "a", 1, at()), ("ash", "b", None, too_late)],
+        post_ratings=[("ash", 1, -1, at(minutes=30))],
+    )
+    assert values(sessions, "ended_at", "community_actions", "post_actions", "skips") == [
+        (at(minutes=30), 1, 1, 0),
+        (too_late, 1, 0, 1),
+    ]
+
+
+def test_both_ends_of_the_day_before_a_rating_count(job):
+    listings = [snapshot(hours, tag=f"at {hours}") for hours in (0.99, 1, 25, 25.01)]
+    ratings = [("ash", 1, 1, at(hours=25)), ("ash", 2, -1, at(hours=25))]
+    attributed = job("stream_rating_attribution", post_snapshots=listings, post_ratings=ratings)
+    assert values(attributed, "post_id", "tags", "last_seen") == [
+        (1, ["at 1", "at 25"], at(hours=25)),
+        (2, [], None),
     ]
 
 
 def test_a_late_file_of_another_writer_takes_its_folder_over(spark, lake, monkeypatch):
     pages = {key(day=12): post_page(1), key(day=13): post_page(2), key(day=14): post_page(3)}
     lake.bronze.put(documents(spark, pages))
-    LakeRefresh(lake).catch_up()
+    LakeRefresh(lake, watch_folders=True).catch_up()
     untouched = {path for path in data_files(lake.layers.gold) if "day=12" in path.parts}
 
     Path(lake.layers.bronze, key(day=13, name="a.json")).write_text(post_page(4))
     Path(lake.layers.bronze, key(day=14, name="a.json")).write_text(post_page(None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr("feedlake.streaming.refresh.refresh_gold", crash)
-        LakeRefresh(lake).catch_up()
-    LakeRefresh(lake).catch_up()
+        LakeRefresh(lake, watch_folders=True).catch_up()
+    LakeRefresh(lake, watch_folders=True).catch_up()
 
     assert values(LakeRefresh(lake).result(), "entity_key") == [("1",), ("4",)]
     assert untouched and untouched < data_files(lake.layers.gold)
     assert values(lake.audit("quarantine").read(), "reason") == [("shape",)]
+
+
+def test_a_folder_cleaned_again_keeps_one_record_per_file_and_no_staging(spark, lake):
+    staged = set(Path(shared_folder(spark)).glob("feedlake/stage-*"))
+    first = {key(): post_page(1, 2), key(name="b.json"): "{", key(page=2): post_page(None)}
+    late = {key(name="a.json"): post_page(3), key(page=2, name="a.json"): post_page(4)}
+    for files in (first, late):
+        lake.bronze.put(documents(spark, files))
+        LakeRefresh(lake).catch_up()
+
+    assert values(lake.audit("quarantine").read(), "object_key") == [(key(name="b.json"),)]
+    assert values(lake.audit("quality_metrics").read(), "source_file", "output_rows") == [
+        (key(name="a.json"), 1),
+        (key(page=2, name="a.json"), 1),
+    ]
+    assert set(Path(shared_folder(spark)).glob("feedlake/stage-*")) == staged

@@ -5,34 +5,46 @@ from pyspark.sql import functions as F
 
 from feedlake.definitions import definition
 from feedlake.errors import DataQualityError
+from feedlake.functions.times import partition_columns
 from feedlake.plans import compaction
-from feedlake.plans.compaction import SnapshotArchive, silver_compaction
-from feedlake.plans.state import CommunityHistory, PostState
+from feedlake.plans.compaction import compact_table, silver_compaction, snapshot_archive
+from feedlake.plans.gold import gold_overview
+from feedlake.plans.maintenance import compact_lake, lake_maintenance
+from feedlake.plans.state import CommunityHistory, PostState, post_state_upsert
 from feedlake.plans.versions import NEWEST_VERSION, columns_of, read_versions, write_version
-from feedlake.sources.tables import SCHEMAS
+from feedlake.schemas import ENTITIES
+from feedlake.sources.lake import Lake, Layers
 from tests.compare import assert_matches_sql
-from tests.rows import at, snapshot, table, values
+from tests.rows import at, data_files, day, snapshot, table, values, write_tables
 
 
 def test_days_can_be_merged_in_any_order_and_twice(spark, tmp_path):
     newest = snapshot(30, title=None, score=2)
     late = snapshot(5, title="old", score=9, loaded_at=at(days=2))
     snapshots = table(spark, "post_snapshots", [snapshot(1), newest, newest, late])
-    days = [at(days=day).date() for day in (1, 2, 1, 0)]
-    for day in days:
-        PostState(spark, str(tmp_path)).merge_days(snapshots, [day])
+    days = [day(offset) for offset in (1, 2, 1, 0)]
+    for one in days:
+        PostState(spark, str(tmp_path)).merge_days(snapshots, [one])
 
     state = PostState(spark, str(tmp_path))
-    assert state.applied_days() == set(days)
+    assert state.applied_days().keys() == set(days)
     columns = ("title", "score", "first_seen", "last_seen", "sightings", "peak_score")
     assert values(state.read(), *columns) == [(None, 2, at(hours=1), at(hours=30), 3, 9)]
 
 
+def test_a_run_at_noon_loses_nothing_of_the_afternoon(spark, tmp_path):
+    rows = [snapshot(1, score=1), snapshot(30, score=2), snapshot(40, score=3)]
+    for name, known in (("noon", rows[:2]), ("night", rows), ("again", rows)):
+        given = write_tables(tmp_path / name, post_snapshots=2 * known)
+        state = post_state_upsert(spark, given, str(tmp_path / "out"))
+        assert values(state, "sightings", "score") == [(len(known), len(known))]
+
+
 def test_late_rows_split_and_rejoin_stored_versions(spark, tmp_path):
     history = CommunityHistory(spark, str(tmp_path))
 
     def merge(batch, titles):
-        rows = [snapshot(24 * day, title=title) for day, title in titles.items()]
+        rows = [snapshot(24 * offset, title=title) for offset, title in titles.items()]
         history.merge(table(spark, "community_snapshots", rows), batch)
         versions = values(history.read(), "version_no", "title", "valid_from", "is_current")
         return [(title, (start - at()).days, current) for _, title, start, current in versions]
@@ -44,27 +56,67 @@ def test_late_rows_split_and_rejoin_stored_versions(spark, tmp_path):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    stored = SnapshotArchive(spark, str(tmp_path), SCHEMAS["post_snapshots"])
-    rows = [snapshot(hour % 6, body=f"body {hour}") for hour in range(30)]
-    stored.store_hourly(table(spark, "post_snapshots", 2 * rows))
+    """Six hourly files on each of two days, and one on a third."""
+    stored = snapshot_archive(spark, str(tmp_path))
+    rows = [snapshot(24 * (n % 2) + n % 12 // 2, body=f"body {n}", tag="a=b") for n in range(30)]
+    stored.replace(hourly(spark, [*rows, snapshot(48)]))
     return stored
 
 
-def test_compaction_keeps_every_value(archive):
-    columns = archive.read().columns
-    before = values(archive.read(), *columns)
-    assert values(archive.compact(), "files_before", "files_after") == [(6, 1)]
-    assert values(archive.read(), *columns) == before and len(before) == 30
-
-
-def test_a_compaction_that_loses_rows_is_never_switched_to(archive, monkeypatch):
-    def lossy(rows, table, keys):
-        return rows.where("hour > 0").join(table, list(keys))
-
-    monkeypatch.setattr(compaction, "lookup", lossy)
-    with pytest.raises(DataQualityError):
-        archive.compact()
-    assert archive.read().count() == 30
+def hourly(spark, rows):
+    return table(spark, "post_snapshots", rows).withColumns(partition_columns("fetched_at"))
+
+
+def test_compaction_keeps_every_value_and_rewrites_only_what_needs_it(archive):
+    before = values(archive.read())
+    assert compact_table(archive, ["pos"], before=day(1)) == {("a=b", "2026", "01", "12")}
+    assert compact_table(archive, ["pos"]) == {("a=b", "2026", "01", "13")}
+    assert values(archive.read()) == before and len(before) == 31
+    assert len(archive.read().inputFiles()) == 3
+    assert archive.read([("a=b", "2026", "01", "12", "05")]).count() == 2
+
+    files = data_files(archive.path)
+    assert compact_table(archive, ["pos"]) == set() and data_files(archive.path) == files
+
+
+def test_hours_of_a_compacted_day_can_be_replaced_emptied_and_added_to(spark, archive):
+    compact_table(archive, ["pos"])
+    monday = ("a=b", "2026", "01", "12")
+    archive.replace(hourly(spark, [snapshot(0, tag="a=b")]), covering=[(*monday, "01")])
+    archive.append(hourly(spark, [snapshot(2, tag="a=b"), snapshot(9, tag="a=b")]))
+    expected = [("00", 1), ("02", 4), ("03", 2), ("04", 2), ("05", 2), ("09", 1)]
+    assert values(archive.read([monday]).groupBy("hour").count()) == expected
+    assert compact_table(archive, ["pos"]) == {monday}
+    assert values(archive.read([monday]).groupBy("hour").count()) == expected
+
+
+def test_a_compaction_that_loses_rows_or_dies_leaves_the_old_files_in_use(archive, monkeypatch):
+    files = set(archive.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(DataQualityError):
+        patch.setattr(compaction, "into_files", lambda rows, *_: rows.where("hour > '00'"))
+        compact_table(archive, ["pos"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive, "switch", lambda *_: 1 / 0)
+        compact_table(archive, ["pos"])
+    assert set(archive.read().inputFiles()) == files and archive.read().count() == 31
+
+
+def test_a_maintained_lake_holds_what_one_built_at_once_does(spark, awkward_tables, tmp_path):
+    report = lake_maintenance(spark, awkward_tables, str(tmp_path)).cache()
+    lake = Lake(spark, Layers.under(str(tmp_path)))
+    for entity in ENTITIES:
+        silver = lake.silver(entity).read().select(*entity.silver)
+        assert_matches_sql(silver, definition(f"silver_{entity.source}"), awkward_tables)
+    gold = gold_overview(lake)
+    assert_matches_sql(gold, definition("incremental_refresh"), awkward_tables)
+    quarantine = lake.audit("quarantine").read().select("object_key", "source", "tag", "reason")
+    assert_matches_sql(quarantine, definition("silver_quarantine"), awkward_tables)
+
+    cleaned = lake.audit("quality_metrics").read().agg(F.sum("output_rows")).first()[0]
+    totals = report.selectExpr("sum(silver_rows)", "sum(gold_rows)", "max(data_files)")
+    assert values(totals) == [(cleaned, gold.count(), 1)]
+    assert not report.where("fetch_date < '2026-02-11' AND early_rows != silver_rows").isEmpty()
+    assert not any(compact_lake(lake).values())
 
 
 def test_every_tag_and_day_ends_as_one_file(spark, tiny_tables):
