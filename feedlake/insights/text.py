@@ -12,7 +12,7 @@ from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows, latest_posts
 from feedlake.schemas import POSTS
 from feedlake.sources.tables import read_snapshots
-from feedlake.sources.workspace import counted, publish
+from feedlake.sources.workspace import checkpoint, counted, publish
 
 # Everyday English words of goodwill and of abuse. Pass others for another language.
 FRIENDLY_WORDS = tuple(
@@ -80,13 +80,15 @@ def weekly_mood(
     friendly: Sequence[str] = FRIENDLY_WORDS,
     hostile: Sequence[str] = HOSTILE_WORDS,
     tolerated_share: float = 0.3,
+    tolerance: float = 1.5,
 ) -> DataFrame:
     """Per community and week of first listing: the mood of its posts, from -1 to 1.
 
     A post's `tone` is the balance of its friendly and hostile words, and its `reception` that of
     its votes. Its mood is their mean, or the reception alone if it has none of the words, as in
-    other languages. A week `is_hostile` if the share of posts in a bad mood exceeds
-    `tolerated_share` even at the lower end of its 99% Wilson interval: a post or two is chance.
+    other languages; `basis` says whether a week rests on 'votes' or on 'votes and words'. A week
+    `is_hostile` if its share of posts in a bad mood exceeds `tolerated_share`, or `tolerance` times
+    the `site_share`, even at the lower end of its 99% Wilson interval: a post or two is chance.
     """
 
     def balance(up: Column, down: Column) -> Column:
@@ -111,7 +113,7 @@ def weekly_mood(
         .withColumn("mood", F.expr("coalesce((tone + reception) / 2, reception)"))
     )
     least_share = wilson_lower_bound("negative_posts", "posts", z=2.58)
-    return (
+    weeks = checkpoint(
         moods.groupBy("community_name", "week_start")
         .agg(
             F.count("*").alias("posts"),
@@ -119,8 +121,13 @@ def weekly_mood(
             *[F.avg(name).alias(name) for name in ("tone", "reception", "mood")],
         )
         .withColumn("negative_share", F.col("negative_posts") / F.col("posts"))
-        .withColumn("is_hostile", least_share > tolerated_share)
+        .withColumn("basis", F.expr("if(tone IS NULL, 'votes', 'votes and words')"))
     )
+    site = weeks.groupBy("week_start").agg(F.expr("sum(negative_posts) / sum(posts) AS site_share"))
+    tolerated = F.least(F.lit(tolerated_share), tolerance * F.col("site_share"))
+    is_hostile = (least_share > tolerated) & (F.col("negative_posts") > 2)
+    compared = weeks.join(site, "week_start")
+    return compared.select(*weeks.columns, "site_share", is_hostile.alias("is_hostile"))
 
 
 def community_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

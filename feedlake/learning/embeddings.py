@@ -125,8 +125,9 @@ def embed_content(
 ) -> DataFrame:
     """Add the missing embeddings to the vector store and return them; a second run adds nothing.
 
-    The store starts out as the exported vectors, and usable ones are never replaced. With neither
-    an `encoder` nor a stored vector to learn from, items stay in the backlog and show a null.
+    The store holds only these additions. An item is embedded if neither it nor the vector tables,
+    as they are now, have a usable vector for it. With neither an `encoder` nor a vector to learn
+    from, items stay in the backlog and show a null.
     """
     store = KeyedTable(
         spark,
@@ -134,9 +135,10 @@ def embed_content(
         "item_kind string, item_key string, embedding array<float>",
         keys=_ITEM,
     )
-    exported = store.upsert(read_embeddings(spark, data_dir), "export")
+    exported = read_embeddings(spark, data_dir)
     texts = checkpoint(read_item_texts(spark, data_dir))
-    backlog = checkpoint(find_backlog(texts, store.read()))
+    not_added = texts.join(unit_vectors(store.read(), *_ITEM), _ITEM, "left_anti")
+    backlog = checkpoint(find_backlog(not_added, exported))
     if encoder:
         encoded = encode_in_batches(backlog, encoder)
     else:

@@ -105,7 +105,10 @@ def like_classifier(
     out_dir: str | None = None,
     trained_until: datetime = TRAINED_UNTIL,
 ) -> DataFrame:
-    """Train on all that was known before a time, store the model, and score the later ratings."""
+    """Train on all that was known before a time, store the model, and score the later ratings.
+
+    If no post was rated before that time there is no model, and every score is an even chance.
+    """
     post_log = read_table(spark, data_dir, "post_ratings")
     community_log = read_table(spark, data_dir, "community_ratings")
     posts = read_snapshots(spark, data_dir, POSTS)
@@ -123,6 +126,8 @@ def like_classifier(
         )
     )
 
+    if features.where(is_known).isEmpty():
+        return held_out.select("user_id", "post_id", "rating", F.lit(0.5).alias("score"))
     path = f"{output_folder(spark, out_dir)}/like_model"
     fit_like_model(features.where(is_known)).save(path)
     chance = F.round(vector_to_array("probability")[1], PREDICTION_DECIMALS)

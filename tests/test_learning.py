@@ -25,12 +25,23 @@ from feedlake.learning.embeddings import (
     read_item_texts,
 )
 from feedlake.learning.likes import TRAINED_UNTIL, like_classifier
+from feedlake.learning.moods import post_moods, weekly_climate
 from feedlake.learning.policy import feedback_policy, learn_policy
 from feedlake.operators.vectors import unit_vectors
 from feedlake.ratings.current import read_community_ratings
-from feedlake.sources.tables import SCHEMAS, table_path
+from feedlake.sources.tables import SCHEMAS, read_table, table_path
+from feedlake.sources.workspace import local_frame
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
-from tests.rows import at, clustered_vectors, table, values, vector_frame
+from tests.rows import (
+    at,
+    clustered_vectors,
+    day,
+    snapshot,
+    table,
+    values,
+    vector_frame,
+    write_tables,
+)
 
 
 def altered(tables: str, folder: Path, **changes) -> str:
@@ -203,3 +214,52 @@ def test_the_policy_foresees_later_answers(spark, tables, tmp_path):
 
     assert np.mean(np.square(np.subtract(expected, liked))) < 0.9 * np.var(liked)
     assert np.average(liked, weights=chosen) > np.mean(liked) + 0.1
+
+
+def test_without_earlier_post_ratings_a_like_has_even_odds(job):
+    scored = job("like_classifier", post_ratings=[("ash", 1, -1, TRAINED_UNTIL)])
+    assert values(scored) == [("ash", 1, -1, 0.5)]
+
+
+def test_a_vector_that_arrives_between_runs_is_not_invented(spark, tmp_path):
+    def embedded(name, posts, with_vectors):
+        given = write_tables(
+            tmp_path / name,
+            post_snapshots=[snapshot(post_id=post, title="red kite") for post in posts],
+            post_vectors=[(post, [1.0] * 32, at()) for post in with_vectors],
+        )
+        return values(embed_content(spark, given, str(tmp_path / "out")), "item_key")
+
+    assert embedded("first", posts=[1, 2], with_vectors=[1]) == [("2",)]
+    assert embedded("second", posts=[1, 2, 3, 4], with_vectors=[1, 3]) == [("4",)]
+
+
+def test_moods_and_abuse_are_recognised_in_held_out_posts(spark, tables):
+    truth = read_table(spark, tables, "post_labels").withColumnRenamed("mood", "true_mood")
+    judged = post_moods(spark, tables).where("held_out").join(truth, "post_id")
+    assert judged.agg(F.avg(F.expr("int(mood = true_mood)"))).first()[0] > 0.6
+    manners = judged.where("abusive IS NOT NULL")
+    ranked = manners.selectExpr("if(abusive, 1, -1) AS rating", "abuse_chance AS score")
+    assert ranking_quality(ranked) > 0.8
+
+
+def test_without_labels_all_posts_are_neutral_and_harmless(job):
+    judged = job("post_moods", post_texts=[(1, None, at(), None, None)])
+    assert values(judged, "mood", "mood_score", "abuse_chance") == [(0, 0, 0)]
+
+
+def test_a_community_is_hostile_only_far_above_the_site(spark):
+    posts = {"rough": (12, 8), "usual": (10, 90), "tiny": (1, 0), None: (2, 127)}
+    rows = [
+        (name, at(days=1), -chance, chance)
+        for name, (abusive, harmless) in posts.items()
+        for chance in [1.0] * abusive + [0.0] * harmless
+    ]
+    schema = "community_name string, published_at timestamp_ntz"
+    schema += ", mood_score double, abuse_chance double"
+    climate = weekly_climate(local_frame(spark, rows, schema))
+    assert values(climate, "community_name", "week_start", "site_abusive_share", "is_hostile") == [
+        ("rough", day(), 0.1, True),
+        ("tiny", day(), 0.1, False),
+        ("usual", day(), 0.1, False),
+    ]
