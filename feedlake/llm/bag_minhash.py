@@ -36,7 +36,7 @@ class Bags(NamedTuple):
         return np.flatnonzero(opens)
 
     def numbered(self) -> np.ndarray:
-        """The shingles with their repeats made distinct, so that set overlap is multiset overlap."""
+        """The shingles with repeats made distinct, so that set overlap is multiset overlap."""
         repeat = ranges(0, np.diff(self.firsts(), append=len(self.shingles)))
         return self.shingles + repeat.view(np.uint64) * GOLDEN
 
@@ -102,7 +102,7 @@ def _exponential(state: np.ndarray) -> np.ndarray:
 
 
 def _roots(bag: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> _Processes:
-    """The top of the hierarchy: the levels 1, 2, 3 to 4, 5 to 8 and so on, as far as a weight goes."""
+    """The top of the hierarchy: the levels 1, 2, 3 to 4, 5 to 8 and so on, up to a weight."""
     octaves = np.frexp(weights - 1)[1] + 1
     source, high = owners(octaves), 1 << ranges(0, octaves)
     state, low = mix(shingles[source] + mix(high.view(np.uint64))), high >> 1
@@ -124,7 +124,8 @@ def _split_to_levels(processes: _Processes, horizon: np.ndarray) -> _Processes:
         half = (wide.high - wide.low) >> 1
         shift = half * (mix(wide.state ^ _FOR_SIDE) & 1).view(np.int64)
         state = mix(wide.state ^ _FOR_SIBLING)
-        heir = wide._replace(low=wide.low + shift, high=wide.low + shift + half, state=mix(wide.state))
+        low = wide.low + shift
+        heir = wide._replace(low=low, high=low + half, state=mix(wide.state))
         sibling = wide._replace(
             low=wide.high - shift - half,
             high=wide.high - shift,

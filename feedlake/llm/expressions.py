@@ -15,6 +15,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def ids_and_bytes(documents: DataFrame) -> DataFrame:
+    """What Python tasks get of a corpus: `doc_id`, and the UTF-8 bytes of the whole `text`."""
+    text = whole_text().cast("binary")
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+
+
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated: id and a hash of the text."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
@@ -56,7 +62,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Spark would redo it per element inside an array function."""
+    """Evaluate `value` once for `body`. Inside an array function Spark redoes it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -34,7 +34,7 @@ from feedlake.llm.arrays import (
     to_binary,
     to_lists,
 )
-from feedlake.llm.expressions import whole_text
+from feedlake.llm.expressions import ids_and_bytes
 from feedlake.llm.maxent import MaxEnt, MaxEntShape
 from feedlake.operators.joins import lookup
 from feedlake.sources.workspace import materialize
@@ -88,7 +88,7 @@ class LanguageModel:
         empty text is the end mark alone.
         """
         partial_scores = materialize(
-            _texts(documents).mapInArrow(
+            ids_and_bytes(documents).mapInArrow(
                 partial(_score_texts, self.lexicon, self.network),
                 "row bigint, doc_id bigint, n_tokens bigint, log_counts double, "
                 "log_shares double, rare array<bigint>, n_rare bigint",
@@ -125,7 +125,7 @@ def train_language_model(
     """
     if shape.outputs <= _GROUPS:
         raise ValueError(f"a model needs more than {_GROUPS} outputs")
-    context, texts = documents.sparkSession.sparkContext, _texts(documents)
+    context, texts = documents.sparkSession.sparkContext, ids_and_bytes(documents)
     counts = materialize(
         texts.mapInArrow(_count_tokens, "word bigint, count bigint")
         .groupBy("word")
@@ -144,17 +144,13 @@ def train_language_model(
         updates = share.mapInArrow(partial(_learn_texts, shared_lexicon, start), _UPDATES)
         average = partial(_average_updates, shape)
         merged = updates.repartition("slice", "origin").mapInArrow(average, _UPDATES)
-        rows, uses, changes = _unpack(merged.repartition("slice").mapInArrow(average, _UPDATES).toArrow(), shape)
+        merged = merged.repartition("slice").mapInArrow(average, _UPDATES)
+        rows, uses, changes = _unpack(merged.toArrow(), shape)
         network.weights[rows] += changes
         network.uses[rows] += uses / tasks
         start.unpersist()
-    return LanguageModel(
-        tokens, distinct_tokens, counts.where(~is_common), shared_lexicon, context.broadcast(network)
-    )
-
-
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    rare, trained = counts.where(~is_common), context.broadcast(network)
+    return LanguageModel(tokens, distinct_tokens, rare, shared_lexicon, trained)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -229,9 +225,11 @@ def _pack(uses: np.ndarray, changes: np.ndarray, origin: int) -> pa.RecordBatch:
 
 
 def _unpack(updates: pa.Table | pa.RecordBatch, shape: MaxEntShape) -> tuple[np.ndarray, ...]:
-    rows, uses, changes = (text_bytes(updates[name])[0][:-8] for name in ("rows", "uses", "changes"))
-    changes = changes.view(np.float16).reshape(-1, shape.classes)
-    return rows.view(np.int32), uses.view(np.float32), changes
+    def joined(name: str, dtype: type) -> np.ndarray:
+        return text_bytes(updates[name])[0][:-8].view(dtype)
+
+    changes = joined("changes", np.float16).reshape(-1, shape.classes)
+    return joined("rows", np.int32), joined("uses", np.float32), changes
 
 
 def _score_texts(shared_lexicon: Broadcast, network: Broadcast, batches: Batches) -> Batches:

@@ -101,7 +101,7 @@ class LineIndex:
         return totals.where(F.col("documents") >= self.min_documents).select("line_hash")
 
     def locate(self, lines: DataFrame) -> DataFrame:
-        """Each `document` of some `hashed_lines` that holds boilerplate, with the line `numbers`."""
+        """Each `document` of some `hashed_lines` that has boilerplate, with its `numbers`."""
         dropped = lookup(lines, self.boilerplate(), ["line_hash"], "left_semi")
         return dropped.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
@@ -142,7 +142,7 @@ class LineIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog, so a run is an external table for a moment."""
+        """Spark knows buckets only by its catalog, so a run is briefly an external table."""
         table = f"line_run_{uuid4().hex}"
         try:
             yield table

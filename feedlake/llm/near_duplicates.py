@@ -29,7 +29,7 @@ from feedlake.llm.arrays import (
     to_lists,
 )
 from feedlake.llm.bag_minhash import shingle_bags, signatures
-from feedlake.llm.expressions import attach, whole_text
+from feedlake.llm.expressions import attach, ids_and_bytes, whole_text
 from feedlake.operators.components import connected_components
 from feedlake.operators.joins import lookup
 from feedlake.sources.workspace import broadcast_if_small, materialize
@@ -95,13 +95,15 @@ class Similarity:
         return pa.table({"a": a, "b": b})
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For every row its `doc_id` and `class_id`: the smallest id that a chain of links reaches.
 
     Null, empty and blank texts are copies of each other. A row without an id takes no part and has
     a null class. Rows with the same id may share their links. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = ids_and_bytes(documents)
     digest = ["digest_1", "digest_2"]
     sketches = materialize(
         texts.mapInArrow(
@@ -190,16 +192,15 @@ def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) ->
         )
     )
     # The blocks outside the main class come first, and meet all others.
-    block = "IF(is_main, side_blocks + pmod(hash(node), main_blocks), pmod(hash(node), side_blocks))"
+    block = "IF(is_main, side_blocks, 0) + pmod(hash(node), IF(is_main, main_blocks, side_blocks))"
     partner = "explode(sequence(0, side_blocks + IF(is_main, 0, main_blocks) - 1))"
     seats = (
         lookup(loaded, layouts, ["bucket"])
         .withColumn("is_main", F.col("component") == F.col("main"))
         .selectExpr("bucket", "node", "component", f"{block} AS own", f"{partner} AS partner")
         .where("own != partner")
-        .selectExpr(
-            "node", "component", "xxhash64(bucket, least(own, partner), greatest(own, partner)) AS tile"
-        )
+        .withColumn("tile", F.expr("xxhash64(bucket, least(own, partner), greatest(own, partner))"))
+        .select("node", "component", "tile")
     )
     tiles = seats.join(bags.drop("size"), "node").drop("node").groupBy("tile")
     return tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "a bigint, b bigint")

@@ -95,4 +95,5 @@ def describe_archive(spark: SparkSession, path: str) -> DataFrame:
 def _record_id(date: str, page_id: Column) -> Column:
     """A UUID that follows from date, page and payload, so that a retried task writes the same."""
     digits = F.md5(F.concat_ws(" ", F.lit(date), page_id.cast("string"), "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(...).(...)(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

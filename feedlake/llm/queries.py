@@ -118,7 +118,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model of the corpus, and mark those that it did not learn from."""
+    """Score every document with a model of the corpus, and mark those kept from its training."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_language_model(documents.where(~held_out))

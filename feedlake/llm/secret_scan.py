@@ -39,7 +39,7 @@ MIN_EVIDENCE_BITS = 16.0
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """Per transition between two characters: log2 of its odds in random against ordinary strings."""
+    """Per step between two characters: log2 of its odds in random against ordinary strings."""
 
     log_ratios: tuple[float, ...]
 
@@ -161,7 +161,9 @@ def scan_secrets(
     return documents.select("doc_id", spans.alias("spans"))
 
 
-def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, model: RandomnessModel, mask: str = "[SECRET]"
+) -> DataFrame:
     """Put `mask` in place of each stretch of findings. All rows and columns stay, nulls too."""
     text = F.col("text")
 

@@ -49,7 +49,8 @@ def suffix_ranks(
 
 def _keys(data: np.ndarray, starts: np.ndarray, depths: np.ndarray | int, limit: int) -> np.ndarray:
     """The eight bytes at a depth of each suffix, as numbers that sort like the bytes."""
-    return (eight_bytes(data)[starts + depths] & FIRST_BYTES[np.minimum(limit - depths, 8)]).byteswap()
+    within_limit = FIRST_BYTES[np.minimum(limit - depths, 8)]
+    return (eight_bytes(data)[starts + depths] & within_limit).byteswap()
 
 
 def _quicksort(

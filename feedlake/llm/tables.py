@@ -19,5 +19,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def is_held_out(folds: int, fold: int = 2) -> Column:
-    """Whether a row's `doc_id` falls in the fold that is kept from training. A null one never does."""
+    """Whether a row's `doc_id` is in the fold that is kept from training; a null one never is."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

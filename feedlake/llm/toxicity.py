@@ -54,7 +54,7 @@ class ToxicityModel:
     label_model: LabelModel
 
     def score(self, text: Column) -> Column:
-        """The chance that a text is toxic. A null or empty text gets the lowest score, never null."""
+        """The chance that a text is toxic. A null or empty text gets the lowest score."""
         terms, weights, bias = self.terms, self.weights, self.bias
 
         @F.arrow_udf("double")
@@ -106,7 +106,9 @@ def train_toxicity_model(
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias, voters, label_model)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep the rows, with all their columns, whose text scores below `threshold`."""
     return documents.where(model.score(F.col("text")) < threshold)
 
@@ -145,7 +147,8 @@ def _telling_terms(examples: DataFrame, min_positives: int) -> np.ndarray:
         .agg(F.sum("texts").alias("texts"), F.sum("positives").alias("positives"))
         .where(f"positives >= {min_positives} AND positives >= 0.8 * texts")
     )
-    best = sums.orderBy(F.expr("round(5 * positives - 4 * texts, 3)").desc(), "term").limit(_MAX_TERMS)
+    merit = F.expr("round(positives - 4 * (texts - positives), 3)")
+    best = sums.orderBy(merit.desc(), "term").limit(_MAX_TERMS)
     return np.sort(np.array([row.term for row in best.select("term").collect()], np.int64))
 
 
@@ -153,7 +156,8 @@ def _sum_by_term(batches: Batches) -> Batches:
     def combined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         grouped = pa.concat_tables(parts).group_by("term", use_threads=False)
         sums = grouped.aggregate([("texts", "sum"), ("positives", "sum")])
-        return sums.rename_columns({"texts_sum": "texts", "positives_sum": "positives"}).to_batches()
+        names = {"texts_sum": "texts", "positives_sum": "positives"}
+        return sums.rename_columns(names).to_batches()
 
     held = []
     for block in text_blocks(batches):
@@ -174,20 +178,23 @@ def _model_votes(documents: DataFrame, voters: Voters) -> LabelModel:
 
     def cast_votes(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            yield pa.record_batch({"votes": voters.vote(block["text"]) @ bits, "label": block["target"]})
+            patterns = voters.vote(block["text"]) @ bits
+            yield pa.record_batch({"votes": patterns, "label": block["target"]})
 
     cast = documents.mapInArrow(cast_votes, "votes bigint, label double")
     counted = cast.groupBy("votes", "label").count().toArrow()
     counted = counted.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = np.asarray(counted["votes"])[:, None] & bits > 0
     guesses = 1 - 0.5 ** votes[:, : len(voters.lexicons)].sum(axis=1)
-    return fit_label_model(votes, np.asarray(counted["count"]), np.asarray(counted["label"]), guesses)
+    counts, labels = np.asarray(counted["count"]), np.asarray(counted["label"])
+    return fit_label_model(votes, counts, labels, guesses)
 
 
 def _posterior_labels(voters: Voters, label_model: LabelModel, batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        known, inferred = np.asarray(block["target"]), label_model.posterior(voters.vote(block["text"]))
-        yield pa.record_batch({"text": block["text"], "target": np.where(np.isnan(known), inferred, known)})
+        texts, known = block["text"], np.asarray(block["target"])
+        targets = np.where(np.isnan(known), label_model.posterior(voters.vote(texts)), known)
+        yield pa.record_batch({"text": texts, "target": targets})
 
 
 class _Examples:
@@ -200,7 +207,8 @@ class _Examples:
                 cells = 4 * np.searchsorted(terms, found.term) + _strength(found.count)
                 by_text = cells[np.argsort(found.text, kind="stable")].astype(np.int16)
                 sizes = np.bincount(found.text, minlength=len(block))
-                yield pa.record_batch({"cells": to_lists(by_text, sizes), "target": block["target"]})
+                rows = to_lists(by_text, sizes)
+                yield pa.record_batch({"cells": rows, "target": block["target"]})
 
         distinct = (
             examples.mapInArrow(encode, "cells array<smallint>, target double")
@@ -208,10 +216,12 @@ class _Examples:
             .agg(F.count("*").alias("texts"), F.sum("target").alias("positives"))
             .toArrow()
         )
-        self.texts, self.positives = np.asarray(distinct["texts"]), np.asarray(distinct["positives"])
+        self.texts = np.asarray(distinct["texts"])
+        self.positives = np.asarray(distinct["positives"])
         cells, sizes = from_lists(distinct["cells"])
         order = np.argsort(cells, kind="stable")
-        self.row, self.column, self.value = owners(sizes)[order], cells[order] // 4, cells[order] % 4
+        self.row = owners(sizes)[order]
+        self.column, self.value = np.divmod(cells[order], 4)
         self.bounds = np.searchsorted(self.column, np.arange(len(terms) + 1))
 
     def cover_positives(self) -> list[int]:
@@ -249,7 +259,8 @@ class _Examples:
                 step = min(max(step, -weights[column], -1.0), 1.0)
                 weights[column] += step
                 evidence[rows] += step * values
-            slope, curvature = self._derivatives(slice(None), np.ones(len(evidence)), bias + evidence)
+            constant = np.ones(len(evidence))
+            slope, curvature = self._derivatives(slice(None), constant, bias + evidence)
             bias += min(max(slope / (curvature + 1e-6), -1.0), 1.0)
         return weights, float(bias)
 

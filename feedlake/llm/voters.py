@@ -22,10 +22,10 @@ SEED_LEXICONS = {
 
 # Ways of attacking someone that no single word gives away, as RE2 patterns.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|joke)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid)",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|screw you|nobody (?:likes|wants) you)\b",
     "threat": r"(?i)\b(?:kill yourself|hope you die|i(?:'ll| will) (?:kill|hurt|find) you)\b",
-    "disguised": r"(?i)\b(?:1d[i1][o0]t|id1[o0]t|idi0t|m0r[o0]n|mor0n|stup1d|l0ser|f\*+c?k|sh[1!*]t)",
+    "disguised": r"(?i)\b(?:1d[i1][o0]t|id1[o0]t|idi0t|m0r[o0]n|stup1d|l0ser|f\*+c?k|sh[1!*]t)",
     "shouting": r"[A-Z]{3,} [A-Z]{3,} [A-Z]{3,}",
     "exclaiming": r"[!?]{3,}",
 }

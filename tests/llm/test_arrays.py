@@ -14,7 +14,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     expected = [text.encode().lower().split() for text in texts]
     assert words.counts.tolist() == [len(text) for text in expected]
     flat = [word for text in expected for word in text]
-    assert len(set(zip(flat, words.hashes, strict=True))) == len(set(flat)) == len(set(words.hashes))
+    pairs = set(zip(flat, words.hashes, strict=True))
+    assert len(pairs) == len(set(flat)) == len(set(words.hashes))
 
 
 def test_blocks_hold_every_text_whole_and_in_order():

@@ -62,7 +62,8 @@ def test_documents_or_spans_are_removed(spark):
 
 def test_either_table_may_be_empty(spark):
     assert kept_texts(decontaminate(documents(spark, []), benchmark(spark))) == []
-    assert kept_texts(decontaminate(documents(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, ITEM)]
+    unchecked = decontaminate(documents(spark, [(1, ITEM)]), benchmark(spark, []))
+    assert kept_texts(unchecked) == [(1, ITEM)]
 
 
 def test_the_report_matches_its_definition(spark, tiny_tables):

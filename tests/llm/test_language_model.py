@@ -61,7 +61,8 @@ def test_skip_features_see_past_a_random_word(spark):
         return " ".join(f"open{n} {prose(draw.random(), 1)} close{(n + shift) % 20}" for n in pairs)
 
     model = train_language_model(documents(spark, [(n, text(0)) for n in range(600)]))
-    matched, crossed = ordered(model.score(documents(spark, [(1, text(0)), (2, text(1))])).collect())
+    unseen = documents(spark, [(1, text(0)), (2, text(1))])
+    matched, crossed = ordered(model.score(unseen).collect())
     assert matched[4] - matched[3] > 50
     assert matched[4] - matched[3] > crossed[4] - crossed[3] + 50
 

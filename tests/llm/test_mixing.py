@@ -14,7 +14,8 @@ def corpus(spark, counts):
     """So many documents of two words per source."""
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, f"{source or 'none'}\x0bword ") for n, source in enumerate(sources)]
-    return documents(spark, rows).withColumn("source", F.expr("nullif(split(text, chr(11))[0], 'none')"))
+    first_word = F.expr("nullif(split(text, chr(11))[0], 'none')")
+    return documents(spark, rows).withColumn("source", first_word)
 
 
 def targets(plan):

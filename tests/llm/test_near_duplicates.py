@@ -73,7 +73,8 @@ def test_classes_match_all_pairs(spark, block_shingles):
     long = [prose(4, 30_000), edited(prose(4, 30_000), 50, 1).upper()]
     texts = [*crowd, *chain, *weighted, *at_threshold, *long, *ODD_TEXTS, *ODD_TEXTS]
     rows = list(zip(draw.sample(range(-99, 999), len(texts)), texts, strict=True))
-    classes = near_duplicate_classes(documents(spark, rows), Similarity(block_shingles=block_shingles))
+    similarity = Similarity(block_shingles=block_shingles)
+    classes = near_duplicate_classes(documents(spark, rows), similarity)
     assert ordered(classes.collect()) == brute_force(rows)
 
 

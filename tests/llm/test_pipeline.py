@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean = {n: prose(n, 80) for n in range(100)}
     toxic = {n: f"{prose(n, 40)} stupid idiot, worthless scum" for n in range(100, 112)}
     texts = {n: f"Home | About\n{text}" if n < 30 else text for n, text in clean.items()}
-    texts |= toxic | {200: f"{clean[5]} indeed", 201: f"{prose(201, 50)} {prose(999, 12)}", 202: None}
+    copied, leaked = f"{clean[5]} indeed", f"{prose(201, 50)} {prose(999, 12)}"
+    texts |= toxic | {200: copied, 201: leaked, 202: None}
     write_tables(
         spark,
         tmp_path,

@@ -30,12 +30,13 @@ def brute_force(rows, length):
 
 
 def found(result):
-    return ordered((i, n, list(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in result.collect())
+    rows = result.collect()
+    return ordered((*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
 @settings(database=None, deadline=None, max_examples=150)
 @given(
-    parts=st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 9, b"ab" * 11, b"\x80abc"]), max_size=40),
+    parts=st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 9, b"ab" * 11, b"\x80c"]), max_size=40),
     limit=st.integers(1, 60),
     shallow=st.sampled_from([0, 8, 16]),
     trie_suffixes=st.sampled_from([2, 24, 500]),

@@ -38,18 +38,18 @@ def test_accuracies_and_correlations_are_found_without_labels():
 def test_the_classifier_learns_words_that_no_voter_knows(spark):
     draw = random.Random(1)
     insults = ["idiot", "stupid", "loser", "pathetic", "scum", "vile", "zorxwick"]
-    texts = [prose(n, 60) + (" " + " ".join(draw.sample(insults, 4))) * (n % 8 == 0) for n in range(800)]
+    endings = [" " + " ".join(draw.sample(insults, 4)) for _ in range(800)]
+    texts = [prose(n, 60) + ending * (n % 8 == 0) for n, ending in enumerate(endings)]
     model = train_toxicity_model(documents(spark, enumerate(texts)))
-    known, learned, long_clean, long_toxic = scores(
-        spark,
-        model,
-        ["You STUPID, vile loser!", "zorxwick " * 4, prose(-1, 30_000), prose(-1, 30_000) + " idiot scum" * 2],
-    )
+    long = prose(-1, 30_000)
+    unseen = ["You STUPID, vile loser!", "zorxwick " * 4, long, long + " idiot scum" * 2]
+    known, learned, long_clean, long_toxic = scores(spark, model, unseen)
     assert min(known, learned, long_toxic) > 0.5 and long_clean < 0.1
 
 
 def test_labels_teach_stems_of_another_language(spark):
-    texts = [prose(n, 60) + f" wözch{prose(n, 1)} Wözch{prose(-n, 1)}" * (n % 10 == 0) for n in range(400)]
+    endings = [f" wözch{prose(n, 1)} Wözch{prose(-n, 1)}" for n in range(400)]
+    texts = [prose(n, 60) + ending * (n % 10 == 0) for n, ending in enumerate(endings)]
     judged = [(n, int(n % 10 == 0)) for n in range(150)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     labels = local_frame(spark, judged, "doc_id bigint, toxic int")
     odd = [*enumerate(ODD_TEXTS, 500), (None, "calm"), (None, "calm")]
@@ -71,6 +71,7 @@ def test_held_out_documents_are_classified_well(spark, tables):
     rows = toxicity_scores(spark, tables).collect()
     assert len(rows) == len(table_rows(tables, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    held_out = [row for row in rows if row.held_out and row.doc_id in truth]
+    judged = [(row.predicted, truth[row.doc_id]) for row in held_out]
     caught, wrong = judged.count((1, 1)), judged.count((1, 0)) + judged.count((0, 1))
     assert 2 * caught / (2 * caught + wrong) >= 0.85
