@@ -5,9 +5,9 @@ id. No task sees the whole text. Equal windows are brought together by their *an
 hash of any shorter string inside them:
 
 1. The corpus is stored as blocks of whole documents, and their anchors are counted. A window whose
-   anchor occurs once cannot repeat, and never leaves its block.
+   anchor is in no other document cannot be in one either, and never leaves its block.
 2. The other windows travel to their anchor's bucket, overlapping ones together as one *piece*. A
-   block sends a piece that it holds in many documents only for the first. The windows of a very
+   block sends a piece once, for the first of its documents that hold it. The windows of a very
    common anchor are dealt out one by one, by their own hash.
 3. Each bucket sorts its suffixes (see `suffix_sort`). Equal windows then share a rank, and those
    outside the rank's first document are reported to their blocks, which cut them out.
@@ -36,13 +36,12 @@ from feedlake.llm.arrays import (
     owners,
     ranges,
     runs,
-    tally,
     text_blocks,
     text_bytes,
     to_binary,
     to_lists,
 )
-from feedlake.llm.expressions import whole_text
+from feedlake.llm.expressions import ids_and_bytes
 from feedlake.llm.suffix_sort import suffix_ranks
 from feedlake.sources.workspace import materialize
 
@@ -53,8 +52,12 @@ _SLICE_BYTES = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 
 _BLOCKS = "block bigint, n_bytes bigint, packed binary"
-_ANCHORS = "bucket int, block bigint, keys array<int>, counts array<int>"
-_PIECES = "bucket int, block bigint, doc_id bigint, start int, piece binary, spans array<int>"
+_ANCHORS = "bucket int, block bigint, keys array<int>, counts array<int>, shared array<boolean>"
+_TOTALS = "bucket int, block bigint, keys array<int>, counts array<int>"
+_PIECES = (
+    "bucket int, block bigint, texts binary, windows array<int>, doc_ids array<bigint>, "
+    "copies array<int>, starts array<int>, spans array<int>"
+)
 _SPANS = "block bigint, spans array<int>"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -79,7 +82,7 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("a repeat is at least one byte long")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = ids_and_bytes(documents)
     stored = materialize(texts.mapInArrow(partial(_pack_blocks, block_bytes), _BLOCKS))
     n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,7 +90,7 @@ def remove_repeats(
 
     blocks = stored.select("block", "packed")
     anchors = blocks.mapInArrow(job.count_anchors, _ANCHORS)
-    repeated = anchors.groupBy("bucket").applyInArrow(_repeated_anchors, _ANCHORS)
+    repeated = anchors.groupBy("bucket").applyInArrow(_repeated_anchors, _TOTALS)
     by_block = blocks.groupBy("block")
     pieces = by_block.cogroup(repeated.groupBy("block")).applyInArrow(
         lambda block, anchors: job.cut_pieces(block, anchors), _PIECES
@@ -108,6 +111,9 @@ class _Block:
     def document_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, side="right") - 1
 
+    def id_at(self, places: np.ndarray) -> np.ndarray:
+        return np.asarray(self.ids.fill_null(_LAST_ID))[self.document_at(places)]
+
 
 def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
@@ -122,7 +128,7 @@ def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that tasks run. An anchor is its bucket in the high 32 bits and a key in the low."""
+    """The steps that tasks run. An anchor has its bucket in the high 32 bits and a key below."""
 
     length: int
     buckets: int
@@ -132,7 +138,11 @@ class _Search:
         for batch in batches:
             for row in range(len(batch)):
                 block = _Block(batch.slice(row, 1))
-                anchors, counts = tally(self._pieces(block)[2])
+                starts, _, anchors = self._pieces(block)
+                order = np.argsort(anchors)
+                opens, counts = runs(anchors[order])
+                homes, anchors = block.document_at(starts)[order], anchors[order][opens]
+                is_shared = np.minimum.reduceat(homes, opens) < np.maximum.reduceat(homes, opens)
                 firsts, sizes = runs(anchors >> 32)
                 yield pa.record_batch(
                     {
@@ -140,69 +150,78 @@ class _Search:
                         "block": np.full(len(firsts), block.number),
                         "keys": to_lists(anchors.astype(np.int32), sizes),
                         "counts": to_lists(counts.astype(np.int32), sizes),
+                        "shared": to_lists(is_shared, sizes),
                     }
                 )
 
     def cut_pieces(self, stored: pa.Table, repeated: pa.Table) -> pa.Table:
-        """A block's pieces that may repeat, and one row with the spans that it settles itself."""
+        """A row per bucket with the block's pieces that may repeat: each text once, and its starts.
+
+        The spans that the block can settle by itself ride along in the first row.
+        """
         block = _Block(stored)
-        starts, windows, anchors = self._pieces(block)
-        totals = _totals(anchors, repeated)
-        chosen = np.flatnonzero(totals)
-        starts, windows, anchors, totals = (x[chosen] for x in (starts, windows, anchors, totals))
-        ids = np.asarray(block.ids.fill_null(_LAST_ID))[block.document_at(starts)]
-        texts = self._texts(block, starts, windows).dictionary_encode()
-        is_later = ids > _smallest_by(np.asarray(texts.indices), ids)[np.asarray(texts.indices)]
-        settled = _merged(starts[is_later], (starts + windows)[is_later] + self.length - 1)
-
-        is_hot = totals > self.hot_anchor
-        whole, split = np.flatnonzero(~is_later & ~is_hot), np.flatnonzero(~is_later & is_hot)
-        singles = ranges(starts[split], windows[split])
-        hashes = _hashes_at(eight_bytes(block.data), singles, self.length)
-        anchors = np.concatenate([anchors[whole], self._anchors(hashes)])
-        ids = np.concatenate([ids[whole], np.repeat(ids[split], windows[split])])
-        starts = np.concatenate([starts[whole], singles])
-        windows = np.concatenate([windows[whole], np.ones_like(singles)])
-        pieces = {
-            "bucket": (anchors >> 32).astype(np.int32),
-            "block": np.full(len(starts), block.number),
-            "doc_id": ids,
-            "start": starts.astype(np.int32),
-            "piece": self._texts(block, starts, windows),
-        }
-        own = {
-            "bucket": (self._anchors(np.uint64([block.number])) >> 32).astype(np.int32),
-            "block": [block.number],
-            "spans": to_lists(settled.astype(np.int32), [len(settled)]),
-        }
-        return pa.concat_tables([pa.table(pieces), pa.table(own)], promote_options="default")
+        pieces = np.stack(self._pieces(block))
+        pieces = np.vstack([pieces, _totals(pieces[2], repeated)])
+        pieces, _, later = self._drop_later(block, pieces[:, pieces[3] > 0])
+        is_hot = pieces[3] > self.hot_anchor
+        singles = ranges(*pieces[:2, is_hot])
+        routes = self._anchors(_hashes_at(eight_bytes(block.data), singles, self.length))
+        pieces = np.hstack([pieces[:3, ~is_hot], [singles, np.ones_like(singles), routes]])
+        pieces, text_of, later_singles = self._drop_later(block, pieces)
+        settled = _merged(*np.hstack([later, later_singles]))
+
+        order = np.lexsort([text_of, pieces[2] >> 32])
+        firsts, copies = runs((pieces[2, order] >> 32 << 32) + text_of[order])
+        starts, windows, anchors = pieces[:, order[firsts]]
+        (rows, sizes), all_starts = runs(anchors >> 32), pieces[0, order].astype(np.int32)
+        texts, lengths = self._texts(block, starts, windows)
+        return pa.table(
+            {
+                "bucket": (anchors[rows] >> 32).astype(np.int32),
+                "block": np.full(len(rows), block.number),
+                "texts": to_binary(texts, np.add.reduceat(lengths, rows)),
+                "windows": to_lists(windows.astype(np.int32), sizes),
+                "doc_ids": to_lists(block.id_at(starts), sizes),
+                "copies": to_lists(copies.astype(np.int32), sizes),
+                "starts": to_lists(all_starts, np.add.reduceat(copies, rows)),
+                "spans": to_lists(settled.astype(np.int32), len(settled) * (rows == 0)),
+            }
+        )
 
     def find_spans(self, bucket: pa.Table) -> pa.Table:
         """Per block: starts and ends, in turn, of the windows that an earlier document has too."""
-        settled = bucket.filter(bucket["spans"].is_valid()).select(["block", "spans"])
-        pieces = bucket.filter(bucket["piece"].is_valid())
-        if not len(pieces):
-            return settled
-        pieces = pieces.sort_by([("block", "ascending"), ("start", "ascending")])
-        texts = pieces["piece"].combine_chunks().dictionary_encode()
-        text_of, ids = np.asarray(texts.indices), np.asarray(pieces["doc_id"])
+        lengths = from_lists(bucket["windows"])[0] + self.length - 1
+        texts = to_binary(text_bytes(bucket["texts"])[0], lengths).dictionary_encode()
+        text_of, ids = np.asarray(texts.indices), from_lists(bucket["doc_ids"])[0]
         data, offsets = text_bytes(texts.dictionary)
         windows = np.diff(offsets) - self.length + 1
 
         ranks = suffix_ranks(data, ranges(offsets[:-1], windows), self.length)
         first_ids = _smallest_by(ranks, np.repeat(_smallest_by(text_of, ids), windows))[ranks]
 
-        piece, step = owners(windows[text_of]), ranges(0, windows[text_of])
-        is_later = first_ids[offsets_of(windows)[text_of][piece] + step] < ids[piece]
-        blocks, block_of = np.unique(np.asarray(pieces["block"]), return_inverse=True)
-        starts = ((block_of << 32) + np.asarray(pieces["start"]))[piece[is_later]] + step[is_later]
-        spans = _merged(starts, starts + self.length)
-        firsts, sizes = runs(spans >> 32)
-        found = {
-            "block": blocks[spans[firsts] >> 32],
-            "spans": to_lists(spans.astype(np.int32), sizes),
-        }
-        return pa.concat_tables([settled, pa.table(found, settled.schema)])
+        piece = owners(from_lists(bucket["copies"])[0])
+        counts, (starts, per_row) = windows[text_of[piece]], from_lists(bucket["starts"])
+        suffixes = ranges(offsets_of(windows)[text_of[piece]], counts)
+        places = ranges((owners(per_row) << 32) + starts, counts)
+        places = places[first_ids[suffixes] < np.repeat(ids[piece], counts)]
+        spans = _merged(places, places + self.length)
+        found = to_lists(spans.astype(np.int32), np.bincount(spans >> 32, minlength=len(bucket)))
+        settled = bucket.select(["block", "spans"])
+        sorted_out = pa.table([bucket["block"], found], schema=settled.schema)
+        both = pa.concat_tables([settled, sorted_out])
+        return both.filter(pc.greater(pc.list_value_length(both["spans"]), 0))
+
+    def _drop_later(self, block: _Block, pieces: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Part pieces, given as columns, by whether an earlier document here has their text.
+
+        Returns the others, a number for the text of each, and the starts and ends of those dropped.
+        """
+        starts, windows, ids = *pieces[:2], block.id_at(pieces[0])
+        texts = to_binary(*self._texts(block, starts, windows)).dictionary_encode()
+        text_of = np.asarray(texts.indices)
+        is_later = ids > _smallest_by(text_of, ids)[text_of]
+        spans = np.stack([starts, starts + windows + self.length - 1])
+        return pieces[:, ~is_later], text_of[~is_later], spans[:, is_later]
 
     def _pieces(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of windows with one anchor: first start, number of windows, and anchor."""
@@ -232,20 +251,23 @@ class _Search:
     def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         return (mix(hashes) % np.uint64(self.buckets << 32)).view(np.int64)
 
-    def _texts(self, block: _Block, starts: np.ndarray, windows: np.ndarray) -> pa.Array:
+    def _texts(
+        self, block: _Block, starts: np.ndarray, windows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some pieces end to end, and their lengths."""
         lengths = windows + self.length - 1
         longest = lengths.max(initial=1)
         padded = np.concatenate([block.data, np.zeros(longest, np.uint8)])
         rows = np.lib.stride_tricks.sliding_window_view(padded, longest)[starts]
-        return to_binary(rows[np.arange(longest) < lengths[:, None]], lengths)
+        return rows[np.arange(longest) < lengths[:, None]], lengths
 
 
 def _repeated_anchors(bucket: pa.Table) -> pa.Table:
-    """Keep the anchors that occur more than once in the corpus, with their total counts."""
+    """Keep the anchors that more than one document has, with their total counts."""
     keys, sizes = from_lists(bucket["keys"])
     anchor = np.asarray(pa.array(keys).dictionary_encode().indices)
     totals = np.bincount(anchor, from_lists(bucket["counts"])[0])[anchor]
-    kept = totals > 1
+    kept = (np.bincount(anchor)[anchor] > 1) | from_lists(bucket["shared"])[0]
     sizes = np.bincount(owners(sizes)[kept], minlength=len(sizes))
     counts = np.minimum(totals[kept], np.iinfo(np.int32).max).astype(np.int32)
     columns = {"keys": to_lists(keys[kept], sizes), "counts": to_lists(counts, sizes)}
@@ -266,7 +288,6 @@ def _totals(anchors: np.ndarray, repeated: pa.Table) -> np.ndarray:
 def _cut_out(stored: pa.Table, reported: pa.Table) -> pa.Table:
     block = _Block(stored)
     found = from_lists(reported["spans"])[0].reshape(-1, 2).astype(np.int64)
-    found = found[np.argsort(found[:, 0])]
     # Shifting each document by its number keeps touching spans of two documents apart.
     shifted = _merged(*(found.T + block.document_at(found[:, 0])), overlap=0).reshape(-1, 2)
     origins = block.offsets + np.arange(len(block.offsets))
@@ -313,8 +334,8 @@ def _smallest_by(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray, overlap: int = 1) -> np.ndarray:
-    """Join spans, sorted by start, that share `overlap` bytes; return starts and ends in turn."""
-    reach = np.maximum.accumulate(ends)
+    """Join the spans that share `overlap` bytes; return starts and ends in turn."""
+    starts, reach = np.sort(starts), np.sort(ends)
     opens = np.ones(len(starts) + 1, bool)
     opens[1:-1] = starts[1:] + overlap > reach[:-1]
     return np.stack([starts[opens[:-1]], reach[opens[1:]]], axis=1).ravel()
