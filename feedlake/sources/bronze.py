@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.keys import key_parts
 from feedlake.sources.files import Location, task_file_system
-from feedlake.sources.workspace import local_frame
+from feedlake.sources.workspace import counted, local_frame
 
 # Bookkeeping beside the sources: the keys of all writes, and files that are still being written.
 _JOURNAL = "_journal"
@@ -31,6 +31,7 @@ _BATCH_BYTES = 16 << 20
 _BATCH_KEYS = 10_000
 _TRIGGER_BYTES = 256 << 20
 _READS_AT_ONCE = 16
+_TASK_FILES = 20_000
 _ENTRY = pa.schema({"object_key": pa.string(), "is_folder": pa.bool_()})
 _DOCUMENT = pa.schema({"object_key": pa.string(), "content": pa.string()})
 
@@ -78,7 +79,8 @@ class BronzeStore:
 
         Files whose key has another `ending` are not opened; their content is null too.
         """
-        wanted = self._scatter(keys.select("object_key")).distinct()
+        stored, count = counted(keys.select("object_key"))
+        wanted = self._scatter(stored, at_least=count // _TASK_FILES).distinct()
         files = wanted.mapInArrow(
             partial(_read_files, self.root, ending), "object_key string, content string"
         )
@@ -112,9 +114,10 @@ class BronzeStore:
         relative = F.substr("path", F.lit(len(self.root) + 2))
         return announced.union(found.select(relative.alias("object_key")))
 
-    def _scatter(self, keys: DataFrame) -> DataFrame:
+    def _scatter(self, keys: DataFrame, at_least: int = 0) -> DataFrame:
         # Keys are tiny and the work behind them is not, so adaptive coalescing must stay out.
         tasks = max(
+            at_least,
             self.spark.sparkContext.defaultParallelism,
             int(self.spark.conf.get("spark.sql.shuffle.partitions", None) or 0),
         )

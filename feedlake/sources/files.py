@@ -26,6 +26,10 @@ class Location:
         """Whether there is a file or folder at this relative path."""
         return self._fs.exists(self._path.suffix(f"/{child}"))
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)
