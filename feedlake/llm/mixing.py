@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.expressions import WORD, attach, unused_name, whole_text
+from feedlake.operators.joins import lookup
 from feedlake.operators.running import Running, with_running
-from feedlake.sources.workspace import broadcast_if_small, checkpoint
+from feedlake.sources.workspace import broadcast_if_small, checkpoint, materialize
 
 MAX_REPEATS = 3.0
 
@@ -47,34 +48,43 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigher:
 
 
 def plan_mix(
-    documents: DataFrame, weigh: Weigher, budget: float = 1.0, max_repeats: float = MAX_REPEATS
+    documents: DataFrame,
+    weigh: Weigher,
+    budget: float = 1.0,
+    max_repeats: float = MAX_REPEATS,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """One row per `source` with its `source_size`, `weight`, `target` in words, and `rate`.
+    """One row per `source`: its `source_size`, `weight`, `target` in words, `rate` and `seed`.
 
     The sources share `budget` times all words by weight. No target exceeds `max_repeats` times its
     source; the excess goes to the others, again by weight, as far as they can take it. A null
     source is a source of its own, a null text has no words, and a source without words or weight
     has rate 0. Repeated rows count as often as they occur.
+
+    In a small source a few long documents can throw one draw far off. Each source therefore takes
+    the one of `seeds` whose draw comes nearest to its target.
     """
-    sizes = documents.groupBy("source").agg(F.sum(_size()).alias("source_size"))
-    sources = checkpoint(weigh(checkpoint(sizes))).withColumn(
-        "most", F.col("source_size") * float(max_repeats)
-    )
+    sized = materialize(documents.select("source", _size().alias("size"), _lot().alias("lot")))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    most = F.col("source_size") * float(max_repeats)
+    sources = checkpoint(weigh(checkpoint(sizes))).withColumn("most", most)
     target = F.least("most", F.col("weight") * _words_per_weight(sources, budget))
     rate = F.least(F.try_divide(target, F.col("source_size")), F.lit(float(max_repeats)))
-    return sources.select(
-        "source",
-        "source_size",
-        "weight",
-        target.alias("target"),
-        F.when(target > 0, rate).otherwise(0.0).alias("rate"),
-    )
+    rated = {"target": target, "rate": F.when(target > 0, rate).otherwise(0.0)}
+    plan = broadcast_if_small(sources.withColumns(rated).drop("most"))
+
+    def miss(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("lot"), F.col("rate"), F.lit(seed)))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
 
+    nearest = F.array_min(F.array(*map(miss, seeds)))["seed"]
+    return lookup(sized, plan, ["source"]).groupBy(*plan.columns).agg(nearest.alias("seed"))
 
-def count_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+
+def count_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """For every row: `doc_id`, `size`, its source's `source_size` and `target`, and `copies`.
 
-    The draw rests on `seed`, id and text alone, so reruns agree, and so do repeated rows.
+    The draw rests on the plan, id and text alone, so reruns agree, and so do repeated rows.
     """
     planned, source = _with_plan(documents, plan)
     return planned.select(
@@ -82,17 +92,17 @@ def count_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFr
         _size().alias("size"),
         f"{source}.source_size",
         f"{source}.target",
-        _copies(F.col(source)["rate"], seed).alias("copies"),
+        _copies(_lot(), F.col(f"{source}.rate"), F.col(f"{source}.seed")).alias("copies"),
     )
 
 
-def mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Emit every row as often as `count_copies` says; sources that the plan lacks are left out.
 
     All columns stay. A last one, `copy`, counts from 0; if that name is taken it is `_copy`.
     """
     planned, source = _with_plan(documents, plan)
-    copies = _copies(F.col(source)["rate"], seed)
+    copies = _copies(_lot(), F.col(f"{source}.rate"), F.col(f"{source}.seed"))
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     return planned.withColumn(unused_name(planned, "copy"), F.explode(numbers)).drop(source)
 
@@ -101,6 +111,10 @@ def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
 
+def _lot() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _words_per_weight(sources: DataFrame, budget: float) -> float:
     """What a unit of weight gets once the sources that are full have passed on their excess.
 
@@ -121,11 +135,12 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 
 
 def _with_plan(documents: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
-    per_source = plan.select("source", F.struct("source_size", "target", "rate").alias("plan"))
-    return attach(documents, F.col("source"), broadcast_if_small(per_source))
+    figures = F.struct("source_size", "target", "rate", "seed").alias("plan")
+    return attach(documents, F.col("source"), broadcast_if_small(plan.select("source", figures)))
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
+def _copies(lot: Column, rate: Column, seed: Column) -> Column:
+    """The whole part of the rate, and one more with the probability of its fraction."""
+    uniform = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), lot), 11) / float(1 << 53)
     copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("int")
     return F.coalesce(copies, F.lit(0)).cast("int")

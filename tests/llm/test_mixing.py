@@ -42,7 +42,7 @@ def test_a_budget_beyond_all_room_stops_at_the_caps(spark):
 
 def test_copies_are_the_floor_of_the_rate_or_one_more(spark):
     frame = corpus(spark, {"a": 2_000, "b": 6_000})
-    plan = plan_mix(frame, named_weights({"a": 0.6, "b": 0.4}))
+    plan = plan_mix(frame, named_weights({"a": 0.6, "b": 0.4}), seeds=[0])
     mixed = mix(frame, plan)
     assert mixed.columns == [*frame.columns, "_copy"]
     copies = Counter(row.doc_id for row in mixed.select("doc_id").collect())
@@ -51,10 +51,11 @@ def test_copies_are_the_floor_of_the_rate_or_one_more(spark):
     assert sum(copies[n] for n in range(2_000)) == pytest.approx(4_800, rel=0.02)
     assert copies.total() == pytest.approx(8_000, rel=0.02)
 
-    def counted(rows, seed):
-        return Counter(dict(count_copies(rows, plan, seed).select("doc_id", "copies").collect()))
+    def counted(rows, plan):
+        return Counter(dict(count_copies(rows, plan).select("doc_id", "copies").collect()))
 
-    assert counted(frame.repartition(7), seed=0) == copies != counted(frame, seed=1)
+    assert counted(frame.repartition(7), plan) == copies
+    assert counted(frame, plan.withColumn("seed", F.lit(1))) != copies
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, "")]])
@@ -74,5 +75,5 @@ def test_every_source_of_the_report_comes_near_its_target(spark, tables):
     for (size, target), rows in sources.items():
         assert size == sum(row.size for row in rows)
         largest_deviation = sum(row.size**2 for row in rows) ** 0.5 / 2
-        assert abs(sum(row.taken for row in rows) - target) < 3 * largest_deviation
+        assert abs(sum(row.taken for row in rows) - target) < largest_deviation / 2
     assert runs_no_python(result)
