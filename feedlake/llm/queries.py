@@ -16,7 +16,7 @@ from feedlake.llm.secret_scan import (
     scan_secrets,
     train_randomness_model,
 )
-from feedlake.llm.tables import is_held_out, read_corpus_table
+from feedlake.llm.tables import is_held_out, read_corpus_table, read_documents
 from feedlake.llm.toxicity import THRESHOLD, train_toxicity_model
 from feedlake.sources.workspace import output_folder
 
@@ -32,7 +32,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     model = train_toxicity_model(documents, training_labels(spark, data_dir))
     return documents.select(
         "doc_id",
@@ -50,7 +50,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what remains of every document without the passages that an earlier one holds."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -61,12 +61,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id among its near duplicates as its class."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of every document come from benchmark items, and from which."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(documents, benchmark).selectExpr(
         "doc_id",
@@ -80,7 +80,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the secrets of known shapes in every document, and list them with the random tokens."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     found = scan_secrets(documents, train_randomness_model(labelled_samples(documents)))
 
     def of_kinds(*kinds: str) -> Column:
@@ -100,7 +100,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what remains of every document without the lines that ten or more documents share."""
-    return find_common_lines(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return find_common_lines(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_lines",
         "CAST(size(dropped) AS bigint) AS n_dropped",
@@ -110,7 +110,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix takes from every document when sources weigh 5, 2 and 1 in turn."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     plan = plan_mix(documents, cyclic_weights(SOURCE_WEIGHTS))
     return count_copies(documents, plan).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
@@ -119,7 +119,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of the corpus, and mark those kept from its training."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_language_model(documents.where(~held_out))
     return model.score(documents).select(

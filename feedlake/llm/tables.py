@@ -1,8 +1,11 @@
 """The corpus tables: one Parquet file or folder each."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.sources.files import Location
 from feedlake.sources.tables import table_path
 
 SCHEMAS = {
@@ -12,12 +15,23 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_SMALL_FILE_BYTES = 64 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table by name."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the documents. One small file, which a single task would get, is dealt to all cores."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    files = documents.inputFiles()
+    if len(files) != 1 or Location(spark, unquote(files[0])).size() > _SMALL_FILE_BYTES:
+        return documents
+    return documents.repartition(spark.sparkContext.defaultParallelism)
+
+
 def is_held_out(folds: int, fold: int = 2) -> Column:
     """Whether a row's `doc_id` is in the fold that is kept from training; a null one never is."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
