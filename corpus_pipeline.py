@@ -12,10 +12,10 @@ from feedlake.llm.lines import drop_common_lines
 from feedlake.llm.mixing import cyclic_weights, mix, plan_mix
 from feedlake.llm.near_duplicates import drop_near_duplicates
 from feedlake.llm.queries import SOURCE_WEIGHTS, training_labels
-from feedlake.llm.tables import read_corpus_table
+from feedlake.llm.tables import read_corpus_table, read_documents
 from feedlake.llm.toxicity import drop_toxic, train_toxicity_model
 from feedlake.session import step
-from feedlake.sources.workspace import output_folder, save_table
+from feedlake.sources.workspace import output_folder, save_table, staging
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's result as Parquet, and return the last."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    """Apply all stages to `documents`, storing each result as Parquet, and return the last."""
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, out_dir)
     for name, stage in STAGES:
-        with step(spark, name):
+        with step(spark, name), staging():
             docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
