@@ -9,8 +9,8 @@ hash of any shorter string inside them:
 2. The other windows travel to their anchor's bucket, overlapping ones together as one *piece*. A
    block sends a piece once, for the first of its documents that hold it. The windows of a very
    common anchor are dealt out one by one, by their own hash.
-3. Each bucket sorts its suffixes (see `suffix_sort`). Equal windows then share a rank, and those
-   outside the rank's first document are reported to their blocks, which cut them out.
+3. Each bucket sorts its suffixes, part by part (see `suffix_sort`). Equal windows then share a
+   rank. Those outside its first document are reported to their blocks, which cut them out.
 
 Hashes only decide where bytes travel. Whether windows are equal is decided on the bytes.
 """
@@ -48,6 +48,7 @@ from feedlake.sources.workspace import materialize
 WINDOW_BYTES = 50
 
 _ANCHOR_BYTES = 24
+_BUCKET_PARTS = 16
 _SLICE_BYTES = 1 << 15
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -55,8 +56,8 @@ _BLOCKS = "block bigint, n_bytes bigint, packed binary"
 _ANCHORS = "bucket int, block bigint, keys array<int>, counts array<int>, shared array<boolean>"
 _TOTALS = "bucket int, block bigint, keys array<int>, counts array<int>"
 _PIECES = (
-    "bucket int, block bigint, texts binary, windows array<int>, doc_ids array<bigint>, "
-    "copies array<int>, starts array<int>, spans array<int>"
+    "bucket int, block bigint, texts binary, parts array<tinyint>, windows array<int>, "
+    "doc_ids array<bigint>, copies array<int>, starts array<int>, spans array<int>"
 )
 _SPANS = "block bigint, spans array<int>"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
@@ -76,7 +77,7 @@ def remove_repeats(
 
     Args:
         length: The shortest repeat in bytes.
-        block_bytes: The text that a task holds at a time, and the corpus per bucket.
+        block_bytes: The text that a task holds at a time, and the corpus per suffix sort.
         hot_anchor: Beyond so many occurrences an anchor is split up. Like `block_bytes`, it bounds
             memory and does not change the result.
     """
@@ -85,8 +86,8 @@ def remove_repeats(
     texts = ids_and_bytes(documents)
     stored = materialize(texts.mapInArrow(partial(_pack_blocks, block_bytes), _BLOCKS))
     n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    job = _Search(length, max(n_bytes // block_bytes, 4 * partitions), hot_anchor)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    job = _Search(length, max(n_bytes // block_bytes // _BUCKET_PARTS, 8 * cores), hot_anchor)
 
     blocks = stored.select("block", "packed")
     anchors = blocks.mapInArrow(job.count_anchors, _ANCHORS)
@@ -179,7 +180,8 @@ class _Search:
             {
                 "bucket": (anchors[rows] >> 32).astype(np.int32),
                 "block": np.full(len(rows), block.number),
-                "texts": to_binary(texts, np.add.reduceat(lengths, rows)),
+                "texts": _pack_texts(to_binary(texts, np.add.reduceat(lengths, rows))),
+                "parts": to_lists((anchors % _BUCKET_PARTS).astype(np.int8), sizes),
                 "windows": to_lists(windows.astype(np.int32), sizes),
                 "doc_ids": to_lists(block.id_at(starts), sizes),
                 "copies": to_lists(copies.astype(np.int32), sizes),
@@ -190,26 +192,38 @@ class _Search:
 
     def find_spans(self, bucket: pa.Table) -> pa.Table:
         """Per block: starts and ends, in turn, of the windows that an earlier document has too."""
-        lengths = from_lists(bucket["windows"])[0] + self.length - 1
-        texts = to_binary(text_bytes(bucket["texts"])[0], lengths).dictionary_encode()
-        text_of, ids = np.asarray(texts.indices), from_lists(bucket["doc_ids"])[0]
-        data, offsets = text_bytes(texts.dictionary)
-        windows = np.diff(offsets) - self.length + 1
+        windows, sizes = from_lists(bucket["windows"])
+        starts, per_row = from_lists(bucket["starts"])
+        ids, copies, parts = (from_lists(bucket[x])[0] for x in ("doc_ids", "copies", "parts"))
+        texts = _unpack_texts(bucket["texts"], windows + self.length - 1, sizes)
+        places = (owners(per_row) << 32) + starts
+        found = []
+        for part in np.unique(parts):
+            own = parts == part
+            at = places[np.repeat(own, copies)]
+            found.append(self._later_spans(texts.filter(own), ids[own], copies[own], at))
+
+        spans = _merged(*np.concatenate(found).reshape(-1, 2).T)
+        lists = to_lists(spans.astype(np.int32), np.bincount(spans >> 32, minlength=len(bucket)))
+        settled = bucket.select(["block", "spans"])
+        both = pa.concat_tables([settled, pa.table([bucket["block"], lists], None, settled.schema)])
+        return both.filter(pc.greater(pc.list_value_length(both["spans"]), 0))
 
+    def _later_spans(
+        self, texts: pa.Array, ids: np.ndarray, copies: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Sort the suffixes of pieces, each with `copies` of `places`, and find what must go."""
+        distinct = texts.dictionary_encode()
+        text_of, (data, offsets) = np.asarray(distinct.indices), text_bytes(distinct.dictionary)
+        windows = np.diff(offsets) - self.length + 1
         ranks = suffix_ranks(data, ranges(offsets[:-1], windows), self.length)
         first_ids = _smallest_by(ranks, np.repeat(_smallest_by(text_of, ids), windows))[ranks]
 
-        piece = owners(from_lists(bucket["copies"])[0])
-        counts, (starts, per_row) = windows[text_of[piece]], from_lists(bucket["starts"])
+        piece = owners(copies)
+        counts = windows[text_of[piece]]
         suffixes = ranges(offsets_of(windows)[text_of[piece]], counts)
-        places = ranges((owners(per_row) << 32) + starts, counts)
-        places = places[first_ids[suffixes] < np.repeat(ids[piece], counts)]
-        spans = _merged(places, places + self.length)
-        found = to_lists(spans.astype(np.int32), np.bincount(spans >> 32, minlength=len(bucket)))
-        settled = bucket.select(["block", "spans"])
-        sorted_out = pa.table([bucket["block"], found], schema=settled.schema)
-        both = pa.concat_tables([settled, sorted_out])
-        return both.filter(pc.greater(pc.list_value_length(both["spans"]), 0))
+        later = ranges(places, counts)[first_ids[suffixes] < np.repeat(ids[piece], counts)]
+        return _merged(later, later + self.length)
 
     def _drop_later(self, block: _Block, pieces: np.ndarray) -> tuple[np.ndarray, ...]:
         """Part pieces, given as columns, by whether an earlier document here has their text.
@@ -262,6 +276,21 @@ class _Search:
         return rows[np.arange(longest) < lengths[:, None]], lengths
 
 
+def _pack_texts(texts: pa.Array) -> pa.Array:
+    """Compress each value that this makes shorter; the shuffle's own codec does little for text."""
+    codec, plain = pa.Codec("zstd", 1), texts.to_pylist()
+    return pa.array([min(x, codec.compress(x, asbytes=True), key=len) for x in plain], pa.binary())
+
+
+def _unpack_texts(packed: pa.ChunkedArray, lengths: np.ndarray, per_value: np.ndarray) -> pa.Array:
+    codec, sizes = pa.Codec("zstd"), np.add.reduceat(lengths, offsets_of(per_value)[:-1])
+    plain = [
+        value if len(value) == size else codec.decompress(value, size, asbytes=True)
+        for value, size in zip(packed.to_pylist(), sizes, strict=True)
+    ]
+    return to_binary(np.frombuffer(b"".join(plain), np.uint8), lengths)
+
+
 def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     """Keep the anchors that more than one document has, with their total counts."""
     keys, sizes = from_lists(bucket["keys"])

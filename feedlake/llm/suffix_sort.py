@@ -95,7 +95,7 @@ class _BlindTries:
     """One compacted binary trie per group of strings, each a row of 64-bit numbers in `tails`.
 
     A node stores only the bit at which its subtrees part, not the text that leads there. Inserting
-    string i makes node i; a negative reference `~i` is the leaf of string i.
+    string i makes node i; a negative link `~i` is the leaf of string i.
     """
 
     def __init__(self, tails: np.ndarray, sizes: np.ndarray):
@@ -156,5 +156,5 @@ class _BlindTries:
     def _turn(self, strings: np.ndarray, bits: np.ndarray) -> np.ndarray:
         return (self.tails[strings, bits >> 6].view(np.int64) >> (63 - (bits & 63))) & 1
 
-    def _leaves_below(self, references: np.ndarray) -> np.ndarray:
-        return np.where(references >= 0, self.leaves[references], 1)
+    def _leaves_below(self, links: np.ndarray) -> np.ndarray:
+        return np.where(links >= 0, self.leaves[links], 1)
