@@ -104,7 +104,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = _BLOCK_BYT
     """
     for batch in batches:
         sizes = np.maximum(np.asarray(pc.binary_length(batch["text"])), _ROW_BYTES)
-        for start, rows in zip(*runs(offsets_of(sizes)[:-1] // block_bytes), strict=True):
+        offsets, blocks = offsets_of(sizes), max(round(sizes.sum() / block_bytes), 1)
+        for start, rows in zip(*runs(offsets[:-1] * blocks // offsets[-1]), strict=True):
             yield batch.slice(start, rows)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import Batches, from_lists, owners, runs, text_blocks, to_lists
-from feedlake.llm.expressions import whole_text
+from feedlake.llm.expressions import use_small_batches, whole_text
 from feedlake.llm.label_model import LabelModel, fit_label_model, logistic
 from feedlake.llm.voters import PATTERNS, SEED_LEXICONS, Voters, count_terms, word_terms
 from feedlake.sources.workspace import broadcast_if_small, materialize
@@ -89,6 +89,7 @@ def train_toxicity_model(
     """
     if len(lexicons) + len(patterns) + _LEARNED_LEXICONS + 1 > MAX_VOTERS:
         raise ValueError(f"give at most {MAX_VOTERS - _LEARNED_LEXICONS - 1} lexicons and patterns")
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", _readable(whole_text()).alias("text"))
     marked = texts.join(_sample_ids(documents, labels, sample_rows), "doc_id", "left")
     sample = materialize(marked.where("is_drawn").select("text", "target"))
