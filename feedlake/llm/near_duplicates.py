@@ -56,7 +56,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 40
     band_slots: int = 6
-    block_shingles: int = 400_000
+    block_shingles: int = 200_000
 
     def sketch(self, batches: Batches) -> Batches:
         """Turn `doc_id` and `text` into the bag's digest and one bucket per band."""
