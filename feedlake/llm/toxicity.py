@@ -125,9 +125,12 @@ def _strength(counts: np.ndarray) -> np.ndarray:
 
 def _sample_ids(documents: DataFrame, labels: DataFrame | None, rows: int) -> DataFrame:
     def drawn(ids: DataFrame) -> DataFrame:
-        return ids.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", "target")).limit(rows)
+        # Thinning to about twice the sample first keeps the task that sorts it small.
+        known, lot = ids.where("doc_id IS NOT NULL"), F.xxhash64("doc_id", "target")
+        likely = known.where(F.pmod(lot, F.lit(max(known.count(), 1))) < 2 * rows)
+        return likely.distinct().orderBy(lot).limit(rows)
 
-    ids = drawn(documents.selectExpr("doc_id", "CAST(NULL AS double) AS target").distinct())
+    ids = drawn(documents.selectExpr("doc_id", "CAST(NULL AS double) AS target"))
     if labels is not None:
         judged = labels.where("toxic IS NOT NULL").groupBy("doc_id")
         ids = ids.union(drawn(judged.agg(F.max(F.col("toxic").cast("double")).alias("target"))))
