@@ -45,7 +45,7 @@ MAX_BROADCAST_WORDS = 1 << 22
 _GROUPS = 256
 _END = 0
 _COUNTED_TOKENS = 1 << 22
-_TASK_TOKENS = 16_000_000
+_TASK_TOKENS = 3_000_000
 _SLICE_ROWS = 128
 _MERGED_TASKS = 512
 _UPDATES = "slice int, origin int, rows binary, uses binary, changes binary"
