@@ -9,15 +9,15 @@ The vocabulary stays distributed. Only words that each make up a fixed share of
 are bounded in number, are broadcast. The rest are joined.
 """
 
-import copy
+import pickle
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import SparkContext, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +51,16 @@ _MERGED_TASKS = 512
 _UPDATES = "slice int, origin int, rows binary, uses binary, changes binary"
 
 
+class _Shared:
+    """A broadcast that carries its value's class along, so that executors need no installation."""
+
+    def __init__(self, context: SparkContext, value: Any):
+        self.broadcast = context.broadcast(cloudpickle.dumps(value))
+
+    def copy(self) -> Any:
+        return pickle.loads(self.broadcast.value)
+
+
 class _Lexicon(NamedTuple):
     """The common words with their counts, commonest first, and the add-one mass of every output."""
 
@@ -77,8 +87,8 @@ class LanguageModel:
     tokens: int
     distinct_tokens: int
     rare_words: DataFrame
-    lexicon: Broadcast
-    network: Broadcast
+    lexicon: _Shared
+    network: _Shared
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score every row, null and repeated ids included; other columns are ignored.
@@ -136,10 +146,10 @@ def train_language_model(
     is_common = F.col("count") > max(tokens // max_broadcast_words, 1)
     lexicon = _make_lexicon(counts.where(is_common).toArrow(), by_group, shape)
 
-    network, shared_lexicon = MaxEnt(shape, lexicon.masses), context.broadcast(lexicon)
+    network, shared_lexicon = MaxEnt(shape, lexicon.masses), _Shared(context, lexicon)
     tasks = max(context.defaultParallelism, tokens // rounds // _TASK_TOKENS)
     for turn in range(rounds):
-        start = context.broadcast(network)
+        start = _Shared(context, network)
         share = texts.where(F.pmod(F.xxhash64("doc_id"), rounds) == turn).coalesce(tasks)
         updates = share.mapInArrow(partial(_learn_texts, shared_lexicon, start), _UPDATES)
         average = partial(_average_updates, shape)
@@ -148,8 +158,8 @@ def train_language_model(
         rows, uses, changes = _unpack(merged.toArrow(), shape)
         network.weights[rows] += changes
         network.uses[rows] += uses / tasks
-        start.unpersist()
-    rare, trained = counts.where(~is_common), context.broadcast(network)
+        start.broadcast.unpersist()
+    rare, trained = counts.where(~is_common), _Shared(context, network)
     return LanguageModel(tokens, distinct_tokens, rare, shared_lexicon, trained)
 
 
@@ -184,13 +194,13 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch([*tally(np.concatenate(held))], ["word", "count"])
 
 
-def _learn_texts(lexicon: Broadcast, start: Broadcast, batches: Batches) -> Batches:
-    network = copy.deepcopy(start.value)
+def _learn_texts(shared_lexicon: _Shared, shared_network: _Shared, batches: Batches) -> Batches:
+    lexicon, start, network = shared_lexicon.copy(), shared_network.copy(), shared_network.copy()
     for block in text_blocks(batches):
         tokens, lengths = _tokenize(block["text"])
-        network.learn(lexicon.value.encode(tokens)[1], lengths)
+        network.learn(lexicon.encode(tokens)[1], lengths)
     origin = TaskContext.get().partitionId() // _MERGED_TASKS
-    yield _pack(network.uses - start.value.uses, network.weights - start.value.weights, origin)
+    yield _pack(network.uses - start.uses, network.weights - start.weights, origin)
 
 
 def _average_updates(shape: MaxEntShape, batches: Batches) -> Batches:
@@ -232,15 +242,16 @@ def _unpack(updates: pa.Table | pa.RecordBatch, shape: MaxEntShape) -> tuple[np.
     return joined("rows", np.int32), joined("uses", np.float32), changes
 
 
-def _score_texts(shared_lexicon: Broadcast, network: Broadcast, batches: Batches) -> Batches:
+def _score_texts(shared_lexicon: _Shared, shared_network: _Shared, batches: Batches) -> Batches:
     """Sum up what the broadcast knows, and hand on the `rare` tokens whose counts it lacks."""
-    lexicon, row = shared_lexicon.value, TaskContext.get().partitionId() << 36
+    lexicon, network = shared_lexicon.copy(), shared_network.copy()
+    row = TaskContext.get().partitionId() << 36
     log_counts = np.append(np.log10(lexicon.counts + 1), 0.0)
     log_masses = np.log10(np.maximum(lexicon.masses, 1))
     for block in text_blocks(batches):
         tokens, lengths = _tokenize(block["text"])
         places, outputs = lexicon.encode(tokens)
-        log_shares = network.value.log10_chances(outputs, lengths) - log_masses[outputs]
+        log_shares = network.log10_chances(outputs, lengths) - log_masses[outputs]
         starts = offsets_of(lengths)[:-1]
         n_rare = np.bincount(owners(lengths)[places < 0], minlength=len(lengths))
         yield pa.record_batch(

@@ -73,7 +73,7 @@ def read_warc(
         partition_bytes: How many bytes of files make a partition; 32 MiB by default.
         skip_damaged: Keep the records before a file's first damaged one instead of failing.
     """
-    spark.dataSource.register(WarcDataSource)
+    _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     columns = StructType.fromDDL(schema).names
     typed = schema if "record_type" in columns else f"{schema}, record_type string"
@@ -92,7 +92,7 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
         compression: "gzip" (the default) for one member per record, or "none".
         file_bytes: The size at which a task starts its next file; 128 MiB by default.
     """
-    records.sparkSession.dataSource.register(WarcDataSource)
+    _register(records.sparkSession)
     writer = records.write.format("warc").mode("append").options(**options)
     writer.save(Location(records.sparkSession, path).qualified())
 
@@ -224,6 +224,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return encode_record(headers, block, self.gzip_level)
 
 
+def _register(spark: SparkSession) -> None:
+    spark.dataSource.register(WarcDataSource)
+    # Spark looks Python sources up in the calling thread's active session; a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def _header_name(column: str) -> str:
     return HEADERS.get(column) or column.replace("_", "-").title()
 
