@@ -155,10 +155,9 @@ class LineIndex:
 
 def hashed_lines(documents: DataFrame) -> DataFrame:
     """One row per line that is not blank: `document`, `number` from 0, and `line_hash`."""
-    lines = documents.select(
-        document_key().alias("document"),
-        F.posexplode(F.split(ascii_lower(whole_text()), "\n")).alias("number", "line"),
-    )
+    keyed = documents.select(document_key().alias("document"), "text")
+    split = F.split(ascii_lower(whole_text()), "\n")
+    lines = keyed.select("document", F.posexplode(split).alias("number", "line"))
     digest = F.unhex(F.sha2(F.btrim("line", F.lit(WHITE_SPACE)), 256))
     return lines.where(F.col("line").rlike(f"[^{WHITE_SPACE}]")).select(
         "document", "number", F.substring(digest, 1, 16).alias("line_hash")

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import datasource
@@ -126,4 +127,6 @@ def test_files_are_packed_into_partitions_and_drafts_left_out(tmp_path):
 
 
 def test_the_report_matches_its_definition(spark, tables):
-    assert_same_rows(records(archived_pages(spark, tables)), sql_rows(ARCHIVED_PAGES_SQL, tables))
+    with ThreadPoolExecutor() as thread_without_session:
+        result = thread_without_session.submit(archived_pages, spark, tables).result()
+    assert_same_rows(records(result), sql_rows(ARCHIVED_PAGES_SQL, tables))
