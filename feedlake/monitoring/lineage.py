@@ -149,7 +149,7 @@ def trace_gold(listings: DataFrame) -> DataFrame:
 
     All posts of a day that lack an id share one gold row, so a gold row can be of any size.
     """
-    rows = distinct_rows(listings, *_GOLD_ROW, "gold_rank", "fetched_at", "tag", "run_id")
+    rows = listings.select(*ROW_IDENTITY, *_GOLD_ROW, "gold_rank", "fetched_at", "tag", "run_id")
     running = {"ordinal": row_count(), "kept": Running("min", F.struct(*_MERGE_ORDER))}
     return with_running_by_size(rows, _GOLD_ROW, _MERGE_ORDER, running).selectExpr(
         "source",

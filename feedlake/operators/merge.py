@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import __version__
@@ -25,17 +25,21 @@ def merge_listings(
 
     The `values` come from one listing: the first by tag precedence, fetch time, file and position,
     or with `pick="latest"` the one fetched last. `sources` names the stream of every listing in
-    order of precedence, repeats included. Null keys form one group.
+    order of precedence, repeats included. Null keys form one group. Rows that have `sources`
+    already, as earlier merges do, stand for all the listings named there.
 
     `sources` is spelled out from one counter per tag instead of being collected, so the state of
     a group has a fixed size and is combined before the only shuffle.
     """
     tags = catalog.gold_tags(entity.source)
-    runs = [
-        F.array_repeat(F.lit(f"{entity.source}_{tag}"), F.count_if(F.col("tag") == tag).cast("int"))
-        for tag in tags
-    ]
-    sources = F.concat(F.array().cast("array<string>"), *runs).alias("sources")
+
+    def listings_of(tag: str) -> Column:
+        stream, count = f"{entity.source}_{tag}", F.count_if(F.col("tag") == tag)
+        if "sources" in rows.columns:
+            count = F.sum(F.size("sources") - F.size(F.array_remove("sources", stream)))
+        return F.array_repeat(F.lit(stream), count.cast("int"))
+
+    sources = F.concat(F.array().cast("array<string>"), *map(listings_of, tags)).alias("sources")
     listed = rows.where(F.col("tag").isin(tags)).withColumn("fetch_date", day_of("fetched_at"))
     keys = ["fetch_date", entity.key]
     if pick == "latest":

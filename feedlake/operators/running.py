@@ -96,10 +96,10 @@ def with_running_by_size(
     aggregates: Mapping[str, Running],
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """The result of `with_running`, for rows whose groups are nearly all small.
+    """The result of `with_running` over the distinct rows, whose groups are nearly all small.
 
-    Groups are counted first. Only those beyond `task_rows` are sliced; the others take one plain
-    window.
+    Groups are counted first. Only those beyond `task_rows` are sliced. The others cross a single
+    shuffle, which serves both to drop copies and for a plain window.
     """
     sizes = rows.groupBy(*keys).count()
     hot = broadcast_if_small(sizes.where(F.col("count") > task_rows).select(*keys))
@@ -108,10 +108,11 @@ def with_running_by_size(
         aggregate, combine = _KINDS[kind]
         so_far = in_group.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         plain[name] = combine(F.lit(None), aggregate(value).over(so_far))
+    small = lookup(rows, hot, keys, "left_anti").repartition(*keys).distinct().withColumns(plain)
     if hot.isEmpty():
-        return rows.withColumns(plain)
-    sliced = with_running(lookup(rows, hot, keys, "left_semi"), keys, order, aggregates)
-    return lookup(rows, hot, keys, "left_anti").withColumns(plain).unionByName(sliced)
+        return small
+    large = lookup(rows, hot, keys, "left_semi").distinct()
+    return small.unionByName(with_running(large, keys, order, aggregates))
 
 
 def with_shuffled_index(

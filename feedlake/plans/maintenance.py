@@ -72,13 +72,13 @@ def lake_maintenance(
 
     refresh.deliver("bronze_files", files.where(is_early))
     refresh.catch_up()
-    compact_lake(lake, first_compaction_at.date())
+    first = compact_lake(lake, first_compaction_at.date())
     early = checkpoint(describe_silver(lake).selectExpr(*_STREAM_DAY, "silver_rows AS early_rows"))
 
     refresh.deliver("bronze_files", files.where(~is_early))
     refresh.catch_up()
-    rewritten = compact_lake(lake)
-    refresh_gold(lake, run, {e.source: days_of(rewritten[e.source]) for e in ENTITIES})
+    last = compact_lake(lake)
+    refresh_gold(lake, run, {e.source: days_of(first[e.source] | last[e.source]) for e in ENTITIES})
 
     gold = union_all(_with_origin(lake.gold(e).read(), e).select(*_STREAM_DAY) for e in ENTITIES)
     supplied = gold.groupBy(*_STREAM_DAY).agg(F.count("*").alias("gold_rows"))

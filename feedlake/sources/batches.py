@@ -100,13 +100,16 @@ class BatchLog:
         """Add a batch unless it is there already, and return its rows as stored."""
         return self._apply(rows.select(*self.columns), [batch])
 
-    def append_new(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Like `append`, but leaving out copies and the rows that the table holds already."""
+    def append_new(self, rows: DataFrame, batch: str, identity: Sequence[str] = ()) -> DataFrame:
+        """Like `append`, but leaving out copies and the rows that the table holds already.
+
+        If some `identity` columns tell copies apart from other rows, only those are read back.
+        """
         fresh = rows.select(*self.columns).distinct()
         if self._commits.refreshed().live and batch not in self.applied():
             cells = rows.agg(F.collect_set(F.struct(self._day(), self._bucket()))).first()[0]
             known = self._read_cells({tuple(cell) for cell in cells})
-            fresh = lookup(fresh, known, self.columns, "left_anti")
+            fresh = lookup(fresh, known, identity or self.columns, "left_anti")
         return self.append(fresh, batch)
 
     def _apply(self, changes: DataFrame, batches: Sequence[str]) -> DataFrame:

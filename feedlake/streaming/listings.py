@@ -9,6 +9,7 @@ from feedlake.catalog import StreamCatalog
 from feedlake.functions.text import has_text
 from feedlake.functions.times import hours, with_neighbours
 from feedlake.operators.merge import merge_listings
+from feedlake.operators.picks import ROW_IDENTITY
 from feedlake.operators.quality import apply_rules, fill_nulls
 from feedlake.schemas import POSTS
 from feedlake.session import concurrently
@@ -23,7 +24,8 @@ SIGHTING = "post_id bigint, fetched_at timestamp_ntz, source_file string, pos in
 class GoldUpsert(StreamJob):
     """Merges arriving posts into gold, rewriting only the rows of the posts and days they name.
 
-    Each such row is merged anew from all its listings, so a late one takes its proper place.
+    A gold row remembers which listing supplied its values, so new listings are merged into the row
+    itself, and a late one still takes its proper place.
     """
 
     inputs = {"post_snapshots": "loaded_at"}
@@ -31,21 +33,11 @@ class GoldUpsert(StreamJob):
     def __init__(self, spark: SparkSession, root: str, catalog: StreamCatalog):
         super().__init__(spark, root)
         self.catalog = catalog
-        values = "title string, url string, score bigint"
-        self.listings = BatchLog(
-            spark,
-            f"{root}/listings",
-            f"{SIGHTING}, fetch_date date, tag string, {values}",
-            dated_by="fetch_date",
-            bucket_by=["post_id"],
-        )
+        listing = f"{SIGHTING}, fetch_date date, tag string, title string, url string, score bigint"
+        keys = ["fetch_date", "post_id"]
+        self.listings = BatchLog(spark, f"{root}/listings", listing, "fetch_date", ["fetched_at"])
         self.gold = KeyedTable(
-            spark,
-            f"{root}/gold",
-            f"fetch_date date, post_id bigint, {values}, source_file string, sources array<string>",
-            keys=["fetch_date", "post_id"],
-            dated_by="fetch_date",
-            bucket_by=["post_id"],
+            spark, f"{root}/gold", f"{listing}, sources array<string>", keys, "fetch_date"
         )
 
     def arrivals(self) -> DataFrame:
@@ -53,13 +45,16 @@ class GoldUpsert(StreamJob):
         return fill_nulls(apply_rules(merged)).withColumn("fetch_date", F.to_date("fetched_at"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        touched = self.listings.append(rows, batch).select(*self.gold.keys)
-        listings = self.listings.read(self.listings.days(batch), matching=touched).distinct()
-        values = ["title", "url", "score", "source_file"]
-        self.gold.upsert(merge_listings(listings, POSTS, self.catalog, values), batch)
+        fresh = self.listings.append_new(rows, batch, identity=ROW_IDENTITY)
+        stored = self.gold.read(self.listings.days(batch), matching=fresh.select(*self.gold.keys))
+        own_stream = F.array(F.concat(F.lit(f"{POSTS.source}_"), "tag"))
+        rivals = fresh.withColumn("sources", own_stream).unionByName(stored)
+        values = [name for name in fresh.columns if name not in self.gold.keys]
+        self.gold.upsert(merge_listings(rivals, POSTS, self.catalog, values), batch)
 
     def result(self) -> DataFrame:
-        return self.gold.read()
+        values = ["title", "url", "score", "source_file", "sources"]
+        return self.gold.read().select(*self.gold.keys, *values)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
