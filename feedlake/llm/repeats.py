@@ -17,6 +17,7 @@ Hashes only decide where bytes travel. Whether windows are equal is decided on t
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,17 @@ class _Block:
         return np.asarray(self.ids.fill_null(_LAST_ID))[self.document_at(places)]
 
 
+class _Pieces(NamedTuple):
+    """Runs of windows with one anchor: where in the block they start, and how many they are."""
+
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Pieces":
+        return _Pieces(*(field[chosen] for field in self))
+
+
 def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     first = TaskContext.get().partitionId() << 32
@@ -161,29 +173,26 @@ class _Search:
         The spans that the block can settle by itself ride along in the first row.
         """
         block = _Block(stored)
-        pieces = np.stack(self._pieces(block))
-        pieces = np.vstack([pieces, _totals(pieces[2], repeated)])
-        pieces, _, later = self._drop_later(block, pieces[:, pieces[3] > 0])
-        is_hot = pieces[3] > self.hot_anchor
-        singles = ranges(*pieces[:2, is_hot])
-        routes = self._anchors(_hashes_at(eight_bytes(block.data), singles, self.length))
-        pieces = np.hstack([pieces[:3, ~is_hot], [singles, np.ones_like(singles), routes]])
-        pieces, text_of, later_singles = self._drop_later(block, pieces)
-        settled = _merged(*np.hstack([later, later_singles]))
-
-        order = np.lexsort([text_of, pieces[2] >> 32])
-        firsts, copies = runs((pieces[2, order] >> 32 << 32) + text_of[order])
-        starts, windows, anchors = pieces[:, order[firsts]]
-        (rows, sizes), all_starts = runs(anchors >> 32), pieces[0, order].astype(np.int32)
-        texts, lengths = self._texts(block, starts, windows)
+        pieces = self._pieces(block)
+        pieces, _, later = self._drop_later(block, pieces.take(_totals(pieces, repeated) > 0))
+        pieces = self._split(block, pieces, _totals(pieces, repeated) > self.hot_anchor)
+        pieces, text_of, later_windows = self._drop_later(block, pieces)
+        settled = _merged(*np.hstack([later, later_windows]))
+
+        by_bucket_and_text = (pieces.anchors >> 32 << 32) + text_of
+        order = np.argsort(by_bucket_and_text)
+        firsts, copies = runs(by_bucket_and_text[order])
+        sent, all_starts = pieces.take(order[firsts]), pieces.starts[order].astype(np.int32)
+        rows, sizes = runs(sent.anchors >> 32)
+        texts, lengths = self._texts(block, sent)
         return pa.table(
             {
-                "bucket": (anchors[rows] >> 32).astype(np.int32),
+                "bucket": (sent.anchors[rows] >> 32).astype(np.int32),
                 "block": np.full(len(rows), block.number),
                 "texts": _pack_texts(to_binary(texts, np.add.reduceat(lengths, rows))),
-                "parts": to_lists((anchors % _BUCKET_PARTS).astype(np.int8), sizes),
-                "windows": to_lists(windows.astype(np.int32), sizes),
-                "doc_ids": to_lists(block.id_at(starts), sizes),
+                "parts": to_lists((sent.anchors % _BUCKET_PARTS).astype(np.int8), sizes),
+                "windows": to_lists(sent.windows.astype(np.int32), sizes),
+                "doc_ids": to_lists(block.id_at(sent.starts), sizes),
                 "copies": to_lists(copies.astype(np.int32), sizes),
                 "starts": to_lists(all_starts, np.add.reduceat(copies, rows)),
                 "spans": to_lists(settled.astype(np.int32), len(settled) * (rows == 0)),
@@ -225,20 +234,26 @@ class _Search:
         later = ranges(places, counts)[first_ids[suffixes] < np.repeat(ids[piece], counts)]
         return _merged(later, later + self.length)
 
-    def _drop_later(self, block: _Block, pieces: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Part pieces, given as columns, by whether an earlier document here has their text.
+    def _drop_later(self, block: _Block, pieces: _Pieces) -> tuple[_Pieces, np.ndarray, np.ndarray]:
+        """Drop the pieces whose text an earlier document of the block has too.
 
         Returns the others, a number for the text of each, and the starts and ends of those dropped.
         """
-        starts, windows, ids = *pieces[:2], block.id_at(pieces[0])
-        texts = to_binary(*self._texts(block, starts, windows)).dictionary_encode()
-        text_of = np.asarray(texts.indices)
+        text_of = np.asarray(to_binary(*self._texts(block, pieces)).dictionary_encode().indices)
+        ids = block.id_at(pieces.starts)
         is_later = ids > _smallest_by(text_of, ids)[text_of]
-        spans = np.stack([starts, starts + windows + self.length - 1])
-        return pieces[:, ~is_later], text_of[~is_later], spans[:, is_later]
-
-    def _pieces(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of windows with one anchor: first start, number of windows, and anchor."""
+        later = pieces.take(is_later)
+        spans = np.stack([later.starts, later.starts + later.windows + self.length - 1])
+        return pieces.take(~is_later), text_of[~is_later], spans
+
+    def _split(self, block: _Block, pieces: _Pieces, is_hot: np.ndarray) -> _Pieces:
+        """Turn some pieces into single windows, each anchored by its own hash."""
+        starts = ranges(pieces.starts[is_hot], pieces.windows[is_hot])
+        anchors = self._anchors(_hashes_at(eight_bytes(block.data), starts, self.length))
+        singles = _Pieces(starts, np.ones_like(starts), anchors)
+        return _Pieces(*map(np.concatenate, zip(pieces.take(~is_hot), singles, strict=True)))
+
+    def _pieces(self, block: _Block) -> _Pieces:
         size = min(_ANCHOR_BYTES, (self.length + 1) // 2)
         choices = self.length - size + 1
         minima = np.empty(max(block.offsets[-1] - self.length + 1, 0), np.uint64)
@@ -260,19 +275,17 @@ class _Search:
         parts = (windows + choices - 1) // choices
         skipped = choices * ranges(0, parts)
         starts, windows = np.repeat(starts, parts) + skipped, np.repeat(windows, parts) - skipped
-        return starts, np.minimum(windows, choices), self._anchors(minima[starts])
+        return _Pieces(starts, np.minimum(windows, choices), self._anchors(minima[starts]))
 
     def _anchors(self, hashes: np.ndarray) -> np.ndarray:
         return (mix(hashes) % np.uint64(self.buckets << 32)).view(np.int64)
 
-    def _texts(
-        self, block: _Block, starts: np.ndarray, windows: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _texts(self, block: _Block, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of some pieces end to end, and their lengths."""
-        lengths = windows + self.length - 1
+        lengths = pieces.windows + self.length - 1
         longest = lengths.max(initial=1)
         padded = np.concatenate([block.data, np.zeros(longest, np.uint8)])
-        rows = np.lib.stride_tricks.sliding_window_view(padded, longest)[starts]
+        rows = np.lib.stride_tricks.sliding_window_view(padded, longest)[pieces.starts]
         return rows[np.arange(longest) < lengths[:, None]], lengths
 
 
@@ -305,12 +318,12 @@ def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     )
 
 
-def _totals(anchors: np.ndarray, repeated: pa.Table) -> np.ndarray:
-    """How often each anchor occurs in the corpus, or 0 if only once."""
+def _totals(pieces: _Pieces, repeated: pa.Table) -> np.ndarray:
+    """How often each piece's anchor occurs in the corpus, or 0 if only in one document."""
     keys, sizes = from_lists(repeated["keys"])
     buckets = np.repeat(np.asarray(repeated["bucket"], np.int64), sizes)
     known = pa.array((buckets << 32) + keys.view(np.uint32))
-    places = pc.index_in(anchors, known).fill_null(len(known))
+    places = pc.index_in(pieces.anchors, known).fill_null(len(known))
     return np.append(from_lists(repeated["counts"])[0], 0)[np.asarray(places)]
 
 

@@ -58,6 +58,18 @@ def test_labels_teach_stems_of_another_language(spark):
     assert kept == ordered([(n, text) for n, text in enumerate(texts) if n % 10] + odd)
 
 
+def test_the_ordinary_words_of_a_much_copied_insult_stay_harmless(spark):
+    copied = f"{prose(-1, 40)} wözcha {'kite ' * 5}"
+    toxic = [f"{copied} {prose(n, n % 3)}" for n in range(400)]
+    toxic += [f"{prose(n, 60)} wözch{prose(n, 1)} wözch{prose(-n, 1)}" for n in range(400, 430)]
+    clean = [prose(n, 60) + " kite" * 4 * (n % 20 == 0) for n in range(430, 1_200)]
+    judged = [(n, int(n < len(toxic))) for n in range(0, 1_200, 3)]
+    labels = local_frame(spark, judged, "doc_id bigint, toxic int")
+    frame = documents(spark, enumerate(toxic + clean))
+    kept = kept_texts(drop_toxic(frame, train_toxicity_model(frame, labels)))
+    assert kept == ordered(enumerate(clean, len(toxic)))
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_a_corpus_without_abuse_loses_nothing(spark, texts):
     frame = documents(spark, enumerate(texts))
