@@ -15,7 +15,7 @@ from feedlake.errors import FeedlakeError
 from feedlake.jobs import all_jobs
 from feedlake.plans.fetch import fetch_pages
 from feedlake.plans.gold import build_gold
-from feedlake.plans.ingest import plan_requests
+from feedlake.plans.ingest import plan_requests, with_outcome
 from feedlake.plans.maintenance import compact_lake
 from feedlake.plans.pipeline import run_pipeline
 from feedlake.plans.polling import Poller
@@ -74,8 +74,9 @@ def _parser() -> ArgumentParser:
 def _run(options: Namespace) -> None:
     """Take all streams through bronze and silver to gold."""
     lake, run = _open(options)
-    report = run_pipeline(lake, _responses(lake, lake.catalog, run, options), run)
-    if not report.documents:
+    responses = _responses(lake, lake.catalog, run, options)
+    report = run_pipeline(lake, responses, run)
+    if not report.documents and not _skipped_any(lake, responses):
         raise FeedlakeError(f"run {run.run_id} got no page of any stream")
     print(report.row_counts())
 
@@ -97,7 +98,7 @@ def _bronze(options: Namespace) -> None:
     stream = StreamCatalog([lake.catalog.stream(options.source, options.tag)])
     responses = _responses(lake, stream, run, options)
     pages = land_stream(lake, responses, options.source, options.tag, run.run_id)
-    if not pages:
+    if not pages and not _skipped_any(lake, responses):
         raise FeedlakeError(f"run {run.run_id} got no page of {options.source}/{options.tag}")
     print(pages, "pages landed")
 
@@ -164,6 +165,12 @@ def _responses(lake: Lake, streams: StreamCatalog, run: Run, options: Namespace)
     return fetch_pages(first_pages, run.run_id)
 
 
+def _skipped_any(lake: Lake, responses: DataFrame) -> bool:
+    """Whether a run that landed nothing did so because its pages were unchanged."""
+    successes = with_outcome(responses).where("outcome = 'success'")
+    return lake.settings.skip_unchanged and not successes.isEmpty()
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC) if time.tzinfo else time

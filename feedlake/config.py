@@ -25,6 +25,8 @@ class Settings:
         gold_pick: Which listing of the day supplies a gold row's values: the "first" in tag
             precedence, or the "latest" fetched.
         bronze_by_hour: Keep one bronze document per hour and page, instead of one per day and page.
+        skip_unchanged: Land no page whose content equals that of its previous success, on the same
+            day or the day before.
     """
 
     api_base_url: str = "https://feed.example/api/v3"
@@ -33,6 +35,7 @@ class Settings:
     bad_files: Literal["quarantine", "keep_undated", "fail"] = "quarantine"
     gold_pick: Literal["first", "latest"] = "first"
     bronze_by_hour: bool = True
+    skip_unchanged: bool = False
 
     def __post_init__(self) -> None:
         if self.bad_files not in ("quarantine", "keep_undated", "fail"):

@@ -9,7 +9,7 @@ from feedlake.catalog import StreamCatalog
 from feedlake.config import DEFAULT_SETTINGS, Run, Settings
 from feedlake.functions.json import with_json
 from feedlake.functions.keys import object_key
-from feedlake.functions.times import at_hour, day_of
+from feedlake.functions.times import at_hour, day_of, day_partition, with_neighbours
 from feedlake.operators.joins import lookup
 from feedlake.operators.picks import last_rows
 from feedlake.operators.running import Running, with_running
@@ -25,14 +25,18 @@ RESPONSE_ORDER = ("fetched_at", "response_id")
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add `outcome`: 'success' for status 200 with a JSON body, else the kind of failure."""
+    """Add `outcome`: 'success' for status 200 with a JSON body, else the kind of failure.
+
+    The body's hash comes along as `content_sha256`.
+    """
     outcome = F.expr(
         """CASE WHEN status IS NULL THEN 'network_error'
             WHEN status = 429 THEN 'rate_limited'
             WHEN status != 200 THEN 'http_error'
             WHEN is_json THEN 'success' ELSE 'bad_body' END"""
     )
-    return with_json(responses, "body").withColumn("outcome", outcome).drop("json", "is_json")
+    added = {"outcome": outcome, "content_sha256": F.sha2("body", 256)}
+    return with_json(responses, "body").withColumns(added).drop("json", "is_json")
 
 
 def latest_per_key(successes: DataFrame) -> DataFrame:
@@ -54,13 +58,16 @@ def land_responses(lake: Lake, responses: DataFrame, batch: str) -> DataFrame:
 def land_checked(lake: Lake, responses: DataFrame, outcomes: DataFrame, batch: str) -> DataFrame:
     """Land responses whose `outcomes` are known, and return the keys with their winners.
 
-    Every response goes into the 'responses' audit table with its outcome, 'unknown_stream' for
-    streams that are not configured. Winners are chosen from that table, so a batch that comes
-    late or twice never replaces a newer document. Bodies are not shuffled to choose them.
+    Every response goes into the 'responses' audit table with its hash and outcome. That is
+    'unknown_stream' for streams that are not configured, and 'unchanged' for what `skip_unchanged`
+    leaves out. Winners are chosen from that table, so a batch that comes late or twice never
+    replaces a newer document. Bodies are not shuffled to choose them.
     """
     outcome = F.when(lake.catalog.is_configured(), F.col("outcome")).otherwise("unknown_stream")
     key = object_key(lake.settings.bronze_by_hour)
     checked = outcomes.withColumns({"outcome": outcome, "object_key": key})
+    if lake.settings.skip_unchanged:
+        checked = _with_unchanged(lake, checkpoint(checked.drop("body")))
     written = lake.record("responses", checked, "fetched_at", batch)
 
     recorded = lake.audit("responses").read({values[:-1] for values in written.partitions})
@@ -99,17 +106,10 @@ def mark_unchanged(responses: DataFrame) -> DataFrame:
         *PAGE_KEYS,
         *RESPONSE_ORDER,
         "outcome",
-        "sha2(body, 256) AS content_sha256",
+        "content_sha256",
         "bigint(octet_length(body)) AS content_bytes",
     )
-    hashed = checkpoint(checked).where("outcome = 'success'")
-    pull = F.struct(*RESPONSE_ORDER, "content_sha256")
-    previous = {"previous": Running("max", pull, inclusive=False)}
-    compared = (
-        with_running(hashed, PAGE_KEYS, RESPONSE_ORDER, previous)
-        .withColumn("skipped", F.expr("content_sha256 <=> previous.content_sha256"))
-        .drop("previous")
-    )
+    compared = _compare_pulls(checkpoint(checked).where("outcome = 'success'"))
     stored = {"stored": Running("max", F.when(~F.col("skipped"), F.struct(*RESPONSE_ORDER)))}
     return with_running(compared, PAGE_KEYS, RESPONSE_ORDER, stored).selectExpr(
         "response_id",
@@ -171,6 +171,29 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(read_catalog(spark, data_dir), responses)
 
 
+def _with_unchanged(lake: Lake, checked: DataFrame) -> DataFrame:
+    """Call a success 'unchanged' if the one before it, here or on record, has the same hash."""
+    days = with_neighbours(checked.agg(F.collect_set(day_of("fetched_at"))).first()[0], -1)
+    known = checked.unionByName(lake.audit("responses").read(map(day_partition, days)), True)
+    pulls = known.where("outcome IN ('success', 'unchanged')").select(
+        *PAGE_KEYS, *RESPONSE_ORDER, "content_sha256"
+    )
+    repeats = _compare_pulls(pulls.distinct()).select("response_id", "skipped")
+    outcome = F.expr("if(skipped AND outcome = 'success', 'unchanged', outcome)")
+    return checked.join(repeats, "response_id", "left").withColumn("outcome", outcome)
+
+
+def _compare_pulls(pulls: DataFrame) -> DataFrame:
+    """Add `skipped`: whether a pull has the hash of the one before it of the same page."""
+    pull = F.struct(*RESPONSE_ORDER, "content_sha256")
+    previous = {"previous": Running("max", pull, inclusive=False)}
+    return (
+        with_running(pulls, PAGE_KEYS, RESPONSE_ORDER, previous)
+        .withColumn("skipped", F.expr("content_sha256 <=> previous.content_sha256"))
+        .drop("previous")
+    )
+
+
 def _store_bodies(lake: Lake, responses: DataFrame, winners: DataFrame) -> int:
     keys = broadcast_if_small(winners.select("response_id", "object_key"))
     bodies = responses.selectExpr("response_id", "body AS content")

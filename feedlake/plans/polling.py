@@ -63,7 +63,7 @@ class Poller:
         days = own.agg(F.collect_set(day_of("fetched_at"))).first()[0]
         identities = own.select(*PAGE_KEYS, *RESPONSE_ORDER)
         known = self.history.read(days, matching=identities)
-        hashed = with_outcome(own).withColumn("content_sha256", F.sha2("body", 256)).drop("body")
+        hashed = with_outcome(own).drop("body")
         fresh = checkpoint(hashed.join(known, identities.columns, "left_anti"))
         last = checkpoint(self.pages.read(matching=own.select(*PAGE_KEYS)))
         judged = known.unionByName(self.history.append(self._judge(fresh, last), run.run_id))

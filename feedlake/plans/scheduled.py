@@ -4,6 +4,7 @@
 such runs in one pass, as needed after an outage.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,14 +80,18 @@ def replay_runs(lake: Lake, responses: DataFrame, run: Run) -> DataFrame:
     """Leave bronze and silver as the scheduled runs would have, one after the other.
 
     That holds in whatever order runs are replayed: one that is filled in afterwards replaces no
-    newer page. Silver rows carry the id of the run that fetched them. Returns one row per run and
-    page with its `outcome`: 'fetch_failed', 'transform_failed', 'empty' or 'written'.
+    newer page. Unchanged pages are landed too, and silver rows carry the id of the run that fetched
+    them.
+
+    Returns one row per run and page with its `outcome`: 'fetch_failed', 'transform_failed',
+    'empty' or 'written'.
     """
     configured = responses.where(lake.catalog.is_configured())
     attempts = checkpoint(counted_attempts(configured))
+    keeping_all = replace(lake, settings=replace(lake.settings, skip_unchanged=False))
     landed, pages = concurrently(
         lake.spark,
-        lambda: land_checked(lake, configured, attempts, run.run_id),
+        lambda: land_checked(keeping_all, configured, attempts, run.run_id),
         lambda: _parse_successes(lake, configured, attempts),
     )
 

@@ -1,7 +1,7 @@
 """Recommending communities by the closeness of their embeddings to what a user likes.
 
-The functions take the `ratings` that count and the communities' direction `vectors`. None offers
-a community that the user has rated, or else those `excluded`; all rank by score and then by name.
+The functions take the `ratings` that count and the communities' direction `vectors`. All rank by
+score and then by name. They leave out what a user has rated, or the `excluded` pairs if given.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -24,7 +24,9 @@ AUDIT_COLUMNS = {
         "response_id": "bigint",
         "object_key": "string",
         **_FILE,
+        "page": "int",
         "fetched_at": "timestamp_ntz",
+        "content_sha256": "string",
         "outcome": "string",
     },
     "quarantine": {"object_key": "string", **_FILE, "reason": "string", "content": "string"},

@@ -192,6 +192,20 @@ def test_unchanged_content_is_not_landed_again(spark, tmp_path):
     assert landed == [True, False, True, True]
 
 
+def test_a_lake_can_skip_what_an_earlier_run_has_landed(spark, lake):
+    lake = replace(lake, settings=Settings(skip_unchanged=True))
+    first = [response(post_page(1), minutes=23 * 60)]
+    second = [response(post_page(post), 60 * hour) for hour, post in enumerate((1, 2, 2, 1), 24)]
+    for name, fetched in (("first", first), ("second", second), ("second", second)):
+        land_responses(lake, table(spark, "api_responses", fetched), name)
+    assert values(lake.bronze.keys()) == [
+        (key(hour=23),),
+        (key(day=13, hour=1),),
+        (key(day=13, hour=3),),
+    ]
+    assert lake.audit("responses").read().where("outcome = 'unchanged'").count() == 2
+
+
 def test_bronze_without_page_or_hour_folders_is_cleaned_too(spark, lake):
     day = "posts/hot/year=2026/month=01/day=12"
     pages = {f"{day}/hour=09/data.json": post_page(1), f"{day}/data.json": post_page(2)}
