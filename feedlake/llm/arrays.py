@@ -19,7 +19,7 @@ FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 NOT_SPACE = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 _ROW_BYTES = 1 << 9
 
 

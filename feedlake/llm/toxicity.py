@@ -35,7 +35,7 @@ _MAX_TERMS = 2_000
 _MIN_EMPHASIS = 5
 _L1, _L2 = 0.3, 0.5
 _SWEEPS = 40
-_COMBINED_TERMS = 1 << 21
+_COMBINED_TERMS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -175,6 +175,7 @@ def _sum_by_term(batches: Batches) -> Batches:
             held = []
     if held:
         yield from combined(held)
+    pa.default_memory_pool().release_unused()
 
 
 def _model_votes(documents: DataFrame, voters: Voters) -> LabelModel:
