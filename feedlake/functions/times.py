@@ -58,12 +58,6 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, hours(1))
 
 
-def as_instant(time: str) -> Column:
-    """A UTC `timestamp_ntz` column as the zoned timestamp that watermarks need."""
-    since_epoch = f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND"
-    return F.timestamp_micros(F.expr(since_epoch))
-
-
 def iso_time_sql(text: str) -> str:
     """SQL: ISO 8601 text as a UTC `timestamp_ntz`, or null. No zone means UTC."""
 

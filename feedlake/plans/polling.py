@@ -6,6 +6,7 @@ and no task has to walk through all responses of a page in order.
 """
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,23 +58,23 @@ class Poller:
         """Carry one poll's changed pages into gold, and return the history rows of its responses.
 
         Responses of unknown streams are ignored. One that was judged before keeps its outcome, so
-        a poll can be repeated, also after a crash. A poll with new responses needs a new run id.
+        a poll can be repeated, also after a crash.
         """
-        own = responses.where(self.lake.catalog.is_configured())
+        own, batch = responses.where(self.lake.catalog.is_configured()), uuid4().hex
         days = own.agg(F.collect_set(day_of("fetched_at"))).first()[0]
         identities = own.select(*PAGE_KEYS, *RESPONSE_ORDER)
         known = self.history.read(days, matching=identities)
         hashed = with_outcome(own).drop("body")
         fresh = checkpoint(hashed.join(known, identities.columns, "left_anti"))
         last = checkpoint(self.pages.read(matching=own.select(*PAGE_KEYS)))
-        judged = known.unionByName(self.history.append(self._judge(fresh, last), run.run_id))
+        judged = known.unionByName(self.history.append(self._judge(fresh, last), batch))
         judged = checkpoint(judged.distinct())
 
         changed = broadcast_if_small(judged.where("outcome = 'landed'").select("response_id"))
         run_pipeline(self.lake, own.join(changed, "response_id", "left_semi"), run)
         successes = judged.where("object_key IS NOT NULL").drop("outcome").unionByName(last)
         values = [*RESPONSE_ORDER, "content_sha256", "object_key"]
-        self.pages.upsert(last_rows(successes, PAGE_KEYS, values, order=RESPONSE_ORDER), run.run_id)
+        self.pages.upsert(last_rows(successes, PAGE_KEYS, values, order=RESPONSE_ORDER), batch)
         return judged
 
     def _judge(self, responses: DataFrame, last: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Snapshots and ratings may come days late and must still count, so no watermark could ever drop
-their state. Jobs over them keep it in tables ordered by day instead of the state store: a
-micro-batch reads only the days that it touches and writes only the rows that change.
+their state. The jobs keep it in tables instead of the state store: a micro-batch reads only the
+days and key buckets that it touches, and writes only the rows that change.
 """

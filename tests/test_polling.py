@@ -70,7 +70,7 @@ def test_a_poll_can_be_repeated_after_a_crash_and_after_later_ones(spark, lake,
         patch.setattr("feedlake.plans.polling.run_pipeline", lambda *_: 1 / 0)
         Poller(lake).take(first, Run())
     for responses in (first, second, first, third):
-        Poller(lake).take(responses, Run())
+        Poller(lake).take(responses, Run("always the same"))
     outcomes = values(Poller(lake).history.read(), "fetched_at", "outcome")
     assert [outcome for _, outcome in outcomes] == ["landed", "landed", "unchanged"]
     gold = values(lake.gold(POSTS).read(), "post_id", "sources")
