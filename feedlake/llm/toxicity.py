@@ -31,11 +31,11 @@ THRESHOLD = 0.3
 MAX_VOTERS = 18
 
 _LEARNED_LEXICONS = 4
-_MAX_TERMS = 2_000
 _MIN_EMPHASIS = 5
 _L1, _L2 = 0.3, 0.5
 _SWEEPS = 40
 _COMBINED_TERMS = 1 << 19
+_TERM_SUMS = ("positives", "distinct_texts", "distinct_positives")
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ def train_toxicity_model(
     """Train on a corpus and, optionally, `labels` with `doc_id` and a 0 or 1 in `toxic`.
 
     Labels with a null are skipped, and if those of one id disagree, toxic wins. Repeated documents
-    count as often as they occur. Without documents the model calls nothing toxic.
+    count as often as they occur, but only once in a term's share of toxic texts. Without documents
+    the model calls nothing toxic.
 
     Args:
         lexicons: Voters by name, each a string of words.
@@ -102,7 +103,8 @@ def train_toxicity_model(
 
     relabel = partial(_posterior_labels, voters, label_model)
     taught = materialize(sample.mapInArrow(relabel, "text string, target double"))
-    terms = _telling_terms(taught, min_positives=4)
+    voted_on = np.concatenate(list(voters.lexicons.values()))
+    terms = np.union1d(_telling_terms(taught, min_positives=4), voted_on)
     weights, bias = _Examples(taught, terms).fit_logistic()
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias, voters, label_model)
 
@@ -144,31 +146,38 @@ def _learn_lexicon(labelled: DataFrame) -> np.ndarray:
 
 
 def _telling_terms(examples: DataFrame, min_positives: int) -> np.ndarray:
-    """The terms, sorted, that most surely stand in texts with a high `target` and in few others."""
-    sums = (
-        examples.mapInArrow(_sum_by_term, "term bigint, texts double, positives double")
+    """All terms, sorted, that stand in texts with a high `target` and in few others.
+
+    Copies of a text share one vote on a term's share of positives. Each counts towards
+    `min_positives`, so that an insult known only from a much-copied text is still learned.
+    """
+    hashed = examples.withColumn("digest", F.xxhash64("text"))
+    votes = hashed.groupBy("digest").agg((1 / F.count("*")).alias("vote"))
+    telling = (
+        hashed.join(broadcast_if_small(votes), "digest")
+        .mapInArrow(_sum_by_term, "term bigint, " + ", ".join(f"{x} double" for x in _TERM_SUMS))
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("positives").alias("positives"))
-        .where(f"positives >= {min_positives} AND positives >= 0.8 * texts")
+        .agg(*(F.sum(name).alias(name) for name in _TERM_SUMS))
+        .where(f"positives >= {min_positives}")
+        .where("round(distinct_positives - 0.8 * distinct_texts, 6) >= 0")
     )
-    merit = F.expr("round(positives - 4 * (texts - positives), 3)")
-    best = sums.orderBy(merit.desc(), "term").limit(_MAX_TERMS)
-    return np.sort(np.array([row.term for row in best.select("term").collect()], np.int64))
+    return np.sort(np.asarray(telling.select("term").toArrow()["term"]))
 
 
 def _sum_by_term(batches: Batches) -> Batches:
     def combined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         grouped = pa.concat_tables(parts).group_by("term", use_threads=False)
-        sums = grouped.aggregate([("texts", "sum"), ("positives", "sum")])
-        names = {"texts_sum": "texts", "positives_sum": "positives"}
+        sums = grouped.aggregate([(name, "sum") for name in _TERM_SUMS])
+        names = {f"{name}_sum": name for name in _TERM_SUMS}
         return sums.rename_columns(names).to_batches()
 
     held = []
     for block in text_blocks(batches):
         found = count_terms(block["text"])
-        firsts, texts = runs(found.term)
-        positives = np.bincount(owners(texts), np.asarray(block["target"])[found.text])
-        sums = {"texts": texts.astype(float), "positives": positives.astype(float)}
+        firsts, _ = runs(found.term)
+        target, vote = np.asarray(block["target"]), np.asarray(block["vote"])
+        per_text = zip(_TERM_SUMS, (target, vote, target * vote), strict=True)
+        sums = {name: np.add.reduceat(values[found.text], firsts) for name, values in per_text}
         held.append(pa.table({"term": found.term[firsts], **sums}))
         if sum(map(len, held)) >= _COMBINED_TERMS:
             yield from combined(held)
@@ -203,20 +212,20 @@ def _posterior_labels(voters: Voters, label_model: LabelModel, batches: Batches)
 
 
 class _Examples:
-    """A bounded sample as a sparse matrix over a few terms. Texts with equal rows are summed."""
+    """A bounded sample as a sparse matrix over some terms. Texts with equal rows are summed."""
 
     def __init__(self, examples: DataFrame, terms: np.ndarray):
         def encode(batches: Batches) -> Batches:
             for block in text_blocks(batches):
                 found = count_terms(block["text"], terms)
                 cells = 4 * np.searchsorted(terms, found.term) + _strength(found.count)
-                by_text = cells[np.argsort(found.text, kind="stable")].astype(np.int16)
+                by_text = cells[np.argsort(found.text, kind="stable")].astype(np.int32)
                 sizes = np.bincount(found.text, minlength=len(block))
                 rows = to_lists(by_text, sizes)
                 yield pa.record_batch({"cells": rows, "target": block["target"]})
 
         distinct = (
-            examples.mapInArrow(encode, "cells array<smallint>, target double")
+            examples.mapInArrow(encode, "cells array<int>, target double")
             .groupBy("cells")
             .agg(F.count("*").alias("texts"), F.sum("target").alias("positives"))
             .toArrow()
@@ -225,7 +234,7 @@ class _Examples:
         self.positives = np.asarray(distinct["positives"])
         cells, sizes = from_lists(distinct["cells"])
         order = np.argsort(cells, kind="stable")
-        self.row = owners(sizes)[order]
+        self.row = owners(sizes).astype(np.int32)[order]
         self.column, self.value = np.divmod(cells[order], 4)
         self.bounds = np.searchsorted(self.column, np.arange(len(terms) + 1))
 
@@ -236,9 +245,12 @@ class _Examples:
         """
         unexplained, picked = self.positives.copy(), []
         negatives = self._column_sums((self.texts - self.positives)[self.row])
+        row, column, value = self.row, self.column, self.value
         while len(negatives):
-            gains = self._column_sums(unexplained[self.row]) - 2 * negatives
-            emphasis = self._column_sums(unexplained[self.row] * self.value)
+            is_open = unexplained[row] > 0
+            row, column, value = row[is_open], column[is_open], value[is_open]
+            gains = np.bincount(column, unexplained[row], len(negatives)) - 2 * negatives
+            emphasis = np.bincount(column, unexplained[row] * value, len(negatives))
             merits = np.where((gains >= 2) & (emphasis >= _MIN_EMPHASIS), gains + emphasis, 0)
             if not merits[best := merits.argmax()]:
                 break
@@ -256,7 +268,10 @@ class _Examples:
         evidence = np.zeros(len(self.texts))
         commonest_first = np.argsort(-self._column_sums(self.positives[self.row] * self.value))
         for _ in range(_SWEEPS):
-            for column in commonest_first:
+            # A weight of zero moves only if its slope beats the penalty; each sweep asks anew.
+            residuals = self.positives - self.texts * logistic(bias + evidence)
+            can_move = (weights > 0) | (self._column_sums(residuals[self.row] * self.value) > _L1)
+            for column in commonest_first[can_move[commonest_first]]:
                 cells = slice(self.bounds[column], self.bounds[column + 1])
                 rows, values = self.row[cells], self.value[cells]
                 slope, curvature = self._derivatives(rows, values, bias + evidence[rows])

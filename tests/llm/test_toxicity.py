@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.label_model import fit_label_model
 from feedlake.llm.queries import toxicity_scores
-from feedlake.llm.toxicity import drop_toxic, train_toxicity_model
+from feedlake.llm.toxicity import _Examples, _telling_terms, drop_toxic, train_toxicity_model
+from feedlake.llm.voters import word_terms
 from feedlake.sources.workspace import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, kept_texts, ordered, prose, table_rows
 
@@ -87,3 +88,40 @@ def test_held_out_documents_are_classified_well(spark, tables):
     judged = [(row.predicted, truth[row.doc_id]) for row in held_out]
     caught, wrong = judged.count((1, 1)), judged.count((1, 0)) + judged.count((0, 1))
     assert 2 * caught / (2 * caught + wrong) >= 0.85
+
+
+def kept_beside_long_copies(spark, own_words, others_with_its_insult):
+    """The ids kept of 600 texts: 200 copies of a long toxic one, 60 other toxic ones, 340 clean."""
+    copied = f"{prose(-1, 3_000)} wözcha"
+    toxic = [f"{copied} {prose(n, own_words)}" for n in range(200)]
+    toxic += [f"{prose(n, 60)} quexh{prose(n, 1)} quexh{prose(-n, 1)}" for n in range(200, 230)]
+    toxic += [f"{prose(n, 60)} stupid vile loser" for n in range(230, 260)]
+    if others_with_its_insult:
+        insistent = 200 + others_with_its_insult
+        toxic = [text + " wözcha" * 4 * (n < insistent) for n, text in enumerate(toxic)]
+    clean = [prose(n, 60) for n in range(260, 600)]
+    judged = [(n, int(n < len(toxic))) for n in range(0, 600, 2)]
+    labels = local_frame(spark, judged, "doc_id bigint, toxic int")
+    frame = documents(spark, enumerate(toxic + clean))
+    return sorted(n for n, _ in kept_texts(drop_toxic(frame, train_toxicity_model(frame, labels))))
+
+
+@pytest.mark.parametrize("own_words", [0, 2])
+def test_a_long_much_copied_text_crowds_out_no_other_insult(spark, own_words):
+    kept = kept_beside_long_copies(spark, own_words, others_with_its_insult=6)
+    assert kept == list(range(260, 600))
+
+
+def test_copies_are_dropped_even_if_their_insult_stands_nowhere_else(spark):
+    assert min(kept_beside_long_copies(spark, 0, others_with_its_insult=0)) == 260
+
+
+def test_all_telling_terms_are_kept_and_copies_do_not_outvote_other_texts(spark):
+    many = [f"q{n}" for n in range(9_000)]
+    rows = [(" ".join([*many, "kite"]), 1.0)] * 20 + [("a kite", 0.0)]
+    rows += [(f"zorxwick {n}", 1.0) for n in range(5)] + [("the word zorxwick", 0.0)] * 20
+    examples = local_frame(spark, rows, "text string, target double")
+    terms = _telling_terms(examples, min_positives=2)
+    assert np.isin(word_terms([*many, "zorxwick"]), terms).all()
+    assert not np.isin(word_terms(["kite"]), terms).any()
+    assert np.diff(_Examples(examples, terms).bounds).all(), "every term has its column"
