@@ -1,12 +1,13 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring documents with it.
 
 Tokens are the words between white space, with A to Z lower-cased, and one end mark per text. They
-are known by 64-bit hashes. The commonest have an output of their own in the model (see `maxent`).
-The others share an output with the words that begin alike, and split it by their add-one counts, so
-every word of the corpus keeps its own probability.
+are known by 64-bit hashes, of which the n-gram and skip features are made. The commonest have an
+output of their own in the model (see `maxent`). The others share an output with the words that
+begin alike, within which the model again chooses by the history.
 
 The vocabulary stays distributed. Only words that each make up a fixed share of the corpus, and so
-are bounded in number, are broadcast. The rest are joined.
+are bounded in number, are broadcast. The counts of the rest are joined, and the model predicts them
+by hashed slots, about one per word. Words that meet in a slot split it by their add-one counts.
 """
 
 import pickle
@@ -48,30 +49,40 @@ _COUNTED_TOKENS = 1 << 22
 _TASK_TOKENS = 3_000_000
 _SLICE_ROWS = 128
 _MERGED_TASKS = 512
-_UPDATES = "slice int, origin int, rows binary, uses binary, changes binary"
+_UPDATES = "slice int, origin int, rows binary, uses binary, units binary, changes binary"
 
 
 class _Shared:
     """A broadcast that carries its value's class along, so that executors need no installation."""
 
     def __init__(self, context: SparkContext, value: Any):
-        self.broadcast = context.broadcast(cloudpickle.dumps(value))
+        pickled = cloudpickle.dumps(value)
+        self.size = len(pickled)
+        self.broadcast = context.broadcast(pa.compress(pickled, "zstd", asbytes=True))
 
     def copy(self) -> Any:
-        return pickle.loads(self.broadcast.value)
+        return pickle.loads(pa.decompress(self.broadcast.value, self.size, "zstd", asbytes=True))
 
 
 class _Lexicon(NamedTuple):
-    """The common words with their counts, commonest first, and the add-one mass of every output."""
+    """The common words with their counts, commonest first; their add-one masses and the slots'."""
 
     words: pd.Index
     counts: np.ndarray
     masses: np.ndarray
 
     def encode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the words or else -1, and its output; groups come last."""
-        places, own = self.words.get_indexer(tokens), len(self.masses) - _GROUPS
-        return places, np.where((places >= 0) & (places < own), places, own + tokens % _GROUPS)
+        """Each token's place among the words or else -1, and its number; slots come last."""
+        places, slots = self.words.get_indexer(tokens), len(self.masses) - len(self.words)
+        return places, np.where(places >= 0, places, len(self.words) + tokens % slots)
+
+    def outputs(self, shape: MaxEntShape) -> np.ndarray:
+        """The output of each word and slot; spelling groups come last."""
+        own, slots = shape.outputs - _GROUPS, np.arange(len(self.masses) - len(self.words))
+        outputs = own + np.concatenate([self.words, slots]) % _GROUPS
+        commonest = np.arange(min(own, len(self.words)))
+        outputs[commonest] = commonest
+        return outputs.astype(np.min_scalar_type(shape.outputs))
 
 
 @dataclass(frozen=True)
@@ -141,26 +152,27 @@ def train_language_model(
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    by_group = counts.groupBy(F.pmod("word", _GROUPS)).agg(F.sum("count"), F.count("*")).collect()
-    tokens, distinct_tokens = (sum(row[column] for row in by_group) for column in (1, 2))
+    tokens, distinct_tokens = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     is_common = F.col("count") > max(tokens // max_broadcast_words, 1)
-    lexicon = _make_lexicon(counts.where(is_common).toArrow(), by_group, shape)
+    common, rare = counts.where(is_common).toArrow(), counts.where(~is_common)
+    lexicon = _make_lexicon(common, rare, min(distinct_tokens - len(common), max_broadcast_words))
 
-    network, shared_lexicon = MaxEnt(shape, lexicon.masses), _Shared(context, lexicon)
+    network = MaxEnt(shape, lexicon.masses, lexicon.outputs(shape))
+    shared_lexicon = _Shared(context, lexicon)
     tasks = max(context.defaultParallelism, tokens // rounds // _TASK_TOKENS)
     for turn in range(rounds):
         start = _Shared(context, network)
         share = texts.where(F.pmod(F.xxhash64("doc_id"), rounds) == turn).coalesce(tasks)
         updates = share.mapInArrow(partial(_learn_texts, shared_lexicon, start), _UPDATES)
         average = partial(_average_updates, shape)
-        merged = updates.repartition("slice", "origin").mapInArrow(average, _UPDATES)
-        merged = merged.repartition("slice").mapInArrow(average, _UPDATES)
+        if tasks > _MERGED_TASKS:
+            updates = updates.repartition("slice", "origin").mapInArrow(average, _UPDATES)
+        merged = updates.repartition("slice").mapInArrow(average, _UPDATES)
         rows, uses, changes = _unpack(merged.toArrow(), shape)
         network.weights[rows] += changes
         network.uses[rows] += uses / tasks
         start.broadcast.unpersist()
-    rare, trained = counts.where(~is_common), _Shared(context, network)
-    return LanguageModel(tokens, distinct_tokens, rare, shared_lexicon, trained)
+    return LanguageModel(tokens, distinct_tokens, rare, shared_lexicon, _Shared(context, network))
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,17 +182,15 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, offsets_of(words.counts)[1:], _END), words.counts + 1
 
 
-def _make_lexicon(common: pa.Table, by_group: list, shape: MaxEntShape) -> _Lexicon:
+def _make_lexicon(common: pa.Table, rare: DataFrame, least_slots: int) -> _Lexicon:
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = np.asarray(common["word"]), np.asarray(common["count"])
-    own = shape.outputs - _GROUPS
-    # Every group keeps the mass of one unseen word.
-    masses = np.concatenate([np.zeros(own), np.ones(_GROUPS)])
-    for group, tokens, distinct_tokens in by_group:
-        masses[own + group] += tokens + distinct_tokens
-    masses[: len(counts[:own])] = counts[:own] + 1
-    np.subtract.at(masses, own + words[:own] % _GROUPS, counts[:own] + 1)
-    return _Lexicon(pd.Index(words), counts, masses)
+    # Every slot lies within one spelling group, and keeps the mass of one unseen word.
+    slots = np.ones((least_slots // _GROUPS + 1) * _GROUPS)
+    by_slot = rare.groupBy(F.pmod("word", len(slots)).cast("int").alias("slot"))
+    filled = by_slot.agg(F.sum(F.col("count") + 1).cast("float").alias("mass")).toArrow()
+    slots[np.asarray(filled["slot"])] += np.asarray(filled["mass"])
+    return _Lexicon(pd.Index(words), counts, np.append(counts + 1, slots).astype(np.float32))
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -195,12 +205,13 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _learn_texts(shared_lexicon: _Shared, shared_network: _Shared, batches: Batches) -> Batches:
-    lexicon, start, network = shared_lexicon.copy(), shared_network.copy(), shared_network.copy()
+    lexicon, network = shared_lexicon.copy(), shared_network.copy()
+    uses, weights = network.uses.copy(), network.weights.copy()
     for block in text_blocks(batches):
         tokens, lengths = _tokenize(block["text"])
-        network.learn(lexicon.encode(tokens)[1], lengths)
+        network.learn(lexicon.encode(tokens)[1], lengths, tokens)
     origin = TaskContext.get().partitionId() // _MERGED_TASKS
-    yield _pack(network.uses - start.uses, network.weights - start.weights, origin)
+    yield _pack(network.uses - uses, np.subtract(network.weights, weights, out=weights), origin)
 
 
 def _average_updates(shape: MaxEntShape, batches: Batches) -> Batches:
@@ -215,9 +226,15 @@ def _average_updates(shape: MaxEntShape, batches: Batches) -> Batches:
 
 
 def _pack(uses: np.ndarray, changes: np.ndarray, origin: int) -> pa.RecordBatch:
-    """The used rows in slices, which different tasks can then merge."""
+    """The used rows in slices, which different tasks can then merge.
+
+    A change travels as one byte, in units of a 127th of the largest in its row.
+    """
     rows = np.flatnonzero(uses).astype(np.int32)
     firsts, sizes = runs(rows // _SLICE_ROWS)
+    used = changes[rows]
+    units = np.maximum(np.abs(used).max(axis=1), 1e-20) / 127
+    used /= units[:, None]
 
     def sliced(values: np.ndarray) -> pa.Array:
         row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
@@ -229,7 +246,8 @@ def _pack(uses: np.ndarray, changes: np.ndarray, origin: int) -> pa.RecordBatch:
             "origin": np.full(len(firsts), origin, np.int32),
             "rows": sliced(rows),
             "uses": sliced(uses[rows].astype(np.float32)),
-            "changes": sliced(changes[rows].astype(np.float16)),
+            "units": sliced(units),
+            "changes": sliced(np.rint(used, out=used).astype(np.int8)),
         }
     )
 
@@ -238,7 +256,8 @@ def _unpack(updates: pa.Table | pa.RecordBatch, shape: MaxEntShape) -> tuple[np.
     def joined(name: str, dtype: type) -> np.ndarray:
         return text_bytes(updates[name])[0][:-8].view(dtype)
 
-    changes = joined("changes", np.float16).reshape(-1, shape.classes)
+    units = joined("units", np.float32)[:, None]
+    changes = joined("changes", np.int8).reshape(-1, shape.classes) * units
     return joined("rows", np.int32), joined("uses", np.float32), changes
 
 
@@ -247,11 +266,10 @@ def _score_texts(shared_lexicon: _Shared, shared_network: _Shared, batches: Batc
     lexicon, network = shared_lexicon.copy(), shared_network.copy()
     row = TaskContext.get().partitionId() << 36
     log_counts = np.append(np.log10(lexicon.counts + 1), 0.0)
-    log_masses = np.log10(np.maximum(lexicon.masses, 1))
     for block in text_blocks(batches):
         tokens, lengths = _tokenize(block["text"])
-        places, outputs = lexicon.encode(tokens)
-        log_shares = network.log10_chances(outputs, lengths) - log_masses[outputs]
+        places, words = lexicon.encode(tokens)
+        log_shares = network.log10_chances(words, lengths, tokens) - np.log10(lexicon.masses[words])
         starts = offsets_of(lengths)[:-1]
         n_rare = np.bincount(owners(lengths)[places < 0], minlength=len(lengths))
         yield pa.record_batch(

@@ -1,8 +1,9 @@
-"""A hashed maximum-entropy model over a fixed number of outputs (after Mikolov et al., 2011).
+"""A hashed maximum-entropy model over any number of words (after Mikolov et al., 2011).
 
-The softmax is factored: first the class of the next output, then the output within its class. Both
-add up one row of weights per feature of the history, found by hashing, to a fixed unigram prior.
-With all weights zero the model is that prior.
+The softmax is factored along a tree: first the class of the next output, then the output within its
+class, and then, where words share an output, the word itself by way of their Huffman tree. Every
+choice adds one row of weights per feature of the history, found by hashing, to a fixed unigram
+prior. With all weights zero the model is that prior.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from feedlake.llm.arrays import GOLDEN, mix, offsets_of, ranges
 # How far back each feature looks: the bigram, the trigram, and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+# These see only the outputs of earlier words, so they help choose an output after a new word too.
+BACKOFF_FEATURES = ((1,), (2,))
+
 _BATCH_TOKENS = 2048
 _LARGEST_LOGIT = 60.0
 
@@ -24,8 +28,8 @@ class MaxEntShape:
     """The size of a model.
 
     Attributes:
-        classes: The number of classes, which is even, and of outputs in each. The work per token
-            grows with it.
+        classes: The number of classes, which is even, of outputs in each, and of branches at every
+            further choice. The work per token grows with it.
         hash_bits: Each feature has two to this power rows of weights.
         learning_rate: A row's first step; later ones shrink with the root of its uses.
     """
@@ -44,42 +48,51 @@ class MaxEntShape:
 
     @property
     def rows(self) -> int:
-        return len(FEATURES) << self.hash_bits
+        return len(FEATURES + BACKOFF_FEATURES) << self.hash_bits
 
 
 class MaxEnt:
     """The weights, and the sparse arithmetic on batches of tokens.
 
-    Texts come as one array of `outputs` and the `lengths` of the texts in it.
+    Texts come as one array of word numbers and the `lengths` of the texts in it. As history, words
+    are known by their 64-bit `hashes`, or else by their numbers.
     """
 
-    def __init__(self, shape: MaxEntShape, masses: np.ndarray):
-        """Start from a prior in proportion to the outputs' `masses`."""
+    def __init__(self, shape: MaxEntShape, masses: np.ndarray, outputs: np.ndarray | None = None):
+        """Start from a prior in proportion to the words' `masses`.
+
+        `outputs` names the output of each word. By default the words are dealt out in turn.
+        """
         self.shape = shape
-        shares = np.maximum(masses / masses.sum(), 1e-20).reshape(shape.classes, shape.classes)
-        self.class_prior = np.log(shares.sum(axis=1)).astype(np.float32)
-        self.member_prior = np.log(shares).astype(np.float32) - self.class_prior[:, None]
+        self.outputs = np.arange(len(masses)) % shape.outputs if outputs is None else outputs
+        self.word_cells, self.node_cells, self.priors = _grow_tree(shape, masses, self.outputs)
         self.weights = np.zeros((shape.rows, shape.classes), np.float32)
         self.uses = np.zeros(shape.rows)
 
-    def log10_chances(self, outputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log10 probability of each output after those before it in its text."""
-        histories, chances = _histories(outputs, lengths), np.ones(len(outputs))
-        for first in range(0, len(outputs), _BATCH_TOKENS):
+    def log10_chances(
+        self, words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log10 probability of each word after those before it in its text."""
+        histories, chances = self._histories(words, lengths, hashes), np.zeros(len(words))
+        for first in range(0, len(words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            for _, odds, totals, wanted in self._softmaxes(histories[:, batch], outputs[batch]):
-                chances[batch] *= odds.ravel()[wanted] / totals.astype(np.float64)
-        return np.log10(chances)
-
-    def learn(self, outputs: np.ndarray, lengths: np.ndarray) -> None:
+            choices = self._softmaxes(histories[:, batch], words[batch])
+            for tokens, _, odds, totals, wanted in choices:
+                shares = odds.ravel()[wanted] / totals.astype(np.float64)
+                np.add.at(chances[batch], tokens, np.log10(shares))
+        return chances
+
+    def learn(
+        self, words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None = None
+    ) -> None:
         """Take gradient steps over all tokens, in shuffled batches."""
-        order = np.random.default_rng(len(outputs)).permutation(len(outputs))
-        histories, outputs = _histories(outputs, lengths).take(order, axis=1), outputs[order]
+        order = np.random.default_rng(len(words)).permutation(len(words))
+        histories, words = self._histories(words, lengths, hashes).take(order, axis=1), words[order]
         # Pairs of weights are updated as one complex number, which halves the scattered additions.
         pairs, columns = self.weights.view(np.complex64), np.arange(self.shape.classes // 2)
-        for first in range(0, len(outputs), _BATCH_TOKENS):
+        for first in range(0, len(words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            for rows, odds, totals, wanted in self._softmaxes(histories[:, batch], outputs[batch]):
+            for _, rows, odds, totals, wanted in self._softmaxes(histories[:, batch], words[batch]):
                 odds.ravel()[wanted] -= totals
                 for feature_rows, step in zip(rows, self._steps(rows) / -totals, strict=True):
                     cells = (feature_rows * len(columns))[:, None] + columns
@@ -94,34 +107,84 @@ class MaxEnt:
         steps = np.minimum(self.shape.learning_rate / np.sqrt(after), 2 / (after - before))
         return steps.astype(np.float32)
 
-    def _softmaxes(self, histories: np.ndarray, outputs: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the member: rows used, odds, their sums, and the true cells."""
+    def _histories(
+        self, words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None
+    ) -> np.ndarray:
+        exact = _hash_features(FEATURES, words if hashes is None else hashes, lengths)
+        return np.vstack([exact, _hash_features(BACKOFF_FEATURES, self.outputs[words], lengths)])
+
+    def _choices(self, words: np.ndarray) -> Iterator[tuple]:
+        """For classes, outputs and all below: the tokens that choose, their cells and features."""
+        classes, tokens = self.shape.classes, np.arange(len(words))
+        outputs = self.outputs[words].astype(np.int64)
+        yield tokens, outputs // classes, slice(None)
+        yield tokens, outputs + classes, slice(None)
+        cells, below = self.word_cells[words], []
+        while (is_below := cells >= classes + self.shape.outputs).any():
+            tokens, cells = tokens[is_below], cells[is_below]
+            below.append((tokens, cells))
+            cells = self.node_cells[cells // classes]
+        if below:
+            yield *np.hstack(below), slice(len(FEATURES))
+
+    def _softmaxes(self, histories: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
+        """For each kind of choice: its tokens, rows used, odds, their sums, and the true cells."""
         classes, bits = self.shape.classes, self.shape.hash_bits
-        group, member = np.divmod(outputs, classes)
-        regions = np.arange(len(FEATURES))[:, None] << bits
-        within_class = histories + (group + 1).astype(np.uint64) * GOLDEN
-        for hashes, prior, target in (
-            (histories, self.class_prior, group),
-            (within_class, self.member_prior.take(group, axis=0), member),
-        ):
+        for tokens, cells, features in self._choices(words):
+            node, target = np.divmod(cells, classes)
+            hashes = histories[features].take(tokens, axis=1) + node.astype(np.uint64) * GOLDEN
+            regions = np.arange(len(hashes))[:, None] << bits
             rows = (hashes >> (64 - bits)).view(np.int64) + regions
-            logits = prior + self.weights.take(rows[0], axis=0)
-            for feature_rows in rows[1:]:
+            logits = self.priors.take(node, axis=0)
+            for feature_rows in rows:
                 logits += self.weights.take(feature_rows, axis=0)
             odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
             wanted = np.arange(len(target)) * classes + target
-            yield rows, odds, odds @ np.ones(classes, np.float32), wanted
+            yield tokens, rows, odds, odds @ np.ones(classes, np.float32), wanted
 
 
-def _histories(outputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _grow_tree(shape: MaxEntShape, masses: np.ndarray, outputs: np.ndarray) -> tuple:
+    """The cell of each word and of each node, and the log prior of every node's branches.
+
+    A cell is a node's number times `classes`, plus a branch. The root and the classes come first.
+    """
+    classes, words = shape.classes, len(masses)
+    most_nodes = 1 + classes + shape.outputs + words // (classes - 1)
+    cells, loads = np.zeros(words + most_nodes, np.int32), np.zeros(most_nodes * classes)
+    cells[words + 1 : words + 1 + classes], nodes = np.arange(classes), 1 + classes
+    ends = np.cumsum(np.bincount(outputs))
+    for output, items in enumerate(np.split(np.argsort(outputs, kind="stable"), ends[:-1])):
+        held = masses[items].astype(np.float64)
+        while len(items) > 1:
+            order = np.argsort(held, kind="stable")
+            items, held = items[order], held[order]
+            # Only the first node may have spare branches. All that is lighter than the next full
+            # node is merged at once.
+            width, count = (len(items) - 2) % (classes - 1) + 2, 1
+            if width == classes:
+                count = np.searchsorted(held, held[:width].sum(), "right") // width
+            merged = count * width
+            places = nodes * classes + np.arange(merged)
+            cells[items[:merged]], loads[places] = places, held[:merged]
+            items = np.append(items[merged:], words + nodes + np.arange(count))
+            held = np.append(held[merged:], held[:merged].reshape(count, width).sum(axis=1))
+            nodes += count
+        cells[items], loads[classes + output] = classes + output, held.sum()
+    loads = np.maximum(loads[: nodes * classes], 1e-20).reshape(nodes, classes)
+    loads[0] = loads[1 : 1 + classes].sum(axis=1)
+    priors = np.log(loads / loads.sum(axis=1, keepdims=True)).astype(np.float32)
+    return cells[:words], cells[words : words + nodes], priors
+
+
+def _hash_features(features: tuple, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One row per feature with a hash of what it sees before each token, never another text."""
-    reach = max(map(max, FEATURES))
+    reach = max(map(max, features))
     starts = offsets_of(lengths + reach)
     places = ranges(starts[:-1] + reach, lengths)
     padded = np.ones(starts[-1], np.uint64)
-    padded[places] = outputs + 2
-    seen = np.zeros((len(FEATURES), len(outputs)), np.uint64)
-    for feature, distances in enumerate(FEATURES):
+    padded[places] = tokens.astype(np.uint64) + 2
+    seen = np.zeros((len(features), len(tokens)), np.uint64)
+    for feature, distances in enumerate(features):
         for distance in distances:
             seen[feature] = mix(seen[feature] + padded[places - distance])
     return seen

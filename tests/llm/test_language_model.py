@@ -67,6 +67,28 @@ def test_skip_features_see_past_a_random_word(spark):
     assert matched[4] - matched[3] > crossed[4] - crossed[3] + 50
 
 
+@pytest.mark.parametrize("classes", [2, 6])
+def test_the_chances_of_many_more_words_than_outputs_sum_to_one(classes):
+    shape, draw = MaxEntShape(classes=classes, hash_bits=12), np.random.default_rng(0)
+    network = MaxEnt(shape, draw.integers(1, 50, 1_000))
+    network.learn(np.tile([3, 200, 777, 35], 20_000), np.array([80_000]))
+    texts = np.array([[3, 200, word] for word in range(1_000)])
+    chances = 10 ** network.log10_chances(texts.ravel(), np.full(len(texts), 3))[2::3]
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    assert chances[777] > 0.9
+
+
+@pytest.mark.parametrize("max_broadcast_words", [1 << 22, 1_000])
+def test_pairs_of_less_common_words_that_begin_alike_are_learned(spark, max_broadcast_words):
+    commoner = " ".join(f"w{n}" for n in range(1_000))
+    pairs = [f"zzleft{n} zzright{n}" for n in range(10)]
+    training = documents(spark, enumerate([commoner] * 60 + pairs * 50 + [prose(1, 2_000)]))
+    model = train_language_model(training, max_broadcast_words=max_broadcast_words)
+    crossed = [f"zzleft{n} zzright{(n + 1) % 10}" for n in range(10)]
+    rows = sorted(model.score(documents(spark, enumerate(pairs + crossed))).collect())
+    assert sum(row.score for row in rows[:10]) > sum(row.score for row in rows[10:]) + 3
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = train_language_model(documents(spark, []), rounds=1)
     [row] = model.score(documents(spark, [(1, "some words")])).collect()
