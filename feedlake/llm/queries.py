@@ -81,7 +81,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the secrets of known shapes in every document, and list them with the random tokens."""
     documents = read_documents(spark, data_dir)
-    found = scan_secrets(documents, train_randomness_model(labelled_samples(documents)))
+    model = train_randomness_model(labelled_samples(documents))
+    found = scan_secrets(documents, model, whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -112,17 +112,21 @@ def labelled_samples(documents: DataFrame, max_phrases: int = 20_000) -> DataFra
 
 
 def secret_spans(
-    text: Column, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE_BITS
+    text: Column,
+    model: RandomnessModel,
+    min_evidence: float = MIN_EVIDENCE_BITS,
+    whole_matches: bool = False,
 ) -> Column:
     """The findings in a text as `kind`, `start` and exclusive `end`, in code points from 0.
 
-    They are ordered by start, then kind. An assignment's span is its value. Findings of different
-    patterns may overlap; a random token is left out if it lies within one of them.
+    They are ordered by start, then kind. An assignment's span is its value, or with `whole_matches`
+    it starts at the telling name. Findings of different patterns may overlap; a random token is
+    left out if it lies within one of them.
     """
 
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 1))
-        return F.when(length >= _SHORTEST_ASSIGNED, length)
+        return F.when(length >= _SHORTEST_ASSIGNED, F.length(match) if whole_matches else length)
 
     def random_length(match: Column) -> Column:
         return F.when(model.evidence(match) >= min_evidence, F.length(match))
@@ -151,13 +155,16 @@ def secret_spans(
 
 
 def scan_secrets(
-    documents: DataFrame, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE_BITS
+    documents: DataFrame,
+    model: RandomnessModel,
+    min_evidence: float = MIN_EVIDENCE_BITS,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """`doc_id` and the `spans` of `secret_spans` for every row, null and repeated ids included.
 
     A null or empty text has no spans. Other columns are ignored.
     """
-    spans = secret_spans(whole_text(), model, min_evidence)
+    spans = secret_spans(whole_text(), model, min_evidence, whole_matches)
     return documents.select("doc_id", spans.alias("spans"))
 
 

@@ -34,9 +34,9 @@ RULES = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -96,9 +96,24 @@ def test_the_report_matches_plain_regular_expressions(spark, tables):
     result = secret_findings(spark, tables)
     found = {row.doc_id: row for row in result.collect()}
     for document in table_rows(tables, "documents"):
-        spans, row = pattern_spans(document["text"]), found.pop(document["doc_id"])
+        spans = pattern_spans(document["text"], whole_matches=True)
+        row = found.pop(document["doc_id"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(listed) <= set(row.spans.split(","))
     assert not found and runs_no_python(result)
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{"ab" * 12}"', "password = short", "apikey:AKIA" + "Z" * 16, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 1, "assign:2:35,hex:11:35"),
+        (1, 0, 0, 0, ""),
+        (2, 1, 1, 0, "assign:0:27,access:7:27"),
+        (3, 0, 0, 0, ""),
+    ]
+    assert ordered(secret_findings(spark, str(tmp_path)).collect()) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
