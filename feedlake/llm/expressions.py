@@ -3,29 +3,20 @@
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.session import use_small_batches
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def whole_text() -> Column:
     """The `text` column, null counting as empty."""
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session has its own setting.
-
-    With Spark's default, every task holds a few hundred megabytes outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "4MB")
-
-
 def ids_and_bytes(documents: DataFrame) -> DataFrame:
     """What Python tasks get of a corpus: `doc_id`, and the UTF-8 bytes of the whole `text`."""
     use_small_batches(documents.sparkSession)

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import Batches, from_lists, owners, runs, text_blocks, to_lists
-from feedlake.llm.expressions import use_small_batches, whole_text
+from feedlake.llm.expressions import whole_text
 from feedlake.llm.label_model import LabelModel, fit_label_model, logistic
 from feedlake.llm.voters import PATTERNS, SEED_LEXICONS, Voters, count_terms, word_terms
+from feedlake.session import use_small_batches
 from feedlake.sources.workspace import broadcast_if_small, materialize
 
 THRESHOLD = 0.3

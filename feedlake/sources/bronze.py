@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import key_parts
+from feedlake.session import use_small_batches
 from feedlake.sources.files import Location, task_file_system
 from feedlake.sources.workspace import counted, local_frame
 
@@ -27,7 +28,7 @@ _DRAFTS = "_drafts"
 
 # Keys are listed in three steps, with a shuffle after each: root to days, to hours, to files.
 _LEVELS_TO_DAY = 5
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
 _BATCH_KEYS = 10_000
 _TRIGGER_BYTES = 256 << 20
 _READS_AT_ONCE = 16
@@ -52,6 +53,7 @@ class BronzeStore:
         Null content makes an empty file. Each call has its own folder in the journal, so several
         streams can land at the same time.
         """
+        use_small_batches(documents.sparkSession)
         tally = Observation()
         (
             documents.selectExpr("object_key", "binary(coalesce(content, '')) AS content")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.sources import bronze
 from feedlake.sources.batches import DEFAULT_BUCKETS, BatchLog, KeyedTable
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
@@ -28,6 +29,28 @@ def test_bronze_gives_back_exactly_what_was_put(spark, lake):
     assert lake.bronze.read(["posts/50% off", "posts/absent"]).count() == 1
 
 
+def test_bronze_tasks_hold_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    most_bytes, write_files = 6 << 20, bronze._write_files
+
+    def checked(batch):
+        if batch.nbytes > most_bytes:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(
+        bronze, "_write_files", lambda root, batches: write_files(root, map(checked, batches))
+    )
+    session = spark.newSession()
+    store = bronze.BronzeStore(session, str(tmp_path))
+    pages = session.range(0, 300, 1, 1).selectExpr(
+        "concat('posts/', id) AS object_key", "lpad(id, 65536, 'x') AS content"
+    )
+    assert store.put(pages) == 300
+    read = list(bronze._read_files(store.root, "", store.keys(["posts"]).toArrow().to_batches()))
+    assert sum(map(len, read)) == 300
+    assert max(batch.nbytes for batch in read) <= most_bytes
+
+
 def test_bronze_refuses_keys_that_leave_its_folder(spark, lake):
     with pytest.raises(Exception, match="not a plain relative path"):
         lake.bronze.put(documents(spark, {"../outside.json": "{}"}))
