@@ -1,10 +1,14 @@
-"""A join that holds up when one key carries a large share of the rows."""
+"""Joins that hold up when one key carries a large share of the rows, or few rows are wanted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most so many words of 64 bits, and a key sets a few bits in one of them.
+_FILTER_WORDS = 1 << 20
+_KEY_BITS = 3
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, with a `table` that has few rows per key.
@@ -16,3 +20,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     key = F.struct(*keys)
     entries = table.withColumn("_key", key).drop(*keys)
     return rows.join(entries, key == F.col("_key"), how).drop("_key")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `wanted` in all of its columns. Nulls match each other.
+
+    A plain join would shuffle all rows to keep a few. Here a broadcast Bloom filter of bounded size
+    drops nearly all others where they are read, and the join decides on the rest.
+    """
+    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in wanted.columns])
+    word, bits = F.pmod(digest, F.lit(_FILTER_WORDS)), F.lit(0)
+    for number in range(1, _KEY_BITS + 1):
+        place = (F.shiftrightunsigned(digest, 64 - 6 * number) % 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    likely = rows.join(F.broadcast(words), passes, "left_semi")
+    return lookup(likely, wanted.distinct(), wanted.columns, "left_semi")

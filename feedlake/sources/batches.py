@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.functions.times import day_of
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import keep_matching, lookup
 from feedlake.operators.picks import last_rows
 from feedlake.sources.files import Location
 from feedlake.sources.workspace import local_frame
@@ -89,7 +89,7 @@ class BatchLog:
         layers = self._layers(days, matching)
         rows = self._scan(layers)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = keep_matching(rows, matching)
         return self._current(rows, layers)
 
     def read_since(self, first: date, matching: DataFrame | None = None) -> DataFrame:

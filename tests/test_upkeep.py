@@ -13,8 +13,10 @@ from feedlake.plans.maintenance import compact_lake, lake_maintenance
 from feedlake.plans.state import CommunityHistory, PostState, post_state_upsert
 from feedlake.plans.versions import NEWEST_VERSION, columns_of, read_versions, write_version
 from feedlake.schemas import ENTITIES
+from feedlake.sources.batches import KeyedTable
 from feedlake.sources.lake import Lake, Layers
 from tests.compare import assert_matches_sql
+from tests.costs import shuffled_rows
 from tests.rows import at, data_files, day, snapshot, table, values, write_tables
 
 
@@ -40,6 +42,20 @@ def test_a_run_at_noon_loses_nothing_of_the_afternoon(spark, tmp_path):
         assert values(state, "sightings", "score") == [(len(known), len(known))]
 
 
+def test_reading_a_few_keys_does_not_shuffle_the_stored_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = KeyedTable(session, str(tmp_path), "id bigint, version int", keys=["id"])
+    for version in (1, 2):
+        rows = session.range(5_000).selectExpr("nullif(id, 0) AS id", f"{version} AS version")
+        stored.upsert(rows, f"batch{version}")
+
+    wanted = session.range(0, 6_000, 100).selectExpr("int(nullif(id, 0)) AS id")
+    found = stored.read(matching=wanted.union(wanted))
+    assert values(found) == [(number or None, 2) for number in range(0, 5_000, 100)]
+    assert 0 < shuffled_rows(found) < 1_000
+
+
 def test_late_rows_split_and_rejoin_stored_versions(spark, tmp_path):
     history = CommunityHistory(spark, str(tmp_path))
 
