@@ -23,10 +23,19 @@ from feedlake.operators.search import Search
 from feedlake.ratings.current import by_user, read_community_ratings
 from feedlake.recommend.communities import LIST_COLUMNS, LIST_LENGTH
 from feedlake.session import concurrently
-from feedlake.sources.workspace import checkpoint, local_frame, output_folder, save_table
+from feedlake.sources.workspace import (
+    BROADCAST_BYTES,
+    checkpoint,
+    local_frame,
+    output_folder,
+    save_table,
+)
 
 log = logging.getLogger(__name__)
 
+# Factors are short, so a task that looks for recommendations can hold this many of either side.
+_BLOCK_ROWS = 1 << 17
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -46,13 +55,14 @@ class FactorModel:
         mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
         centred = ratings.withColumn("rating", F.col("rating") - mean)
         start = elementwise("xxhash64(community_name, {i}) / pow(2, 64)", rank)
-        communities = (
+        communities = checkpoint(
             ratings.select("community_name")
             .distinct()
             .withColumns({"factors": start, "bias": F.lit(0.0)})
         )
+        size = communities.agg(F.sum(F.octet_length("community_name") + 8 * (rank + 1))).first()[0]
         for _ in range(sweeps):
-            rated = lookup(centred, communities, ["community_name"])
+            rated = _with_community_factors(centred, communities, (size or 0) <= BROADCAST_BYTES)
             users = checkpoint(_refit(rated, "user_id", rank, penalty))
             rated = lookup(centred, users, ["user_id"])
             communities = checkpoint(_refit(rated, "community_name", rank, penalty))
@@ -88,7 +98,8 @@ class FactorModel:
 
     def recommend(self, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's `k` best communities other than those `rated`."""
-        matches = NeighbourSearch(Search("user_id", "community_name", k)).run(
+        search = NeighbourSearch(Search("user_id", "community_name", k), block_rows=_BLOCK_ROWS)
+        matches = search.run(
             self.users.selectExpr("user_id", "array_append(factors, 1D) AS vector"),
             self.communities.selectExpr("community_name", "array_append(factors, bias) AS vector"),
             rated,
@@ -123,6 +134,18 @@ def collaborative_model(
     return scored
 
 
+def _with_community_factors(
+    ratings: DataFrame, communities: DataFrame, broadcast: bool
+) -> DataFrame:
+    """Add `factors` and `bias` to ratings that lie by user, and leave them lying so.
+
+    Scattered by community, nearly every rating would be shuffled as a matrix of sums of its own.
+    """
+    if broadcast:
+        return lookup(ratings, F.broadcast(communities), ["community_name"])
+    return by_user(lookup(ratings, communities, ["community_name"]).drop("community_name"))
+
+
 def _refit(rated: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
     """Per key: ridge regression of its ratings on the other side's `factors` and a constant."""
     inputs = [*(f"get(factors, {i})" for i in range(rank)), "1D"]

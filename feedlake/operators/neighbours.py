@@ -5,15 +5,17 @@ query visits the cells of its own nearest centres. A query whose cells hold too
 more. The vectors found are then expanded into the items that have them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.numbers import best_first
+from feedlake.functions.numbers import SCORE_DECIMALS, best_first
 from feedlake.functions.vectors import vector_sum
 from feedlake.operators.joins import lookup
 from feedlake.operators.matrices import as_matrix, best_per_row
@@ -39,6 +41,9 @@ class NeighbourSearch:
         cell_items: The least average size of a cell, below which a task would idle.
         visits: How many cells a query visits. By default as many as `calibration_queries` queries,
             drawn by hash and searched exactly, need to find the share `recall` of their matches.
+        block_rows: For queries that visit many cells: how many items, and how many queries, a task
+            may hold. While that makes fewer blocks than visits, a query travels once to each block
+            instead of once to each cell. The matches are the same.
     """
 
     search: Search
@@ -47,6 +52,7 @@ class NeighbourSearch:
     visits: int | None = None
     recall: float = 0.97
     calibration_queries: int = 400
+    block_rows: int | None = None
 
     def run(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None
@@ -92,7 +98,9 @@ class NeighbourSearch:
         found, waiting = [], True
         while waiting:
             visits = min(visits, len(centres))
-            matches = checkpoint(_search_cells(search, queries, filed, centres, visits, excluded))
+            matches = checkpoint(
+                self._visit(search, queries, filed, count, centres, visits, excluded)
+            )
             if visits == len(centres):
                 return union_all([*found, matches])
             served = matches.where(F.col("place") == search.k).select(key)
@@ -101,6 +109,27 @@ class NeighbourSearch:
             visits *= _WIDENING
         return union_all(found)
 
+    def _visit(
+        self,
+        search: Search,
+        queries: DataFrame,
+        filed: DataFrame,
+        count: int,
+        centres: np.ndarray,
+        visits: int,
+        excluded: DataFrame | None,
+    ) -> DataFrame:
+        if not self.block_rows or ceil(count / self.block_rows) >= visits:
+            return _search_cells(search, queries, filed, centres, visits, excluded)
+        in_block = _BlockSearch(
+            **(vars(search) | {"tile_rows": self.block_rows}),
+            in_cell=search,
+            centres=queries.sparkSession.sparkContext.broadcast(centres),
+            visits=visits,
+        )
+        items = filed.withColumnRenamed("cell", "_cell")
+        return in_block.in_blocks(queries, queries.count(), items, count, excluded)
+
     def _train(self, vectors: DataFrame, count: int) -> np.ndarray:
         """Centres of length 1, by a few passes of spherical k-means from a random start."""
         wanted = self.cells or min(ceil(count / self.cell_items), isqrt(count))
@@ -133,6 +162,40 @@ class NeighbourSearch:
         return int(np.quantile(needed, self.recall, method="higher"))
 
 
+@dataclass(frozen=True, kw_only=True)
+class _BlockSearch(Search):
+    """A search of blocks with items of every `_cell`, in which a query visits only its own."""
+
+    in_cell: Search
+    centres: Broadcast
+    visits: int
+
+    def _best(self, queries: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        for start in range(0, len(queries), self.in_cell.tile_rows):
+            found = list(self._contenders(queries.slice(start, self.in_cell.tile_rows), items))
+            if found:
+                rows, columns, scores = map(np.concatenate, zip(*found, strict=True))
+                order = np.lexsort((columns, -scores.round(SCORE_DECIMALS), rows))
+                places = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
+                best, places = order[places <= self.k], places[places <= self.k].astype(np.int32)
+                yield start + rows[best], columns[best], places, scores[best], np.zeros(len(best))
+
+    def _contenders(self, queries: pa.Table, items: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query, item and score of each cell's best, unless an earlier cell had `k` better ones."""
+        routes = _route(queries["vector"], self.centres.value, self.visits)
+        homes, floors = np.asarray(items["_cell"]), np.full(len(queries), -np.inf)
+        for cell in np.intersect1d(routes, homes):
+            visitors = np.flatnonzero(routes == cell) // self.visits
+            asking, members = queries.take(visitors), np.flatnonzero(homes == cell)
+            for piece in np.array_split(members, ceil(len(members) / self.in_cell.tile_rows)):
+                found = zip(*self.in_cell._best(asking, items.take(piece)), strict=True)
+                rows, columns, places, scores, _ = map(np.concatenate, found)
+                rows, ranked = visitors[rows], scores.round(SCORE_DECIMALS)
+                np.maximum.at(floors, rows[places == self.k], ranked[places == self.k])
+                kept = ranked >= floors[rows]
+                yield rows[kept], piece[columns[kept]], scores[kept]
+
+
 def _search_cells(
     search: Search,
     queries: DataFrame,
@@ -176,15 +239,20 @@ def _directions(rows: DataFrame) -> np.ndarray:
 def _nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Column:
     """The `count` cells whose centres are nearest to a row's `vector`."""
     shared = rows.sparkSession.sparkContext.broadcast(centres)
-    stride = max((1 << 20) // len(centres), 1)
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        cells = [
-            best_per_row(as_matrix(vectors.slice(start, stride)) @ shared.value.T, count)[1]
-            for start in range(0, len(vectors), stride)
-        ]
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, _route(vectors, shared.value, count))
 
     return nearest("vector")
+
+
+def _route(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The `count` nearest cells of one vector after the other."""
+    stride = max((1 << 20) // len(centres), 1)
+    cells = [
+        best_per_row(as_matrix(vectors.slice(start, stride)) @ centres.T, count)[1]
+        for start in range(0, len(vectors), stride)
+    ]
+    return np.concatenate(cells).astype(np.int32)

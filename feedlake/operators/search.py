@@ -24,7 +24,7 @@ from feedlake.sources.workspace import counted, spread
 
 _TILE = ("_block", "_shard")
 
-_NOT_CARRIED = ("vector", "avoid", "_excluded", *_TILE)
+_NOT_CARRIED = ("vector", "avoid", "_excluded", "_cell", *_TILE)
 
 # Vectors multiplied with a block at a time, so that their scores stay in the processor's cache.
 _STRIDE = 128
@@ -168,7 +168,8 @@ class Search:
                 scores = attraction - self.avoid_weight * repulsion
             if "_excluded" in some.column_names:
                 owners = pc.list_parent_indices(some["_excluded"])
-                scores[owners, pc.index_in(pc.list_flatten(some["_excluded"]), keys)] = -np.inf
+                barred = pc.index_in(pc.list_flatten(some["_excluded"]), keys)
+                scores[owners.filter(barred.is_valid()), barred.drop_null()] = -np.inf
             for group in groups:
                 rows, members, places = best_per_row(scores[:, group], self.k)
                 cells = rows, positions[group][members]

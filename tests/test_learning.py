@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from feedlake.definitions import definition
 from feedlake.evaluation.offline import ranking_quality
 from feedlake.functions.vectors import dot
+from feedlake.learning import collaborative
 from feedlake.learning.categories import category_classifier
 from feedlake.learning.clusters import cluster, post_topics, taste_segments
-from feedlake.learning.collaborative import collaborative_model
+from feedlake.learning.collaborative import FactorModel, collaborative_model
 from feedlake.learning.embeddings import (
     embed_content,
     embedding_backlog,
@@ -32,6 +33,7 @@ from feedlake.ratings.current import read_community_ratings
 from feedlake.sources.tables import SCHEMAS, read_table, table_path
 from feedlake.sources.workspace import local_frame
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
+from tests.costs import shuffled_rows
 from tests.rows import (
     at,
     clustered_vectors,
@@ -115,6 +117,34 @@ def test_the_factor_model_predicts_ratings_that_it_has_not_seen(spark, tables, t
     assert_only_ratings_differ(again, scored)
 
 
+def test_fitting_users_shuffles_one_row_of_sums_each(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ratings = session.range(2_000).selectExpr(
+        "string(id div 40) AS user_id",
+        "string(id % 97) AS community_name",
+        "if(hash(id) > 0, 1, -1) AS rating",
+    )
+    shuffled, checkpoint = [], collaborative.checkpoint
+
+    def measured(frame):
+        if frame.columns == ["user_id", "factors", "bias"]:
+            shuffled.append(shuffled_rows(frame))
+        return checkpoint(frame)
+
+    def tastes():
+        users = values(FactorModel.fit(ratings, rank=2, sweeps=1).users)
+        return np.array([[*factors, bias] for _, factors, bias in users])
+
+    monkeypatch.setattr(collaborative, "checkpoint", measured)
+    with_broadcast = tastes()
+    assert shuffled == [50]
+    monkeypatch.setattr(collaborative, "BROADCAST_BYTES", 0)
+    assert tastes() == pytest.approx(with_broadcast)
+    assert shuffled[1] <= 2 * 2_000 + 97 + 50
+
+
 def test_the_like_model_predicts_the_future_from_the_past_alone(spark, tables, tmp_path):
     scored = like_classifier(spark, tables)
     assert ranking_quality(scored) >= 0.62

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.definitions import definition
+from feedlake.operators import neighbours
 from feedlake.operators.neighbours import NeighbourSearch
 from feedlake.operators.search import Search
 from feedlake.recommend.similar import post_recommendations, similar_posts, similar_users
 from feedlake.sources.workspace import local_frame
 from tests.compare import run_sql
+from tests.costs import shuffled_rows
 from tests.rows import clustered_vectors, values, vector_frame
 
 PAIRS = "query bigint, item bigint"
@@ -105,6 +107,33 @@ def test_the_index_reaches_its_recall_with_vectors_of_any_length(spark):
     assert recall(lists, dict(enumerate(queries)), dict(enumerate(items)), {}) > 0.95
 
 
+def test_visiting_blocks_finds_the_same_with_fewer_shuffled_rows(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    # Small whole numbers make many equal scores, and some equal vectors.
+    items, queries = draw.integers(-2, 3, (2, 600, 5)).astype(float)
+    excluded = [(query, item) for query in range(600) for item in range(query % 7, 600, 40)]
+    frames = (
+        vector_frame(spark, queries, "query"),
+        vector_frame(spark, items, "item"),
+        local_frame(spark, excluded, PAIRS),
+    )
+    shuffled, checkpoint = [], neighbours.checkpoint
+
+    def measured(frame):
+        if "place" in frame.columns:
+            shuffled.append(shuffled_rows(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(neighbours, "checkpoint", measured)
+    search = Search("query", "item", 3, tile_rows=20)
+    by_cell, by_block = (
+        NeighbourSearch(search, cells=24, visits=12, block_rows=rows).run(*frames)
+        for rows in (None, 400)
+    )
+    assert values(by_block) == values(by_cell)
+    assert shuffled[-1] < shuffled[0] - 5_000
+
+
 def keyed_vectors(statement, tables, key, column):
     rows = run_sql(statement, tables).to_pylist()
     vectors = {row[key]: np.array(row[column]) for row in rows if row[key] is not None}
