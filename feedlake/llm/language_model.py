@@ -37,7 +37,6 @@ from feedlake.llm.arrays import (
 )
 from feedlake.llm.expressions import ids_and_bytes
 from feedlake.llm.maxent import MaxEnt, MaxEntShape
-from feedlake.operators.joins import lookup
 from feedlake.sources.workspace import materialize
 
 MAX_BROADCAST_WORDS = 1 << 22
@@ -117,7 +116,7 @@ class LanguageModel:
         )
         rare = partial_scores.select("row", F.explode("rare").alias("word"))
         found = (
-            lookup(rare, self.rare_words, ["word"])
+            rare.join(self.rare_words, "word")
             .groupBy("row")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
         )

@@ -21,6 +21,10 @@ BACKOFF_FEATURES = ((1,), (2,))
 
 _BATCH_TOKENS = 2048
 _LARGEST_LOGIT = 60.0
+_ALIGNMENT = 128
+
+# From this share of repeated rows on, it no longer pays to store the others apart.
+_MOSTLY_REPEATED = 0.55
 
 
 @dataclass(frozen=True)
@@ -66,9 +70,17 @@ class MaxEnt:
         self.shape = shape
         self.outputs = np.arange(len(masses)) % shape.outputs if outputs is None else outputs
         self.word_cells, self.node_cells, self.priors = _grow_tree(shape, masses, self.outputs)
-        self.weights = np.zeros((shape.rows, shape.classes), np.float32)
+        self.weights = _aligned_zeros(shape.rows, shape.classes)
         self.uses = np.zeros(shape.rows)
 
+    def __setstate__(self, state: dict) -> None:
+        """Lay the tables out anew. On an array as it is unpickled, `add.at` is far slower."""
+        vars(self).update(state)
+        self.uses = self.uses.astype(np.float64)
+        for name in ("weights", "priors"):
+            setattr(self, name, _aligned_zeros(*state[name].shape))
+            getattr(self, name)[:] = state[name]
+
     def log10_chances(
         self, words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None = None
     ) -> np.ndarray:
@@ -77,8 +89,8 @@ class MaxEnt:
         for first in range(0, len(words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
             choices = self._softmaxes(histories[:, batch], words[batch])
-            for tokens, _, odds, totals, wanted in choices:
-                shares = odds.ravel()[wanted] / totals.astype(np.float64)
+            for tokens, _, _, odds, totals, wanted in choices:
+                shares = odds.take(wanted) / totals.astype(np.float64)
                 np.add.at(chances[batch], tokens, np.log10(shares))
         return chances
 
@@ -88,24 +100,48 @@ class MaxEnt:
         """Take gradient steps over all tokens, in shuffled batches."""
         order = np.random.default_rng(len(words)).permutation(len(words))
         histories, words = self._histories(words, lengths, hashes).take(order, axis=1), words[order]
-        # Pairs of weights are updated as one complex number, which halves the scattered additions.
-        pairs, columns = self.weights.view(np.complex64), np.arange(self.shape.classes // 2)
         for first in range(0, len(words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            for _, rows, odds, totals, wanted in self._softmaxes(histories[:, batch], words[batch]):
+            choices = self._softmaxes(histories[:, batch], words[batch], keep_weights=True)
+            for _, rows, weights, odds, totals, wanted in choices:
                 odds.ravel()[wanted] -= totals
-                for feature_rows, step in zip(rows, self._steps(rows) / -totals, strict=True):
-                    cells = (feature_rows * len(columns))[:, None] + columns
-                    change = (odds * step[:, None]).view(np.complex64)
-                    np.add.at(pairs.ravel(), cells.ravel(), change.ravel())
-
-    def _steps(self, rows: np.ndarray) -> np.ndarray:
-        """Step sizes, cut down where one batch uses a row so often that it would overshoot."""
-        before = self.uses[rows]
+                steps, is_repeated = self._steps(rows)
+                for feature in zip(rows, weights, steps / -totals, is_repeated, strict=True):
+                    self._add(odds, *feature)
+
+    def _add(
+        self,
+        errors: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        steps: np.ndarray,
+        is_repeated: np.ndarray,
+    ) -> None:
+        """Add errors times steps to one feature's rows, using up their fetched `weights`.
+
+        Scattered addition goes number by number, so it is kept for the rows that the batch repeats.
+        The others are stored whole.
+        """
+        repeated = np.flatnonzero(is_repeated)
+        if len(repeated) < _MOSTLY_REPEATED * len(rows):
+            weights += _scaled(errors, steps * ~is_repeated)
+            whole_row = f"V{weights.strides[0]}"
+            self.weights.view(whole_row).put(rows, weights.view(whole_row))
+            errors, rows, steps = (part.take(repeated, axis=0) for part in (errors, rows, steps))
+        # Pairs of weights are updated as one complex number, which halves the scattered additions.
+        pairs, width = self.weights.view(np.complex64).ravel(), self.shape.classes // 2
+        cells = ((rows - np.arange(len(rows))) * width).repeat(width)
+        cells += np.arange(len(cells))
+        np.add.at(pairs, cells, _scaled(errors, steps).view(np.complex64).ravel())
+
+    def _steps(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Step sizes, and which rows the batch repeats; those that would overshoot are cut down."""
+        before = self.uses.take(rows)
         np.add.at(self.uses, rows.ravel(), 1.0)
-        after = self.uses[rows]
-        steps = np.minimum(self.shape.learning_rate / np.sqrt(after), 2 / (after - before))
-        return steps.astype(np.float32)
+        after = self.uses.take(rows)
+        times = after - before
+        steps = np.minimum(self.shape.learning_rate / np.sqrt(after), 2 / times)
+        return steps.astype(np.float32), times > 1.5
 
     def _histories(
         self, words: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None
@@ -116,31 +152,47 @@ class MaxEnt:
     def _choices(self, words: np.ndarray) -> Iterator[tuple]:
         """For classes, outputs and all below: the tokens that choose, their cells and features."""
         classes, tokens = self.shape.classes, np.arange(len(words))
-        outputs = self.outputs[words].astype(np.int64)
+        outputs = self.outputs.take(words).astype(np.int64)
         yield tokens, outputs // classes, slice(None)
         yield tokens, outputs + classes, slice(None)
-        cells, below = self.word_cells[words], []
-        while (is_below := cells >= classes + self.shape.outputs).any():
-            tokens, cells = tokens[is_below], cells[is_below]
+        cells, below = self.word_cells.take(words), []
+        while len(deeper := np.flatnonzero(cells >= classes + self.shape.outputs)):
+            tokens, cells = tokens.take(deeper), cells.take(deeper)
             below.append((tokens, cells))
-            cells = self.node_cells[cells // classes]
+            cells = self.node_cells.take(cells // classes)
         if below:
             yield *np.hstack(below), slice(len(FEATURES))
 
-    def _softmaxes(self, histories: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
-        """For each kind of choice: its tokens, rows used, odds, their sums, and the true cells."""
+    def _softmaxes(
+        self, histories: np.ndarray, words: np.ndarray, keep_weights: bool = False
+    ) -> Iterator[tuple]:
+        """For each kind of choice: tokens, rows used, their weights, odds, sums, true cells."""
         classes, bits = self.shape.classes, self.shape.hash_bits
         for tokens, cells, features in self._choices(words):
-            node, target = np.divmod(cells, classes)
+            node = cells // classes
             hashes = histories[features].take(tokens, axis=1) + node.astype(np.uint64) * GOLDEN
             regions = np.arange(len(hashes))[:, None] << bits
             rows = (hashes >> (64 - bits)).view(np.int64) + regions
             logits = self.priors.take(node, axis=0)
+            weights = []
             for feature_rows in rows:
-                logits += self.weights.take(feature_rows, axis=0)
+                weights.append(self.weights.take(feature_rows, axis=0))
+                logits += weights[-1] if keep_weights else weights.pop()
             odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-            wanted = np.arange(len(target)) * classes + target
-            yield tokens, rows, odds, odds @ np.ones(classes, np.float32), wanted
+            wanted = (np.arange(len(cells)) - node) * classes + cells
+            yield tokens, rows, weights, odds, odds @ np.ones(classes, np.float32), wanted
+
+
+def _scaled(table: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. On short rows this is faster than broadcasting."""
+    scaled = factors.repeat(table.shape[1]).reshape(table.shape)
+    return np.multiply(scaled, table, out=scaled)
+
+
+def _aligned_zeros(rows: int, columns: int) -> np.ndarray:
+    """A table that starts at a cache line, so that fetching a row touches as few as possible."""
+    room = np.zeros(rows * columns * 4 + _ALIGNMENT, np.uint8)
+    return np.ndarray((rows, columns), np.float32, room, -room.ctypes.data % _ALIGNMENT)
 
 
 def _grow_tree(shape: MaxEntShape, masses: np.ndarray, outputs: np.ndarray) -> tuple:

@@ -1,6 +1,7 @@
 """The maximum-entropy language model: exact counts, proper probabilities, held-out gains."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -89,6 +90,29 @@ def test_pairs_of_less_common_words_that_begin_alike_are_learned(spark, max_broa
     assert sum(row.score for row in rows[:10]) > sum(row.score for row in rows[10:]) + 3
 
 
+def test_a_copied_model_has_tables_that_numpy_updates_quickly():
+    network = MaxEnt(MaxEntShape(classes=6, hash_bits=8), np.ones(100))
+    network.learn(np.arange(100), np.array([100]))
+    copy = pickle.loads(pickle.dumps(network, pickle.HIGHEST_PROTOCOL))
+    assert copy.uses.dtype is np.dtype(np.float64)
+    assert copy.weights.ctypes.data % 128 == 0
+    assert np.array_equal(copy.weights, network.weights)
+    assert np.array_equal(copy.uses, network.uses)
+
+
+def test_storing_whole_rows_learns_exactly_what_plain_addition_does():
+    class Plain(MaxEnt):
+        def _add(self, errors, rows, weights, steps, is_repeated):
+            np.add.at(self.weights, rows, errors * steps[:, None])
+
+    words = np.random.default_rng(0).zipf(1.1, 10_000) % 5_000
+    networks = [kind(MaxEntShape(), np.bincount(words) + 1) for kind in (MaxEnt, Plain)]
+    for network in networks:
+        network.learn(words, np.full(100, 100))
+    assert networks[0].weights.any()
+    assert np.array_equal(networks[0].weights, networks[1].weights)
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = train_language_model(documents(spark, []), rounds=1)
     [row] = model.score(documents(spark, [(1, "some words")])).collect()
